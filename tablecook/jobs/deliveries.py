@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from tablecook.jobs.cook import layout_in
 from tablecook.operators.binding import bind_fields, short_lines
-from tablecook.operators.quality import file_widths, header_differences
+from tablecook.operators.quality import conversion_losses, file_widths, header_differences, rule_differences
 from tablecook.plans.cooking import FeedLayout
-from tablecook.sources.lines import file_place, newest_delivery, read_folder_lines, read_headers, read_lines
+from tablecook.sources.lines import (
+    file_place,
+    newest_delivery,
+    read_folder_lines,
+    read_headers,
+    read_lines,
+    value_folders,
+)
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
 
@@ -48,3 +55,20 @@ def check_headers(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> D
     raw = RawFolder(spark, raw_folder)
     layout = layout_in(raw, layout)
     return header_differences(read_headers(spark, raw.path), layout, file_place(F.col("file_path"), raw.path))
+
+
+def check_conversions(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> DataFrame:
+    """Report, per typed column, the values that a cook would turn into a default or null."""
+    raw = RawFolder(spark, raw_folder)
+    layout = layout_in(raw, layout)
+    return conversion_losses(read_lines(spark, raw.path, layout.has_header), layout)
+
+
+def check_legacy_rules(spark: SparkSession, raw_folder: str, layout: FeedLayout, by_folder: bool) -> DataFrame:
+    """Report the lines that only the legacy or only the standard rules would keep."""
+    raw = RawFolder(spark, raw_folder)
+    layout = layout_in(raw, layout)
+    if not by_folder:
+        return rule_differences(read_lines(spark, raw.path, layout.has_header), layout)
+    lines = read_folder_lines(spark, raw.path, value_folders(raw.path), layout.has_header)
+    return rule_differences(lines, layout, within=["folder_value"])

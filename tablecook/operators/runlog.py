@@ -49,22 +49,22 @@ def failed_runs(attempts: DataFrame, as_of: datetime, days: int = 1) -> DataFram
     return failures.select(*shown).distinct()
 
 
-def _states_of_last_month(attempts: DataFrame, as_of: datetime, datasets: Column) -> DataFrame:
+def _states_of_last_month(attempts: DataFrame, as_of: datetime) -> DataFrame:
     in_reach = F.col("slice_end") > moment(months_before(as_of, 1))
-    return slice_states(known_at(attempts, as_of).where(datasets & in_reach))
+    return slice_states(known_at(attempts, as_of).where(in_reach))
 
 
-def latest_failed_slices(attempts: DataFrame, as_of: datetime, datasets: Column) -> DataFrame:
-    """For each of the chosen ``datasets``, the failed slice of the last month that ends latest."""
-    states = _states_of_last_month(attempts, as_of, datasets)
+def latest_failed_slices(attempts: DataFrame, as_of: datetime) -> DataFrame:
+    """For each dataset, the failed slice of the last month that ends latest."""
+    states = _states_of_last_month(attempts, as_of)
     failed = states.where((F.col("slice_start") < moment(as_of)) & _in_state("failed"))
     latest = failed.groupBy(*DATASET).agg(F.max(F.struct("slice_end", "slice_start", "attempt_id")).alias("last"))
     return latest.select(*DATASET, "last.slice_start", "last.slice_end", "last.attempt_id")
 
 
-def ended_slices(attempts: DataFrame, as_of: datetime, datasets: Column) -> DataFrame:
-    """Every slice of the chosen ``datasets`` that ended within the last month, in whatever state."""
-    states = _states_of_last_month(attempts, as_of, datasets)
+def ended_slices(attempts: DataFrame, as_of: datetime) -> DataFrame:
+    """Every slice that ended within the last month, in whatever state."""
+    states = _states_of_last_month(attempts, as_of)
     return states.where(F.col("slice_end") < moment(as_of)).select(*SLICE, "slice_state", "attempt_count")
 
 

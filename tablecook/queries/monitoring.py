@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablecook.operators import forecasts, runlog
 from tablecook.operators.selection import matches_any
@@ -19,8 +19,8 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_runs")
 
 
-def _is_serving_dataset() -> Column:
-    return matches_any("dataset", ["web_"])
+def _attempts_at_serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _attempts(spark, data_dir).where(matches_any("dataset", ["web_"]))
 
 
 def failed_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def failed_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rerun_latest_failed_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each serving dataset, the most recent failed slice of the last month: the one to run again."""
-    return runlog.latest_failed_slices(_attempts(spark, data_dir), AS_OF, _is_serving_dataset())
+    return runlog.latest_failed_slices(_attempts_at_serving(spark, data_dir), AS_OF)
 
 
 def rerun_ended_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every slice of the serving datasets that ended in the last month, for a blanket rerun."""
-    return runlog.ended_slices(_attempts(spark, data_dir), AS_OF, _is_serving_dataset())
+    return runlog.ended_slices(_attempts_at_serving(spark, data_dir), AS_OF)
 
 
 def rerun_upstream_slices(spark: SparkSession, data_dir: str) -> DataFrame:

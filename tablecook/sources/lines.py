@@ -114,7 +114,9 @@ def _newest(spark: SparkSession, parent: SharedPath, names: Sequence[str], place
 
 
 def newest_file(spark: SparkSession, folder: SharedPath) -> SharedPath:
-    """The file of ``folder`` that was modified last; a tie goes to the greatest name."""
+    """The file of ``folder`` that was modified last; a tie goes to the greatest name. A file is itself."""
+    if folder.is_file():
+        return folder
     _, file_name = file_place(F.col("_metadata.file_path"), folder)
     newest = _newest(spark, folder, folder.data_files(), file_name)
     if newest is None:

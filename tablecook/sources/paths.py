@@ -53,6 +53,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def names(self) -> list[str]:
         """Everything in this folder, hidden entries included. A missing folder is empty."""
         return sorted(status.getPath().getName() for status in self._statuses())
