@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablecook.errors import SettingError
+from tablecook.session import WRITE_SETTINGS, defaults
 
 MAX_CONTROL_ROWS = 100_000
 
@@ -35,8 +36,10 @@ def report_frame(spark: SparkSession, records: Iterable[Sequence], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
-def counted(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """Have the next write of ``rows`` count them as ``rows``, and take other measures, at no extra pass."""
+def measured_write(rows: DataFrame, write: Callable[[DataFrame], None], **measures: Column) -> dict:
+    """Run ``write`` on ``rows``. Returns their number, as ``rows``, and ``measures``, at no extra pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, F.count("*").alias("rows"), *named), observation
+    with defaults(rows.sparkSession, WRITE_SETTINGS):
+        write(rows.observe(observation, F.count("*").alias("rows"), *named))
+    return observation.get

@@ -72,9 +72,10 @@ def read_time(text: str, date_format: str | None = None, padded: bool = False) -
     if date_format is None:
         return _cast_if(text, _TIME, "TIMESTAMP_NTZ", padded)
     source = f"trim({text})" if padded else text
-    # Unlike to_timestamp_ntz, the CSV parser gives null for bad text whatever the session's settings.
-    options = f"map('timestampNTZFormat', {quote_text(date_format)}, 'sep', '\\u0001', 'quote', '')"
-    return f"from_csv({source}, 'time TIMESTAMP_NTZ', {options}).time"
+    # Only the parser of zoned times gives null for bad text. Read as UTC, no clock time is skipped or moved.
+    instant = f"try_to_timestamp(concat({source}, ' Z'), {quote_text(date_format + ' VV')})"
+    time = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01')"
+    return f"CASE WHEN year({time}) BETWEEN 1 AND 9999 THEN {time} END"
 
 
 def sortable_time(text: str) -> str:

@@ -28,7 +28,7 @@ def quote_text(text: str) -> str:
 
 def column(name: str) -> Column:
     """The column of exactly this name; a dot in it does not mean a nested field."""
-    return F.col(quote_name(name))
+    return F.expr(quote_name(name))
 
 
 def find_name(wanted: str, names: Iterable[str]) -> str | None:

@@ -36,20 +36,21 @@ def split_fields(line: Column, separator: str, quoted: bool = False) -> Column:
 
 
 def has_fields(line: Column, count: int, separator: str, quoted: bool = False) -> Column:
-    """Whether a line has at least ``count`` fields. Lines without quotes are not split to find out."""
+    """Whether a line has at least ``count`` fields. Most lines need not be split to find out."""
     if count <= 1:
         return F.lit(True)
-    plain = F.octet_length(F.substring_index(line, separator, count - 1)) < F.octet_length(line)
-    if not quoted:
-        return plain
-    return F.when(line.contains('"'), F.size(split_fields(line, separator, quoted)) >= count).otherwise(plain)
+    by_splitting = F.size(split_fields(line, separator, quoted)) >= count
+    if len(separator) > 1:
+        return by_splitting
+    by_searching = F.octet_length(F.substring_index(line, separator, count - 1)) < F.octet_length(line)
+    return F.when(line.contains('"'), by_splitting).otherwise(by_searching) if quoted else by_searching
 
 
 def unwrap(field: Column) -> Column:
-    """The text of a field that is wrapped in double quotes; any other field as it is."""
-    is_wrapped = field.startswith('"') & field.rlike(r'\A"(?:[^"]++|"")*+"\z')
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(is_wrapped, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The text of a field without the double quotes that wrap it, if any; null if that is empty."""
+    is_wrapped = field.startswith('"') & field.rlike(r'\A"(?:[^"]++|"")++"\z')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(is_wrapped, inner).when(~field.isin("", '""'), field)
 
 
 def empty_to_null(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tablecook.errors import ConcurrentChangeError, SchemaMismatchError, SettingError
-from tablecook.frames import counted
+from tablecook.frames import measured_write
 from tablecook.jobs.cook import CookResult, layout_in
 from tablecook.operators.binding import bind_fields, latest_lines, short_lines
 from tablecook.plans.cooking import FeedLayout, Rules
@@ -43,10 +43,9 @@ def compact_log(
     lines = read_lines(spark, raw.path)
     rejected = Rejects.beside(spark, raw.path).set_aside(short_lines(lines, layout))
     latest = latest_lines(bind_fields(lines, layout, _line=F.col("line_text")), layout, rules)
-    kept, measures = counted(latest.select("_line"))
     with raw.begin() as change:
-        kept.write.text(str(change.files / (marks.run_folder if marks.run_no else "")))
-        count = measures.get["rows"]
+        folder = str(change.files / (marks.run_folder if marks.run_no else ""))
+        count = measured_write(latest.select("_line"), lambda kept: kept.write.text(folder))["rows"]
         if rejected and not count and not allow_empty:
             raise SchemaMismatchError(f"no line in {raw.path} has the {layout.width} fields of its catalog")
         if marks.run_no:

@@ -37,7 +37,7 @@ def bind_fields(lines: DataFrame, layout: FeedLayout, **carried: Column) -> Data
 
     def text_at(place: int) -> Column:
         field = F.get("_fields", place)
-        return empty_to_null(unwrap(field) if layout.quoted else field)
+        return unwrap(field) if layout.quoted else empty_to_null(field)
 
     return split.select(*carried, *(text_at(place).alias(name) for name, place in layout.places.items()))
 

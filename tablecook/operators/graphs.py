@@ -13,7 +13,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecook.frames import counted
 from tablecook.operators.keys import join_on_keys
 from tablecook.workspace import Workspace
 
@@ -23,8 +22,8 @@ _LONGEST_PATH = 2**31 - 1
 
 def _keep_counting(workspace: Workspace, rows: DataFrame, test: Column) -> tuple[DataFrame, int]:
     """Store a pass, and count the rows that meet ``test`` while doing so."""
-    watched, measures = counted(rows, passed=F.count_if(test))
-    return workspace.keep(watched), measures.get["passed"]
+    kept, measures = workspace.keep(rows, passed=F.count_if(test))
+    return kept, measures["passed"]
 
 
 def tree_depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -130,8 +129,8 @@ def reachable(starts: DataFrame, links: DataFrame, scope: Sequence[str], node: s
     ``links`` says which node a node ``needs`` within a ``scope``. Other columns of ``starts`` travel along.
     """
     workspace = Workspace(starts.sparkSession)
-    links = workspace.keep(links.select(*scope, node, "needs").distinct())
-    reached = workspace.keep(starts.distinct().withColumn("distance", F.lit(0)))
+    links = workspace.keep(links.select(*scope, node, "needs").distinct()).rows
+    reached = workspace.keep(starts.distinct().withColumn("distance", F.lit(0))).rows
     for distance in count(1):
         frontier = reached.where(F.col("distance") == distance - 1)
         stepped = frontier.join(links, [*scope, node]).drop(node).withColumnRenamed("needs", node)

@@ -44,7 +44,7 @@ def export_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     def rows_per_slice(name: str) -> DataFrame:
         return target.read().groupBy(PERIOD, VERSION).agg(F.count("*").alias(name))
 
-    before = space.keep(rows_per_slice("rows_before"))
+    before = space.keep(rows_per_slice("rows_before")).rows
     slices = newest_slices(current, open_periods(read_table(spark, data_dir, OPEN_PERIODS_TABLE)))
     export_rows(current, SliceFolders(spark, space.folder("export/metrics")), target, slices)
     both = before.unionByName(rows_per_slice("rows_after"), allowMissingColumns=True)

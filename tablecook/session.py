@@ -1,14 +1,22 @@
-"""A Spark session with the settings that suit these jobs. The library also runs on any other session."""
+"""Spark settings that suit these jobs. A setting that the user or the cluster has made always wins."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    # Ties of one heavy key meet in one join partition, which is worth splitting even at an extra shuffle.
+WRITE_SETTINGS = {
+    # The JVM does not compile methods beyond 8000 bytes. Spark generates longer ones to parse a dozen raw
+    # fields, which then run up to three times slower than its plain, per-expression code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The rows of one heavy key meet in one join partition, which is worth splitting even at an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+STREAM_SETTINGS = {
     # No row is too late for the streaming jobs, so their state grows and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -16,11 +24,29 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_lock = threading.Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(name: str = "tablecook", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own configuration win over the defaults."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
-    for key, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    """Start or join a session. The library runs just as well on one that the caller has built."""
+    return SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, fill in those of ``settings`` that are unset. Blocks in several threads may overlap."""
+    with _lock:
+        held = [key for key in settings if _holders[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            _holders[spark, key] += 1
+            spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        with _lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)

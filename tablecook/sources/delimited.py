@@ -37,5 +37,11 @@ def delimited_reader(
 
     :param line_breaks: whether fields may span lines, in which case one task reads each file.
     """
-    options = {**_FORMAT, "sep": separator, "multiLine": line_breaks, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options)
+    return spark.read.schema(schema).options(
+        **_FORMAT,
+        sep=separator,
+        multiLine=line_breaks,
+        mode="FAILFAST",
+        # Left unset, this is U+0000, which the parser would then drop from text with quotes.
+        charToEscapeQuoteEscaping='"',
+    )

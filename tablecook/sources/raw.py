@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from tablecook.errors import SettingError
-from tablecook.frames import counted
+from tablecook.frames import measured_write
 from tablecook.functions.names import column
 from tablecook.functions.text import RAW_SEPARATOR, map_text_columns, strip_row_delimiters
 from tablecook.sources.delimited import delimited_reader, delimited_writer
@@ -95,9 +95,12 @@ class RawFolder(PublishedFolder):
 def write_raw_files(rows: DataFrame, root: SharedPath, subfolder: str = "", **measures: Column) -> dict:
     """Write one line per row under a raw folder's ``root``; returns the count, ``rows``, and ``measures``."""
     binary = [field.name for field in rows.schema if isinstance(field.dataType, BinaryType)]
-    rows, observation = counted(rows, **measures)
-    text = map_text_columns(rows, strip_row_delimiters)
-    text = text.withColumns({name: F.hex(column(name)) for name in binary})
-    delimited_writer(text, RAW_SEPARATOR).csv(str(root / subfolder))
+
+    def write(typed: DataFrame) -> None:
+        text = map_text_columns(typed, strip_row_delimiters)
+        text = text.withColumns({name: F.hex(column(name)) for name in binary})
+        delimited_writer(text, RAW_SEPARATOR).csv(str(root / subfolder))
+
+    written = measured_write(rows, write, **measures)
     (root / QUOTED_FLAG).write_text("")
-    return observation.get
+    return written

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tablecook.errors import ConcurrentChangeError, SchemaMismatchError, SettingError
-from tablecook.frames import control_rows, counted
+from tablecook.frames import control_rows, measured_write
 from tablecook.functions.names import (
     column,
     find_name,
@@ -181,10 +181,10 @@ class StoredTable(PublishedFolder):
         rows = definition.conform(rows)
         if definition.partition_by and rebalance:
             rows = rows.hint("rebalance", *map(column, definition.partition_by))
-        rows, measures = counted(rows)
         with self.begin() as change:
-            rows.write.partitionBy(*definition.partition_by).orc(str(change.files))
-        return StagedRows(self, change, definition, measures.get["rows"], redefine)
+            folder, partition_by = str(change.files), list(definition.partition_by)
+            written = measured_write(rows, lambda rows: rows.write.orc(folder, partitionBy=partition_by))
+        return StagedRows(self, change, definition, written["rows"], redefine)
 
     def rebuild(self, rows: DataFrame) -> int:
         """Replace the table, definition and all. Returns the number of rows written."""

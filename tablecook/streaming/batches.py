@@ -8,11 +8,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tablecook.errors import SettingError
+from tablecook.session import STREAM_SETTINGS, defaults
 from tablecook.sources.paths import ScratchFolder, SharedPath
 from tablecook.sources.stored import StoredTable
+from tablecook.workspace import keep_rows
 
 SLICE_MONTH = "slice_month"
 
@@ -57,19 +59,19 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
-
     def for_each_batch(
         self, stream: DataFrame, apply: Callable[[Batch], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        context = stream.sparkSession.sparkContext
+        """Start the stream, and hand each of its batches to ``apply``."""
+        spark = stream.sparkSession
 
         def on_batch(rows: DataFrame, number: int) -> None:
-            apply(Batch(rows, number, context.getLocalProperty("sql.streaming.queryId")))
+            apply(Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
-        return self.start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch))
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
+        with defaults(spark, STREAM_SETTINGS):
+            return writer.start(checkpointLocation=self.checkpoint)
 
 
 @contextmanager
@@ -80,7 +82,7 @@ def stored_batch(spark: SparkSession, rows: DataFrame, parent: SharedPath) -> It
     execution if the stream has state, and would update that state again for each of them.
     """
     with ScratchFolder(parent) as scratch:
-        rows.write.parquet(str(scratch))
+        keep_rows(rows, scratch)
         yield spark.read.schema(rows.schema).parquet(str(scratch))
 
 

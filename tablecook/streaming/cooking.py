@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecook.errors import SettingError
-from tablecook.functions.names import column
+from tablecook.functions.names import column, parse_partition_folder
 from tablecook.jobs.cook import cooked_table, layout_in
 from tablecook.operators.binding import bind_fields, cook_lines, cooked_columns, short_lines, with_key_and_version
 from tablecook.operators.keys import with_keys, without_keys
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec, Rules
-from tablecook.sources.lines import line_schema, lines_of_scan
+from tablecook.sources.lines import line_schema, lines_of_scan, value_folders
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
 from tablecook.sources.stored import HIDDEN_PREFIX, StoredTable
@@ -58,7 +58,8 @@ def cook_arrivals(
 def _arriving_lines(raw: RawFolder, spec: CookSpec, max_bytes: int | None) -> DataFrame:
     raw.settle()
     raw.path.make_folder()
-    folder_column = spec.partition if spec.by_folder else None
+    named_so_far = (parse_partition_folder(name)[0] for name in value_folders(raw.path))
+    folder_column = next(named_so_far, spec.partition) if spec.by_folder else None
     # A delivery may carry an old modification time, and must not be passed over for it.
     reader = raw.spark.readStream.schema(line_schema(folder_column)).option("maxFileAge", "36500d")
     if max_bytes:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablecook.errors import SettingError
+from tablecook.frames import measured_write
 from tablecook.functions.names import quote_name, quote_text
 from tablecook.sources.paths import SharedPath
 
@@ -24,6 +26,19 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     return SharedPath.of(spark, location)
 
 
+class KeptRows(NamedTuple):
+    """Stored rows, and what was measured while they were written: their number, ``rows``, and any more."""
+
+    rows: DataFrame
+    measures: dict
+
+
+def keep_rows(rows: DataFrame, folder: SharedPath, **measures: Column) -> KeptRows:
+    """Write ``rows`` and read them back. This cuts their lineage and tells Spark their true size."""
+    measured = measured_write(rows, lambda rows: rows.write.parquet(str(folder)), **measures)
+    return KeptRows(rows.sparkSession.read.schema(rows.schema).parquet(str(folder)), measured)
+
+
 class Workspace:
     """A folder under the shared folder and a catalog database, both private to one run."""
 
@@ -42,8 +57,6 @@ class Workspace:
         self.spark.sql(f"CREATE DATABASE {quote_name(self.name)} LOCATION {location}")
         return self.name
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. This cuts their lineage and tells Spark their true size."""
-        folder = self.folder(f"kept-{uuid.uuid4().hex[:12]}")
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def keep(self, rows: DataFrame, **measures: Column) -> KeptRows:
+        """Store an intermediate result in a new folder of the workspace."""
+        return keep_rows(rows, self.root / f"kept-{uuid.uuid4().hex[:12]}", **measures)

@@ -1,8 +1,16 @@
 import uuid
+from dataclasses import astuple, replace
+from datetime import datetime
 
 import pytest
 
+from tablecook.frames import report_frame
+from tablecook.jobs.activity_log import RUN_LOG_SCHEMA, Attempt
 from tablecook.session import build_session
+from tablecook.sources.connection import Database
+from tablecook.sources.database import DatabaseTable
+from tablecook.sources.paths import SharedPath
+from tests.support import Stopped
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
@@ -31,3 +40,55 @@ def database_name(spark, tmp_path):
     name = f"test_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {name} LOCATION '{tmp_path}/warehouse'")
     return name
+
+
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, rows=(): report_frame(spark, rows, schema)
+
+
+@pytest.fixture
+def database_table(spark):
+    """Creates tables in a Derby database that lives inside Spark's process, with no server or port."""
+    database = Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+    def create(name, columns, rows=None):
+        with database.transaction(spark) as link:
+            link.execute(f"CREATE TABLE {name} ({columns})")
+        table = DatabaseTable(spark, database, name)
+        if rows is not None:
+            table.replace(rows)
+        return table
+
+    return create
+
+
+@pytest.fixture
+def stop_before_move(monkeypatch):
+    """Makes the run stop once, just before the first rename for which a test of source and target is true."""
+    move = SharedPath.move_to
+
+    def arm(is_fatal):
+        def stopping_move(source, target):
+            if is_fatal(source, target):
+                monkeypatch.setattr(SharedPath, "move_to", move)
+                raise Stopped
+            return move(source, target)
+
+        monkeypatch.setattr(SharedPath, "move_to", stopping_move)
+
+    return arm
+
+
+@pytest.fixture(scope="session")
+def run_log(frame):
+    """Builds a run log from the fields in which each attempt differs from a successful daily copy."""
+    day, next_day = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    usual = Attempt(0, 1, 1, "job", "copy", "web", [], day, next_day, "Ready", "Succeeded", started_at=next_day)
+
+    def build(*attempts):
+        rows = (replace(usual, **{"attempt_id": number, **fields}) for number, fields in enumerate(attempts))
+        return frame(RUN_LOG_SCHEMA, map(astuple, rows))
+
+    return build

@@ -8,11 +8,19 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
+
+from tablecook.plans.cooking import FeedLayout
+from tablecook.sources.catalog import CatalogColumn
 
 # DuckDB's names for Spark's types.
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
+class Stopped(Exception):
+    """Stands for the end of a process in the middle of its work."""
+
+
 def data_folder(name="sf0.01"):
     return Path(os.environ["TEST_DATA_DIR"]) / name
 
@@ -43,7 +51,8 @@ def bag(rows):
 
 
 def assert_rows(actual, expected):
-    assert bag(actual) == bag(expected)
+    actual, expected = bag(actual), bag(expected)
+    assert actual == expected, f"unexpected: {actual - expected}\nmissing: {expected - actual}"
 
 
 def assert_matches_sql(result, sql, data_dir):
@@ -63,6 +72,22 @@ def assert_matches_sql(result, sql, data_dir):
     assert in_order(actual - expected) == list(map(loosely, in_order(expected - actual)))
 
 
+def failing(rows):
+    """``rows``, except that any task which computes them fails."""
+    return rows.repartition(1).where(F.assert_true(F.rand() < F.spark_partition_id(), "made to fail").isNull())
+
+
+def fails_on_purpose():
+    return pytest.raises(Exception, match="made to fail")
+
+
+def layout_of(columns, **settings):
+    """A layout from text such as ``"id int, name varchar"``, with the fields in that order."""
+    pairs = (column.split() for column in columns.split(","))
+    catalog = tuple(CatalogColumn(name, place, kind) for place, (name, kind) in enumerate(pairs, start=1))
+    return FeedLayout(catalog, **settings)
+
+
 def write_lines(path, lines, modified=None):
     """Write a text file, with ``|`` standing for the raw separator."""
     path.parent.mkdir(parents=True, exist_ok=True)
