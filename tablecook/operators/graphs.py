@@ -7,23 +7,47 @@ to the shared folder, which keeps the plan short and lets the next pass survive
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecook.operators.keys import join_on_keys
+from tablecook.operators.keys import KEY_ROWS, is_heavy, join_on_keys, key_sizes, look_up
 from tablecook.workspace import Workspace
 
 # Shortcuts along a cycle double in length with every pass. No path without a cycle is this long.
 _LONGEST_PATH = 2**31 - 1
+# While a pass is stored, a sketch of this size notices any node that a percent of its links point to.
+_TRACKED_NODES = 500
 
 
-def _keep_counting(workspace: Workspace, rows: DataFrame, test: Column) -> tuple[DataFrame, int]:
-    """Store a pass, and count the rows that meet ``test`` while doing so."""
-    kept, measures = workspace.keep(rows, passed=F.count_if(test))
-    return kept, measures["passed"]
+@dataclass(frozen=True)
+class _Pass:
+    """The stored links after a pass, of which some are still open and point to a node by ``pointer``."""
+
+    links: DataFrame
+    is_open: Column
+    pointer: list[str]
+    open_count: int
+    has_heavy_node: bool
+
+    @classmethod
+    def store(cls, workspace: Workspace, links: DataFrame, is_open: Column, pointer: list[str]) -> _Pass:
+        targets = F.when(is_open, F.xxhash64(*pointer))
+        commonest = F.call_function("approx_top_k", targets, F.lit(2), F.lit(_TRACKED_NODES))
+        stored, measures = workspace.keep(links, open=F.count_if(is_open), commonest=commonest)
+        has_heavy_node = any(is_heavy(links) for target, links in measures["commonest"] if target is not None)
+        return cls(stored, is_open, pointer, measures["open"], has_heavy_node)
+
+    def follow(self, nodes: DataFrame) -> DataFrame:
+        """Each open link with the node that it points to, or with nulls."""
+        links = self.links.where(self.is_open)
+        if not self.has_heavy_node:
+            return join_on_keys(links, nodes, self.pointer, "left")
+        popular = key_sizes(links, self.pointer).where(is_heavy(F.col(KEY_ROWS)))
+        return look_up(links, nodes, self.pointer, weighed=join_on_keys(popular, nodes, self.pointer, "left"))
 
 
 def tree_depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -> DataFrame:
@@ -43,27 +67,25 @@ def tree_depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -
         F.coalesce("parent", node).alias("pointer"),
         (~is_root).cast("long").alias("depth"),
     )
-    current, open_nodes = _keep_counting(workspace, start, is_open)
+    pointer = [*scope, "pointer"]
+    current = _Pass.store(workspace, start, is_open, pointer)
     settled: list[DataFrame] = []
-    while open_nodes:
-        known = reduce(DataFrame.unionByName, settled, current)
-        ahead = known.toDF(*scope, "pointer", "next_status", "next_pointer", "next_depth")
-        jumped = current.where(is_open).join(ahead, [*scope, "pointer"], "left")
-        advanced = jumped.select(
+    while current.open_count:
+        known = reduce(DataFrame.unionByName, settled, current.links)
+        advanced = current.follow(known.toDF(*pointer, "next_status", "next_pointer", "next_depth")).select(
             *scope,
             node,
             F.when(F.col("next_depth").isNull(), "orphaned").otherwise(F.col("next_status")).alias("status"),
             F.col("next_pointer").alias("pointer"),
             (F.col("depth") + F.col("next_depth")).alias("depth"),
         )
-        settled.append(current.where(~is_open))
-        open_before = open_nodes
-        current, open_nodes = _keep_counting(workspace, advanced, is_open)
-        if open_nodes == open_before:
+        settled.append(current.links.where(~is_open))
+        previous, current = current, _Pass.store(workspace, advanced, is_open, pointer)
+        if current.open_count == previous.open_count:
             break
 
     is_rooted = F.col("status") == "rooted"
-    return reduce(DataFrame.unionByName, settled, current).select(
+    return reduce(DataFrame.unionByName, settled, current.links).select(
         *scope,
         node,
         F.coalesce("status", F.lit("cyclic")).alias("status"),
@@ -108,19 +130,18 @@ def load_levels(nodes: DataFrame, links: DataFrame, scope: Sequence[str], node:
     start = nodes.select(*scope, node, nothing.alias("needs"), F.lit(0).alias("length")).unionByName(
         links.select(*scope, node, "needs", F.lit(1).alias("length"))
     )
-    paths, open_links = _keep_counting(workspace, longest(start), is_open)
-    while open_links:
-        needed = summary(paths).withColumnRenamed(node, "needs")
-        followed = join_on_keys(paths.where(is_open), needed, [*scope, "needs"], "inner")
-        advanced = followed.select(*scope, node, F.inline(continued)).unionByName(paths.where(~is_open))
-        open_before = open_links
-        paths, open_links = _keep_counting(workspace, longest(advanced), is_open)
-        if open_links == open_before:
+    pointer = [*scope, "needs"]
+    current = _Pass.store(workspace, longest(start), is_open, pointer)
+    while current.open_count:
+        followed = current.follow(summary(current.links).withColumnRenamed(node, "needs"))
+        advanced = followed.select(*scope, node, F.inline(continued)).unionByName(current.links.where(~is_open))
+        previous, current = current, _Pass.store(workspace, longest(advanced), is_open, pointer)
+        if current.open_count == previous.open_count:
             break
 
     blocked = F.col("open_links") > 0
     level = F.when(~blocked, F.col("level")).cast("int")
-    return summary(paths).select(*scope, node, level.alias("load_level"), blocked.alias("blocked"))
+    return summary(current.links).select(*scope, node, level.alias("load_level"), blocked.alias("blocked"))
 
 
 def reachable(starts: DataFrame, links: DataFrame, scope: Sequence[str], node: str) -> DataFrame:
@@ -136,7 +157,7 @@ def reachable(starts: DataFrame, links: DataFrame, scope: Sequence[str], node: s
         stepped = frontier.join(links, [*scope, node]).drop(node).withColumnRenamed("needs", node)
         found = reached.unionByName(stepped.withColumn("distance", F.lit(distance)))
         nearest = found.groupBy(*starts.columns).agg(F.min("distance").alias("distance"))
-        reached, new = _keep_counting(workspace, nearest, F.col("distance") == distance)
-        if not new:
+        reached, measures = workspace.keep(nearest, new=F.count_if(F.col("distance") == distance))
+        if not measures["new"]:
             break
     return reached

@@ -4,12 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.errors import SettingError
 from tablecook.functions.names import column
 
+# The column in which a table of keys says how many rows each key has.
+KEY_ROWS = "_key_rows"
+# A key with more rows than this is not left to one task, if it is among this many heaviest.
+HEAVY_KEY_ROWS = 50_000
+MAX_HEAVY_KEYS = 10_000
+
+
+def is_heavy(key_rows: int | Column) -> bool | Column:
+    return key_rows > HEAVY_KEY_ROWS
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns of the result are those of ``left``.
@@ -24,6 +34,36 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(others), same_key, how).drop(*others.values())
 
 
+def heaviest(weighed: DataFrame) -> DataFrame:
+    """The rows of a table of keys that are heavy by their :data:`KEY_ROWS`. They are few enough to broadcast."""
+    heavy = weighed.where(is_heavy(F.col(KEY_ROWS)))
+    return F.broadcast(heavy.orderBy(F.desc(KEY_ROWS)).limit(MAX_HEAVY_KEYS))
+
+
+def look_up(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weighed: DataFrame | None = None
+) -> DataFrame:
+    """A left join to ``facts``, which has one row per key, that stays balanced however heavy a key is.
+
+    The facts of the heaviest keys, at most :data:`MAX_HEAVY_KEYS` rows, are broadcast. Their rows need no
+    partner after that, so the shuffle for all other keys scatters them instead of gathering them.
+
+    :param weighed: the facts of the keys that may be heavy, with :data:`KEY_ROWS`; by default ``facts``.
+    """
+    key_columns = list(map(column, keys))
+    found = F.struct(*(column(name) for name in facts.columns if name not in keys))
+    heavy = heaviest(facts if weighed is None else weighed).select(*key_columns, found.alias("_heavy"))
+
+    # As the first join key, a hash also spares the sort most comparisons of long, similar keys.
+    home = F.xxhash64(*key_columns)
+    place = F.when(F.col("_heavy").isNull(), home).otherwise(F.spark_partition_id())
+    placed = join_on_keys(rows, heavy, keys, "left").withColumn("_place", place)
+    light = facts.select(home.alias("_place"), *key_columns, found.alias("_light"))
+    joined = join_on_keys(placed, light, ["_place", *keys], "left")
+    own = list(map(column, rows.columns))
+    return joined.select(*own, F.coalesce("_heavy", "_light").alias("_found")).select(*own, "_found.*")
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return join_on_keys(rows, other.select(*map(column, keys)), keys, "left_semi")
@@ -34,10 +74,9 @@ def without_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return join_on_keys(rows, other.select(*map(column, keys)), keys, "left_anti")
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row for each key that occurs more than once, even in identical rows."""
-    counts = rows.groupBy(*map(column, keys)).agg(F.count("*").alias("_occurrences"))
-    return counts.where(F.col("_occurrences") > 1).drop("_occurrences")
+def key_sizes(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """One row per key, with :data:`KEY_ROWS` and any further ``aggregates``."""
+    return rows.groupBy(*map(column, keys)).agg(*aggregates, F.count("*").alias(KEY_ROWS))
 
 
 def upserted(

@@ -8,26 +8,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecook.functions.names import column
-from tablecook.operators.keys import join_on_keys
+from tablecook.operators.keys import KEY_ROWS, key_sizes, look_up
 
 
 def max_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """Each key with its highest version. Every task reduces its own rows before the shuffle."""
-    return rows.groupBy(*map(column, keys)).agg(F.max(column(version)).alias(version))
+    """Each key with its highest version and its size. Every task reduces its own rows before the shuffle."""
+    return key_sizes(rows, keys, F.max(column(version)).alias(version))
+
+
+def flag_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], version: str, flag: str) -> DataFrame:
+    """Add the boolean ``flag``: whether a row has the version that :func:`max_versions` gave its key."""
+    found = look_up(rows, versions.withColumnRenamed(version, "_wanted"), keys)
+    is_wanted = F.col(KEY_ROWS).isNotNull() & column(version).eqNullSafe(F.col("_wanted"))
+    return found.withColumn(flag, is_wanted).drop("_wanted", KEY_ROWS)
 
 
 def rows_at_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """The whole rows at the one version that ``versions`` gives their key."""
-    # A semi-join would be moved below the projection of ``rows``, and parse its keys again at every compare.
-    matched = [*keys, version]
-    return join_on_keys(rows, versions.select(*map(column, matched)), matched, "inner")
+    """The whole rows at the version that :func:`max_versions` gave their key."""
+    return flag_versions(rows, versions, keys, version, "_is_wanted").where("_is_wanted").drop("_is_wanted")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Every row at its key's highest version, ties and exact repeats included.
 
-    Any number of rows may tie, and a ranking window would bring all ties of a key to one task. The join
-    spreads a heavy key by its versions, and adaptive execution splits what still ties.
+    Any number of rows may tie, and a ranking window would bring all ties of a key to one task.
     """
     return rows_at_versions(rows, max_versions(rows, keys, version), keys, version)
 
@@ -39,8 +43,7 @@ def rows_as_of(rows: DataFrame, keys: Sequence[str], version: str, cutoff: Colum
 
 def flag_latest(rows: DataFrame, among: DataFrame, keys: Sequence[str], version: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a row has the highest version that its key has in ``among``."""
-    highest = max_versions(among, keys, version).withColumn(flag, F.lit(True))
-    return join_on_keys(rows, highest, [*keys, version], "left").withColumn(flag, column(flag).isNotNull())
+    return flag_versions(rows, max_versions(among, keys, version), keys, version, flag)
 
 
 def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from tablecook.functions.text import empty_to_null, map_text_columns
 from tablecook.jobs.export import export_rows, export_slice, newest_slices
 from tablecook.jobs.materialize import OPEN_PERIODS_TABLE, open_periods
 from tablecook.operators.compare import reconcile_slices
-from tablecook.queries.inputs import published_and_current_metrics
+from tablecook.queries.inputs import published_and_current
 from tablecook.sources.slices import PERIOD, VERSION, Slice, SliceFolders, is_in_slices
 from tablecook.sources.stored import StoredTable
 from tablecook.sources.tables import read_table
@@ -25,20 +25,25 @@ def _serving_table(space: Workspace, rows: DataFrame) -> StoredTable:
 def export_period_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after version 2 of 2024Q3 was exported to it twice.
 
-    Like every row that has been through export files, the published ones have null for empty text.
+    Like every row that has been through export files, the published ones have null for empty text. A slice
+    that has been withdrawn in full is exported as empty.
     """
-    space, (published, current) = Workspace(spark), published_and_current_metrics(spark, data_dir)
+    space = Workspace(spark)
+    published, current = published_and_current(read_table(spark, data_dir, "reporting_metrics"))
     target = _serving_table(space, map_text_columns(published, empty_to_null))
-    folders = SliceFolders(spark, space.folder("export/metrics"))
+    folders, chosen = SliceFolders(spark, space.folder("export/metrics")), Slice("2024Q3", 2)
     folders.write(current)
+    if chosen not in folders:
+        folders.write(current, [chosen])
     for _ in range(2):
-        export_slice(folders, target, Slice("2024Q3", 2))
+        export_slice(folders, target, chosen)
     return target.read().select(current.columns)
 
 
 def export_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table's rows per slice, before and after each open period's newest version is exported."""
-    space, (published, current) = Workspace(spark), published_and_current_metrics(spark, data_dir)
+    space = Workspace(spark)
+    published, current = published_and_current(read_table(spark, data_dir, "reporting_metrics"))
     target = _serving_table(space, published)
 
     def rows_per_slice(name: str) -> DataFrame:
@@ -66,5 +71,5 @@ def delete_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per slice, how the published metrics differ from the current ones: what needs exporting again."""
-    published, current = published_and_current_metrics(spark, data_dir)
+    published, current = published_and_current(read_table(spark, data_dir, "reporting_metrics"))
     return reconcile_slices(current, published, [PERIOD, VERSION])

@@ -41,12 +41,14 @@ READER_RANGES = """
     WITH taken AS (SELECT epoch_us(updated_at) AS micros FROM holding_changes WHERE updated_at > '1900-01-01'),
     span AS (SELECT min(micros) AS low, max(micros) AS high FROM taken HAVING count(*) > 0),
     ranges AS (
-        SELECT step, low + step * (high - low) // 8 AS lower_micros, low + (step + 1) * (high - low) // 8 AS upper_micros
+        SELECT step, low + step * (high - low) // 8 AS lower_micros,
+               low + (step + 1) * (high - low) // 8 AS upper_micros
         FROM (SELECT *, unnest(range(8)) AS step FROM span)
     )
     SELECT CAST(step AS INTEGER) AS range_no,
            make_timestamp(lower_micros) AS lower_bound, make_timestamp(upper_micros) AS upper_bound,
-           (SELECT count(*) FROM taken WHERE micros >= lower_micros AND (micros < upper_micros OR step = 7)) AS row_count
+           (SELECT count(*) FROM taken
+            WHERE micros >= lower_micros AND (micros < upper_micros OR step = 7)) AS row_count
     FROM ranges
 """
 

@@ -27,7 +27,8 @@ SERVED_ACCOUNT_TOTALS = f"""
 """
 
 LATEST_ORDERS = f"""
-    SELECT o_orderkey, o_custkey, o_totalprice, o_orderdate, o_orderpriority, o_orderstatus
+    SELECT o_orderkey, o_custkey, if(isfinite(o_totalprice), o_totalprice, NULL) AS o_totalprice,
+           o_orderdate, o_orderpriority, o_orderstatus
     FROM (SELECT * {as_landed("o_orderstatus", "o_orderpriority")} FROM orders)
     QUALIFY rank() OVER (PARTITION BY o_custkey ORDER BY o_orderdate DESC NULLS LAST) = 1
 """

@@ -83,8 +83,7 @@ def committed_before(changes: DataFrame, day: date) -> DataFrame:
     return changes.where(F.col("committed_at") < moment(day))
 
 
-def published_and_current_metrics(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def published_and_current(metrics: DataFrame) -> tuple[DataFrame, DataFrame]:
     """reporting_metrics as it was last published, and as it is now."""
-    history = read_table(spark, data_dir, "reporting_metrics")
-    published, current = history.where(WAS_PUBLISHED), history.where(IS_CURRENT)
+    published, current = metrics.where(WAS_PUBLISHED), metrics.where(IS_CURRENT)
     return published.select(*METRIC_COLUMNS), current.select(*METRIC_COLUMNS)

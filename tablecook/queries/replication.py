@@ -94,7 +94,8 @@ def merge_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         staged.append((job, job.stage(history.where(F.col("copied_on") == day), day)))
     for job, copy in staged:
         job.merge(copy)
-    return job.target.read().select("account_tkn_id", *QUARTER, "adviser_tkn_id", "market_value", "cost_basis", "copied_on")
+    shown = ["account_tkn_id", *QUARTER, "adviser_tkn_id", "market_value", "cost_basis", "copied_on"]
+    return job.target.read().select(*shown)
 
 
 def replicate_table_set(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ staging table of their own run, and one transaction inside the database then mov
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -145,9 +146,14 @@ class DatabaseTable:
         return rows.select(*(column(name).alias(find_name(name, own), metadata={}) for name in rows.columns))
 
     def _delete(self, link: Connection, key: Mapping[str, object]) -> None:
-        own = link.columns(self.name)
-        tests = [f"{link.quote(require_name(name, own, 'column'))} = ?" for name in key]
-        link.execute(f"DELETE FROM {self.name} WHERE {' AND '.join(tests) or '1 = 1'}", list(key.values()))
+        own, tests = link.columns(self.name), {}
+        for name, value in key.items():
+            quoted = link.quote(require_name(name, own, "column"))
+            tests[f"{quoted} = ?"] = value
+            if isinstance(value, str):
+                # SQL's equality ignores trailing spaces, and LIKE does not.
+                tests[f"{quoted} LIKE ?"] = re.sub(r"[%\[\\]", "_", value)
+        link.execute(f"DELETE FROM {self.name} WHERE {' AND '.join(tests) or '1 = 1'}", list(tests.values()))
 
     def _insert(self, link: Connection, columns: Sequence[str], source: str) -> int:
         listed = ", ".join(map(link.quote, columns))

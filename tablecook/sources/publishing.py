@@ -32,11 +32,12 @@ class PublishedFolder:
     def __init__(self, path: SharedPath) -> None:
         self.path = path
         self.history = path.parent / f".{path.name}.history"
+        self._last_seen = 0
 
     def settle(self) -> int:
         """Complete a change that was interrupted, and return the number of the last change."""
         with _renaming:
-            number = max((int(name) for name in self.history.names() if name.isdigit()), default=0)
+            number = self._last_number()
             plan = self._entry(number) / _PENDING
             if plan.exists():
                 self._swap(self._entry(number), json.loads(plan.read_text()))
@@ -59,6 +60,14 @@ class PublishedFolder:
                 if staging.move_to(self._entry(last + 1)):
                     return self._swap(self._entry(last + 1), has_old)
 
+    def _last_number(self) -> int:
+        """A stream adds a change with every batch, so the history is listed once and then only probed."""
+        if not self._entry(self._last_seen).exists():
+            self._last_seen = max((int(name) for name in self.history.names() if name.isdigit()), default=0)
+        while self._entry(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self._last_seen
+
     def _entry(self, number: int) -> SharedPath:
         return self.history / f"{number:06d}"
 

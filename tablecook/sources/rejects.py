@@ -26,7 +26,8 @@ class Rejects:
     def set_aside(self, rows: DataFrame, label: str | None = None) -> int:
         """Store ``rows`` and return their number. They replace earlier rows of the same ``label`` only."""
         label = label or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        staged = self._table.stage(rows.withColumn("rejected_in", F.lit(label)), redefine=True)
+        labelled = rows.hint("rebalance").withColumn("rejected_in", F.lit(label))
+        staged = self._table.stage(labelled, redefine=True, rebalance=False)
         return staged.replace_partitions(clear=[(label,)])
 
     def read(self, label: str | None = None) -> DataFrame:

@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 DEFINITION_FILE = "_table.json"
 # Columns whose names start like this serve the job that maintains a table. The catalog does not list them.
 HIDDEN_PREFIX = "_hidden_"
+# Up to this many partitions are written by every task, a file each, rather than being shuffled apart first.
+FEW_PARTITIONS = 4
 
 # A partition's values as its folders state them, one per partition column.
 Partition = tuple[str | None, ...]
@@ -81,7 +83,8 @@ def _partition_folders(root: SharedPath, depth: int) -> dict[Partition, str]:
         found = {
             (*values, parse_partition_folder(name)[1]): f"{relative}/{name}".lstrip("/")
             for values, relative in found.items()
-            for name in (root / relative).data_folders()
+            for name in (root / relative).names()
+            if "=" in name and not name.startswith(".")
         }
     return found
 
@@ -240,7 +243,7 @@ class StoredTable(PublishedFolder):
         if partition_by and all(find_name(name, keys) for name in partition_by):
             values = rows.select(*(column(name).cast("string") for name in partition_by)).distinct()
             named = {tuple(map(partition_text, row)) for row in control_rows(values, "partitions")}
-            self.rewrite(change, lambda partition: partition in named, properties)
+            self.rewrite(change, lambda values: values in named, properties, len(named) > FEW_PARTITIONS)
         else:
             self.rewrite(change, properties=properties)
 
@@ -249,13 +252,14 @@ class StoredTable(PublishedFolder):
         change: Callable[[DataFrame], DataFrame],
         touches: Callable[[Partition], bool] = lambda partition: True,
         properties: Mapping[str, object] | None = None,
+        rebalance: bool = True,
     ) -> None:
         """Replace partitions by ``change`` of their rows, starting again if another run gets in between."""
         while True:
             based_on = self.settle()
             touched = list(filter(touches, self.partitions()))
             try:
-                staged = self.stage(change(self.read(touched)))
+                staged = self.stage(change(self.read(touched)), rebalance=rebalance)
             except Exception:
                 if self.settle() == based_on:
                     raise

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,16 +73,14 @@ class StreamRun:
             return writer.start(checkpointLocation=self.checkpoint)
 
 
-@contextmanager
-def stored_batch(spark: SparkSession, rows: DataFrame, parent: SharedPath) -> Iterator[DataFrame]:
-    """A batch's rows, written once to a scratch folder so that several steps can read them.
+def store_batch(spark: SparkSession, rows: DataFrame, scratch: SharedPath) -> DataFrame:
+    """A batch's rows, written once to ``scratch`` so that several steps can read them.
 
-    They are read back through ``spark``. The stream's own session would run those steps without adaptive
-    execution if the stream has state, and would update that state again for each of them.
+    They are read back through ``spark``. If the stream has state, its own session would run those steps
+    without adaptive execution, and would update the state again for each of them.
     """
-    with ScratchFolder(parent) as scratch:
-        keep_rows(rows, scratch)
-        yield spark.read.schema(rows.schema).parquet(str(scratch))
+    keep_rows(rows, scratch)
+    return spark.read.schema(rows.schema).parquet(str(scratch))
 
 
 def keep_slices_current(slices: DataFrame, folder: str, keys: list[str], run: StreamRun) -> StreamingQuery:
@@ -96,8 +93,8 @@ def keep_slices_current(slices: DataFrame, folder: str, keys: list[str], run: St
     by_month = slices.withColumn(SLICE_MONTH, F.trunc(F.col("slice_start").cast("date"), "month"))
 
     def apply(batch: Batch) -> None:
-        with stored_batch(table.spark, batch.rows, table.history) as changed:
-            table.upsert(changed, [*keys, SLICE_MONTH])
+        with ScratchFolder(table.history) as scratch:
+            table.upsert(store_batch(table.spark, batch.rows, scratch), [*keys, SLICE_MONTH])
 
     table.create(by_month.schema)
     return run.for_each_batch(by_month, apply, "update")

@@ -12,14 +12,14 @@ from tablecook.errors import SettingError
 from tablecook.functions.names import column, parse_partition_folder
 from tablecook.jobs.cook import cooked_table, layout_in
 from tablecook.operators.binding import bind_fields, cook_lines, cooked_columns, short_lines, with_key_and_version
-from tablecook.operators.keys import with_keys, without_keys
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec, Rules
 from tablecook.sources.lines import line_schema, lines_of_scan, value_folders
+from tablecook.sources.paths import ScratchFolder
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
 from tablecook.sources.stored import HIDDEN_PREFIX, StoredTable
-from tablecook.streaming.batches import Batch, StreamRun, stored_batch
+from tablecook.streaming.batches import Batch, StreamRun, store_batch
 
 
 def cook_arrivals(
@@ -82,15 +82,19 @@ def _versioned_rows(lines: DataFrame, spec: CookSpec) -> DataFrame:
     return bound.select(*cooked_columns(spec), *compared)
 
 
-def _keep_latest(table: StoredTable, rows: DataFrame, spec: CookSpec, batch: Batch) -> None:
-    *keys, version = [name for name in rows.columns if name.startswith(HIDDEN_PREFIX)]
-    # These columns are the same for all lines of a key. Joined legacy keys can collide, and fix none.
-    fixed = [spec.partition] if spec.by_folder else [] if spec.rules == Rules.LEGACY else spec.layout.key_names
-    with stored_batch(table.spark, rows, table.history) as arrived:
-        touched = arrived.select(*keys).distinct()
+def _fixed_by_key(spec: CookSpec) -> list[str]:
+    """The cooked columns that are the same for all lines of a key. Joined legacy keys can collide."""
+    of_key = [] if spec.rules == Rules.LEGACY else spec.layout.key_names
+    return [*of_key, spec.partition] if spec.by_folder else of_key
 
-        def merge(stored: DataFrame) -> DataFrame:
-            rivals = with_keys(stored, touched, keys).unionByName(arrived)
-            return without_keys(stored, touched, keys).unionByName(latest_per_key(rivals, keys, version))
 
-        table.rewrite_keys(arrived, fixed, merge, batch.progress)
+def _keep_latest(table: StoredTable, rows: DataFrame, spec: CookSpec, batch: Batch) -> None:
+    *keys, version = [name for name in rows.columns if name.startswith(HIDDEN_PREFIX)]
+    with ScratchFolder(table.history) as scratch:
+        arrived = store_batch(table.spark, rows, scratch)
+        table.rewrite_keys(
+            arrived,
+            _fixed_by_key(spec),
+            lambda stored: latest_per_key(stored.unionByName(arrived), keys, version),
+            batch.progress,
+        )

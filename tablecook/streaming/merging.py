@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecook.functions.names import column
-from tablecook.operators.keys import repeated_keys, with_keys, without_keys
+from tablecook.operators.repeats import split_repeats
 from tablecook.operators.versions import last_row_per_key
+from tablecook.sources.paths import ScratchFolder
 from tablecook.sources.rejects import Rejects
 from tablecook.sources.stored import StoredTable
-from tablecook.streaming.batches import Batch, StreamRun, stored_batch
+from tablecook.streaming.batches import Batch, StreamRun, store_batch
 
 
 def merge_arrivals(
@@ -24,13 +24,13 @@ def merge_arrivals(
     serving rows keep their ``day``, an older copy never overwrites a newer one and a replay changes nothing.
     The rows of a key that a copy repeats go to ``<serving folder>.rejected``.
     """
-    rejects, in_copy = Rejects.beside(serving.spark, serving.path), [*keys, day]
+    rejects = Rejects.beside(serving.spark, serving.path)
 
     def merge(batch: Batch) -> None:
-        with stored_batch(serving.spark, batch.rows, serving.history) as staged:
-            rejects.set_aside(with_keys(staged, repeated_keys(staged, in_copy), in_copy), batch.label)
-            rejected = rejects.read(batch.label).select(*map(column, in_copy)).distinct()
-            accepted = without_keys(staged, rejected, in_copy)
+        with ScratchFolder(serving.history) as scratch:
+            staged = store_batch(serving.spark, batch.rows, scratch / "rows")
+            accepted, rejected, _ = split_repeats(staged, [*keys, day], scratch / "repeated")
+            rejects.set_aside(rejected, batch.label)
             serving.rewrite_keys(
                 staged, keys, lambda served: last_row_per_key(served.unionByName(accepted), keys, [day])
             )

@@ -6,6 +6,7 @@ import pytest
 
 from tablecook.frames import report_frame
 from tablecook.jobs.activity_log import RUN_LOG_SCHEMA, Attempt
+from tablecook.operators import keys
 from tablecook.session import build_session
 from tablecook.sources.connection import Database
 from tablecook.sources.database import DatabaseTable
@@ -21,7 +22,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1 -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -92,3 +93,10 @@ def run_log(frame):
         return frame(RUN_LOG_SCHEMA, map(astuple, rows))
 
     return build
+
+
+@pytest.fixture
+def small_keys_are_heavy(monkeypatch):
+    """Lets a few rows take the path that heavy keys take, with more such keys than are broadcast."""
+    monkeypatch.setattr(keys, "HEAVY_KEY_ROWS", 2)
+    monkeypatch.setattr(keys, "MAX_HEAVY_KEYS", 6)

@@ -43,7 +43,5 @@ def test_each_missed_change_has_its_reason(frame):
     rows = [(1, "a", 5, True), (2, "a", 5, True), (3, "a", None, True), (4, None, None, True), (5, "b", 0, True)]
     source = frame("id INT, key STRING, v INT, seen BOOLEAN", [*rows, (6, "b", 9, False)])
     missed = missed_changes(source, source.where("id = 1"), "id", ["key"], "v", F.col("seen"), F.lit(0))
-    assert_rows(
-        missed.select("id", "reason", "is_latest"),
-        [(2, "late", True), (3, "no_version", False), (4, "no_version", True), (5, "no_version", False), (6, "pending", True)],
-    )
+    unversioned = [(3, "no_version", False), (4, "no_version", True), (5, "no_version", False)]
+    assert_rows(missed.select("id", "reason", "is_latest"), [(2, "late", True), *unversioned, (6, "pending", True)])

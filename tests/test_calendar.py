@@ -51,7 +51,8 @@ def test_durations_ignore_daylight_saving(frame):
 
 
 def test_slice_totals_leave_out_rows_without_a_time(frame):
-    rows = frame("at TIMESTAMP_NTZ, amount INT", [(datetime(2017, 1, 12, 23), None), (datetime(2017, 1, 13), 2), (None, 4)])
+    times = [datetime(2017, 1, 12, 23), datetime(2017, 1, 13), None]
+    rows = frame("at TIMESTAMP_NTZ, amount INT", zip(times, [None, 2, 4]))
     assert_rows(
         slice_totals(rows, "at", ["amount"], ["quarterly"]),
         [

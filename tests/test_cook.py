@@ -237,7 +237,7 @@ def test_a_manifest_run_goes_on_after_failures_and_matches_its_preview(spark, tm
         "lots|full|narrow|mismatched||",
         "unknown|full|lots|no_catalog||",
     ]
-    header = "source_database|hive_database|source_table|load_type|raw_location|hive_table|partition_column|output_columns"
+    header = "Database|HiveDatabase|Table|LoadType|TargetLocationRaw|HiveTable|PartitionColumn|OutputColumns"
     (tmp_path / "manifest").write_text("\n".join([header, *(f"shop|{database_name}|{entry}" for entry in entries)]))
     manifest, catalog = read_manifest(spark, str(tmp_path / "manifest")), read_catalog(spark, str(tmp_path / "schema"))
 

@@ -13,7 +13,8 @@ from tests.support import assert_rows, failing, fails_on_purpose, plan_of
 
 
 def staging_tables(spark, table):
-    return DatabaseTable(spark, table.database, "sys.systables").read(["tablename"], "tablename LIKE 'STAGING%'").count()
+    listing = DatabaseTable(spark, table.database, "sys.systables")
+    return listing.read(["tablename"], "tablename LIKE 'STAGING%'").count()
 
 
 @pytest.mark.parametrize(

@@ -77,5 +77,11 @@ def test_each_selector_picks_a_table_once(dictionary):
     }
     assert_rows(
         picked_tables(dictionary, selectors).select("selector", "table_name"),
-        [("condition", "orders"), ("condition", "lines"), ("equals", "orders"), ("listed", "lines"), ("pattern", "VW_OLD_VW_vw_x")],
+        [
+            ("condition", "orders"),
+            ("condition", "lines"),
+            ("equals", "orders"),
+            ("listed", "lines"),
+            ("pattern", "VW_OLD_VW_vw_x"),
+        ],
     )

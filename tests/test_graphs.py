@@ -20,6 +20,12 @@ def passes(monkeypatch):
     return stored
 
 
+@pytest.fixture(params=["all nodes light", "some nodes heavy"])
+def either_join(request):
+    if request.param == "some nodes heavy":
+        request.getfixturevalue("small_keys_are_heavy")
+
+
 def random_links(seed, scopes=25, nodes=12, links=15):
     """Mostly links to lower numbers, so that there are deep chains as well as cycles."""
     generator, found = random.Random(seed), []
@@ -30,7 +36,7 @@ def random_links(seed, scopes=25, nodes=12, links=15):
     return found
 
 
-def test_depths_match_walking_up_from_every_node(frame):
+def test_depths_match_walking_up_from_every_node(frame, either_join):
     generator = random.Random(1)
     choices = [*range(22), None, None]
     rows = [(scope, generator.choice(choices), generator.choice(choices)) for scope in range(20) for _ in range(40)]
@@ -57,7 +63,7 @@ def test_a_long_chain_of_parents_takes_few_passes(frame, passes):
     assert len(passes) <= 11
 
 
-def test_levels_match_peeling_layer_by_layer(frame):
+def test_levels_match_peeling_layer_by_layer(frame, either_join):
     links = random_links(2)
     nodes = [(scope, node) for scope in range(25) for node in range(12)]
     needs = {key: {(scope, other) for scope, node, other in links if (scope, node) == key} for key in nodes}
@@ -65,7 +71,9 @@ def test_levels_match_peeling_layer_by_layer(frame):
     for level in range(12):
         levels |= {key: level for key in nodes if key not in levels and needs[key] <= levels.keys()}
     assert len(levels) < len(nodes) and max(levels.values()) >= 5
-    result = load_levels(frame("scope INT, id INT", nodes), frame("scope INT, id INT, needs INT", links), ["scope"], "id")
+    result = load_levels(
+        frame("scope INT, id INT", nodes), frame("scope INT, id INT, needs INT", links), ["scope"], "id"
+    )
     assert_rows(result, [(*key, levels.get(key), key not in levels) for key in nodes])
 
 

@@ -84,7 +84,8 @@ def test_a_move_never_overwrites_or_nests(spark, tmp_path):
 
 def test_locations_are_relative_to_the_root_unless_absolute(spark):
     root = SharedPath.of(spark, "/lake")
-    assert [str(root.resolve(place)) for place in ("raw/a", "/elsewhere/a")] == ["file:/lake/raw/a", "file:/elsewhere/a"]
+    assert str(root.resolve("raw/a")) == "file:/lake/raw/a"
+    assert str(root.resolve("/elsewhere/a")) == "file:/elsewhere/a"
 
 
 def test_workspaces_lie_in_the_sessions_checkpoint_folder(spark):

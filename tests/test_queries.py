@@ -9,7 +9,6 @@ from tablecook.queries import (
     cooking_sql,
     dictionary,
     dictionary_sql,
-    estimates,
     exports,
     exports_sql,
     extracts,

@@ -105,7 +105,8 @@ def test_overlapping_runs_keep_their_staging_apart(frame, job, target, tmp_path)
 
 def test_one_failed_table_stops_no_other_and_shows_in_the_run_log(spark, frame, tmp_path):
     rows = frame(SCHEMA, [("a", "x", 1), ("a", "y", 1), ("b", "z", 1)])
-    plans = [Replication(name, name, COLUMNS, keys) for name, keys in [("broken", KEYS), ("merged", KEYS), ("plain", ())]]
+    keys_of = {"broken": KEYS, "merged": KEYS, "plain": ()}
+    plans = [Replication(name, name, COLUMNS, keys) for name, keys in keys_of.items()]
     report = replicate_tables(
         spark,
         plans,
@@ -114,7 +115,8 @@ def test_one_failed_table_stops_no_other_and_shows_in_the_run_log(spark, frame,
         str(tmp_path / "work"),
     )
     counts = report.outcomes.select("target_table", "load_mode", "rows_read", "rows_rejected", "rows_serving")
-    assert_rows(counts, [("broken", "merge", None, None, None), ("merged", "merge", 3, 2, 1), ("plain", "reload", 3, 0, 3)])
+    succeeded = [("merged", "merge", 3, 2, 1), ("plain", "reload", 3, 0, 3)]
+    assert_rows(counts, [("broken", "merge", None, None, None), *succeeded])
 
     log = StoredTable(spark, str(tmp_path / "work/run_log")).read()
     assert_rows(

@@ -4,6 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tablecook.operators.keys import KEY_ROWS
 from tablecook.operators.versions import (
     flag_latest,
     last_row_per_key,
@@ -34,15 +35,17 @@ def latest_by_hand(rows):
     return {key: [row for row in group if row[2] == highest[key]] for key, group in groups.items()}
 
 
-@pytest.fixture
-def rows(frame):
+@pytest.fixture(params=["all keys light", "some keys heavy"])
+def rows(request, frame):
+    if request.param == "some keys heavy":
+        request.getfixturevalue("small_keys_are_heavy")
     return frame("`a.key` STRING, b INT, v INT, value INT, id INT", ROWS)
 
 
 def test_all_ties_and_repeats_at_the_highest_version_stay(rows):
     latest = latest_by_hand(ROWS * 2)
     assert_rows(latest_per_key(rows.union(rows), KEYS, "v"), sum(latest.values(), []))
-    assert_rows(max_versions(rows, KEYS, "v"), [tied[0][:3] for tied in latest.values()])
+    assert_rows(max_versions(rows, KEYS, "v").drop(KEY_ROWS), [tied[0][:3] for tied in latest.values()])
 
 
 def test_flags_mark_the_same_rows(rows):
