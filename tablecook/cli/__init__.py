@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from tablecook.cli import loading, publishing, reports
 from tablecook.cli.context import TABLE_FORMS, Context
-from tablecook.errors import TablecookError
+from tablecook.errors import TablecookError, describe
 from tablecook.session import build_session
 
 log = logging.getLogger("tablecook")
@@ -33,6 +33,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
         context = Context.of(build_session(f"tablecook {options.command}"), options.connections)
         failures = options.run(context, options)
     except Exception as error:
-        log.error("%s failed: %s", options.command, error, exc_info=not isinstance(error, TablecookError))
+        log.error("%s failed: %s", options.command, describe(error), exc_info=not isinstance(error, TablecookError))
         return 1
     return 1 if failures else 0

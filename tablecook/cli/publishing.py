@@ -105,10 +105,13 @@ def reprocess(context: Context, options: Namespace) -> None:
 
 
 def export(context: Context, options: Namespace) -> None:
-    folders, target = SliceFolders(context.spark, options.slices_folder), context.target(options.table)
-    chosen = Slice(options.period, options.version)
+    folders, chosen = SliceFolders(context.spark, options.slices_folder), Slice(options.period, options.version)
+    target = context.target(options.table, partition_by=list(chosen.key))
     if options.source:
-        count = export_rows(context.rows(options.source), folders, target, [chosen])[chosen]
+        rows = context.rows(options.source)
+        if isinstance(target, StoredTable):
+            target.create(rows.schema)
+        count = export_rows(rows, folders, target, [chosen])[chosen]
     else:
         count = export_slice(folders, target, chosen)
     print(f"exported {count} rows to {target}")

@@ -1,5 +1,7 @@
 """Failures that a caller may want to tell apart."""
 
+from py4j.protocol import Py4JJavaError
+
 
 class TablecookError(Exception):
     """Base class of the library's own failures."""
@@ -27,3 +29,13 @@ class ConcurrentChangeError(TablecookError):
 
 class DatabaseError(TablecookError):
     """A relational database refused a connection or a statement. The transaction was rolled back."""
+
+
+def describe(error: BaseException) -> str:
+    """What went wrong, for reports and logs. Of a failure inside Spark, that is its root cause and not its trace."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error)
+    cause = error.java_exception
+    while (deeper := cause.getCause()) is not None:
+        cause = deeper
+    return cause.toString()

@@ -54,7 +54,7 @@ def register_table(
     check_replaceable(spark, name)
     with _creating_database:
         if not spark.catalog.databaseExists(quote_name(name.database)):
-            home = quote_text(str(path.parent / f"{name.database}.db"))
+            home = quote_text(str(path.parent / f"{name.database.lower()}.db"))
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name.database)} LOCATION {home}")
     partitioning = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -153,7 +153,8 @@ class StoredTable(PublishedFolder):
         return reader.option("basePath", str(self.path)).orc(paths)
 
     def count(self) -> int:
-        return self.read().count()
+        """The number of rows; 0 if there is no table yet."""
+        return self.read().count() if self.definition() else 0
 
     def register(self) -> None:
         """Drop and recreate the external table, if there is to be one, with all of its partitions."""

@@ -22,11 +22,14 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(home / "shared"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.sql.shuffle.partitions": "8",
+        # These three save fixed costs, which is all the time that jobs on a few rows take.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with daylight saving, so that any result that depends on the session's zone shows up.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
