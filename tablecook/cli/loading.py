@@ -8,7 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import functions as F
 
 from tablecook.cli.context import AddCommand, Context, show_report
-from tablecook.errors import NoCatalogError
 from tablecook.functions.names import find_name, quote_name
 from tablecook.jobs.compact import compact_log
 from tablecook.jobs.cook import cook_entries, entry_spec
@@ -100,7 +99,7 @@ def for_each_cook(
         job(entry_spec(spark, entry, options.root, options.snapshot, catalog, options.rules))
 
     outcomes = run_each(spark, entries, run, lambda entry: [entry.cooked_path], workers or len(entries) or 1)
-    return sum(not isinstance(outcome.error, NoCatalogError | None) for outcome in outcomes)
+    return sum(outcome.has_failed for outcome in outcomes)
 
 
 def extract(context: Context, options: Namespace) -> None:

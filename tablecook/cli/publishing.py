@@ -5,8 +5,6 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from datetime import date
 
-from pyspark.sql import functions as F
-
 from tablecook.cli.context import AddCommand, Context, show_report
 from tablecook.errors import SettingError
 from tablecook.functions.calendar import Frequency
@@ -20,6 +18,7 @@ from tablecook.operators.selection import is_listed, matches_any
 from tablecook.plans.replication import Replication, replications
 from tablecook.sources.slices import Slice, SliceFolders
 from tablecook.sources.stored import StoredTable
+from tablecook.sources.tables import Source, Target
 
 
 def add_commands(add: AddCommand) -> None:
@@ -70,6 +69,7 @@ def add_commands(add: AddCommand) -> None:
     command.add_argument("--include", type=split_list, default=(), help="the views' names; by default all")
     command.add_argument("--pattern", action="append", default=[], help="also the views that match this")
     command.add_argument("--keys", action="append", default=[], metavar="TABLE=A,B", help="merge this table")
+    command.add_argument("--again", action="store_true", help="also copy the tables that are done for this day")
 
 
 def _add_slice_arguments(command: ArgumentParser) -> None:
@@ -140,15 +140,17 @@ def copy(context: Context, options: Namespace) -> None:
 
 
 def replicate(context: Context, options: Namespace) -> int:
-    chosen = is_listed("table_name", options.include) | matches_any("table_name", options.pattern)
-    dictionary = views(context.dictionary(options.dictionary))
-    dictionary = dictionary.where(chosen if options.include or options.pattern else F.lit(True))
+    chosen = views(context.dictionary(options.dictionary))
+    if options.include or options.pattern:
+        chosen = chosen.where(is_listed("table_name", options.include) | matches_any("table_name", options.pattern))
     keys = {table: split_list(columns) for table, _, columns in (text.partition("=") for text in options.keys)}
-    report = replicate_tables(
-        context.spark,
-        replications(dictionary, keys, options.readers),
-        lambda plan: {options.day: context.source(options.source.format(schema=plan.source_schema, table=plan.source))},
-        lambda plan: context.target(options.target.format(table=plan.target)),
-        options.work_folder,
-    )
+
+    def open_copies(plan: Replication) -> dict[date, Source]:
+        return {options.day: context.source(options.source.format(schema=plan.source_schema, table=plan.source))}
+
+    def open_target(plan: Replication) -> Target:
+        return context.target(options.target.format(table=plan.target))
+
+    plans = replications(chosen, keys, options.readers)
+    report = replicate_tables(context.spark, plans, open_copies, open_target, options.work_folder, options.again)
     return show_report(report)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablecook.errors import NoCatalogError, NoDataError, SchemaMismatchError
 from tablecook.frames import report_frame
-from tablecook.functions.names import parse_partition_folder, partition_folder
+from tablecook.functions.names import find_name, parse_partition_folder, partition_folder
 from tablecook.jobs.runner import DEFAULT_WORKERS, Outcome, RunReport, now, run_each
 from tablecook.operators.binding import cook_lines, short_lines
 from tablecook.plans.cooking import CookSpec, FeedLayout, Rules
@@ -69,39 +69,51 @@ def cook_table(spark: SparkSession, spec: CookSpec) -> CookResult:
 def _cook_pending_folders(spark: SparkSession, spec: CookSpec, raw: SharedPath) -> CookResult:
     """Cook the folders that are not cooked yet and the current one, all in a single Spark job."""
     table = cooked_table(spark, spec)
-    done = _cooked_values(table)
+    table.settle()
+    starts_afresh = _is_partitioned_otherwise(table)
+    done = set() if starts_afresh else _cooked_values(table)
     values = _partition_values(spark, spec, raw)
-    current = spec.current_snapshot and partition_folder(*parse_partition_folder(spec.current_snapshot))
-    pending = {
-        value
-        for folder, value in values.items()
-        if value not in (done or ()) or folder.lower() == (current or "").lower()
-    }
+    pending = {value for folder, value in values.items() if value not in done or spec.is_current(folder)}
     if done and not pending:
-        table.register()
+        table.update_catalog(redefined=True)
         return CookResult(0, 0)
 
     folders = [folder for folder, value in values.items() if value in pending]
     lines = read_folder_lines(spark, raw, folders, spec.layout.has_header)
+    cooked = cook_lines(lines, spec)
+    if done - pending:
+        _check_types_unchanged(table, cooked)
     rejected = Rejects.beside(spark, spec.cooked_folder).set_aside(short_lines(lines, spec.layout))
-    staged = table.stage(cook_lines(lines, spec), redefine=True, rebalance=spec.layout.deduplicates)
+    staged = table.stage(cooked, redefine=True, rebalance=spec.layout.deduplicates)
     with staged.change:
         if not staged.count and (rejected or not done):
             _refuse_empty(spec, rejected)
         for value in pending:
             (staged.change.files / partition_folder(spec.partition, value) / COOKED_FLAG).write_text("")
-    written = staged.replace_table() if done is None else staged.replace_partitions((value,) for value in pending)
+    written = staged.replace_table() if starts_afresh else staged.replace_partitions((value,) for value in pending)
     return CookResult(written, rejected, tuple(sorted(pending, key=lambda value: value or "")))
 
 
-def _cooked_values(table: StoredTable) -> set[str | None] | None:
-    """The values whose folders are completely cooked, or None if the table is laid out in another way."""
-    table.settle()
-    folders = {name: parse_partition_folder(name) for name in value_folders(table.path)}
-    (partition_column,) = table.partition_by
-    if table.path.data_files() or any(name.lower() != partition_column.lower() for name, _ in folders.values()):
-        return None
-    return {value for name, (_, value) in folders.items() if (table.path / name / COOKED_FLAG).exists()}
+def _check_types_unchanged(table: StoredTable, cooked: DataFrame) -> None:
+    """Columns may come and go between snapshots, but a changed type would make the earlier ones unreadable."""
+    stored = {field.name.lower(): field.dataType for field in table.schema}
+    changed = [field.name for field in cooked.schema if stored.get(field.name.lower()) not in (None, field.dataType)]
+    if changed:
+        raise SchemaMismatchError(
+            f"the type of {', '.join(changed)} differs from the snapshots in {table}; cook them all into a new folder"
+        )
+
+
+def _is_partitioned_otherwise(table: StoredTable) -> bool:
+    """Whether the cooked folder dates from settings with another partition column, or none."""
+    columns = {parse_partition_folder(folder)[0] for folder in value_folders(table.path)}
+    return bool(table.path.data_files()) or not all(find_name(name, table.partition_by) for name in columns)
+
+
+def _cooked_values(table: StoredTable) -> set[str | None]:
+    """The values whose folders are completely cooked."""
+    complete = (folder for folder in value_folders(table.path) if (table.path / folder / COOKED_FLAG).exists())
+    return {parse_partition_folder(folder)[1] for folder in complete}
 
 
 def _partition_values(spark: SparkSession, spec: CookSpec, raw: SharedPath) -> dict[str, str | None]:
@@ -163,16 +175,10 @@ def cook_entries(
         in_table = spark.table(str(spec.table)).count() if spec.by_folder else result.rows_written
         return in_table, result.rows_rejected
 
-    def status(outcome: Outcome) -> str:
-        if outcome.error is None:
-            return "cooked"
-        return "skipped" if isinstance(outcome.error, NoCatalogError) else "failed"
+    def record(outcome: Outcome[ManifestEntry, tuple[int, int]]) -> tuple:
+        status = "cooked" if outcome.result else "failed" if outcome.has_failed else "skipped"
+        return outcome.item.line_no, outcome.item.hive_table, status, *(outcome.result or (None, None))
 
     outcomes = run_each(spark, entries, cook, lambda entry: [entry.cooked_path, str(entry.target)], workers)
-    records = (
-        (each.item.line_no, each.item.hive_table, status(each), *(each.result or (None, None)), each.message)
-        for each in outcomes
-    )
-    schema = "line_no BIGINT, hive_table STRING, status STRING, rows_cooked BIGINT, rows_rejected BIGINT, error STRING"
-    failed = sum(status(outcome) == "failed" for outcome in outcomes)
-    return RunReport(report_frame(spark, records, schema), len(outcomes), failed, started_at, now())
+    columns = "line_no BIGINT, hive_table STRING, status STRING, rows_cooked BIGINT, rows_rejected BIGINT"
+    return RunReport.of(spark, outcomes, record, columns, started_at)

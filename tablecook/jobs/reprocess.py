@@ -13,9 +13,7 @@ from tablecook.functions.names import column
 from tablecook.sources.stored import Partition, StoredTable
 
 
-def reprocess_period(
-    source: DataFrame, target: StoredTable, time_column: str, frequency: str, as_of: date
-) -> None:
+def reprocess_period(source: DataFrame, target: StoredTable, time_column: str, frequency: str, as_of: date) -> None:
     """Replace the target's rows of the trailing period by the source's, in one step.
 
     The target is partitioned by the first day of each row's day, month or the like. Partitions outside the
@@ -25,18 +23,27 @@ def reprocess_period(
     :param source: has the target's columns, the partition column included.
     """
     period = trailing_period(frequency, as_of)
-    definition = target.definition()
-    if not definition or [definition.schema[name].dataType for name in definition.partition_by] != [DateType()]:
-        raise SettingError(f"{target} must be partitioned by one date column")
-
-    starts = [date.fromisoformat(value) for (value,) in target.partitions() if value]
-    first = max((start for start in starts if start <= period.start), default=period.start)
-    inside = period.holds(column(time_column))
-    if first < period.start:
-        rows_there = target.read([(first,)]).unionByName(source.where(column(*definition.partition_by) == first))
-        first = period.start if rows_there.where(inside).isEmpty() else first
+    partition_column = _date_partition(target)
+    in_period = column(time_column).isNotNull() & period.holds(column(time_column))
+    fresh = source.where(in_period)
+
+    # Of the partitions that start before the period, only the last can reach into it.
+    first_day = period.start
+    starts = (date.fromisoformat(value) for (value,) in target.partitions() if value)
+    if earlier := max((start for start in starts if start < period.start), default=None):
+        stored = target.read([(earlier,)]).where(in_period)
+        if not stored.unionByName(fresh.where(column(partition_column) == earlier)).isEmpty():
+            first_day = earlier
 
     def touches(partition: Partition) -> bool:
-        return partition[0] is not None and first <= date.fromisoformat(partition[0]) < period.end
+        (value,) = partition
+        return value is not None and first_day <= date.fromisoformat(value) < period.end
+
+    target.rewrite(lambda old: old.where(~in_period).unionByName(fresh), touches)
 
-    target.rewrite(lambda old: old.where(~inside).unionByName(source.where(inside)), touches)
+
+def _date_partition(target: StoredTable) -> str:
+    definition = target.definition()
+    if not definition or [definition.schema[name].dataType for name in definition.partition_by] != [DateType()]:
+        raise SettingError(f"{target} must be partitioned by one date column")
+    return definition.partition_by[0]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.functions.calendar import moment, seconds_between
-from tablecook.operators.keys import join_on_keys
+from tablecook.operators.keys import key_sizes, look_up
 from tablecook.operators.runlog import DATASET
 
 TIMED_ACTIVITIES = ("copy", "merge")
@@ -48,12 +48,12 @@ def predict_durations(attempts: DataFrame, cutoff: date) -> DataFrame:
     lines = F.broadcast(past.groupBy("activity").agg(*_line("log_rows", "log_seconds")))
     on_line = F.col("intercept") + F.col("slope") * F.log1p("row_count")
     pace = F.sum(F.col("log_seconds") - on_line) / (F.count("*") + PRIOR_ATTEMPTS)
-    paces = past.join(lines, "activity").groupBy("factory_id").agg(pace.alias("pace"))
+    paces = key_sizes(past.join(lines, "activity"), ["factory_id"], pace.alias("pace"))
 
     later = usable.where(~is_past).select(*known).distinct().join(lines, "activity")
     estimate = on_line + F.coalesce("pace", F.lit(0.0))
     seconds = F.exp(F.greatest(F.least(estimate, F.lit(_LOG_BOUND)), F.lit(-_LOG_BOUND)))
-    return join_on_keys(later, paces, ["factory_id"], "left").select(
+    return look_up(later, paces, ["factory_id"]).select(
         "attempt_id", "activity", "row_count", seconds.alias("predicted_seconds")
     )
 
@@ -76,14 +76,11 @@ def check_row_counts(
         .withColumn("day", day)
     )
     is_past = F.col("slice_start") < moment(cutoff)
-    growth = (
-        copies.where(is_past)
-        .groupBy(*DATASET)
-        .agg(*_line("day", "row_count"), F.count_distinct("slice_start").alias("slices"))
-        .where(F.col("slices") >= min_slices)
-    )
+    slices = F.count_distinct("slice_start").alias("slices")
+    growth = key_sizes(copies.where(is_past), DATASET, *_line("day", "row_count"), slices)
+    later = look_up(copies.where(~is_past), growth, DATASET).where(F.col("slices") >= min_slices)
     expected = F.greatest(F.col("intercept") + F.col("slope") * F.col("day"), F.lit(1.0))
     is_usual = F.col("row_count").between((1 - tolerance) * expected, (1 + tolerance) * expected)
-    return join_on_keys(copies.where(~is_past), growth, DATASET, "inner").select(
+    return later.select(
         "attempt_id", *DATASET, "row_count", expected.alias("expected_rows"), (~is_usual).alias("suspicious")
     )

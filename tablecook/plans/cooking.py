@@ -121,6 +121,13 @@ class CookSpec:
         if not self.data_columns:
             raise SettingError(f"{self.table} would have no columns beside its partition column")
 
+    def is_current(self, folder: str) -> bool:
+        """Whether a raw ``column=value`` folder is the current snapshot."""
+        if not self.current_snapshot:
+            return False
+        (name, value), (current_name, current_value) = map(parse_partition_folder, (folder, self.current_snapshot))
+        return name.lower() == current_name.lower() and value == current_value
+
     @property
     def kept_columns(self) -> list[CatalogColumn]:
         allowed = self.output_columns or self.layout.names

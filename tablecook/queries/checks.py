@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecook.errors import NoCatalogError
 from tablecook.jobs.deliveries import check_headers, check_widths
 from tablecook.jobs.runner import run_each
 from tablecook.operators.quality import conversion_losses, rule_differences
@@ -26,7 +25,7 @@ def _for_each_feed(spark: SparkSession, feeds: Sequence[str], check: Callable[[s
     for outcome in run_each(spark, feeds, check, writes=lambda feed: [feed]):
         if outcome.error is None:
             findings.append(outcome.result.select(F.lit(outcome.item).alias("feed"), "*"))
-        elif not isinstance(outcome.error, NoCatalogError):
+        elif outcome.has_failed:
             raise outcome.error
     return reduce(DataFrame.unionByName, findings)
 

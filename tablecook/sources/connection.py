@@ -12,20 +12,44 @@ from pyspark.sql import SparkSession
 
 from tablecook.errors import DatabaseError
 
+# The codes of java.sql.Types for numbers, times and text.
+_JDBC_TYPES = {
+    -15: "NCHAR",
+    -9: "NVARCHAR",
+    -6: "TINYINT",
+    -5: "BIGINT",
+    1: "CHAR",
+    2: "NUMERIC",
+    3: "DECIMAL",
+    4: "INTEGER",
+    5: "SMALLINT",
+    6: "FLOAT",
+    7: "REAL",
+    8: "DOUBLE",
+    12: "VARCHAR",
+    91: "DATE",
+    93: "TIMESTAMP",
+}
+# Databases report a length of at least this for text that has no limit.
+_UNLIMITED = 2**30 - 1
+
 
 class ColumnType(NamedTuple):
-    """A column's type under its JDBC name, such as VARCHAR or TIMESTAMP, and its length or precision."""
+    """A column's type: its JDBC ``name``, such as VARCHAR, and how it is ``declared`` in its own database."""
 
     name: str
-    size: int
+    declared: str
+
+    @property
+    def is_text(self) -> bool:
+        return self.name.endswith("CHAR")
 
 
 class Connection:
     """An open transaction. It carries statements and single rows; Spark's tasks carry the data."""
 
-    def __init__(self, spark: SparkSession, jdbc: Any) -> None:
+    def __init__(self, jdbc: Any) -> None:
         self._jdbc = jdbc
-        self._types = getattr(spark._jvm, "java.sql.JDBCType")
         self._quote = jdbc.getMetaData().getIdentifierQuoteString().strip()
 
     def quote(self, name: str) -> str:
@@ -39,26 +63,33 @@ class Connection:
                 statement.setObject(place, value)
             return statement.executeUpdate()
 
-    def first_row(self, sql: str) -> list[str | None] | None:
-        """The first row of a query as text, or None if it has no rows."""
+    def rows(self, sql: str) -> list[list[str | None]]:
+        """The rows of a query, as text. This is for bounds, counts and the like, not for a table's data."""
         with closing(self._jdbc.createStatement()) as statement:
-            statement.setMaxRows(1)
-            result = statement.executeQuery(sql)
-            if not result.next():
-                return None
-            return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
+            result, found = statement.executeQuery(sql), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                found.append([result.getString(place) for place in places])
+            return found
+
+    def first_row(self, sql: str) -> list[str | None] | None:
+        """The row of a query that gives at most one."""
+        return next(iter(self.rows(sql)), None)
 
     def columns(self, table: str) -> dict[str, ColumnType]:
         """The columns of a table or view, in order."""
         with closing(self._jdbc.createStatement()) as statement:
             about = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-            known = {kind.getVendorTypeNumber(): kind.getName() for kind in self._types.values()}
-            return {
-                about.getColumnLabel(place): ColumnType(
-                    known.get(about.getColumnType(place), "OTHER"), about.getPrecision(place)
-                )
-                for place in range(1, about.getColumnCount() + 1)
-            }
+            places = range(1, about.getColumnCount() + 1)
+            return {about.getColumnLabel(place): self._column_type(about, place) for place in places}
+
+    def _column_type(self, about: Any, place: int) -> ColumnType:
+        declared, size = about.getColumnTypeName(place).upper().removesuffix(" IDENTITY"), about.getPrecision(place)
+        if declared.endswith(("CHAR", "CHAR2", "BINARY")) and 0 < size < _UNLIMITED:
+            declared += f"({size})"
+        elif declared in ("DECIMAL", "NUMERIC") and size:
+            declared += f"({size}, {about.getScale(place)})"
+        return ColumnType(_JDBC_TYPES.get(about.getColumnType(place), "OTHER"), declared)
 
 
 @dataclass(frozen=True)
@@ -92,7 +123,7 @@ class Database:
             with closing(manager.getConnection(self.url, properties)) as jdbc:
                 jdbc.setAutoCommit(False)
                 try:
-                    yield Connection(spark, jdbc)
+                    yield Connection(jdbc)
                     jdbc.commit()
                 except BaseException:
                     jdbc.rollback()

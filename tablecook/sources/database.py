@@ -1,30 +1,18 @@
-"""Tables of relational databases, as sources and as targets.
-
-Spark's JDBC writer commits task by task, so it never writes to a table that has readers. Tasks fill a
-staging table of their own run, and one transaction inside the database then moves the rows across.
-"""
+"""Tables of relational databases, as sources and as targets."""
 
 from __future__ import annotations
 
-import logging
-import re
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
-from tablecook.errors import DatabaseError, SchemaMismatchError
-from tablecook.frames import control_rows
+from tablecook.errors import SchemaMismatchError
 from tablecook.functions.names import column, find_name, require_name
 from tablecook.sources.connection import ColumnType, Connection, Database
 from tablecook.sources.shares import find_cuts, share_conditions, sql_literal
-
-log = logging.getLogger(__name__)
-
-STAGING_ATTEMPTS = 3
+from tablecook.sources.staging import staged_keys, staged_rows
 
 
 class DatabaseTable:
@@ -97,7 +85,7 @@ class DatabaseTable:
     def replace_slice(self, key: Mapping[str, object], rows: DataFrame) -> int:
         """Delete the rows that have all values of ``key`` and insert ``rows``, as one transaction."""
         rows = self._conform(rows)
-        with self._staging(rows) as staging, self.database.transaction(self.spark) as link:
+        with staged_rows(self.database, rows) as staging, self.database.transaction(self.spark) as link:
             self._delete(link, key)
             return self._insert(link, rows.columns, staging)
 
@@ -111,27 +99,22 @@ class DatabaseTable:
 
         :param keep_only: if given, the keys outside ``rows`` that stay in the table; all others are deleted.
         """
+        spark, database, types = self.spark, self.database, self._column_types()
         rows = self._conform(rows)
-        keys = [require_name(key, rows.columns, "key column") for key in keys]
-        match = _KeyMatch(self.name, keys, rows.schema, self._column_types())
-        staged = rows.withColumn("is_row", F.lit(1))
-        if keep_only is not None:
-            kept = keep_only.select(*map(column, keys), F.lit(0).alias("is_row"))
-            staged = staged.unionByName(kept, allowMissingColumns=True)
-        staged = match.with_match_columns(staged)
-        patterns = [row[0] for row in control_rows(staged.select("null_pattern").distinct(), "key patterns")]
-        with self._staging(staged, match.column_types) as staging:
-            with self.database.transaction(self.spark) as link:
-                indexed = ", ".join(map(link.quote, match.columns.values()))
-                link.execute(f"CREATE INDEX {staging}_key ON {staging} ({indexed})")
-            with self.database.transaction(self.spark) as link:
-                is_row = f"{link.quote('is_row')} = 1"
-                for pattern in patterns:
-                    link.execute(f"DELETE FROM {self.name} WHERE {match.sql(link, staging, pattern, is_row)}")
-                if keep_only is not None:
-                    known = [match.sql(link, staging, pattern) for pattern in patterns]
-                    link.execute(f"DELETE FROM {self.name} WHERE NOT ({' OR '.join(known) or '1 = 0'})")
-                self._insert(link, rows.columns, f"{staging} WHERE {is_row}")
+        key_types = {name: types[name] for name in (require_name(key, rows.columns, "key column") for key in keys)}
+        with ExitStack() as scratch:
+            staging = scratch.enter_context(staged_rows(database, rows))
+            if keep_only is None:
+                replaced = scratch.enter_context(staged_keys(spark, database, key_types, staging))
+                to_delete = replaced.tests(self.name)
+            else:
+                kept_rows = scratch.enter_context(staged_rows(database, self._conform(keep_only)))
+                kept = scratch.enter_context(staged_keys(spark, database, key_types, kept_rows))
+                to_delete = [f"NOT ({' OR '.join(kept.tests(self.name)) or '1 = 0'})"]
+            with database.transaction(spark) as link:
+                for condition in to_delete:
+                    link.execute(f"DELETE FROM {self.name} WHERE {condition}")
+                self._insert(link, rows.columns, staging)
 
     def _column_types(self) -> dict[str, ColumnType]:
         with self.database.transaction(self.spark) as link:
@@ -155,84 +138,6 @@ class DatabaseTable:
                 tests[f"{quoted} LIKE ?"] = re.sub(r"[%\[\\]", "_", value)
         link.execute(f"DELETE FROM {self.name} WHERE {' AND '.join(tests) or '1 = 1'}", list(tests.values()))
 
-    def _insert(self, link: Connection, columns: Sequence[str], source: str) -> int:
+    def _insert(self, link: Connection, columns: Sequence[str], staging: str) -> int:
         listed = ", ".join(map(link.quote, columns))
-        return link.execute(f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {source}")
-
-    @contextmanager
-    def _staging(self, rows: DataFrame, column_types: str = "") -> Iterator[str]:
-        """The name of a new table that holds ``rows`` exactly once, and is dropped when the block ends.
-
-        A task that commits and is then lost with its executor runs again and inserts twice. Each task
-        numbers its first row, which reveals that, and the rows are then staged afresh.
-        """
-        # The low 33 bits of this id count the rows of a task.
-        is_first = F.monotonically_increasing_id() % 2**33 == 0
-        writer = rows.withColumn("first_of_task", F.when(is_first, F.spark_partition_id())).write
-        writer.options(batchsize=self.database.batch_size, numPartitions=self.database.max_writers)
-        if column_types:
-            writer.option("createTableColumnTypes", column_types)
-        for _ in range(STAGING_ATTEMPTS):
-            staging = f"staging_{uuid.uuid4().hex[:16]}"
-            try:
-                writer.jdbc(self.database.url, staging, properties=dict(self.database.properties))
-                if not self._has_repeated_tasks(staging):
-                    yield staging
-                    return
-                log.warning("a task has staged its rows for %s twice; staging again", self)
-            finally:
-                self._drop(staging)
-        raise DatabaseError(f"could not stage the rows for {self} exactly once")
-
-    def _has_repeated_tasks(self, staging: str) -> bool:
-        with self.database.transaction(self.spark) as link:
-            task = link.quote("first_of_task")
-            runs, tasks = link.first_row(f"SELECT COUNT({task}), COUNT(DISTINCT {task}) FROM {staging}")
-        return runs != tasks
-
-    def _drop(self, staging: str) -> None:
-        try:
-            with self.database.transaction(self.spark) as link:
-                link.execute(f"DROP TABLE {staging}")
-        except DatabaseError as error:
-            log.warning("could not drop %s: %s", staging, error)
-
-
-class _KeyMatch:
-    """Exact, null-safe matching of a target's keys with staged keys, in SQL that can use an index.
-
-    ``a = b OR (a IS NULL AND b IS NULL)`` would make the database compare every pair of rows. Instead, each
-    staged key notes which of its parts are null, and each such pattern is matched by plain equalities.
-    """
-
-    def __init__(
-        self, target: str, keys: Sequence[str], schema: StructType, types: Mapping[str, ColumnType]
-    ) -> None:
-        self._target = target
-        self._text_keys = [key for key in keys if isinstance(schema[key].dataType, StringType)]
-        self.columns = {key: f"match_key_{place}" for place, key in enumerate(keys)}
-        # Spark would stage text as a large object, which databases neither index nor compare.
-        sized = (f"{self.columns[key]} VARCHAR({types[key].size})" for key in self._text_keys)
-        self.column_types = ", ".join(sized)
-
-    def with_match_columns(self, rows: DataFrame) -> DataFrame:
-        copies = {
-            name: F.coalesce(column(key), F.lit("")) if key in self._text_keys else column(key)
-            for key, name in self.columns.items()
-        }
-        nulls = (column(key).isNull().cast("int") * 2**place for place, key in enumerate(self.columns))
-        return rows.withColumns({**copies, "null_pattern": sum(nulls)})
-
-    def sql(self, link: Connection, staging: str, pattern: int, *staged_tests: str) -> str:
-        """True for the target rows whose key has this pattern of nulls and is staged."""
-        outer, inner = [], [f"s.{link.quote('null_pattern')} = {pattern}", *staged_tests]
-        for place, (key, name) in enumerate(self.columns.items()):
-            own, staged = f"{self._target}.{link.quote(key)}", f"s.{link.quote(name)}"
-            is_null = pattern >> place & 1
-            outer.append(f"{own} IS NULL" if is_null else f"{own} IS NOT NULL")
-            if not is_null:
-                inner.append(f"{staged} = {own}")
-            if not is_null and key in self._text_keys:
-                # SQL's equality ignores trailing spaces unless something follows them.
-                inner.append(f"{{fn CONCAT({staged}, '.')}} = {{fn CONCAT({own}, '.')}}")
-        return f"({' AND '.join(outer)} AND EXISTS (SELECT 1 FROM {staging} s WHERE {' AND '.join(inner)}))"
+        return link.execute(f"INSERT INTO {self.name} ({listed}) SELECT {listed} FROM {staging}")

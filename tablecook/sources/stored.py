@@ -156,12 +156,19 @@ class StoredTable(PublishedFolder):
         """The number of rows; 0 if there is no table yet."""
         return self.read().count() if self.definition() else 0
 
-    def register(self) -> None:
-        """Drop and recreate the external table, if there is to be one, with all of its partitions."""
-        if self.name:
-            definition = self._existing_definition()
+    def update_catalog(self, redefined: bool = False) -> None:
+        """Make the external table, if there is to be one, show the folder as it is now.
+
+        :param redefined: drop and recreate the table, because its columns may have changed.
+        """
+        if self.name is None:
+            return
+        definition = self._existing_definition()
+        if redefined or not self.spark.catalog.tableExists(str(self.name)):
             shown = StructType([each for each in definition.schema if not each.name.startswith(HIDDEN_PREFIX)])
             metastore.register_table(self.spark, self.name, self.path, shown, definition.partition_by)
+        else:
+            metastore.refresh_table(self.spark, self.name, partitioned=bool(definition.partition_by))
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -255,17 +262,23 @@ class StoredTable(PublishedFolder):
         properties: Mapping[str, object] | None = None,
         rebalance: bool = True,
     ) -> None:
-        """Replace partitions by ``change`` of their rows, starting again if another run gets in between."""
+        """Replace the partitions that ``touches`` picks by ``change`` of their rows.
+
+        If another run changes the table in between, the work starts again from that run's result.
+        """
         while True:
             based_on = self.settle()
             touched = list(filter(touches, self.partitions()))
             try:
                 staged = self.stage(change(self.read(touched)), rebalance=rebalance)
             except Exception:
+                # Files that vanish while they are read are the usual sign of the other run.
                 if self.settle() == based_on:
                     raise
             else:
-                with suppress(ConcurrentChangeError):
+                with suppress(ConcurrentChangeError), staged.change:
+                    if any(not touches(values) for values in staged.partitions.keys() & self.partitions().keys()):
+                        raise SettingError(f"some rows belong to partitions of {self} that were not to change")
                     staged.noting(properties or {}).replace_partitions(touched, based_on)
                     return
             log.info("%s was changed by another run; starting again from its new rows", self)
@@ -343,13 +356,9 @@ class StagedRows:
         return self._publish({file.lstrip("/") for file in files}, None)
 
     def _publish(self, parts: set[str] | None, based_on: int | None) -> int:
-        table = self.table
         with self.change:
             (self.change.files / DEFINITION_FILE).write_text(self.definition.to_json())
             everything = parts is None or "" in parts
             self.change.publish(None if everything else [*sorted(parts), DEFINITION_FILE], based_on)
-        if table.name and not self.redefines and table.spark.catalog.tableExists(str(table.name)):
-            metastore.refresh_table(table.spark, table.name, bool(self.definition.partition_by))
-        else:
-            table.register()
+        self.table.update_catalog(self.redefines)
         return self.count

@@ -40,7 +40,8 @@ def cook_arrivals(
 
     def cook(batch: Batch) -> None:
         if batch.is_in(table):
-            return table.register()
+            table.update_catalog()
+            return
         current = replace(spec, layout=layout_in(raw, spec.layout))
         rejects.set_aside(short_lines(batch.rows, current.layout), batch.label)
         rows = convert(batch.rows, current)
@@ -51,7 +52,7 @@ def cook_arrivals(
 
     lines = _arriving_lines(raw, spec, max_bytes)
     table.create(convert(lines, spec).schema)
-    table.register()
+    table.update_catalog()
     return run.for_each_batch(lines, cook)
 
 

@@ -252,3 +252,21 @@ def test_a_manifest_run_goes_on_after_failures_and_matches_its_preview(spark, tm
         assert (outcomes[table].rows_cooked, outcomes[table].rows_rejected) == (1, 1)
         planned = [(row.column_name, row.cooked_type) for row in preview if row.hive_table == table]
         assert spark.table(f"{database_name}.{table}").dtypes == planned
+
+
+def test_snapshots_may_gain_a_column_but_not_change_a_type(cook, raw):
+    write_lines(raw / "day=1/file", ["1"])
+    cook(layout_of("n int"), by_folder=True, partition_column="day")
+    write_lines(raw / "day=2/file", ["2|new"])
+    with pytest.raises(SchemaMismatchError, match="type of n"):
+        cook(layout_of("n bigint, note varchar"), by_folder=True, partition_column="day")
+    _, table = cook(layout_of("n int, note varchar"), by_folder=True, partition_column="day")
+    assert_rows(table, [(1, None, "1"), (2, "new", "2")])
+
+
+def test_a_table_that_becomes_one_of_snapshots_is_cooked_afresh(cook, raw):
+    write_lines(raw / "day=1/file", ["1"])
+    cook(layout_of("n int"))
+    for name in ("day", "renamed"):
+        _, table = cook(layout_of("n int"), by_folder=True, partition_column=name)
+        assert_rows(table.select("n", name), [(1, "1")])
