@@ -9,8 +9,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecook.errors import NoCatalogError, NoDataError, SchemaMismatchError
-from tablecook.frames import report_frame
+from tablecook.errors import NoDataError, SchemaMismatchError
 from tablecook.functions.names import find_name, parse_partition_folder, partition_folder
 from tablecook.jobs.runner import DEFAULT_WORKERS, Outcome, RunReport, now, run_each
 from tablecook.operators.binding import cook_lines, short_lines

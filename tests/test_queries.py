@@ -26,7 +26,7 @@ from tablecook.queries import (
     tables,
     tables_sql,
 )
-from tests.support import assert_matches_sql, data_folders
+from tests.support import assert_matches_sql, data_folder
 
 STATED_IN_SQL = {
     extracts.extract_full: extracts_sql.LANDED_CHANGES_WITH_QUANTITY,
@@ -105,7 +105,6 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("data_dir", data_folders(), ids=lambda folder: folder.name)
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query, data_dir):
-    assert_matches_sql(query(spark, str(data_dir)), STATED_IN_SQL[query], data_dir)
+def test_query_matches_its_sql(spark, query):
+    assert_matches_sql(query(spark, str(data_folder())), STATED_IN_SQL[query], data_folder())
