@@ -42,12 +42,14 @@ def export_period_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table's rows per slice, before and after each open period's newest version is exported."""
-    space = Workspace(spark)
-    published, current = published_and_current(read_table(spark, data_dir, "reporting_metrics"))
+    space, metrics = Workspace(spark), read_table(spark, data_dir, "reporting_metrics")
+    published, current = published_and_current(metrics)
+    # Partition folders cannot tell an empty period from a null one, so the rows also keep it as written.
+    published, current = (rows.withColumn("period_as_written", F.col(PERIOD)) for rows in (published, current))
     target = _serving_table(space, published)
 
     def rows_per_slice(name: str) -> DataFrame:
-        return target.read().groupBy(PERIOD, VERSION).agg(F.count("*").alias(name))
+        return target.read().groupBy(F.col("period_as_written").alias(PERIOD), VERSION).agg(F.count("*").alias(name))
 
     before = space.keep(rows_per_slice("rows_before")).rows
     slices = newest_slices(current, open_periods(read_table(spark, data_dir, OPEN_PERIODS_TABLE)))

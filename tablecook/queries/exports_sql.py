@@ -11,7 +11,7 @@ METRICS_WITH_ONE_SLICE_EXPORTED = f"""
 
 SLICE_SIZES_AROUND_EXPORT = f"""
     WITH slices AS (
-        SELECT nullif(reportingperiodname, '') AS reportingperiodname, version,
+        SELECT reportingperiodname, version,
                count(*) FILTER ({WAS_PUBLISHED}) AS rows_before, count(*) FILTER ({IS_CURRENT}) AS rows_current
         FROM reporting_metrics GROUP BY ALL
     ),

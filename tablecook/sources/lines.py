@@ -24,11 +24,16 @@ CONTINUED = ".continued-"
 _CONTINUED_PATTERN = r"\.continued-[0-9]+\z"
 
 
-def _opens_file() -> Column:
-    """Whether a row of a text scan is line 1 of its file.
+def _in_first_split() -> Column:
+    """Whether a row of a text scan comes from the split with which its file begins."""
+    return (F.col("_metadata.file_block_start") == 0) & ~F.col("_metadata.file_name").rlike(_CONTINUED_PATTERN)
 
-    A task reads each split in order, so that is the first row it meets of a split at offset 0. Finding it
-    in passing saves a shuffle of every line; only a number per line goes to Python.
+
+def _opens_split() -> Column:
+    """Whether a row of a text scan is the first of its split.
+
+    A task reads each split in order, so this can be seen in passing. That saves a shuffle of every line, and
+    only a number per line goes to Python.
     """
 
     @F.arrow_udf("boolean")
@@ -39,9 +44,8 @@ def _opens_file() -> Column:
             previous = splits[-1:]
             yield pa.array(splits[1:] != splits[:-1])
 
-    offset = F.col("_metadata.file_block_start")
-    opens_split = differs_from_previous.asNondeterministic()(F.xxhash64("_metadata.file_path", offset))
-    return opens_split & (offset == 0) & ~F.col("_metadata.file_name").rlike(_CONTINUED_PATTERN)
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    return differs_from_previous.asNondeterministic()(split)
 
 
 def lines_of_scan(scan: DataFrame, has_header: bool, folder_column: str | None = None) -> DataFrame:
@@ -51,7 +55,7 @@ def lines_of_scan(scan: DataFrame, has_header: bool, folder_column: str | None =
         "line_text",
         "_metadata.file_path",
         folder_value.alias("folder_value"),
-        (_opens_file() if has_header else F.lit(False)).alias("is_header"),
+        (_opens_split() & _in_first_split() if has_header else F.lit(False)).alias("is_header"),
     )
     return lines.where(~F.col("is_header")).drop("is_header")
 
@@ -93,9 +97,8 @@ def read_folder_lines(
 
 def read_headers(spark: SparkSession, feed: str | SharedPath) -> DataFrame:
     """Line 1 of every file under ``feed``, as ``file_path`` and ``line_text``."""
-    scan = _scan_all(spark, SharedPath.of(spark, feed))
-    openings = scan.where(~F.col("_metadata.file_name").rlike(_CONTINUED_PATTERN))
-    flagged = openings.select("_metadata.file_path", "line_text", _opens_file().alias("is_header"))
+    openings = _scan_all(spark, SharedPath.of(spark, feed)).where(_in_first_split())
+    flagged = openings.select("_metadata.file_path", "line_text", _opens_split().alias("is_header"))
     return flagged.where("is_header").drop("is_header")
 
 

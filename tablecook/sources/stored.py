@@ -36,6 +36,7 @@ DEFINITION_FILE = "_table.json"
 HIDDEN_PREFIX = "_hidden_"
 # Up to this many partitions are written by every task, a file each, rather than being shuffled apart first.
 FEW_PARTITIONS = 4
+REWRITE_ATTEMPTS = 20
 
 # A partition's values as its folders state them, one per partition column.
 Partition = tuple[str | None, ...]
@@ -266,7 +267,7 @@ class StoredTable(PublishedFolder):
 
         If another run changes the table in between, the work starts again from that run's result.
         """
-        while True:
+        for _ in range(REWRITE_ATTEMPTS):
             based_on = self.settle()
             touched = list(filter(touches, self.partitions()))
             try:
@@ -282,6 +283,7 @@ class StoredTable(PublishedFolder):
                     staged.noting(properties or {}).replace_partitions(touched, based_on)
                     return
             log.info("%s was changed by another run; starting again from its new rows", self)
+        raise ConcurrentChangeError(f"other runs keep changing {self} faster than this one can")
 
     def _existing_definition(self) -> Definition:
         definition = self.definition()

@@ -18,7 +18,8 @@ from tests.support import Stopped
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # As on a cluster, a task that fails is run again.
+        "spark.master": "local[*, 2]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
