@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.errors import SettingError
-from tablecook.functions.names import column
+from tablecook.functions.names import column, quote_name
 
 # The column in which a table of keys says how many rows each key has.
 KEY_ROWS = "_key_rows"
@@ -30,8 +30,8 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     if not keys:
         raise SettingError("at least one key column is needed")
     others = {key: f"_other_key_{place}" for place, key in enumerate(keys)}
-    same_key = [column(key).eqNullSafe(column(other)) for key, other in others.items()]
-    return left.join(right.withColumnsRenamed(others), same_key, how).drop(*others.values())
+    same_key = " AND ".join(f"{quote_name(key)} <=> {other}" for key, other in others.items())
+    return left.join(right.withColumnsRenamed(others), F.expr(same_key), how).drop(*others.values())
 
 
 def heaviest(weighed: DataFrame) -> DataFrame:
