@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import Column
@@ -50,6 +51,13 @@ def split_list(text: str | None) -> tuple[str, ...]:
     return tuple(item.strip() for item in (text or "").split(",") if item.strip())
 
 
+def require_apart(one: str, other: str) -> None:
+    """Refuse two folders of which one is or holds the other, since replacing it would take the other along."""
+    first, second = PurePosixPath(one), PurePosixPath(other)
+    if first.is_relative_to(second) or second.is_relative_to(first):
+        raise SettingError(f"the folders {one} and {other} must lie apart")
+
+
 def partition_text(value: object) -> str | None:
     """A partition value as its folder states it. Folders cannot tell empty text from null."""
     if value is None or value == "":

@@ -11,8 +11,9 @@ from pyspark.sql.types import StringType, StructField
 from tablecook.errors import SchemaMismatchError
 from tablecook.frames import control_values
 from tablecook.functions.names import column, partition_text, quote_name
+from tablecook.sources.definition import Definition
 from tablecook.sources.metastore import TableName
-from tablecook.sources.stored import Definition, StoredTable
+from tablecook.sources.stored import StoredTable
 
 # The table, beside the view, whose rows name the periods that may still change, and its column.
 OPEN_PERIODS_TABLE, OPEN_PERIOD_COLUMN = "current_reporting_period", "reportingperiod"
@@ -56,7 +57,7 @@ def materialize_view(
     periods = open_periods(spark.table(quote_name(database, OPEN_PERIODS_TABLE)))
     is_due = _is_among(period, periods)
     if backfill:
-        filled = [value for (value,), folder in table.partitions().items() if (table.path / folder).data_files()]
+        filled = [value for (value,), folder in table.partitions().items() if (table.path / folder).extent().size]
         is_due |= ~_is_among(period, filled)
     table.stage(rows.where(is_due)).replace_partitions(clear=[(value,) for value in periods])
     return table

@@ -10,7 +10,8 @@ from pyspark.sql.types import DateType
 from tablecook.errors import SettingError
 from tablecook.functions.calendar import trailing_period
 from tablecook.functions.names import column
-from tablecook.sources.stored import Partition, StoredTable
+from tablecook.sources.definition import Partition
+from tablecook.sources.stored import StoredTable
 
 
 def reprocess_period(source: DataFrame, target: StoredTable, time_column: str, frequency: str, as_of: date) -> None:

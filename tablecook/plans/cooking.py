@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from tablecook.errors import NoCatalogError, SettingError
-from tablecook.functions.names import find_name, parse_partition_folder, require_name
+from tablecook.functions.names import find_name, parse_partition_folder, require_apart, require_name
 from tablecook.functions.text import RAW_SEPARATOR
 from tablecook.sources.catalog import CatalogColumn
 from tablecook.sources.metastore import TableName
@@ -116,6 +116,7 @@ class CookSpec:
     allow_empty: bool = False
 
     def __post_init__(self) -> None:
+        require_apart(self.raw_folder, self.cooked_folder)
         if self.by_folder and self.partition is None:
             raise SettingError(f"cooking {self.table} by folder needs a partition column or current snapshot")
         if not self.data_columns:

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """The number of files under a folder, and their size in bytes."""
+
+    files: int
+    size: int
+
+
 @dataclass(frozen=True)
 class SharedPath:
     """A path on a Hadoop-compatible file system. It handles names and small control files, never rows."""
@@ -68,10 +75,9 @@ class SharedPath:
         """The names of the files that Spark would read."""
         return self._visible(folders=False)
 
-    def extent(self) -> tuple[int, int]:
-        """The number of files under this folder and their total size."""
+    def extent(self) -> Extent:
         summary = self._file_system.getContentSummary(self._path)
-        return summary.getFileCount(), summary.getLength()
+        return Extent(summary.getFileCount(), summary.getLength())
 
     def read_text(self) -> str:
         stream = self._file_system.open(self._path)

@@ -2,93 +2,33 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tablecook.errors import ConcurrentChangeError, SchemaMismatchError, SettingError
+from tablecook.errors import ConcurrentChangeError, SettingError
 from tablecook.frames import control_rows, measured_write
-from tablecook.functions.names import (
-    column,
-    find_name,
-    parse_partition_folder,
-    partition_text,
-    require_name,
-)
+from tablecook.functions.names import column, find_name, partition_text, require_name
 from tablecook.operators.keys import upserted
 from tablecook.sources import metastore
+from tablecook.sources.definition import DEFINITION_FILE, Definition, Partition, partition_folders
 from tablecook.sources.metastore import TableName
 from tablecook.sources.paths import SharedPath
 from tablecook.sources.publishing import Change, PublishedFolder
 
 log = logging.getLogger(__name__)
 
-DEFINITION_FILE = "_table.json"
-# Columns whose names start like this serve the job that maintains a table. The catalog does not list them.
-HIDDEN_PREFIX = "_hidden_"
 # Up to this many partitions are written by every task, a file each, rather than being shuffled apart first.
 FEW_PARTITIONS = 4
 REWRITE_ATTEMPTS = 20
 
-# A partition's values as its folders state them, one per partition column.
-Partition = tuple[str | None, ...]
-
-
-@dataclass(frozen=True)
-class Definition:
-    """What a table is, kept with its files so that it survives emptying and partition values keep their type.
-
-    ``properties`` holds notes, such as a stream's progress, that must change together with the rows.
-    """
-
-    schema: StructType
-    partition_by: tuple[str, ...] = ()
-    properties: Mapping[str, object] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, schema: StructType, partition_by: Sequence[str]) -> Definition:
-        """The definition for rows of ``schema``: all columns nullable, and the partition columns last."""
-        last = [require_name(name, schema.names, "partition column") for name in partition_by]
-        names = [name for name in schema.names if name not in last] + last
-        fields = [StructField(name, schema[name].dataType) for name in names]
-        return cls(StructType(fields).toNullable(), tuple(last))
-
-    @classmethod
-    def from_json(cls, text: str) -> Definition:
-        saved = json.loads(text)
-        return cls(StructType.fromJson(saved["schema"]), tuple(saved["partition_by"]), saved["properties"])
-
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
-
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Arrange ``rows`` as the table's columns, by name. Columns that they lack are null."""
-        unknown = [name for name in rows.columns if find_name(name, self.schema.names) is None]
-        if unknown:
-            raise SchemaMismatchError(f"the table has no column {', '.join(unknown)}")
-        return rows.to(self.schema)
-
-
-def _partition_folders(root: SharedPath, depth: int) -> dict[Partition, str]:
-    """Each partition under ``root`` with its relative path. An unpartitioned table is one partition."""
-    found: dict[Partition, str] = {(): ""}
-    for _ in range(depth):
-        found = {
-            (*values, parse_partition_folder(name)[1]): f"{relative}/{name}".lstrip("/")
-            for values, relative in found.items()
-            for name in (root / relative).names()
-            if "=" in name and not name.startswith(".")
-        }
-    return found
-
 
 class StoredTable(PublishedFolder):
     """An ORC table in a folder. Every write is all or nothing, and may read the table that it replaces.
@@ -124,12 +64,11 @@ class StoredTable(PublishedFolder):
     def definition(self) -> Definition | None:
         """The table's definition, or None if there is no table yet."""
         self.settle()
-        saved = self.path / DEFINITION_FILE
-        if saved.exists():
-            return Definition.from_json(saved.read_text())
+        if saved := Definition.load(self.path):
+            return saved
         if self.name and self.spark.catalog.tableExists(str(self.name)):
             return Definition.of(self.spark.table(str(self.name)).schema, self.partition_by)
-        return self._definition_of_files()
+        return Definition.of_files(self.spark, self.path)
 
     @property
     def schema(self) -> StructType:
@@ -138,7 +77,7 @@ class StoredTable(PublishedFolder):
     def partitions(self) -> dict[Partition, str]:
         """The partitions that have a folder, each with its path below the table's."""
         definition = self.definition()
-        return _partition_folders(self.path, len(definition.partition_by)) if definition else {}
+        return partition_folders(self.path, len(definition.partition_by)) if definition else {}
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The table's rows, found by path alone. With ``partitions``, no other file is even listed."""
@@ -149,7 +88,7 @@ class StoredTable(PublishedFolder):
         if partitions is None:
             return reader.orc(str(self.path))
         wanted = {tuple(map(partition_text, values)) for values in partitions}
-        folders = _partition_folders(self.path, len(definition.partition_by))
+        folders = partition_folders(self.path, len(definition.partition_by))
         paths = [str(self.path / folders[values]) for values in folders if values in wanted]
         return reader.option("basePath", str(self.path)).orc(paths)
 
@@ -166,8 +105,7 @@ class StoredTable(PublishedFolder):
             return
         definition = self._existing_definition()
         if redefined or not self.spark.catalog.tableExists(str(self.name)):
-            shown = StructType([each for each in definition.schema if not each.name.startswith(HIDDEN_PREFIX)])
-            metastore.register_table(self.spark, self.name, self.path, shown, definition.partition_by)
+            metastore.register_table(self.spark, self.name, self.path, definition.shown_schema, definition.partition_by)
         else:
             metastore.refresh_table(self.spark, self.name, partitioned=bool(definition.partition_by))
 
@@ -291,18 +229,6 @@ class StoredTable(PublishedFolder):
             raise SettingError(f"there is no table in {self.path}")
         return definition
 
-    def _definition_of_files(self) -> Definition | None:
-        """Describe ORC files that something else wrote. Their partition values are taken as text."""
-        folder, partition_by = self.path, []
-        while subfolders := folder.data_folders():
-            partition_by.append(parse_partition_folder(subfolders[0])[0])
-            folder = folder / subfolders[0]
-        if not partition_by and not folder.data_files():
-            return None
-        stored = self.spark.read.orc(str(self.path), recursiveFileLookup=True).schema
-        in_folders = [StructField(name, StringType()) for name in partition_by if name not in stored.names]
-        return Definition.of(StructType([*stored, *in_folders]), partition_by)
-
     def _locate_slice(self, key: Mapping[str, object]) -> tuple[Callable[[Partition], bool], bool]:
         """A test for the partitions that can hold rows of a slice, and whether they hold nothing else."""
         definition = self._existing_definition()
@@ -333,7 +259,7 @@ class StagedRows:
 
     @cached_property
     def partitions(self) -> dict[Partition, str]:
-        return _partition_folders(self.change.files, len(self.definition.partition_by))
+        return partition_folders(self.change.files, len(self.definition.partition_by))
 
     def noting(self, properties: Mapping[str, object]) -> StagedRows:
         """The same rows, to be published together with these table properties."""
@@ -347,7 +273,7 @@ class StagedRows:
     def replace_partitions(self, clear: Iterable[Sequence] = (), based_on: int | None = None) -> int:
         """Replace the partitions that got rows, and drop those of ``clear`` that got none."""
         going = {tuple(map(partition_text, values)) for values in clear} | set(self.partitions)
-        current = _partition_folders(self.table.path, len(self.definition.partition_by))
+        current = partition_folders(self.table.path, len(self.definition.partition_by))
         old = [folder for values, folder in current.items() if values in going]
         return self._publish({*old, *self.partitions.values()}, based_on)
 
@@ -359,7 +285,7 @@ class StagedRows:
 
     def _publish(self, parts: set[str] | None, based_on: int | None) -> int:
         with self.change:
-            (self.change.files / DEFINITION_FILE).write_text(self.definition.to_json())
+            self.definition.save(self.change.files)
             everything = parts is None or "" in parts
             self.change.publish(None if everything else [*sorted(parts), DEFINITION_FILE], based_on)
         self.table.update_catalog(self.redefines)

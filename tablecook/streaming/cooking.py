@@ -14,11 +14,12 @@ from tablecook.jobs.cook import cooked_table, layout_in
 from tablecook.operators.binding import bind_fields, cook_lines, cooked_columns, short_lines, with_key_and_version
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec, Rules
+from tablecook.sources.definition import HIDDEN_PREFIX
 from tablecook.sources.lines import line_schema, lines_of_scan, value_folders
 from tablecook.sources.paths import ScratchFolder
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
-from tablecook.sources.stored import HIDDEN_PREFIX, StoredTable
+from tablecook.sources.stored import StoredTable
 from tablecook.streaming.batches import Batch, StreamRun, store_batch
 
 

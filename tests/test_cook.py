@@ -117,6 +117,12 @@ def test_settings_must_agree_with_the_catalog(wrong):
         replace(VERSIONED, **wrong)
 
 
+@pytest.mark.parametrize("cooked", ["/lake", "/lake/raw/", "/lake/raw/cooked"])
+def test_the_cooked_folder_must_lie_apart_from_the_raw_one(cooked):
+    with pytest.raises(SettingError, match="apart"):
+        CookSpec(TableName("d", "t"), VERSIONED, "/lake/raw", cooked)
+
+
 def test_only_pending_and_current_snapshots_are_cooked(cook, raw, tmp_path):
     def snapshots(current):
         result, table = cook(VERSIONED, by_folder=True, current_snapshot=current)

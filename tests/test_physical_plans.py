@@ -53,7 +53,7 @@ def test_the_rows_of_a_heavily_repeated_key_stay_spread_over_the_tasks(spark, sk
 @pytest.mark.parametrize(("versioned", "scans"), [({}, 1), ({"keys": ("id",), "version": "at"}, 2)])
 def test_a_cook_stays_in_the_jvm_and_splits_each_line_once_per_scan(spark, tmp_path, versioned, scans):
     write_lines(tmp_path / "log", ["1|2024-01-01 00:00:00|1.5"] * (HEAVY_KEY_ROWS + 1))
-    spec = CookSpec(TableName("d", "t"), layout_of("id int, at datetime, x float", **versioned), "", "")
+    spec = CookSpec(TableName("d", "t"), layout_of("id int, at datetime, x float", **versioned), "raw", "cooked")
     cooked = cook_lines(read_lines(spark, str(tmp_path)), spec)
     cooked.collect()
     plan = plan_of(cooked)

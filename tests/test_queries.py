@@ -1,5 +1,7 @@
 """Every ready-made query gives the rows, columns and types that its DuckDB SQL gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tablecook.queries import (
@@ -105,6 +107,19 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Starts all selected comparisons, a few at a time: one query on small tables leaves most cores idle."""
+
+    def compare(query):
+        assert_matches_sql(query(spark, str(data_folder())), STATED_IN_SQL[query], data_folder())
+
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, query):
-    assert_matches_sql(query(spark, str(data_folder())), STATED_IN_SQL[query], data_folder())
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
