@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tablecook.errors import ConcurrentChangeError, SchemaMismatchError, SettingError
 from tablecook.frames import measured_write
+from tablecook.functions.names import parse_partition_folder
 from tablecook.jobs.cook import CookResult, layout_in
 from tablecook.operators.binding import bind_fields, latest_lines, short_lines
 from tablecook.plans.cooking import FeedLayout, Rules
-from tablecook.sources.lines import read_lines
-from tablecook.sources.raw import QUOTED_FLAG, RawFolder
+from tablecook.sources.lines import read_lines, value_folders
+from tablecook.sources.raw import QUOTED_FLAG, RUN_COLUMN, RawFolder
 from tablecook.sources.rejects import Rejects
 
 
@@ -27,8 +28,8 @@ def compact_log(
     """Rewrite a change log with only the lines at each key's highest version, each exactly as it was.
 
     The log cooks to the same table afterwards, and its marks stay, so incremental loads go on as before.
-    Short lines move to ``<raw folder>.rejected``. Do not compact a log that a stream reads: it would take
-    the rewritten files for new ones.
+    Short lines move to ``<raw folder>.rejected``. Do not compact a log that another table cooks by other
+    keys, or one that a stream reads: it would take the rewritten files for new ones.
 
     :param allow_empty: go ahead even if every line is short, which usually means a wrong catalog.
     """
@@ -36,6 +37,8 @@ def compact_log(
         raise SettingError("only a headerless change log with key and version columns can be compacted")
     raw = RawFolder(spark, raw_folder)
     based_on = raw.settle()
+    if any(parse_partition_folder(folder)[0] != RUN_COLUMN for folder in value_folders(raw.path)):
+        raise SettingError(f"{raw.path} holds snapshots or deliveries, which compaction would merge")
     if not raw.path.exists():
         return CookResult(0, 0)
     layout, marks, extent = layout_in(raw, layout), raw.marks(), raw.path.extent()

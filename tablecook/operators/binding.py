@@ -32,14 +32,16 @@ def bind_fields(lines: DataFrame, layout: FeedLayout, **carried: Column) -> Data
 
     :param carried: further columns to take over from ``lines``.
     """
-    fields = split_fields(F.col("line_text"), layout.separator, layout.quoted).alias("_fields")
-    split = lines.where(is_complete(layout)).select(fields, *(carried[name].alias(name) for name in carried))
+    # Exploding an array of one keeps Spark from repeating the split inside the filter.
+    fields = F.explode(F.array(split_fields(F.col("line_text"), layout.separator, layout.quoted)))
+    split = lines.select(*(value.alias(name) for name, value in carried.items()), fields.alias("_fields"))
+    complete = split.where(F.size("_fields") >= layout.width)
 
     def text_at(place: int) -> Column:
         field = F.get("_fields", place)
         return unwrap(field) if layout.quoted else empty_to_null(field)
 
-    return split.select(*carried, *(text_at(place).alias(name) for name, place in layout.places.items()))
+    return complete.select(*carried, *(text_at(place).alias(name) for name, place in layout.places.items()))
 
 
 def with_key_and_version(

@@ -41,27 +41,34 @@ def heaviest(weighed: DataFrame) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, facts: DataFrame, keys: Sequence[str], weighed: DataFrame | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    *,
+    where: Column | None = None,
+    weighed: DataFrame | None = None,
 ) -> DataFrame:
     """A left join to ``facts``, which has one row per key, that stays balanced however heavy a key is.
 
     The facts of the heaviest keys, at most :data:`MAX_HEAVY_KEYS` rows, are broadcast. Their rows need no
     partner after that, so the shuffle for all other keys scatters them instead of gathering them.
 
+    :param where: keeps only the joined rows that meet it. Those of heavy keys are tested before the shuffle.
     :param weighed: the facts of the keys that may be heavy, with :data:`KEY_ROWS`; by default ``facts``.
     """
-    key_columns = list(map(column, keys))
+    key_columns, own = list(map(column, keys)), list(map(column, rows.columns))
     found = F.struct(*(column(name) for name in facts.columns if name not in keys))
+    is_kept, is_light = F.lit(True) if where is None else where, F.col("_heavy").isNull()
+
     heavy = heaviest(facts if weighed is None else weighed).select(*key_columns, found.alias("_heavy"))
+    answered = join_on_keys(rows, heavy, keys, "left").select("*", "_heavy.*").where(is_light | is_kept)
 
     # As the first join key, a hash also spares the sort most comparisons of long, similar keys.
     home = F.xxhash64(*key_columns)
-    place = F.when(F.col("_heavy").isNull(), home).otherwise(F.spark_partition_id())
-    placed = join_on_keys(rows, heavy, keys, "left").withColumn("_place", place)
+    placed = answered.select(*own, "_heavy", F.when(is_light, home).otherwise(F.spark_partition_id()).alias("_place"))
     light = facts.select(home.alias("_place"), *key_columns, found.alias("_light"))
     joined = join_on_keys(placed, light, ["_place", *keys], "left")
-    own = list(map(column, rows.columns))
-    return joined.select(*own, F.coalesce("_heavy", "_light").alias("_found")).select(*own, "_found.*")
+    return joined.withColumn("_found", F.coalesce("_heavy", "_light")).select(*own, "_found.*").where(is_kept)
 
 
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

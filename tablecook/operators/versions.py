@@ -16,16 +16,14 @@ def max_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFram
     return key_sizes(rows, keys, F.max(column(version)).alias(version))
 
 
-def flag_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], version: str, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether a row has the version that :func:`max_versions` gave its key."""
-    found = look_up(rows, versions.withColumnRenamed(version, "_wanted"), keys)
-    is_wanted = F.col(KEY_ROWS).isNotNull() & column(version).eqNullSafe(F.col("_wanted"))
-    return found.withColumn(flag, is_wanted).drop("_wanted", KEY_ROWS)
+def _has_wanted_version(version: str) -> Column:
+    return F.col(KEY_ROWS).isNotNull() & column(version).eqNullSafe(F.col("_wanted"))
 
 
 def rows_at_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The whole rows at the version that :func:`max_versions` gave their key."""
-    return flag_versions(rows, versions, keys, version, "_is_wanted").where("_is_wanted").drop("_is_wanted")
+    wanted = versions.withColumnRenamed(version, "_wanted")
+    return look_up(rows, wanted, keys, where=_has_wanted_version(version)).drop("_wanted", KEY_ROWS)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -43,7 +41,8 @@ def rows_as_of(rows: DataFrame, keys: Sequence[str], version: str, cutoff: Colum
 
 def flag_latest(rows: DataFrame, among: DataFrame, keys: Sequence[str], version: str, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether a row has the highest version that its key has in ``among``."""
-    return flag_versions(rows, max_versions(among, keys, version), keys, version, flag)
+    wanted = max_versions(among, keys, version).withColumnRenamed(version, "_wanted")
+    return look_up(rows, wanted, keys).withColumn(flag, _has_wanted_version(version)).drop("_wanted", KEY_ROWS)
 
 
 def last_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

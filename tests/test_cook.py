@@ -201,6 +201,12 @@ def test_compaction_keeps_lines_whole_and_loses_no_short_one(spark, raw):
         assert_rows(Rejects.beside(spark, str(raw)).read().select("line_text"), [("short",)])
 
 
+def test_snapshots_are_not_compacted(spark, raw):
+    write_lines(raw / "day=1/file", ["k||1|x"])
+    with pytest.raises(SettingError, match="snapshots"):
+        compact_log(spark, str(raw), VERSIONED)
+
+
 def test_compaction_gives_way_to_a_file_that_lands_meanwhile(spark, raw, monkeypatch):
     write_lines(raw / "log", ["k||1|old", "k||2|new"])
     monkeypatch.setattr(Rejects, "set_aside", lambda *arguments: write_lines(raw / "late", ["j||1|late"]))

@@ -1,5 +1,6 @@
 import pytest
 
+from tablecook.cli.context import Context
 from tablecook.operators import dictionary as about
 from tablecook.operators.selection import equals, is_listed, matches_any, picked_tables, satisfies
 from tablecook.plans.replication import Replication, replications
@@ -15,7 +16,7 @@ DBO = ("shop", "dbo")
 
 
 @pytest.fixture(scope="module")
-def dictionary(frame):
+def standard_views(frame):
     tables = [("orders", "BASE TABLE"), ("lines", "BASE TABLE"), ("VW_OLD_VW_vw_x", "VIEW")]
     columns = [
         ("orders", "id", 1, "NO", "int", None, 10, 0, None),
@@ -27,7 +28,7 @@ def dictionary(frame):
     ]
     kinds = {"pk_orders": "PRIMARY KEY", "pk_lines": "PRIMARY KEY", "fk_lines": "FOREIGN KEY", "uq_lines": "UNIQUE"}
     usage = {"pk_orders": ["id"], "pk_lines": ["order_id", "at"], "fk_lines": ["order_id"], "uq_lines": ["note"]}
-    views = {
+    return {
         "TABLES": frame(f"{PLACE}, TABLE_TYPE STRING", [(*DBO, *table) for table in tables]),
         "COLUMNS": frame(f"{PLACE}, {FACTS}", [(*DBO, *column) for column in columns]),
         "TABLE_CONSTRAINTS": frame(
@@ -43,7 +44,19 @@ def dictionary(frame):
             [(*DBO, "fk_lines", *DBO, "pk_orders")],
         ),
     }
-    return about.assemble_dictionary(views.get)
+
+
+@pytest.fixture(scope="module")
+def dictionary(standard_views):
+    return about.assemble_dictionary(standard_views.get)
+
+
+def test_a_server_gives_the_same_dictionary_over_jdbc(spark, standard_views, dictionary, database_table):
+    for name, rows in standard_views.items():
+        columns = rows.schema.toDDL().replace("STRING", "VARCHAR(30)")
+        url = database_table(f"INFORMATION_SCHEMA.{name}", columns, rows).database.url
+    fetched = Context(spark, {"shop": {"url": url}}).dictionary("shop:")
+    assert sorted(fetched.collect()) == sorted(dictionary.collect())
 
 
 def test_precision_is_the_first_known_of_three(dictionary):

@@ -129,6 +129,21 @@ def test_deliveries_are_appended_once_however_old_their_files(spark, spec_of, ca
     assert_equals_batch_cook(spark, spec)
 
 
+def test_a_running_stream_picks_up_the_first_delivery_of_an_empty_feed(spark, spec_of, run, tmp_path):
+    spec = spec_of(layout_of("n int"), by_folder=True, partition_column="day")
+    query = cook_arrivals(spark, spec, replace(run, every="100 milliseconds"))
+    try:
+        query.processAllAvailable()
+        write_lines(tmp_path / "incoming/file", ["1"])
+        (tmp_path / "incoming").rename(tmp_path / "raw/day=01")
+        # The first call may return on a listing that began before the delivery.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(spark.table(str(spec.table)), [(1, "01")])
+
+
 def test_a_stream_refuses_a_table_that_it_did_not_fill(spark, spec_of, run, tmp_path):
     spec = spec_of(layout_of("n int"))
     write_lines(tmp_path / "raw/a", ["1"])
