@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tablecook.functions.names import column
+from tablecook.functions.names import column, quote_text
 
 # Raw files have U+263A between fields, and their text never holds a line feed, carriage return or U+0001.
 RAW_SEPARATOR = "☺"
 ROW_DELIMITERS = "\n\r\x01"
 
+_WRAPPED_FIELD = quote_text(r'\A"(?:[^"]++|"")++"\z')
+
 
 def _as_pattern(separator: str) -> str:
     return "".join("\\" + char if char in string.punctuation else char for char in separator)
@@ -24,7 +26,7 @@ def split_fields(line: Column, separator: str, quoted: bool = False) -> Column:
     """The fields of a line, empty ones included. An empty line has one field.
 
     With ``quoted``, a field that is wrapped in double quotes may hold the separator. It keeps its quotes
-    until :func:`unwrap`. A quote anywhere else is ordinary text.
+    until :func:`field_text`. A quote anywhere else is ordinary text.
     """
     between = _as_pattern(separator)
     plain = F.split(line, between)
@@ -46,11 +48,18 @@ def has_fields(line: Column, count: int, separator: str, quoted: bool = False) -
     return F.when(line.contains('"'), by_splitting).otherwise(by_searching) if quoted else by_searching
 
 
-def unwrap(field: Column) -> Column:
-    """The text of a field without the double quotes that wrap it, if any; null if that is empty."""
-    is_wrapped = field.startswith('"') & field.rlike(r'\A"(?:[^"]++|"")++"\z')
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(is_wrapped, inner).when(~field.isin("", '""'), field)
+def field_text(field: str, quoted: bool) -> str:
+    """SQL for the text of a field: null if empty and, with ``quoted``, without the quotes that wrap it.
+
+    It is SQL, like the conversions, because building a column object per step is slow for hundreds of fields.
+    """
+    if not quoted:
+        return f"CASE WHEN {field} <> '' THEN {field} END"
+    return f"""CASE
+        WHEN startswith({field}, '"') AND {field} RLIKE {_WRAPPED_FIELD}
+            THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        WHEN {field} NOT IN ('', '""') THEN {field}
+    END"""
 
 
 def empty_to_null(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.functions.names import column
-from tablecook.functions.text import empty_to_null, has_fields, split_fields, unwrap
+from tablecook.functions.text import field_text, has_fields, split_fields
 from tablecook.operators.typed import cooked_value, source_value
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec, FeedLayout, Rules
@@ -36,12 +36,10 @@ def bind_fields(lines: DataFrame, layout: FeedLayout, **carried: Column) -> Data
     fields = F.explode(F.array(split_fields(F.col("line_text"), layout.separator, layout.quoted)))
     split = lines.select(*(value.alias(name) for name, value in carried.items()), fields.alias("_fields"))
     complete = split.where(F.size("_fields") >= layout.width)
-
-    def text_at(place: int) -> Column:
-        field = F.get("_fields", place)
-        return unwrap(field) if layout.quoted else empty_to_null(field)
-
-    return complete.select(*carried, *(text_at(place).alias(name) for name, place in layout.places.items()))
+    texts = (
+        F.expr(field_text(f"get(_fields, {place})", layout.quoted)).alias(name) for name, place in layout.places.items()
+    )
+    return complete.select(*carried, *texts)
 
 
 def with_key_and_version(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablecook.frames import report_frame
 from tablecook.functions.names import column
-from tablecook.functions.text import empty_to_null, has_fields, split_fields, unwrap
+from tablecook.functions.text import empty_to_null, field_text, has_fields, split_fields
 from tablecook.operators.binding import bind_fields, is_complete, with_key_and_version
 from tablecook.operators.typed import COOKED_TYPES, source_value
 from tablecook.operators.versions import flag_latest
@@ -54,7 +54,7 @@ def header_differences(headers: DataFrame, layout: FeedLayout, place: Sequence[C
     fields = headers.select(*place, names.alias("names")).withColumn(
         "field_no", F.explode(F.sequence(F.lit(1), F.greatest(F.size("names"), F.lit(len(layout.names)))))
     )
-    header_name = empty_to_null(F.trim(unwrap(F.try_element_at("names", F.col("field_no")))))
+    header_name = empty_to_null(F.trim(F.expr(field_text("try_element_at(names, field_no)", layout.quoted))))
     catalog_name = F.try_element_at(F.lit(layout.names), F.col("field_no"))
     paired = fields.withColumns({"header_name": header_name, "catalog_name": catalog_name}).drop("names")
     return paired.where(F.coalesce(F.lower("header_name") != F.lower("catalog_name"), F.lit(True)))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecook.functions.names import parse_partition_folder, partition_folder
-from tablecook.functions.text import has_fields, split_fields, unwrap
+from tablecook.functions.text import field_text, has_fields, split_fields
 from tablecook.sources.catalog import (
     CatalogColumn,
     catalog_columns,
@@ -42,20 +42,25 @@ def test_unquoted_lines_split_at_every_separator(frame, separator):
         assert has == [len(fields) >= count for count in range(1, 7)]
 
 
+def with_quoted_fields(lines):
+    split = lines.withColumn("fields", split_fields(F.col("line"), ",", quoted=True))
+    return split.withColumn("texts", F.expr(f"transform(fields, field -> {field_text('field', quoted=True)})"))
+
+
 def test_quoted_lines_give_back_what_a_csv_writer_wrote(frame):
     records = [list(fields) for fields in product(strings('a,"', 2), repeat=3)] + [['",' * 20_000, "z"]]
     text = io.StringIO()
     csv.writer(text, lineterminator="\n").writerows(records)
     line = F.col("line")
     lines = frame("line STRING", [(each,) for each in text.getvalue().splitlines()])
-    result = lines.select(F.transform(split_fields(line, ",", True), unwrap), has_fields(line, 3, ",", True))
+    result = with_quoted_fields(lines).select("texts", has_fields(line, 3, ",", True))
     expected = [([field or None for field in fields], len(fields) >= 3) for fields in records]
     assert [tuple(row) for row in result.collect()] == expected
 
 
 def test_a_stray_quote_is_ordinary_text(frame):
     lines = frame("line STRING", [('5" disk,"open,end',), ('"a"b,c',)])
-    fields = lines.select(F.transform(split_fields(F.col("line"), ",", True), unwrap))
+    fields = with_quoted_fields(lines).select("texts")
     assert [row[0] for row in fields.collect()] == [['5" disk', '"open', "end"], ['"a"b', "c"]]
 
 
