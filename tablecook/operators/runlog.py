@@ -20,7 +20,7 @@ DATASET = ["factory_id", "dataset"]
 SLICE = [*DATASET, "slice_start", "slice_end"]
 
 
-def of_last_attempt(name: str) -> Column:
+def _of_last_attempt(name: str) -> Column:
     """An aggregate: a column of the attempt that started last, a tie going to the greater id."""
     return F.max_by(name, F.struct("started_at", "attempt_id")).alias(name)
 
@@ -36,7 +36,7 @@ def known_at(attempts: DataFrame, as_of: datetime) -> DataFrame:
 
 def slice_states(attempts: DataFrame) -> DataFrame:
     """One row per slice: its state, the id, job and error of its last attempt, and its ``attempt_count``."""
-    last = map(of_last_attempt, ["slice_state", "attempt_id", "job_name", "error_message"])
+    last = map(_of_last_attempt, ["slice_state", "attempt_id", "job_name", "error_message"])
     return attempts.groupBy(*SLICE).agg(*last, F.count_distinct("attempt_id").alias("attempt_count"))
 
 
@@ -44,9 +44,9 @@ def failed_runs(attempts: DataFrame, as_of: datetime, days: int = 1) -> DataFram
     """The attempts that failed in execution, for slices that ended in the last ``days`` and are still failed."""
     recent = known_at(attempts, as_of).where(F.col("slice_end") > moment(as_of - timedelta(days=days)))
     still_failed = slice_states(recent).where(F.lower("slice_state").contains("failed"))
-    failures = with_keys(recent.where(F.lower("status").contains("failedexecution")), still_failed, SLICE)
     shown = ["attempt_id", "factory_id", "job_name", "activity", "slice_start", "slice_end", "error_message"]
-    return failures.select(*shown).distinct()
+    failures = recent.where(F.lower("status").contains("failedexecution")).select(*shown, "dataset").distinct()
+    return with_keys(failures, still_failed, SLICE).select(*shown)
 
 
 def _states_of_last_month(attempts: DataFrame, as_of: datetime) -> DataFrame:

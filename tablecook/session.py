@@ -17,7 +17,7 @@ WRITE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 STREAM_SETTINGS = {
-    # No row is too late for the streaming jobs, so their state grows and has to live off the heap.
+    # No row is too late for a running total, so its state grows and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

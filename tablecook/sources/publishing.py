@@ -93,7 +93,10 @@ class Change:
 
     def __exit__(self, failure_type: type | None, *details: object) -> None:
         if failure_type is not None:
-            self._staging.discard()
+            self.discard()
+
+    def discard(self) -> None:
+        self._staging.discard()
 
     def publish(self, parts: Iterable[str] | None = None, based_on: int | None = None) -> None:
         """Make :attr:`files` the contents of the folder.

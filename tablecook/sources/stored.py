@@ -79,6 +79,11 @@ class StoredTable(PublishedFolder):
         definition = self.definition()
         return partition_folders(self.path, len(definition.partition_by)) if definition else {}
 
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions to which ``rows`` belong."""
+        as_text = (column(name).cast("string") for name in self._existing_definition().partition_by)
+        return {tuple(map(partition_text, row)) for row in control_rows(rows.select(*as_text).distinct(), "partitions")}
+
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The table's rows, found by path alone. With ``partitions``, no other file is even listed."""
         definition = self._existing_definition()
@@ -188,8 +193,7 @@ class StoredTable(PublishedFolder):
         """
         partition_by = self._existing_definition().partition_by
         if partition_by and all(find_name(name, keys) for name in partition_by):
-            values = rows.select(*(column(name).cast("string") for name in partition_by)).distinct()
-            named = {tuple(map(partition_text, row)) for row in control_rows(values, "partitions")}
+            named = self.partitions_of(rows)
             self.rewrite(change, lambda values: values in named, properties, len(named) > FEW_PARTITIONS)
         else:
             self.rewrite(change, properties=properties)

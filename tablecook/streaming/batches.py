@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecook.errors import SettingError
 from tablecook.session import STREAM_SETTINGS, defaults
-from tablecook.sources.paths import ScratchFolder, SharedPath
+from tablecook.sources.paths import SharedPath
 from tablecook.sources.stored import StoredTable
 from tablecook.workspace import keep_rows
 
@@ -83,18 +83,6 @@ def store_batch(spark: SparkSession, rows: DataFrame, scratch: SharedPath) -> Da
     return spark.read.schema(rows.schema).parquet(str(scratch))
 
 
-def keep_slices_current(slices: DataFrame, folder: str, keys: list[str], run: StreamRun) -> StreamingQuery:
-    """Store a streaming aggregation per time slice by upserting the groups that each batch changes.
-
-    The table is partitioned by :data:`SLICE_MONTH`, so a batch rewrites only the months that it touches. A
-    replayed batch writes the same rows again.
-    """
-    table = StoredTable(slices.sparkSession, folder, [SLICE_MONTH])
-    by_month = slices.withColumn(SLICE_MONTH, F.trunc(F.col("slice_start").cast("date"), "month"))
-
-    def apply(batch: Batch) -> None:
-        with ScratchFolder(table.history) as scratch:
-            table.upsert(store_batch(table.spark, batch.rows, scratch), [*keys, SLICE_MONTH])
-
-    table.create(by_month.schema)
-    return run.for_each_batch(by_month, apply, "update")
+def with_slice_month(slices: DataFrame) -> DataFrame:
+    """Add the column by which tables of time slices are partitioned, so that a batch touches little of them."""
+    return slices.withColumn(SLICE_MONTH, F.trunc(F.col("slice_start").cast("date"), "month"))

@@ -1,4 +1,9 @@
-"""Following the run log as a stream. A log row may arrive twice, however far apart, or late."""
+"""Following the run log as a stream.
+
+A log row may arrive any number of times, however far apart, so no watermark could ever expire what has been
+seen. Stored tables remember it instead of Spark's state store, which would also bring all copies of one row
+to one task.
+"""
 
 from __future__ import annotations
 
@@ -6,34 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecook.operators.runlog import SLICE, of_last_attempt
+from tablecook.operators.keys import without_keys
+from tablecook.operators.runlog import SLICE, slice_states
+from tablecook.sources.definition import Partition
 from tablecook.sources.stored import StoredTable
-from tablecook.streaming.batches import Batch, StreamRun, keep_slices_current
+from tablecook.streaming.batches import SLICE_MONTH, Batch, StreamRun, with_slice_month
 
 
-def raise_failure_alerts(attempts: DataFrame, alerts: StoredTable, run: StreamRun) -> StreamingQuery:
-    """Append exactly one row to ``alerts`` for each attempt that ended in an execution failure.
+def _append_unseen(table: StoredTable, attempts: DataFrame, partitions: set[Partition] | None = None) -> None:
+    """Add each of ``attempts`` once, unless ``table`` has it. So a replayed batch adds nothing."""
+    staged = table.stage(without_keys(attempts.distinct(), table.read(partitions), ["attempt_id"]))
+    if staged.count:
+        staged.append()
+    else:
+        staged.change.discard()
 
-    Only the ids of such attempts are kept as state.
-    """
+
+def raise_failure_alerts(attempts: DataFrame, alerts: StoredTable, run: StreamRun) -> StreamingQuery:
+    """Append exactly one row to ``alerts`` for each attempt that ended in an execution failure."""
     failures = attempts.where(F.col("ended_at").isNotNull() & (F.lower("status") == "failedexecution"))
     shown = ["attempt_id", "factory_id", "job_name", "activity", "dataset", "slice_start", "slice_end"]
     raised = failures.select(*shown, "error_message", F.col("ended_at").alias("alerted_for"))
-
-    def append(batch: Batch) -> None:
-        if batch.is_in(alerts):
-            # The replayed batch must still run, since that is what restores the state.
-            batch.rows.write.format("noop").mode("append").save()
-        else:
-            alerts.stage(batch.rows).noting(batch.progress).append()
-
     alerts.create(raised.schema)
-    return run.for_each_batch(raised.dropDuplicates(["attempt_id"]), append)
+    return run.for_each_batch(raised, lambda batch: _append_unseen(alerts, batch.rows))
 
 
 def keep_slice_states(attempts: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Keep one row per slice: the state, id and error of its last attempt, and its ``attempt_count``."""
-    shown = ["slice_state", "attempt_id", "error_message"]
-    distinct = attempts.select(*SLICE, *shown, "started_at").dropDuplicates(["attempt_id"])
-    current = distinct.groupBy(*SLICE).agg(*map(of_last_attempt, shown), F.count("*").alias("attempt_count"))
-    return keep_slices_current(current, folder, SLICE, run)
+    """Keep one row per slice: the state, id and error of its last attempt, and its ``attempt_count``.
+
+    The attempts seen so far lie in ``<folder>.attempts``. Both tables are partitioned by the slices' month, and
+    a batch reads and rewrites only the months that it touches.
+    """
+    spark = attempts.sparkSession
+    states, seen = (StoredTable(spark, path, [SLICE_MONTH]) for path in (folder, f"{folder}.attempts"))
+    needed = with_slice_month(
+        attempts.select(*SLICE, "attempt_id", "job_name", "started_at", "slice_state", "error_message")
+    )
+
+    def states_of(known: DataFrame) -> DataFrame:
+        return with_slice_month(slice_states(known).drop("job_name"))
+
+    def update(batch: Batch) -> None:
+        months = seen.partitions_of(batch.rows)
+        _append_unseen(seen, batch.rows, months)
+        states.stage(states_of(seen.read(months))).replace_partitions()
+
+    seen.create(needed.schema)
+    states.create(states_of(seen.read([])).schema)
+    return run.for_each_batch(needed, update)

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecook.functions.calendar import time_slice
 from tablecook.functions.names import column
-from tablecook.streaming.batches import StreamRun, keep_slices_current
+from tablecook.sources.paths import ScratchFolder
+from tablecook.sources.stored import StoredTable
+from tablecook.streaming.batches import SLICE_MONTH, Batch, StreamRun, store_batch, with_slice_month
 
 
 def keep_slice_totals(
@@ -25,7 +27,8 @@ def keep_slice_totals(
     """Keep, per key and time slice, the ``row_count``, the sums of ``amounts`` and the latest time.
 
     Changes are back-dated by any amount, so there is no watermark. The state is one row per row of the
-    table in ``folder``, and each task adds up its own rows before they reach it.
+    table in ``folder``, and each task adds up its own rows before they reach it. Each batch upserts the
+    totals that it changed, so a replay writes the same rows again.
     """
     when = column(time_column)
     groups = [*keys, "slice_start", "slice_end"]
@@ -35,4 +38,11 @@ def keep_slice_totals(
         *(F.sum(column(name)).alias(name) for name in amounts),
         F.max(when).alias(f"last_{time_column}"),
     )
-    return keep_slices_current(totals, folder, groups, run)
+    table, by_month = StoredTable(changes.sparkSession, folder, [SLICE_MONTH]), with_slice_month(totals)
+
+    def upsert(batch: Batch) -> None:
+        with ScratchFolder(table.history) as scratch:
+            table.upsert(store_batch(table.spark, batch.rows, scratch), [*groups, SLICE_MONTH])
+
+    table.create(by_month.schema)
+    return run.for_each_batch(by_month, upsert, "update")
