@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from pathlib import PurePosixPath
 
 from pyspark.sql import functions as F
 
@@ -102,11 +103,16 @@ def for_each_cook(
     return sum(outcome.has_failed for outcome in outcomes)
 
 
+def _bare_name(table: str) -> str:
+    """A table's name without its server, folder or file type."""
+    return PurePosixPath(table).name.rpartition(":")[2].removesuffix(".parquet")
+
+
 def extract(context: Context, options: Namespace) -> None:
     check_operation(options.operation)
     spec = ExtractSpec(
         database=options.database,
-        table=options.table.rstrip("/").rpartition("/")[2].rpartition(":")[2].removesuffix(".parquet"),
+        table=_bare_name(options.table),
         raw_folder=options.raw_folder,
         catalog_folder=options.catalog_folder,
         mode=LoadMode.of(options.load_type),

@@ -1,4 +1,4 @@
-"""Helpers for control data: the few rows that steer a job or report on it."""
+"""The few rows and numbers that steer a job or report on it. Nothing larger ever leaves the executors."""
 
 from __future__ import annotations
 

@@ -24,6 +24,8 @@ DayOrTime = TypeVar("DayOrTime", date, datetime)
 
 
 class Frequency(StrEnum):
+    """How often a table is loaded: the length of its time slices."""
+
     DAILY = "daily"
     MONTHLY = "monthly"
     QUARTERLY = "quarterly"

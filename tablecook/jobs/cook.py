@@ -38,6 +38,7 @@ class CookResult:
 
 
 def cooked_table(spark: SparkSession, spec: CookSpec) -> StoredTable:
+    """The table that a cook with these settings writes."""
     return StoredTable(spark, spec.cooked_folder, [spec.partition] if spec.partition else [], spec.table)
 
 

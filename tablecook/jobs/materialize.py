@@ -88,4 +88,4 @@ def _is_among(period: StructField, values: Iterable[str | None]) -> Column:
     values, own = list(values), column(period.name)
     is_null = own.isNull() | (own == "") if isinstance(period.dataType, StringType) else own.isNull()
     is_listed = own.isin([F.lit(value).cast(period.dataType) for value in values if value is not None])
-    return is_null | is_listed if None in values else own.isNotNull() & is_listed
+    return (is_null | is_listed) if None in values else (own.isNotNull() & is_listed)

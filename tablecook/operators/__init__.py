@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. None of them changes a table."""
+"""Transformations from DataFrames to DataFrames. Some store intermediate results; none changes a table."""

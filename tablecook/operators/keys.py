@@ -18,6 +18,7 @@ MAX_HEAVY_KEYS = 10_000
 
 
 def is_heavy(key_rows: int | Column) -> bool | Column:
+    """Whether a key with this many rows is too much for one task."""
     return key_rows > HEAVY_KEY_ROWS
 
 

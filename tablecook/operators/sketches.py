@@ -48,7 +48,8 @@ def hot_keys(rows: DataFrame, kinds: Mapping[str, Sequence[str]], share: float =
 
     :param kinds: the key columns of each kind of key.
     """
-    key_schema = rows.select(*map(column, dict.fromkeys(sum(map(list, kinds.values()), [])))).schema
+    key_names = dict.fromkeys(name for names in kinds.values() for name in names)
+    key_schema = rows.select(*map(column, key_names)).schema
     candidates, tracked = math.ceil(2 / share), math.ceil(32 / share)
     keys = (
         F.struct(F.lit(kind).alias("key_kind"), F.to_json(F.struct(*map(column, names))).alias("key"))

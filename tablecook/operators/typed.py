@@ -31,10 +31,10 @@ def cooked_type(data_type: Column) -> Column:
 
 def cooked_value(entry: CatalogColumn, rules: Rules, date_format: str | None = None) -> Column:
     """The typed value of the text column that ``entry`` describes, under the same name."""
+    if rules == Rules.RICH:
+        return F.expr(_exact_value(entry, date_format)).alias(entry.name)
     text, legacy = quote_name(entry.name), rules == Rules.LEGACY
-    match "exact" if rules == Rules.RICH else COOKED_TYPES.get(entry.data_type):
-        case "exact":
-            value = _exact_value(entry, date_format)
+    match COOKED_TYPES.get(entry.data_type):
         case "int":
             value = conversions.legacy_int_or_zero(text) if legacy else conversions.int_or_zero(text)
         case "double":

@@ -50,6 +50,7 @@ def feed_layout(spark: SparkSession, data_dir: str, feed: str) -> FeedLayout:
 
 
 def archived_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame:
+    """Every line that has ever landed for these feeds."""
     return read_table(spark, data_dir, "raw_lines").where(F.col("feed").isin(*feeds))
 
 

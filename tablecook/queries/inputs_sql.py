@@ -46,6 +46,9 @@ def incremental_runs(days: tuple[str, ...] = EXTRACT_DAYS, conditions: dict[int,
     return ",\n".join([*entries, f"landed AS ({every_run})"])
 
 
+# Conversions of raw text: the readable value or null, and then what a cook makes of it.
+
+
 def whole_number(text: str, sql_type: str = "INTEGER") -> str:
     return f"CASE WHEN regexp_full_match(trim({text}), '[+-]?[0-9]+') THEN try_cast(trim({text}) AS {sql_type}) END"
 

@@ -58,6 +58,7 @@ COUNTRY_ACTIVITY_VIEW = f"""
 
 
 def define_view(space: Workspace, name: str, query: str) -> None:
+    """Create or replace a view in the workspace's database."""
     space.spark.sql(f"CREATE OR REPLACE VIEW {quote_name(space.database, name)} AS {query}")
 
 

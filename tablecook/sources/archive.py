@@ -28,6 +28,7 @@ def restore_files(archive: DataFrame, landing: str, lines_per_piece: int = LINES
     piece_no = F.expr(f"(line_no - 1) div {int(lines_per_piece)}")
     piece = Window.partitionBy("feed", "folder", "file_name", piece_no)
     millis = (seconds_between(moment("1970-01-01"), F.max("modified_at").over(piece)) * 1000).cast("long")
+    # Spark cannot name its output files, so each piece goes to a partition that says what to rename it to.
     labelled = archive.select(
         F.concat_ws("/", "feed", "folder").alias("place"),
         F.concat_ws("/", F.min("line_no").over(piece), millis, "file_name").alias("piece"),
@@ -51,9 +52,12 @@ def _plain_name(name: str) -> str:
 
 
 def _landing_folder(root: SharedPath, place: str) -> SharedPath:
+    """The folder for ``feed/folder``. A ``column=value`` folder is escaped as readers expect it to be."""
     feed, _, folder = place.partition("/")
+    if not folder:
+        return root / _plain_name(feed)
     name, equals, value = folder.partition("=")
-    return root / _plain_name(feed) / (folder and _plain_name(partition_folder(name, value) if equals else name))
+    return root / _plain_name(feed) / _plain_name(partition_folder(name, value) if equals else name)
 
 
 def _put_in_place(written: SharedPath, folder: SharedPath) -> None:

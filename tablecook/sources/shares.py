@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 
 from tablecook.sources.connection import ColumnType, Connection
 
 _WHOLE_NUMBERS = {"TINYINT", "SMALLINT", "INTEGER", "BIGINT"}
 _NUMBERS = _WHOLE_NUMBERS | {"DECIMAL", "NUMERIC", "REAL", "FLOAT", "DOUBLE"}
+# Ranges are lopsided if one reader gets more than this many times its fair share.
+_MAX_OVERLOAD = 2
 
 
 def sql_literal(text: str, column_type: ColumnType) -> str:
@@ -35,19 +38,28 @@ def share_conditions(column: str, cuts: Sequence[str]) -> list[str]:
 def find_cuts(link: Connection, rows: str, column: str, column_type: ColumnType, readers: int) -> list[str]:
     """Up to ``readers - 1`` SQL literals that cut the relation ``rows`` on ``column``.
 
-    Numbers and times are cut into ranges of equal width, which needs only their bounds. Text has no width,
-    so the database is asked for the values at equal steps of its own sort order.
+    Numbers and times are cut into ranges of equal width, which needs no sorting. If that is lopsided, as it is
+    when a few rows are dated 1900, or if the column is text, the database is asked for the values at equal
+    steps of its own sort order. Rows of one value always go to one reader.
     """
+
+    def literals(cuts: Iterable[str]) -> list[str]:
+        return [sql_literal(cut, column_type) for cut in dict.fromkeys(cuts)]
+
+    count = int(link.first_row(f"SELECT COUNT({column}) FROM {rows}")[0])
+    if not count:
+        return []
     if column_type.name in _NUMBERS | {"DATE", "TIMESTAMP"}:
         low, high = link.first_row(f"SELECT MIN({column}), MAX({column}) FROM {rows}")
-        cuts = [] if low is None else _equal_width_cuts(low, high, column_type, readers)
-    else:
-        count = int(link.first_row(f"SELECT COUNT({column}) FROM {rows}")[0])
-        in_order = f"SELECT {column} FROM {rows} WHERE {column} IS NOT NULL ORDER BY {column}"
-        steps = (count * step // readers for step in range(1, readers))
-        found = (link.first_row(f"{in_order} OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY") for step in steps)
-        cuts = [row[0] for row in found if row]
-    return [sql_literal(cut, column_type) for cut in dict.fromkeys(cuts)]
+        cuts = literals(_equal_width_cuts(low, high, column_type, readers))
+        counters = ", ".join(f"COUNT(CASE WHEN {column} < {cut} THEN 1 END)" for cut in cuts)
+        below = [0, *map(int, link.first_row(f"SELECT {counters} FROM {rows}")), count]
+        if max(upper - lower for lower, upper in pairwise(below)) <= _MAX_OVERLOAD * count / readers:
+            return cuts
+    in_order = f"SELECT {column} FROM {rows} WHERE {column} IS NOT NULL ORDER BY {column}"
+    steps = (count * step // readers for step in range(1, readers))
+    found = (link.first_row(f"{in_order} OFFSET {step} ROWS FETCH NEXT 1 ROWS ONLY") for step in steps)
+    return literals(row[0] for row in found if row)
 
 
 def _equal_width_cuts(low: str, high: str, column_type: ColumnType, readers: int) -> list[str]:

@@ -41,6 +41,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a folder of Parquet tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -26,6 +26,8 @@ def staging_tables(spark, table):
         ("DOUBLE", "DOUBLE", lambda n: n * 1e200),
         ("DATE", "DATE", lambda n: date(2024, 1, 1) + timedelta(days=n)),
         ("TIMESTAMP_NTZ", "TIMESTAMP", lambda n: datetime(2024, 3, 10) + timedelta(minutes=7 * n, microseconds=n)),
+        ("TIMESTAMP_NTZ", "TIMESTAMP", lambda n: datetime(2024 if n else 1900, 1, 1, microsecond=n)),
+        ("DOUBLE", "DOUBLE", lambda n: 10.0 ** (n - 40)),
     ],
 )
 def test_readers_share_the_rows_evenly_and_read_each_once(frame, database_table, spark_type, sql_type, value):
