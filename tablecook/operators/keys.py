@@ -12,9 +12,8 @@ from tablecook.functions.names import column, quote_name
 
 # The column in which a table of keys says how many rows each key has.
 KEY_ROWS = "_key_rows"
-# A key with more rows than this is not left to one task, if it is among this many heaviest.
 HEAVY_KEY_ROWS = 50_000
-MAX_HEAVY_KEYS = 10_000
+MAX_BROADCAST_KEYS = 10_000
 
 
 def is_heavy(key_rows: int | Column) -> bool | Column:
@@ -22,6 +21,11 @@ def is_heavy(key_rows: int | Column) -> bool | Column:
     return key_rows > HEAVY_KEY_ROWS
 
 
+def are_few(key_count: int) -> bool:
+    """Whether this many keys may be broadcast."""
+    return key_count <= MAX_BROADCAST_KEYS
+
+
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An equi-join in which null matches null. The key columns of the result are those of ``left``.
 
@@ -38,7 +42,7 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
 def heaviest(weighed: DataFrame) -> DataFrame:
     """The rows of a table of keys that are heavy by their :data:`KEY_ROWS`. They are few enough to broadcast."""
     heavy = weighed.where(is_heavy(F.col(KEY_ROWS)))
-    return F.broadcast(heavy.orderBy(F.desc(KEY_ROWS)).limit(MAX_HEAVY_KEYS))
+    return F.broadcast(heavy.orderBy(F.desc(KEY_ROWS)).limit(MAX_BROADCAST_KEYS))
 
 
 def look_up(
@@ -51,7 +55,7 @@ def look_up(
 ) -> DataFrame:
     """A left join to ``facts``, which has one row per key, that stays balanced however heavy a key is.
 
-    The facts of the heaviest keys, at most :data:`MAX_HEAVY_KEYS` rows, are broadcast. Their rows need no
+    The facts of the heaviest keys, at most :data:`MAX_BROADCAST_KEYS` rows, are broadcast. Their rows need no
     partner after that, so the shuffle for all other keys scatters them instead of gathering them.
 
     :param where: keeps only the joined rows that meet it. Those of heavy keys are tested before the shuffle.

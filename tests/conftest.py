@@ -103,4 +103,4 @@ def run_log(frame):
 def small_keys_are_heavy(monkeypatch):
     """Lets a few rows take the path that heavy keys take, with more such keys than are broadcast."""
     monkeypatch.setattr(keys, "HEAVY_KEY_ROWS", 2)
-    monkeypatch.setattr(keys, "MAX_HEAVY_KEYS", 6)
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 6)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecook.operators.binding import cook_lines
-from tablecook.operators.keys import HEAVY_KEY_ROWS
+from tablecook.operators.keys import HEAVY_KEY_ROWS, MAX_BROADCAST_KEYS
 from tablecook.operators.repeats import split_repeats
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec
@@ -43,10 +43,12 @@ def test_the_ties_of_a_heavy_key_stay_spread_over_the_tasks(skewed):
     assert share < 0.2 and total == 6 * HEAVY_KEY_ROWS
 
 
-def test_the_rows_of_a_heavily_repeated_key_stay_spread_over_the_tasks(spark, skewed, tmp_path):
-    repeats = split_repeats(skewed, ["key"], SharedPath.of(spark, str(tmp_path / "scratch")))
+@pytest.mark.parametrize("doubled", [0, 2 * MAX_BROADCAST_KEYS], ids=["alone", "among many repeated keys"])
+def test_the_rows_of_a_heavily_repeated_key_stay_spread_over_the_tasks(spark, skewed, tmp_path, doubled):
+    twice = spark.range(2 * doubled).selectExpr("-1 - id div 2 AS key", "1 AS version")
+    repeats = split_repeats(skewed.union(twice), ["key"], SharedPath.of(spark, str(tmp_path / "scratch")))
     share, total = largest_share(repeats.rejected)
-    assert share < 0.3 and total == 2 * HEAVY_KEY_ROWS
+    assert share < 0.3 and total == 2 * HEAVY_KEY_ROWS + 2 * doubled
     assert repeats.accepted.count() == 4 * HEAVY_KEY_ROWS
 
 
