@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cached_property
+from functools import cache, cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tablecook.errors import SettingError
 from tablecook.frames import measured_write
 from tablecook.functions.names import quote_name, quote_text
-from tablecook.sources.paths import SharedPath
+from tablecook.sources.paths import ScratchFolder, SharedPath
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="tablecook-")
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
@@ -21,8 +26,7 @@ def shared_folder(spark: SparkSession) -> SharedPath:
     if location is None:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise SettingError("set spark.checkpoint.dir to a folder that every executor can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablecook-"))
-        location = spark.sparkContext.getCheckpointDir()
+        location = f"file:{_single_machine_folder()}"
     return SharedPath.of(spark, location)
 
 
@@ -60,3 +64,19 @@ class Workspace:
     def keep(self, rows: DataFrame, **measures: Column) -> KeptRows:
         """Store an intermediate result in a new folder of the workspace."""
         return keep_rows(rows, self.root / f"kept-{uuid.uuid4().hex[:12]}", **measures)
+
+
+class Scratch:
+    """Intermediate results in the shared folder that are removed when the ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = ScratchFolder(shared_folder(spark))
+
+    def keep(self, rows: DataFrame, **measures: Column) -> KeptRows:
+        return keep_rows(rows, self._folder.path / f"kept-{uuid.uuid4().hex[:12]}", **measures)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._folder.discard()
