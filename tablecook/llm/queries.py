@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tablecook.llm.jaccard import near_duplicate_groups
 from tablecook.llm.language import LanguageModel, identify_languages, train_language_model
 from tablecook.llm.mixing import Mix, repeating_weights
+from tablecook.llm.neighbours import PermutationIndex
 from tablecook.llm.packing import pack_pieces
 from tablecook.llm.pii import BASE_KINDS, find_personal_data
 from tablecook.llm.tokens import token_pieces
 from tablecook.sources.tables import read_table
 
+NEIGHBOURS = 20
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -63,6 +65,12 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 20, the 20 others of the whole table with the largest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors, NEIGHBOURS).search(vectors.where("vec_id % 20 = 0"), NEIGHBOURS)
+
+
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The place of each piece of each row in sequences of 4096 tokens, with a checksum in place of its ids."""
     pieces = token_pieces(documents, PACKING_TOKENIZER, SEQUENCE_TOKENS, END_OF_DOCUMENT)
