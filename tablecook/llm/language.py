@@ -27,7 +27,7 @@ from tablecook.llm.words import WordCache, split_words
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
-# The probability that every language spreads evenly over all pieces. An unknown script then favours none.
+# The probability that every language spreads evenly over all pieces, so that no text is impossible.
 _SMOOTHING = 1e-3
 _LATTICE_BYTES = 256 << 10
 
@@ -54,14 +54,18 @@ def _lattices(trie: PieceTrie, words: pa.Array) -> Iterator[tuple[slice, Lattice
         yield some, Lattice(trie, Ragged.of_binary(words[some], np.uint8))
 
 
+def _smoothed(counts: np.ndarray) -> np.ndarray:
+    return (1 - _SMOOTHING) * counts / counts.sum() + _SMOOTHING / len(counts)
+
+
 def _fitted(trie: PieceTrie, texts: pa.Array, passes: int) -> np.ndarray:
     """One language's piece probabilities, by expectation maximization from equal ones."""
     distinct, words = split_words(pc.utf8_lower(texts))
     word_counts, lattices = np.bincount(words.values, minlength=len(distinct)), list(_lattices(trie, distinct))
-    probabilities = even = np.full(len(trie.pieces), 1 / len(trie.pieces))
+    probabilities = np.full(len(trie.pieces), 1 / len(trie.pieces))
     for _ in range(passes):
         counts = sum(lattice.expected_counts(probabilities, word_counts[some]) for some, lattice in lattices)
-        probabilities = (1 - _SMOOTHING) * counts / counts.sum() + _SMOOTHING * even
+        probabilities = _smoothed(counts)
     return probabilities
 
 
@@ -107,25 +111,28 @@ class _Predictor:
     """A model at work in one task."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self._model, self._trie = model, PieceTrie(model.pieces)
+        self._languages, self._trie = pa.array(model.languages), PieceTrie(model.pieces)
+        # A last row stands for all scripts that the model has not learnt, and takes their texts' share of the score.
+        other_scripts = _smoothed(np.array([not piece.isascii() for piece in model.pieces]))
+        self._probabilities = np.vstack([model.probabilities, other_scripts])
         self._scores_of = WordCache(self._word_scores)
 
     def _word_scores(self, words: pa.Array) -> pa.Array:
-        scores = np.zeros((len(words), len(self._model.languages)))
+        scores = np.zeros((len(words), len(self._probabilities)))
         for some, lattice in _lattices(self._trie, words):
-            scores[some] = np.column_stack([lattice.log_likelihoods(row) for row in self._model.probabilities])
+            scores[some] = np.column_stack([lattice.log_likelihoods(row) for row in self._probabilities])
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, words = split_words(pc.utf8_lower(texts))
-        of_words = self._scores_of(distinct).flatten().to_numpy().reshape(-1, len(self._model.languages))
+        of_words = self._scores_of(distinct).flatten().to_numpy().reshape(-1, len(self._probabilities))
         of_texts = np.column_stack([Ragged(scores[words.values], words.offsets).sums() for scores in of_words.T])
         # Words are not independent, as the model has it. Tempering keeps a mixed text from looking certain.
         tempered = (of_texts - of_texts.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words.sizes, 1))[:, None]
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        best = pc.if_else(has_letter, pa.array(self._model.languages).take(of_texts.argmax(axis=1)), UNDETERMINED)
-        score = pc.if_else(has_letter, 1 / np.exp(tempered).sum(axis=1), 0.0)
-        return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
+        shares = np.exp(tempered[:, :-1]) / np.exp(tempered).sum(axis=1, keepdims=True)
+        best = pc.if_else(has_letter, self._languages.take(of_texts[:, :-1].argmax(axis=1)), UNDETERMINED)
+        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, shares.max(axis=1), 0.0)], ["lang_pred", "score"])
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -67,10 +67,10 @@ def test_unseen_texts_get_their_language(frame, model):
 
 
 def test_texts_without_letters_are_undetermined_and_a_tie_has_a_low_score(frame, model):
-    rows = frame("text STRING, score STRING, found INT", [(text, "x", 1) for text in (None, None, "", " 12 €", "中文")])
+    rows = frame("text STRING, score STRING, found INT", [(text, "x", 1) for text in (None, None, "", " 12 €", "kalo mita")])
     expected = [(None, 1, "und", 0.0), (None, 1, "und", 0.0), ("", 1, "und", 0.0), (" 12 €", 1, "und", 0.0)]
-    *undetermined, unknown = identify_languages(rows, model._replace(probabilities=model.probabilities[[0, 0, 0]])).collect()
-    assert undetermined == expected and unknown == ("中文", 1, "aa", pytest.approx(1 / 3))
+    *undetermined, tied = identify_languages(rows, model._replace(probabilities=model.probabilities[[0, 0, 0]])).collect()
+    assert undetermined == expected and tied == ("kalo mita", 1, "aa", pytest.approx(1 / 3))
 
 
 def test_the_filter_keeps_identified_rows_and_fills_missing_labels(frame, model):
