@@ -16,7 +16,6 @@ from tablecook.functions.names import quote_name, quote_text
 _WHOLE_NUMBER = r"[+-]?[0-9]++"
 _PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _FLOATING_NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?[0-9]++)?"
-_DECIMAL_NUMBER = _PLAIN_NUMBER + r"(?:[eE][+-]?0*[0-9]{1,4})?"
 _DAY = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = _DAY + r" [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 
@@ -54,7 +53,13 @@ def read_finite_number(text: str, sql_type: str) -> str:
 
 def read_decimal(text: str, precision: int, scale: int) -> str:
     """Decimal or exponent notation. Surplus digits go half away from zero."""
-    return _cast_if(text, _DECIMAL_NUMBER, f"DECIMAL({precision}, {scale})")
+    sql_type, size = f"DECIMAL({precision}, {scale})", f"abs(try_cast({text} AS DOUBLE))"
+    # The cast would write a huge exponent out in digits, so a number that no decimal resolves is settled first.
+    return f"""CASE
+        WHEN {_is(text, _PLAIN_NUMBER)} THEN try_cast({text} AS {sql_type})
+        WHEN {_is(text, _FLOATING_NUMBER)} THEN
+            try_cast(CASE WHEN {size} < 1e-40 THEN '0' WHEN {size} < 1e40 THEN {text} END AS {sql_type})
+    END"""
 
 
 def read_flag(text: str) -> str:

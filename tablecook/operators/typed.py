@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablecook.functions import conversions
 from tablecook.functions.names import quote_name
 from tablecook.plans.cooking import Rules
-from tablecook.sources.catalog import CatalogColumn
+from tablecook.sources.catalog import DECIMAL_TYPES, CatalogColumn
 
 # The source types that the standard and legacy rules convert, and what they become.
 COOKED_TYPES = {"int": "int", "float": "double", "double": "double", "datetime": "date", "datetime2": "date"}
@@ -19,8 +19,6 @@ COOKED_TYPES = {"int": "int", "float": "double", "double": "double", "datetime":
 _WHOLE_TYPES = {"tinyint": "SMALLINT", "smallint": "SMALLINT", "int": "INT", "bigint": "BIGINT"}
 _FLOATING_TYPES = {"real": "FLOAT", "float": "DOUBLE", "double": "DOUBLE"}
 _MONEY_DIGITS = {"money": (19, 4), "smallmoney": (10, 4)}
-# Room on both sides of the point for a decimal whose catalog row does not give its digits.
-_UNKNOWN_DIGITS = (38, 10)
 
 
 def cooked_type(data_type: Column) -> Column:
@@ -55,7 +53,7 @@ def source_value(entry: CatalogColumn, date_format: str | None = None) -> Column
     match COOKED_TYPES.get(entry.data_type):
         case "double":
             return F.expr(conversions.read_double(text))
-        case "date" if date_format is None and (entry.precision or 0) > 6:
+        case "date" if date_format is None:
             return F.expr(conversions.sortable_time(text))
         case "date":
             return F.expr(conversions.read_time(text, date_format))
@@ -71,10 +69,9 @@ def _exact_value(entry: CatalogColumn, date_format: str | None) -> str:
         return conversions.read_finite_number(text, _FLOATING_TYPES[data_type])
     if data_type in _MONEY_DIGITS:
         return conversions.read_decimal(text, *_MONEY_DIGITS[data_type])
-    if data_type in ("decimal", "numeric"):
-        declared = entry.precision and entry.scale is not None and 0 <= entry.scale <= entry.precision <= 38
-        digits = (entry.precision, entry.scale) if declared else _UNKNOWN_DIGITS
-        return conversions.read_decimal(text, *digits)
+    if data_type in DECIMAL_TYPES:
+        entry = entry.with_digits()
+        return conversions.read_decimal(text, entry.precision, entry.scale)
     if data_type in ("datetime", "datetime2", "smalldatetime"):
         return conversions.read_time(text, date_format, padded=True)
     if data_type == "date":

@@ -46,6 +46,10 @@ _SOURCE_TYPES = {
 }
 _TEXT_TYPE = ("nvarchar", -1, None)
 
+DECIMAL_TYPES = ("decimal", "numeric")
+# The precision and scale of a decimal whose catalog row gives none, unless a cook is told others.
+UNDECLARED_DIGITS = (38, 10)
+
 
 class CatalogColumn(NamedTuple):
     """One row of a table's catalog. ``ordinal`` is the field's place in a headerless line, from 1."""
@@ -57,6 +61,13 @@ class CatalogColumn(NamedTuple):
     scale: int | None = None
     is_nullable: str = "YES"
 
+    def with_digits(self, undeclared: tuple[int, int] = UNDECLARED_DIGITS) -> CatalogColumn:
+        """This row, with the given precision and scale if it is a decimal that lacks usable ones."""
+        declared = self.precision and self.scale is not None and 0 <= self.scale <= self.precision <= 38
+        if declared or self.data_type not in DECIMAL_TYPES:
+            return self
+        return self._replace(precision=undeclared[0], scale=undeclared[1])
+
 
 def describe_schema(schema: StructType) -> tuple[CatalogColumn, ...]:
     """The catalog of a source that has no data dictionary, taken from its Spark types."""

@@ -79,7 +79,8 @@ def test_rich_whole_numbers_are_null_beyond_their_type(check):
 
 def test_rich_decimals_take_the_catalogs_digits(check):
     readable = {"1.005": Decimal("1.01"), "-1.005": Decimal("-1.01"), " 1e2 ": Decimal(100), "-.5": Decimal("-0.5")}
-    unreadable = dict.fromkeys(["999.995", "1,000", "1e999999999", "1e-999999999", "n/a", "nan", None])
+    readable |= dict.fromkeys(["1e-9999", "1e-999999999"], Decimal(0))
+    unreadable = dict.fromkeys(["999.995", "1,000", "1e999999999", "n/a", "nan", None])
     check("decimal", Rules.RICH, readable | unreadable, digits=(5, 2))
     check("money", Rules.RICH, {"1.23455": Decimal("1.2346")})
     check("numeric", Rules.RICH, {"1.0000000001": Decimal("1.0000000001")})
