@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tablecook.errors import SchemaMismatchError
 from tablecook.functions.names import column, find_name, require_name
 from tablecook.sources.connection import ColumnType, Connection, Database
-from tablecook.sources.shares import find_cuts, share_conditions, sql_literal
+from tablecook.sources.shares import find_shares, sql_literal
 from tablecook.sources.staging import staged_keys, staged_rows
 
 
@@ -51,8 +51,7 @@ class DatabaseTable:
             shares = None
             if split_column and readers > 1:
                 split = require_name(split_column, types, "split column")
-                cuts = find_cuts(link, rows, link.quote(split), types[split], readers)
-                shares = share_conditions(link.quote(split), cuts)
+                shares = find_shares(link, rows, link.quote(split), types[split], readers)
         options = {"preferTimestampNTZ": "true", "fetchsize": str(self.database.batch_size)}
         properties = {**options, **self.database.properties}
         scan = self.spark.read.jdbc(self.database.url, rows, predicates=shares, properties=properties)

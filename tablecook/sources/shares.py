@@ -22,8 +22,8 @@ def sql_literal(text: str, column_type: ColumnType) -> str:
     return "'" + text.replace("'", "''") + "'"
 
 
-def share_conditions(column: str, cuts: Sequence[str]) -> list[str]:
-    """Conditions of which every row meets exactly one. Rows with a null go to the first.
+def share_conditions(column: str, cuts: Sequence[str], nulls_apart: bool = False) -> list[str]:
+    """Conditions of which every row meets exactly one. Rows with a null go to the first, or get one of their own.
 
     A row belongs to the first cut that it lies below. Saying so in full keeps the shares apart even if the
     database's collation does not put the cuts in the order given.
@@ -32,11 +32,22 @@ def share_conditions(column: str, cuts: Sequence[str]) -> list[str]:
         return ["1 = 1"]
     at_least = [f"{column} >= {cut}" for cut in cuts]
     middle = [" AND ".join([*at_least[:place], f"{column} < {cuts[place]}"]) for place in range(1, len(cuts))]
-    return [f"{column} < {cuts[0]} OR {column} IS NULL", *middle, " AND ".join(at_least)]
+    lowest = [f"{column} < {cuts[0]}", f"{column} IS NULL"]
+    return [*(lowest if nulls_apart else [" OR ".join(lowest)]), *middle, " AND ".join(at_least)]
 
 
-def find_cuts(link: Connection, rows: str, column: str, column_type: ColumnType, readers: int) -> list[str]:
-    """Up to ``readers - 1`` SQL literals that cut the relation ``rows`` on ``column``.
+def find_shares(link: Connection, rows: str, column: str, column_type: ColumnType, readers: int) -> list[str]:
+    """Up to ``readers`` conditions that divide the relation ``rows``. Many nulls get a reader to themselves."""
+    total, filled = map(int, link.first_row(f"SELECT COUNT(*), COUNT({column}) FROM {rows}"))
+    nulls_apart = readers > 2 and 2 * (total - filled) * readers > total
+    cuts = _find_cuts(link, rows, column, column_type, filled, readers - nulls_apart) if filled else []
+    return share_conditions(column, cuts, nulls_apart)
+
+
+def _find_cuts(
+    link: Connection, rows: str, column: str, column_type: ColumnType, count: int, readers: int
+) -> list[str]:
+    """Up to ``readers - 1`` SQL literals that cut the relation ``rows`` on ``column``, which has ``count`` values.
 
     Numbers and times are cut into ranges of equal width, which needs no sorting. If that is lopsided, as it is
     when a few rows are dated 1900, or if the column is text, the database is asked for the values at equal
@@ -46,9 +57,6 @@ def find_cuts(link: Connection, rows: str, column: str, column_type: ColumnType,
     def literals(cuts: Iterable[str]) -> list[str]:
         return [sql_literal(cut, column_type) for cut in dict.fromkeys(cuts)]
 
-    count = int(link.first_row(f"SELECT COUNT({column}) FROM {rows}")[0])
-    if not count:
-        return []
     if column_type.name in _NUMBERS | {"DATE", "TIMESTAMP"}:
         low, high = link.first_row(f"SELECT MIN({column}), MAX({column}) FROM {rows}")
         cuts = literals(_equal_width_cuts(low, high, column_type, readers))

@@ -39,6 +39,12 @@ def test_readers_share_the_rows_evenly_and_read_each_once(frame, database_table,
     assert len(loads) == 4 and max(loads) < 50
 
 
+def test_many_nulls_get_a_reader_to_themselves(frame, database_table):
+    table = database_table("t", "n INT", frame("n INT", [(n,) for n in range(60)] + [(None,)] * 30))
+    shares = table.read(split_column="n", readers=4).groupBy(F.spark_partition_id()).agg(F.count("n"), F.count("*"))
+    assert sorted(row[1:] for row in shares.collect()) == [(0, 30), (19, 19), (20, 20), (21, 21)]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None)], [("same", 1)] * 5])
 @pytest.mark.parametrize("split_column", ["name", "n"])
 def test_more_readers_than_values(frame, database_table, rows, split_column):
