@@ -5,6 +5,7 @@ Times have no zone, and nothing here depends on the session's time zone.
 
 from __future__ import annotations
 
+import re
 from calendar import monthrange
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -74,6 +75,22 @@ def trailing_period(frequency: str, as_of: date) -> Period:
     return Period(months_before(this_month, _MONTHS[frequency]), this_month)
 
 
+def quarter_start(name: str) -> date | None:
+    """The first day of a reporting period such as ``2024Q3``, or None if that is no calendar quarter."""
+    named = re.fullmatch(r"([1-9][0-9]{0,3})Q([1-4])", name)
+    return date(int(named[1]), 3 * int(named[2]) - 2, 1) if named else None
+
+
+def slice_of_day(day: date, frequency: str) -> Period:
+    """The slice that holds ``day``, as :func:`time_slice` finds it for a column."""
+    frequency, offset = Frequency.parse(frequency), timedelta(days=SLICE_OFFSET_DAYS)
+    if frequency is Frequency.DAILY:
+        return Period(day, day + timedelta(days=1))
+    month = (day - offset).replace(day=1)
+    first_month = months_before(month, (month.month - SLICE_ANCHOR.month) % _MONTHS[frequency])
+    return Period(first_month + offset, months_before(first_month, -_MONTHS[frequency]) + offset)
+
+
 def time_slice(
     when: Column, frequency: str, anchor: date = SLICE_ANCHOR, offset_days: int = SLICE_OFFSET_DAYS
 ) -> Column:

@@ -1,7 +1,8 @@
 """Following links to any depth: parents of rows, foreign keys of tables, inputs of datasets.
 
 Every pass is an equi-join over all groups at once, so one huge group is no problem. Its result is written
-to the shared folder, which keeps the plan short and lets the next pass survive a lost executor.
+to the shared folder, which keeps the plan short and lets the next pass survive a lost executor. The passes
+are removed once the last result is stored.
 """
 
 from __future__ import annotations
@@ -9,18 +10,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablecook.operators.keys import KEY_ROWS, is_heavy, join_on_keys, key_sizes, look_up
-from tablecook.workspace import Workspace
+from tablecook.operators.keys import KEY_ROWS, fan_out, is_heavy, join_on_keys, key_sizes, look_up, without_keys
+from tablecook.workspace import Scratch, Workspace
 
 # Shortcuts along a cycle double in length with every pass. No path without a cycle is this long.
 _LONGEST_PATH = 2**31 - 1
-# While a pass is stored, a sketch of this size notices any node that a percent of its links point to.
-_TRACKED_NODES = 500
 
 
 @dataclass(frozen=True)
@@ -31,20 +29,16 @@ class _Pass:
     is_open: Column
     pointer: list[str]
     open_count: int
-    has_heavy_node: bool
 
     @classmethod
-    def store(cls, workspace: Workspace, links: DataFrame, is_open: Column, pointer: list[str]) -> _Pass:
-        targets = F.when(is_open, F.xxhash64(*pointer))
-        commonest = F.call_function("approx_top_k", targets, F.lit(2), F.lit(_TRACKED_NODES))
-        stored, measures = workspace.keep(links, open=F.count_if(is_open), commonest=commonest)
-        has_heavy_node = any(is_heavy(links) for target, links in measures["commonest"] if target is not None)
-        return cls(stored, is_open, pointer, measures["open"], has_heavy_node)
+    def store(cls, scratch: Scratch, links: DataFrame, is_open: Column, pointer: list[str]) -> _Pass:
+        stored, measures = scratch.keep(links, open=F.count_if(is_open))
+        return cls(stored, is_open, pointer, measures["open"])
 
     def follow(self, nodes: DataFrame) -> DataFrame:
         """Each open link with the node that it points to, or with nulls."""
         links = self.links.where(self.is_open)
-        if not self.has_heavy_node:
+        if not is_heavy(self.open_count):
             return join_on_keys(links, nodes, self.pointer, "left")
         popular = key_sizes(links, self.pointer).where(is_heavy(F.col(KEY_ROWS)))
         return look_up(links, nodes, self.pointer, weighed=join_on_keys(popular, nodes, self.pointer, "left"))
@@ -57,7 +51,11 @@ def tree_depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -
     A node with several rows follows its least parent. In each pass an open node adopts the pointer of the
     node it points to, so a chain of length n takes about log2(n) passes.
     """
-    workspace = Workspace(rows.sparkSession)
+    with Scratch(rows.sparkSession) as scratch:
+        return Workspace(rows.sparkSession).keep(_depths(rows, scope, node, parent, scratch)).rows
+
+
+def _depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str, scratch: Scratch) -> DataFrame:
     parents = rows.where(F.col(node).isNotNull()).groupBy(*scope, node).agg(F.min(parent).alias("parent"))
     is_root, is_open = F.col("parent").isNull(), F.col("status").isNull()
     start = parents.select(
@@ -68,7 +66,7 @@ def tree_depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -
         (~is_root).cast("long").alias("depth"),
     )
     pointer = [*scope, "pointer"]
-    current = _Pass.store(workspace, start, is_open, pointer)
+    current = _Pass.store(scratch, start, is_open, pointer)
     settled: list[DataFrame] = []
     while current.open_count:
         known = reduce(DataFrame.unionByName, settled, current.links)
@@ -80,7 +78,7 @@ def tree_depths(rows: DataFrame, scope: Sequence[str], node: str, parent: str) -
             (F.col("depth") + F.col("next_depth")).alias("depth"),
         )
         settled.append(current.links.where(~is_open))
-        previous, current = current, _Pass.store(workspace, advanced, is_open, pointer)
+        previous, current = current, _Pass.store(scratch, advanced, is_open, pointer)
         if current.open_count == previous.open_count:
             break
 
@@ -102,7 +100,11 @@ def load_levels(nodes: DataFrame, links: DataFrame, scope: Sequence[str], node:
     Each pass finishes the links to finished nodes and skips over nodes with a single open link, so that
     long chains shrink by half while the number of open links never grows.
     """
-    workspace = Workspace(nodes.sparkSession)
+    with Scratch(nodes.sparkSession) as scratch:
+        return Workspace(nodes.sparkSession).keep(_levels(nodes, links, scope, node, scratch)).rows
+
+
+def _levels(nodes: DataFrame, links: DataFrame, scope: Sequence[str], node: str, scratch: Scratch) -> DataFrame:
     nothing = F.lit(None).cast(nodes.schema[node].dataType)
     is_open = F.col("needs").isNotNull()
 
@@ -131,11 +133,11 @@ def load_levels(nodes: DataFrame, links: DataFrame, scope: Sequence[str], node:
         links.select(*scope, node, "needs", F.lit(1).alias("length"))
     )
     pointer = [*scope, "needs"]
-    current = _Pass.store(workspace, longest(start), is_open, pointer)
+    current = _Pass.store(scratch, longest(start), is_open, pointer)
     while current.open_count:
         followed = current.follow(summary(current.links).withColumnRenamed(node, "needs"))
         advanced = followed.select(*scope, node, F.inline(continued)).unionByName(current.links.where(~is_open))
-        previous, current = current, _Pass.store(workspace, longest(advanced), is_open, pointer)
+        previous, current = current, _Pass.store(scratch, longest(advanced), is_open, pointer)
         if current.open_count == previous.open_count:
             break
 
@@ -148,16 +150,26 @@ def reachable(starts: DataFrame, links: DataFrame, scope: Sequence[str], node: s
     """``starts`` and all that they lead to, each with its ``distance`` in links from the nearest start.
 
     ``links`` says which node a node ``needs`` within a ``scope``. Other columns of ``starts`` travel along.
+    Distances are found once for each node that has starts, and these are attached only at the end.
     """
-    workspace = Workspace(starts.sparkSession)
-    links = workspace.keep(links.select(*scope, node, "needs").distinct()).rows
-    reached = workspace.keep(starts.distinct().withColumn("distance", F.lit(0))).rows
-    for distance in count(1):
-        frontier = reached.where(F.col("distance") == distance - 1)
-        stepped = frontier.join(links, [*scope, node]).drop(node).withColumnRenamed("needs", node)
-        found = reached.unionByName(stepped.withColumn("distance", F.lit(distance)))
-        nearest = found.groupBy(*starts.columns).agg(F.min("distance").alias("distance"))
-        reached, measures = workspace.keep(nearest, new=F.count_if(F.col("distance") == distance))
-        if not measures["new"]:
-            break
-    return reached
+    with Scratch(starts.sparkSession) as scratch:
+        origins = scratch.keep(starts.distinct().withColumnRenamed(node, "_origin")).rows
+        links = scratch.keep(links.select(*scope, node, "needs").distinct()).rows
+        paths = scratch.keep(_distances(origins.select(*scope, "_origin").distinct(), links, scope, node, scratch)).rows
+        reached = fan_out(origins, paths, [*scope, "_origin"])
+        nearest = reached.groupBy(*starts.columns).agg(F.min("distance").alias("distance"))
+        return Workspace(starts.sparkSession).keep(nearest).rows
+
+
+def _distances(origins: DataFrame, links: DataFrame, scope: Sequence[str], node: str, scratch: Scratch) -> DataFrame:
+    """Each node that an ``_origin`` leads to, with its ``distance``. A pass stores only what is new."""
+    path = [*scope, "_origin", node]
+    levels = [origins.withColumns({node: F.col("_origin"), "distance": F.lit(0)})]
+    while True:
+        reached = reduce(DataFrame.unionByName, levels)
+        stepped = levels[-1].join(links, [*scope, node]).select(*scope, "_origin", F.col("needs").alias(node))
+        unseen = without_keys(stepped.distinct(), reached, path)
+        new, measures = scratch.keep(unseen.withColumn("distance", F.lit(len(levels))))
+        if not measures["rows"]:
+            return reached
+        levels.append(new)

@@ -76,6 +76,21 @@ def look_up(
     return joined.withColumn("_found", F.coalesce("_heavy", "_light")).select(*own, "_found.*").where(is_kept)
 
 
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key has many rows on both sides. Each key is split by the size of its result.
+
+    Adaptive execution cannot do that, since it weighs only what goes into a join.
+    """
+    partner_counts = key_sizes(partners, keys).withColumnRenamed(KEY_ROWS, "_partners")
+    sizes = join_on_keys(key_sizes(rows, keys), partner_counts, keys, "inner")
+    splits = F.least(F.ceil(F.col(KEY_ROWS) / HEAVY_KEY_ROWS * F.col("_partners")), F.col(KEY_ROWS)).alias("_splits")
+    sizes = sizes.select(*map(column, keys), splits, F.greatest(KEY_ROWS, "_partners").alias(KEY_ROWS))
+    own_split = F.pmod(F.xxhash64(*map(column, rows.columns)), F.col("_splits"))
+    dealt = look_up(rows, sizes, keys, where=F.col("_splits").isNotNull()).withColumn("_split", own_split)
+    repeated = look_up(partners, sizes, keys).withColumn("_split", F.expr("explode(sequence(0, _splits - 1))"))
+    return join_on_keys(dealt, repeated, [*keys, "_split"], "inner").drop("_split", "_splits", KEY_ROWS)
+
+
 def with_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return join_on_keys(rows, other.select(*map(column, keys)), keys, "left_semi")

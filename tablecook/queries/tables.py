@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablecook.functions.calendar import quarter_start
 from tablecook.functions.names import quote_name
-from tablecook.jobs.materialize import OPEN_PERIODS_TABLE, materialize_view
+from tablecook.jobs.materialize import OPEN_PERIODS_TABLE, materialize_view, open_periods
 from tablecook.jobs.reprocess import reprocess_period
 from tablecook.operators.keys import join_on_keys
 from tablecook.queries.inputs import IS_CURRENT, METRIC_COLUMNS, WAS_PUBLISHED, committed_before
@@ -32,27 +33,25 @@ OPEN_HOLDINGS_VIEW = """
 """
 
 # Changes are totalled per holding and period before the join, so that heavy holdings reach it as one row.
-# Cash has no security to look up, and passes the join by rather than meeting in one of its partitions.
+# A security that every account holds is spread over lanes, and cash, which matches nothing, over all tasks.
+_LANES = 64
 COUNTRY_ACTIVITY_VIEW = f"""
     WITH countries AS (
         SELECT security_id, min(country) AS country FROM {{database}}.securities
         WHERE copied_on = (SELECT max(copied_on) FROM {{database}}.securities)
         GROUP BY security_id
     ),
+    countries_by_lane AS (SELECT *, explode(sequence(0, {_LANES - 1})) AS lane FROM countries),
     activity AS (
         SELECT account_tkn_id, security_id, {PERIOD_OF_CHANGE} AS reportingperiodname,
+               nvl2(security_id, pmod(hash(account_tkn_id), {_LANES}), hash(account_tkn_id)) AS lane,
                count(*) AS change_count, sum(market_value) AS market_value
         FROM {{database}}.holding_changes WHERE as_of_date IS NOT NULL
         GROUP BY ALL
     )
     SELECT account_tkn_id, country, reportingperiodname, sum(change_count) AS change_count,
            CAST(sum(market_value) AS DECIMAL(29, 4)) AS market_value
-    FROM (
-        SELECT activity.*, country FROM activity LEFT JOIN countries
-        ON activity.security_id = countries.security_id WHERE activity.security_id IS NOT NULL
-        UNION ALL
-        SELECT *, NULL FROM activity WHERE security_id IS NULL
-    )
+    FROM activity LEFT JOIN countries_by_lane USING (security_id, lane)
     GROUP BY ALL
 """
 
@@ -103,12 +102,23 @@ def materialize_backfill_periods(spark: SparkSession, data_dir: str) -> DataFram
     return spark.table(str(table.name))
 
 
+def define_country_activity(space: Workspace, data_dir: str) -> None:
+    """Define the view ``country_activity`` over the days of the open periods.
+
+    No scan can skip by the name of a period, which is computed, but it can by the range of its days.
+    """
+    starts = filter(None, map(quarter_start, open_periods(read_table(space.spark, data_dir, OPEN_PERIODS_TABLE))))
+    ranges = [f"as_of_date >= DATE '{day}' AND as_of_date < add_months(DATE '{day}', 3)" for day in starts]
+    expose_table(space, data_dir, "holding_changes", " OR ".join(ranges) or "false")
+    for name in ("securities", OPEN_PERIODS_TABLE):
+        expose_table(space, data_dir, name)
+    define_view(space, "country_activity", COUNTRY_ACTIVITY_VIEW.format(database=space.database))
+
+
 def materialize_joined_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of each account's changes by the security's country, stored for the open periods."""
     space = Workspace(spark)
-    for name in ("holding_changes", "securities", OPEN_PERIODS_TABLE):
-        expose_table(space, data_dir, name)
-    define_view(space, "country_activity", COUNTRY_ACTIVITY_VIEW.format(database=space.database))
+    define_country_activity(space, data_dir)
     table = materialize_view(spark, space.database, "country_activity", "reportingperiodname")
     return spark.table(str(table.name))
 

@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablecook.errors import SettingError
-from tablecook.functions.calendar import Period, months_before, seconds_between, time_slice, trailing_period
+from tablecook.functions.calendar import (
+    Frequency,
+    Period,
+    months_before,
+    seconds_between,
+    slice_of_day,
+    time_slice,
+    trailing_period,
+)
 from tablecook.operators.periods import in_trailing_periods, slice_totals
 from tests.support import assert_rows
 
@@ -50,6 +58,13 @@ def test_durations_ignore_daylight_saving(frame):
     assert night.select(seconds_between(F.col("a"), F.col("b"))).first()[0] == Decimal("10800.000005")
 
 
+@pytest.mark.parametrize("frequency", Frequency)
+def test_a_single_day_gets_the_same_slice_as_a_column_of_them(frame, frequency):
+    days = frame("day DATE", [(date(2024, month, day),) for month in range(1, 13) for day in (12, 13)])
+    for day, bounds in days.select("day", time_slice(F.col("day"), frequency)).collect():
+        assert slice_of_day(day, frequency) == Period(*(bound.date() for bound in bounds))
+
+
 def test_slice_totals_leave_out_rows_without_a_time(frame):
     times = [datetime(2017, 1, 12, 23), datetime(2017, 1, 13), None]
     rows = frame("at TIMESTAMP_NTZ, amount INT", zip(times, [None, 2, 4]))
