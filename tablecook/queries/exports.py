@@ -44,12 +44,10 @@ def export_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table's rows per slice, before and after each open period's newest version is exported."""
     space, metrics = Workspace(spark), read_table(spark, data_dir, "reporting_metrics")
     published, current = published_and_current(metrics)
-    # Partition folders cannot tell an empty period from a null one, so the rows also keep it as written.
-    published, current = (rows.withColumn("period_as_written", F.col(PERIOD)) for rows in (published, current))
     target = _serving_table(space, published)
 
     def rows_per_slice(name: str) -> DataFrame:
-        return target.read().groupBy(F.col("period_as_written").alias(PERIOD), VERSION).agg(F.count("*").alias(name))
+        return target.read().groupBy(PERIOD, VERSION).agg(F.count("*").alias(name))
 
     before = space.keep(rows_per_slice("rows_before")).rows
     slices = newest_slices(current, open_periods(read_table(spark, data_dir, OPEN_PERIODS_TABLE)))
@@ -62,9 +60,10 @@ def export_open_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def delete_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and accounts per slice that are left after version 1 of 2023Q4 was withdrawn.
 
-    Withdrawing it again, or a version that never existed, does nothing.
+    Withdrawing it again, or a version that never existed, does nothing. An empty period counts as null.
     """
-    target = _serving_table(Workspace(spark), read_table(spark, data_dir, "reporting_metrics"))
+    metrics = read_table(spark, data_dir, "reporting_metrics")
+    target = _serving_table(Workspace(spark), metrics.withColumn(PERIOD, empty_to_null(F.col(PERIOD))))
     for version in (1, 1, 7):
         target.delete_slice(Slice("2023Q4", version).key)
     per_slice = target.read().groupBy(PERIOD, VERSION)

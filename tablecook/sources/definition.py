@@ -7,10 +7,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tablecook.errors import SchemaMismatchError
-from tablecook.functions.names import find_name, parse_partition_folder, require_name
+from tablecook.functions.names import column, find_name, parse_partition_folder, require_name
 from tablecook.sources.paths import SharedPath
 
 DEFINITION_FILE = "_table.json"
@@ -68,6 +69,23 @@ class Definition:
     def shown_schema(self) -> StructType:
         return StructType([each for each in self.schema if not each.name.startswith(HIDDEN_PREFIX)])
 
+    @property
+    def empty_flags(self) -> dict[str, str]:
+        """For each partition column of text, the hidden column that tells empty text from null, as no folder can."""
+        texts = (name for name in self.partition_by if isinstance(self.schema[name].dataType, StringType))
+        return {name: f"{HIDDEN_PREFIX}empty_{self.partition_by.index(name)}" for name in texts}
+
+    @property
+    def flagged_schema(self) -> StructType:
+        return StructType([*self.schema, *(StructField(flag, BooleanType()) for flag in self.empty_flags.values())])
+
+    def with_empty_flags(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({flag: column(name) == "" for name, flag in self.empty_flags.items()})
+
+    def with_empty_texts(self, flagged: DataFrame) -> DataFrame:
+        texts = {name: F.when(F.col(flag), "").otherwise(column(name)) for name, flag in self.empty_flags.items()}
+        return flagged.withColumns(texts).drop(*self.empty_flags.values())
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Arrange ``rows`` as the table's columns, by name. Columns that they lack are null."""
         unknown = [name for name in rows.columns if find_name(name, self.schema.names) is None]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tablecook.errors import SettingError
 from tablecook.functions.names import NULL_PARTITION, percent_decoded, quote_name, quote_text
+from tablecook.sources.definition import Partition
 from tablecook.sources.paths import SharedPath
 
 _creating_database = threading.Lock()
@@ -70,6 +71,26 @@ def refresh_table(spark: SparkSession, name: TableName, partitioned: bool) -> No
     spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS" if partitioned else f"REFRESH TABLE {name}")
 
 
+def change_partitions(
+    spark: SparkSession,
+    name: TableName,
+    partition_by: Sequence[str],
+    written: Mapping[Partition, SharedPath],
+    dropped: Iterable[Partition],
+) -> None:
+    """List and forget only the given partitions, so that the cost follows the change and not the table."""
+
+    def clause(partition: Partition) -> str:
+        values = ("NULL" if value is None else quote_text(value) for value in partition)
+        return f"PARTITION ({', '.join(f'{quote_name(each)} = {value}' for each, value in zip(partition_by, values))})"
+
+    if going := ", ".join(map(clause, dropped)):
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {going}")
+    if coming := " ".join(f"{clause(each)} LOCATION {quote_text(str(path))}" for each, path in written.items()):
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {coming}")
+    spark.catalog.refreshTable(str(name))
+
+
 def registered_partitions(spark: SparkSession, name: TableName, partition_column: str) -> DataFrame:
     """The values, as text, that the catalog lists for a table with one partition column."""
     value = F.regexp_extract("partition", r"(?s)=(.*)", 1)

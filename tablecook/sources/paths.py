@@ -2,12 +2,33 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
-from typing import Any, NamedTuple
+from functools import cached_property
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+_CALLS_AT_ONCE = 16
+
+
+def for_each_path(action: Callable[[Item], object], items: Collection[Item]) -> None:
+    """Make a file system call for each item, several at a time if there are many. None outlasts a failure."""
+    if len(items) <= _CALLS_AT_ONCE:
+        for item in items:
+            action(item)
+        return
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(action, items))
+
+
+def _is_visible(name: str) -> bool:
+    return name[0] != "." and (name[0] != "_" or "=" in name)
+
 
 class Extent(NamedTuple):
     """The number of files under a folder, and their size in bytes."""
@@ -45,7 +66,7 @@ class SharedPath:
         file_system = path.getFileSystem(self._file_system.getConf())
         return SharedPath(file_system.makeQualified(path).toString(), file_system, self._path_class)
 
-    @property
+    @cached_property
     def _path(self) -> Any:
         return self._path_class(self.location)
 
@@ -75,6 +96,20 @@ class SharedPath:
         """The names of the files that Spark would read."""
         return self._visible(folders=False)
 
+    def any_data_file(self) -> str | None:
+        """The name of one file under this folder that Spark would read, if there is any."""
+        for entry in self._file_system.listStatus(self._path) if self.exists() else ():
+            if _is_visible(name := entry.getPath().getName()):
+                if found := (self / name).any_data_file() if entry.isDirectory() else name:
+                    return found
+        return None
+
+    def matching(self, pattern: str) -> list[SharedPath]:
+        """The paths below this folder that a relative glob pattern matches."""
+        own = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.location)
+        statuses = self._file_system.globStatus(self._path_class(f"{own}/{pattern}")) or ()
+        return [replace(self, location=status.getPath().toString()) for status in statuses]
+
     def extent(self) -> Extent:
         summary = self._file_system.getContentSummary(self._path)
         return Extent(summary.getFileCount(), summary.getLength())
@@ -121,11 +156,11 @@ class SharedPath:
 
     def _visible(self, folders: bool) -> list[str]:
         names = (entry.getPath().getName() for entry in self._statuses() if entry.isDirectory() == folders)
-        return sorted(name for name in names if name[0] != "." and (name[0] != "_" or "=" in name))
+        return sorted(filter(_is_visible, names))
 
 
 class ScratchFolder:
-    """A new, uniquely named folder. These are the only paths that the library ever deletes."""
+    """A new, uniquely named folder. The library deletes nothing but these and :class:`OwnFiles`."""
 
     def __init__(self, parent: SharedPath) -> None:
         self._path = parent / f"staging-{uuid.uuid4().hex}"
@@ -142,3 +177,29 @@ class ScratchFolder:
 
     def __exit__(self, *failure: object) -> None:
         self.discard()
+
+
+class OwnFiles:
+    """The data files that this process has written, known by the random id that Spark puts in their names."""
+
+    _WRITE_ID = re.compile(r"part-[0-9]+-([0-9a-f-]{36})")
+
+    def __init__(self) -> None:
+        self._write_ids: set[str] = set()
+
+    def claim(self, written: SharedPath) -> None:
+        """Note the write that has just filled a new folder of this process."""
+        if (file := written.any_data_file()) and (named := self._WRITE_ID.match(file)):
+            self._write_ids.add(named[1])
+
+    def remove_from(self, folder: SharedPath) -> None:
+        """Delete those files under ``folder`` that this process wrote. All others, and all folders, stay."""
+
+        def remove_if_own(path: SharedPath) -> None:
+            if (named := self._WRITE_ID.match(path.name)) and named[1] in self._write_ids:
+                path._file_system.delete(path._path, False)
+
+        levels = "[^_]*"
+        while paths := folder.matching(levels):
+            for_each_path(remove_if_own, [path for path in paths if path.name.startswith("part-")])
+            levels = f"*/{levels}"

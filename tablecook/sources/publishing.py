@@ -6,10 +6,11 @@ read what it replaces. Here a job writes beside the folder first and then swaps
     prices/                     what readers see
     .prices.history/
         staging-<id>/new/       being written; deleted if the write fails
-        000007/old/             what change 7 replaced; kept, so that it can be put back
+        000007/old/             what change 7 replaced; kept, unless the same process had written it
 
-Renaming the staging folder to the next number decides the change, and only one run can take a number. If
-a run stops during the renames that follow, whoever opens the folder next completes them.
+Renaming the staging folder to the next number decides the change, and only one run can take a number. If one
+of the renames that follow fails, those before it are undone, so any reader finds the old contents. If the
+process is killed among them, whoever opens the folder next completes them.
 """
 
 from __future__ import annotations
@@ -17,13 +18,16 @@ from __future__ import annotations
 import json
 import threading
 from collections.abc import Iterable
+from weakref import WeakValueDictionary
 
 from tablecook.errors import ConcurrentChangeError
-from tablecook.sources.paths import ScratchFolder, SharedPath
+from tablecook.sources.paths import OwnFiles, ScratchFolder, SharedPath, for_each_path
 
 _WHOLE_FOLDER = ""
-_PENDING, _DONE = "pending.json", "done.json"
-_renaming = threading.RLock()
+_PENDING, _DONE, _UNDONE = "pending.json", "done.json", "undone.json"
+_own_files = OwnFiles()
+_locks: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
+_finding_lock = threading.Lock()
 
 
 class PublishedFolder:
@@ -33,23 +37,26 @@ class PublishedFolder:
         self.path = path
         self.history = path.parent / f".{path.name}.history"
         self._last_seen = 0
+        with _finding_lock:
+            self._renaming = _locks.setdefault(path.location, threading.RLock())
 
     def settle(self) -> int:
         """Complete a change that was interrupted, and return the number of the last change."""
-        with _renaming:
+        with self._renaming:
             number = self._last_number()
-            plan = self._entry(number) / _PENDING
+            plan = self.history_entry(number) / _PENDING
             if plan.exists():
-                self._swap(self._entry(number), json.loads(plan.read_text()))
+                self._swap(self.history_entry(number), json.loads(plan.read_text()))
             return number
 
     def begin(self) -> Change:
         return Change(self)
 
-    def publish(self, staging: SharedPath, parts: Iterable[str] | None, based_on: int | None) -> None:
+    def publish(self, staging: SharedPath, parts: Iterable[str] | None, based_on: int | None) -> int:
         """Give a staged change the next number and swap it in. See :meth:`Change.publish`."""
         parts = None if parts is None else list(parts)
-        with _renaming:
+        _own_files.claim(staging / "new")
+        with self._renaming:
             while True:
                 last = self.settle()
                 if based_on is not None and based_on != last:
@@ -57,28 +64,50 @@ class PublishedFolder:
                 replaced = parts if parts is not None and self.path.exists() else [_WHOLE_FOLDER]
                 has_old = {part: (self.path / part).exists() for part in replaced}
                 (staging / _PENDING).write_text(json.dumps(has_old))
-                if staging.move_to(self._entry(last + 1)):
-                    return self._swap(self._entry(last + 1), has_old)
+                if staging.move_to(entry := self.history_entry(last + 1)):
+                    break
+            try:
+                self._swap(entry, has_old)
+            except BaseException:
+                self._undo(entry, has_old)
+                raise
+        if any(has_old.values()):
+            _own_files.remove_from(entry / "old")
+        return last + 1
 
     def _last_number(self) -> int:
         """A stream adds a change with every batch, so the history is listed once and then only probed."""
-        if not self._entry(self._last_seen).exists():
+        if not self.history_entry(self._last_seen).exists():
             self._last_seen = max((int(name) for name in self.history.names() if name.isdigit()), default=0)
-        while self._entry(self._last_seen + 1).exists():
+        while self.history_entry(self._last_seen + 1).exists():
             self._last_seen += 1
         return self._last_seen
 
-    def _entry(self, number: int) -> SharedPath:
+    def history_entry(self, number: int) -> SharedPath:
         return self.history / f"{number:06d}"
 
     def _swap(self, entry: SharedPath, has_old: dict[str, bool]) -> None:
-        # A move that has been made already finds its source gone or its target taken, and does nothing.
-        for part, replaces in has_old.items():
-            if replaces:
+        def swap(part: str) -> None:
+            # A move that has been made already finds its source gone or its target taken, and does nothing.
+            if has_old[part]:
                 (self.path / part).move_to(entry / "old" / part)
             (entry / "new" / part).move_to(self.path / part)
+
+        for_each_path(swap, has_old)
         (entry / _PENDING).move_to(entry / _DONE)
 
+    def _undo(self, entry: SharedPath, has_old: dict[str, bool]) -> None:
+        """Take back a swap, through the same states in reverse, so that it can still be completed if this stops."""
+
+        def undo(part: str) -> None:
+            if not has_old[part] or (entry / "old" / part).exists():
+                (self.path / part).move_to(entry / "new" / part)
+                (entry / "old" / part).move_to(self.path / part)
+
+        if (entry / _PENDING).exists():
+            for_each_path(undo, has_old)
+            (entry / _PENDING).move_to(entry / _UNDONE)
+
 
 class Change:
     """New contents for a folder, invisible until published. As a context, it cleans up after a failure."""
@@ -98,12 +127,12 @@ class Change:
     def discard(self) -> None:
         self._staging.discard()
 
-    def publish(self, parts: Iterable[str] | None = None, based_on: int | None = None) -> None:
-        """Make :attr:`files` the contents of the folder.
+    def publish(self, parts: Iterable[str] | None = None, based_on: int | None = None) -> int:
+        """Make :attr:`files` the contents of the folder, and return the number of this change.
 
         :param parts: the relative paths to replace, if not everything. A part that :attr:`files` lacks
             leaves the folder.
         :param based_on: what :meth:`PublishedFolder.settle` returned before the folder was read, if the new
             contents depend on the old. The change is then refused if another one came in between.
         """
-        self._folder.publish(self._staging.path, parts, based_on)
+        return self._folder.publish(self._staging.path, parts, based_on)

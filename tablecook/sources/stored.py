@@ -5,17 +5,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablecook.errors import ConcurrentChangeError, SettingError
-from tablecook.frames import control_rows, measured_write
-from tablecook.functions.names import column, find_name, partition_text, require_name
+from tablecook.frames import measured_write
+from tablecook.functions.names import NULL_PARTITION, column, find_name, partition_text, require_name
 from tablecook.operators.keys import upserted
 from tablecook.sources import metastore
 from tablecook.sources.definition import DEFINITION_FILE, Definition, Partition, partition_folders
@@ -28,13 +28,16 @@ log = logging.getLogger(__name__)
 # Up to this many partitions are written by every task, a file each, rather than being shuffled apart first.
 FEW_PARTITIONS = 4
 REWRITE_ATTEMPTS = 20
+# In the history entry of a change, this says that the catalog has followed it.
+_REGISTERED_FLAG = "registered"
 
 
 class StoredTable(PublishedFolder):
     """An ORC table in a folder. Every write is all or nothing, and may read the table that it replaces.
 
     :param partition_by: the partition columns that the table gets when it is created or rebuilt.
-    :param name: if given, every write also keeps an external table of this name up to date.
+    :param name: if given, every write also keeps an external table of this name up to date. As in the catalog,
+        empty text in a partition column is then null; a table without a name keeps it.
     """
 
     def __init__(
@@ -81,21 +84,26 @@ class StoredTable(PublishedFolder):
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
         """The partitions to which ``rows`` belong."""
-        as_text = (column(name).cast("string") for name in self._existing_definition().partition_by)
-        return {tuple(map(partition_text, row)) for row in control_rows(rows.select(*as_text).distinct(), "partitions")}
+        named = rows.select(partition_of_row(self._existing_definition().partition_by)).distinct()
+        return as_partitions(row[0] for row in named.collect())
 
     def read(self, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """The table's rows, found by path alone. With ``partitions``, no other file is even listed."""
         definition = self._existing_definition()
-        reader = self.spark.read.schema(definition.schema)
-        if not self.path.exists():
-            return reader.orc([])
+        depth = len(definition.partition_by)
         if partitions is None:
-            return reader.orc(str(self.path))
-        wanted = {tuple(map(partition_text, values)) for values in partitions}
-        folders = partition_folders(self.path, len(definition.partition_by))
-        paths = [str(self.path / folders[values]) for values in folders if values in wanted]
-        return reader.option("basePath", str(self.path)).orc(paths)
+            paths = [self.path] if self.path.exists() else []
+            nulls = (self.path.matching("*/" * level + f"*={NULL_PARTITION}") for level in range(depth))
+        else:
+            wanted = as_partitions(partitions)
+            folders = partition_folders(self.path, depth) if wanted else {}
+            paths = [self.path / folders[values] for values in folders if values in wanted]
+            nulls = (None in values for values in wanted)
+        # Only a table with a null partition needs the flags, which keep Spark from pruning by the column.
+        is_flagged = not self.name and definition.empty_flags and any(nulls)
+        reader = self.spark.read.schema(definition.flagged_schema if is_flagged else definition.schema)
+        rows = (reader.option("basePath", str(self.path)) if paths else reader).orc(list(map(str, paths)))
+        return definition.with_empty_texts(rows) if is_flagged else rows
 
     def count(self) -> int:
         """The number of rows; 0 if there is no table yet."""
@@ -108,11 +116,27 @@ class StoredTable(PublishedFolder):
         """
         if self.name is None:
             return
-        definition = self._existing_definition()
+        number, definition = self.settle(), self._existing_definition()
         if redefined or not self.spark.catalog.tableExists(str(self.name)):
             metastore.register_table(self.spark, self.name, self.path, definition.shown_schema, definition.partition_by)
         else:
             metastore.refresh_table(self.spark, self.name, partitioned=bool(definition.partition_by))
+        self._note_registered(number, definition)
+
+    def follow_in_catalog(self, number: int, written: Mapping[Partition, str], dropped: Iterable[Partition]) -> None:
+        """Tell the catalog of the partitions of one change, or of all if it has missed the change before."""
+        if self.name is None:
+            return
+        is_current = (self.history_entry(number - 1) / _REGISTERED_FLAG).exists()
+        if not is_current or not self.spark.catalog.tableExists(str(self.name)):
+            return self.update_catalog()
+        definition, folders = self._existing_definition(), {each: self.path / written[each] for each in written}
+        metastore.change_partitions(self.spark, self.name, definition.partition_by, folders, dropped)
+        self._note_registered(number, definition)
+
+    def _note_registered(self, number: int, definition: Definition) -> None:
+        if number and definition.partition_by:
+            (self.history_entry(number) / _REGISTERED_FLAG).make_folder()
 
     def create(self, schema: StructType) -> None:
         """Create the table, empty, unless it exists."""
@@ -122,8 +146,10 @@ class StoredTable(PublishedFolder):
             with suppress(ConcurrentChangeError):
                 empty.replace_table(based_on)
 
-    def stage(self, rows: DataFrame, *, redefine: bool = False, rebalance: bool = True) -> StagedRows:
-        """Write ``rows`` beside the table, ready to be published.
+    def stage(
+        self, rows: DataFrame, *, redefine: bool = False, rebalance: bool = True, **measures: Column
+    ) -> StagedRows:
+        """Write ``rows`` beside the table, ready to be published, and take any ``measures`` of them on the way.
 
         :param redefine: take the table's columns from ``rows`` instead of keeping its definition.
         :param rebalance: shuffle by the partition columns, so that small partitions get few files and heavy
@@ -134,12 +160,14 @@ class StoredTable(PublishedFolder):
         kept = None if redefine else self.definition()
         definition = kept or Definition.of(rows.schema, self.partition_by)
         rows = definition.conform(rows)
+        if not self.name and definition.empty_flags:
+            rows = definition.with_empty_flags(rows)
         if definition.partition_by and rebalance:
             rows = rows.hint("rebalance", *map(column, definition.partition_by))
         with self.begin() as change:
             folder, partition_by = str(change.files), list(definition.partition_by)
-            written = measured_write(rows, lambda rows: rows.write.orc(folder, partitionBy=partition_by))
-        return StagedRows(self, change, definition, written["rows"], redefine)
+            written = measured_write(rows, lambda rows: rows.write.orc(folder, partitionBy=partition_by), **measures)
+        return StagedRows(self, change, definition, written["rows"], redefine, written)
 
     def rebuild(self, rows: DataFrame) -> int:
         """Replace the table, definition and all. Returns the number of rows written."""
@@ -167,15 +195,22 @@ class StoredTable(PublishedFolder):
         elif doomed := list(filter(touches, self.partitions())):
             StagedRows(self, self.begin(), self._existing_definition()).replace_partitions(doomed)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], keep_only: DataFrame | None = None) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        keep_only: DataFrame | None = None,
+        within: set[Partition] | None = None,
+    ) -> None:
         """Let each of ``rows``, which has one row per key, replace the row of its key or be inserted.
 
         :param keep_only: if given, the keys outside ``rows`` that stay in the table; all others are deleted.
+        :param within: the partitions of ``rows``, if they are known, which saves a pass to find them.
         """
         self.create(rows.schema)
         rows = self._existing_definition().conform(rows)
         if keep_only is None:
-            self.rewrite_keys(rows, keys, lambda old: upserted(old, rows, keys))
+            self.rewrite_keys(rows, keys, partial(_upserted_if_any, rows, keys), within=within)
         else:
             self.rewrite(lambda old: upserted(old, rows, keys, keep_only))
 
@@ -185,6 +220,7 @@ class StoredTable(PublishedFolder):
         keys: Sequence[str],
         change: Callable[[DataFrame], DataFrame],
         properties: Mapping[str, object] | None = None,
+        within: set[Partition] | None = None,
     ) -> None:
         """Replace the part of the table where the keys of ``rows`` can lie by ``change`` of that part.
 
@@ -193,7 +229,7 @@ class StoredTable(PublishedFolder):
         """
         partition_by = self._existing_definition().partition_by
         if partition_by and all(find_name(name, keys) for name in partition_by):
-            named = self.partitions_of(rows)
+            named = self.partitions_of(rows) if within is None else within
             self.rewrite(change, lambda values: values in named, properties, len(named) > FEW_PARTITIONS)
         else:
             self.rewrite(change, properties=properties)
@@ -247,6 +283,19 @@ class StoredTable(PublishedFolder):
         return touches, set(wanted) <= set(definition.partition_by)
 
 
+def partition_of_row(partition_by: Sequence[str]) -> Column:
+    """A row's values of the partition columns, for :func:`as_partitions`."""
+    return F.array(*(column(name).cast("string") for name in partition_by))
+
+
+def as_partitions(values: Iterable[Sequence]) -> set[Partition]:
+    return {tuple(map(partition_text, each)) for each in values}
+
+
+def _upserted_if_any(incoming: DataFrame, keys: Sequence[str], stored: DataFrame) -> DataFrame:
+    return upserted(stored, incoming, keys) if stored.inputFiles() else incoming
+
+
 def _outside_slice(rows: DataFrame, key: Mapping[str, object]) -> DataFrame:
     return rows.where(~reduce(and_, (column(name).eqNullSafe(F.lit(value)) for name, value in key.items())))
 
@@ -260,6 +309,7 @@ class StagedRows:
     definition: Definition
     count: int = 0
     redefines: bool = False
+    measures: Mapping[str, object] = field(default_factory=dict)
 
     @cached_property
     def partitions(self) -> dict[Partition, str]:
@@ -276,21 +326,24 @@ class StagedRows:
 
     def replace_partitions(self, clear: Iterable[Sequence] = (), based_on: int | None = None) -> int:
         """Replace the partitions that got rows, and drop those of ``clear`` that got none."""
-        going = {tuple(map(partition_text, values)) for values in clear} | set(self.partitions)
+        going = as_partitions(clear) | set(self.partitions)
         current = partition_folders(self.table.path, len(self.definition.partition_by))
         old = [folder for values, folder in current.items() if values in going]
-        return self._publish({*old, *self.partitions.values()}, based_on)
+        return self._publish({*old, *self.partitions.values()}, based_on, going - set(self.partitions))
 
     def append(self) -> int:
         """Join the rows that the table has."""
-        folders = self.partitions.values()
-        files = [f"{folder}/{name}" for folder in folders for name in (self.change.files / folder).data_files()]
-        return self._publish({file.lstrip("/") for file in files}, None)
+        files = self.change.files.matching("*/" * len(self.definition.partition_by) + "part-*")
+        return self._publish({str(file).removeprefix(f"{self.change.files}/") for file in files}, None)
 
-    def _publish(self, parts: set[str] | None, based_on: int | None) -> int:
+    def _publish(self, parts: set[str] | None, based_on: int | None, dropped: Iterable[Partition] = ()) -> int:
+        everything = parts is None or "" in parts
+        written = None if everything or self.redefines else self.partitions
         with self.change:
             self.definition.save(self.change.files)
-            everything = parts is None or "" in parts
-            self.change.publish(None if everything else [*sorted(parts), DEFINITION_FILE], based_on)
-        self.table.update_catalog(self.redefines)
+            number = self.change.publish(None if everything else [*sorted(parts), DEFINITION_FILE], based_on)
+        if written is None or not self.definition.partition_by:
+            self.table.update_catalog(self.redefines)
+        else:
+            self.table.follow_in_catalog(number, written, dropped)
         return self.count

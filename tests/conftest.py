@@ -11,6 +11,7 @@ from tablecook.session import build_session
 from tablecook.sources.connection import Database
 from tablecook.sources.database import DatabaseTable
 from tablecook.sources.paths import SharedPath
+from tablecook.sources.publishing import PublishedFolder
 from tests.support import Stopped
 
 
@@ -71,10 +72,13 @@ def database_table(spark):
 
 @pytest.fixture
 def stop_before_move(monkeypatch):
-    """Makes the run stop once, just before the first rename for which a test of source and target is true."""
+    """Makes the run stop once, just before the first rename for which a test of source and target is true.
+
+    A run that is ``killed`` gets no chance to undo its earlier renames.
+    """
     move = SharedPath.move_to
 
-    def arm(is_fatal):
+    def arm(is_fatal, killed=True):
         def stopping_move(source, target):
             if is_fatal(source, target):
                 monkeypatch.setattr(SharedPath, "move_to", move)
@@ -82,6 +86,8 @@ def stop_before_move(monkeypatch):
             return move(source, target)
 
         monkeypatch.setattr(SharedPath, "move_to", stopping_move)
+        if killed:
+            monkeypatch.setattr(PublishedFolder, "_undo", lambda *arguments: None)
 
     return arm
 

@@ -5,10 +5,12 @@ from types import SimpleNamespace
 import pytest
 
 from tablecook.errors import ConcurrentChangeError, SettingError
+from tablecook.sources.metastore import TableName
 from tablecook.sources.paths import SharedPath
 from tablecook.sources.publishing import PublishedFolder
-from tablecook.workspace import Workspace, shared_folder
-from tests.support import Stopped
+from tablecook.sources.stored import StoredTable
+from tablecook.workspace import Scratch, Workspace, shared_folder
+from tests.support import Stopped, assert_rows, data_files
 
 OLD = {"a/file": "old a", "b/file": "old b", "c/file": "old c"}
 NEW = {"a/file": "new a", "d/file": "new d"}
@@ -59,6 +61,54 @@ def test_a_stop_at_any_rename_leaves_the_old_or_the_new(spark, tmp_path, stop_be
         assert contents(tmp_path / f"table{fatal}") == (after if fatal else OLD)
 
 
+@pytest.mark.parametrize(("whole", "moves"), [(True, 4), (False, 9)])
+def test_after_a_failed_rename_outside_readers_see_the_old_rows(
+    spark, frame, tmp_path, database_name, stop_before_move, whole, moves
+):
+    name, old, new = TableName(database_name, "t"), [(1, "a"), (2, "b"), (3, "c")], [(4, "a"), (5, "d")]
+    table = StoredTable(spark, str(tmp_path / "t"), ["part"], name)
+    table.rebuild(frame("n INT, part STRING", old))
+
+    def replace():
+        staged = table.stage(frame("n INT, part STRING", new))
+        return staged.replace_table() if whole else staged.replace_partitions(clear=[("b",)])
+
+    for fatal in range(moves):
+        stop_before_move(lambda source, target, numbers=count(): next(numbers) == fatal, killed=False)
+        with pytest.raises(Stopped):
+            replace()
+        assert_rows(spark.table(str(name)), old)
+        assert_rows(spark.read.orc(str(tmp_path / "t")), old)
+    stop_before_move(lambda source, target, numbers=count(): next(numbers) == moves)
+    replace()
+    assert_rows(spark.table(str(name)), new if whole else [*new, (3, "c")])
+
+
+def test_many_parts_are_swapped_side_by_side_and_undone_together(folder, tmp_path, stop_before_move):
+    parts = [str(number) for number in range(40)]
+    publish(folder, old := {f"{part}/file": "old" for part in parts[:30]})
+    stop_before_move(lambda source, target: str(source).endswith("new/25"), killed=False)
+    with pytest.raises(Stopped):
+        publish(folder, {f"{part}/file": "new" for part in parts[10:]}, parts=parts)
+    assert contents(tmp_path / "table") == old
+
+
+def test_replaced_files_are_freed_only_if_this_process_wrote_them(spark, frame, tmp_path):
+    frame("n INT, part STRING", [(1, "foreign")]).write.partitionBy("part").orc(str(tmp_path / "t"))
+    table = StoredTable(spark, str(tmp_path / "t"))
+    table.stage(frame("n INT, part STRING", [(2, "own"), (3, "kept")])).append()
+    for part in ("foreign", "own"):
+        table.delete_slice({"part": part})
+    with_files = {name.split("/")[-2] for name in data_files(tmp_path) if name.endswith(".orc")}
+    assert with_files == {"part=foreign", "part=kept"}
+
+
+def test_scratch_results_go_when_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        (file,) = scratch.keep(spark.range(1, numPartitions=1)).rows.inputFiles()
+    assert not SharedPath.of(spark, file).exists()
+
+
 def test_a_change_made_from_stale_contents_is_refused(folder, tmp_path):
     seen = folder.settle()
     publish(folder, OLD)
