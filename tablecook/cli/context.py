@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import csv
+import sys
 import tomllib
 from argparse import ArgumentParser
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecook.errors import SettingError
-from tablecook.functions.names import find_name
+from tablecook.functions.names import column, find_name
 from tablecook.jobs.runner import RunReport
 from tablecook.operators.dictionary import assemble_dictionary
 from tablecook.sources.connection import Database
@@ -24,7 +26,6 @@ TABLE_FORMS = (
     "A table is SERVER:NAME for a database in the connections file, a path with a slash for a stored table "
     "(ORC, or Parquet if it ends in .parquet), or DATABASE.NAME for a table of Spark's catalog."
 )
-SHOWN_ROWS = 200
 
 AddCommand = Callable[..., ArgumentParser]
 
@@ -72,27 +73,34 @@ class Context:
     def rows(self, table: str) -> DataFrame:
         return read_source(self.source(table))
 
-    def dictionary(self, place: str) -> DataFrame:
+    def dictionary(self, place: str, database: str | None = None) -> DataFrame:
         """The data dictionary of a server, given as ``SERVER:``, or a table that holds one."""
-        if place.endswith(":"):
-            return assemble_dictionary(lambda view: self.rows(f"{place}INFORMATION_SCHEMA.{view}"))
-        return self.rows(place)
+        if not place.endswith(":"):
+            return self.rows(place)
+        server = self.database(place.removesuffix(":"), database)
+        return assemble_dictionary(lambda view: DatabaseTable(self.spark, server, f"INFORMATION_SCHEMA.{view}").read())
 
 
 def add_output_option(command: ArgumentParser) -> None:
-    help_text = f"store all rows here as an ORC table, instead of printing the first {SHOWN_ROWS}"
-    command.add_argument("--output", metavar="FOLDER", help=help_text)
+    command.add_argument("--output", metavar="FOLDER", help="store the rows here as ORC instead of printing them")
 
 
 def deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         StoredTable(rows.sparkSession, output).rebuild(rows)
     else:
-        rows.show(SHOWN_ROWS, truncate=False)
+        print_rows(rows.orderBy(*map(column, rows.columns)))
+
+
+def print_rows(rows: DataFrame) -> None:
+    """Print all rows whole, as tab-separated text under a header. They are fetched a partition at a time."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
 
 
 def show_report(report: RunReport) -> int:
     """Print a run's outcomes and totals, and return the number of its failures."""
-    report.outcomes.show(report.tried, truncate=100)
+    report.outcomes.show(report.tried, truncate=False)
     print(report)
     return report.failed

@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
 from pathlib import PurePosixPath
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.cli.context import AddCommand, Context, show_report
@@ -19,9 +20,9 @@ from tablecook.operators.selection import equals, satisfies
 from tablecook.plans.cooking import CookSpec, Rules
 from tablecook.plans.extraction import ExtractSpec, LoadMode, check_operation
 from tablecook.plans.manifest import ManifestEntry, field_name, manifest_entries, read_manifest
-from tablecook.sources.catalog import read_catalog, write_catalog
+from tablecook.sources.catalog import UNDECLARED_DIGITS, read_catalog, write_catalog
 from tablecook.sources.database import DatabaseTable
-from tablecook.sources.tables import Source
+from tablecook.sources.tables import BATCH_BYTES, Source
 from tablecook.streaming.batches import StreamRun
 from tablecook.streaming.cooking import cook_arrivals
 
@@ -51,6 +52,7 @@ def add_commands(add: AddCommand) -> None:
     command = add("extract-manifest", help="land every table that the newest manifest lists")
     command.set_defaults(run=extract_manifest)
     _add_manifest_options(command)
+    command.add_argument("--dictionary", help="take the catalogs from this table, or from each '{server}:' itself")
 
     command = add("cook", help="cook every table that the newest manifest lists")
     command.set_defaults(run=cook)
@@ -60,6 +62,7 @@ def add_commands(add: AddCommand) -> None:
     command.set_defaults(run=stream_cook)
     add_cook_options(command)
     command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch at this interval")
+    command.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="about the most raw text in a batch")
 
     command = add("compact", help="shrink the listed change logs to the lines that a cook would keep")
     command.set_defaults(run=compact)
@@ -79,6 +82,14 @@ def add_cook_options(command: ArgumentParser) -> None:
     _add_manifest_options(command)
     command.add_argument("--rules", type=Rules, choices=list(Rules), default=Rules.STANDARD)
     command.add_argument("--catalog", metavar="FOLDER", help="one column catalog for all entries")
+    command.add_argument(
+        "--decimal-digits",
+        nargs=2,
+        type=int,
+        default=UNDECLARED_DIGITS,
+        metavar=("PRECISION", "SCALE"),
+        help="for the decimals whose catalog rows give none; by default %(default)s",
+    )
 
 
 def _entries(context: Context, options: Namespace) -> list[ManifestEntry]:
@@ -97,7 +108,8 @@ def for_each_cook(
     catalog = read_catalog(spark, options.catalog) if options.catalog else None
 
     def run(entry: ManifestEntry) -> None:
-        job(entry_spec(spark, entry, options.root, options.snapshot, catalog, options.rules))
+        digits = tuple(options.decimal_digits)
+        job(entry_spec(spark, entry, options.root, options.snapshot, catalog, options.rules, digits))
 
     outcomes = run_each(spark, entries, run, lambda entry: [entry.cooked_path], workers or len(entries) or 1)
     return sum(outcome.has_failed for outcome in outcomes)
@@ -140,22 +152,29 @@ def extract_manifest(context: Context, options: Namespace) -> int:
             return DatabaseTable(spark, context.database(entry.source_server, entry.source_database), entry.table)
         return spark.table(quote_name(entry.source_database or "default", entry.table))
 
-    entries = _entries(context, options)
-    return show_report(extract_entries(spark, entries, open_source, options.root, options.snapshot, options.workers))
+    def open_dictionary(entry: ManifestEntry) -> DataFrame | None:
+        if not options.dictionary:
+            return None
+        return context.dictionary(options.dictionary.format(server=entry.source_server), entry.source_database)
+
+    entries, root = _entries(context, options), options.root
+    report = extract_entries(spark, entries, open_source, root, options.snapshot, options.workers, open_dictionary)
+    return show_report(report)
 
 
 def cook(context: Context, options: Namespace) -> int:
     spark, entries = context.spark, _entries(context, options)
     catalog = read_catalog(spark, options.catalog) if options.catalog else None
+    digits = tuple(options.decimal_digits)
     return show_report(
-        cook_entries(spark, entries, options.root, options.snapshot, catalog, options.rules, options.workers)
+        cook_entries(spark, entries, options.root, options.snapshot, catalog, options.rules, options.workers, digits)
     )
 
 
 def stream_cook(context: Context, options: Namespace) -> int:
     def follow(spec: CookSpec) -> None:
         run = StreamRun(f"{spec.cooked_folder}.checkpoint", options.every)
-        cook_arrivals(context.spark, spec, run).awaitTermination()
+        cook_arrivals(context.spark, spec, run, options.batch_bytes).awaitTermination()
 
     return for_each_cook(context, options, follow, None if options.every else options.workers)
 

@@ -9,6 +9,7 @@ from tablecook.cli.context import AddCommand, Context, show_report
 from tablecook.errors import SettingError
 from tablecook.functions.calendar import Frequency
 from tablecook.functions.names import split_list
+from tablecook.jobs.activity_log import ActivityLog
 from tablecook.jobs.export import export_rows, export_slice
 from tablecook.jobs.materialize import materialize_view
 from tablecook.jobs.replicate import Replicator, replicate_tables
@@ -44,6 +45,7 @@ def add_commands(add: AddCommand) -> None:
     _add_slice_arguments(command)
     command.add_argument("slices_folder")
     command.add_argument("--from", dest="source", metavar="TABLE", help="first write the files from this table")
+    command.add_argument("--quoted", action="store_true", help="another tool's files wrap fields in double quotes")
 
     command = add("delete-slice", help="withdraw one period and version from a table")
     command.set_defaults(run=delete_slice)
@@ -82,6 +84,7 @@ def _add_run_arguments(command: ArgumentParser) -> None:
     command.add_argument("work_folder", help="the job's own folder for staging, rejected rows and its run log")
     command.add_argument("--day", type=date.fromisoformat, default=date.today(), help="the day of this copy")
     command.add_argument("--readers", type=int, default=1)
+    command.add_argument("--frequency", type=Frequency, choices=list(Frequency), default=Frequency.DAILY)
 
 
 def materialize(context: Context, options: Namespace) -> None:
@@ -105,7 +108,8 @@ def reprocess(context: Context, options: Namespace) -> None:
 
 
 def export(context: Context, options: Namespace) -> None:
-    folders, chosen = SliceFolders(context.spark, options.slices_folder), Slice(options.period, options.version)
+    folders = SliceFolders(context.spark, options.slices_folder, options.quoted)
+    chosen = Slice(options.period, options.version)
     target = context.target(options.table, partition_by=list(chosen.key))
     if options.source:
         rows = context.rows(options.source)
@@ -131,12 +135,10 @@ def copy(context: Context, options: Namespace) -> None:
         options.delete_missing,
         split_column=options.split_column,
         readers=options.readers,
+        frequency=options.frequency,
     )
-    job = Replicator(context.spark, plan, target, options.work_folder)
-    try:
-        print(job.run(source, options.day))
-    finally:
-        job.log.append_to(f"{options.work_folder}/run_log")
+    log = ActivityLog(context.spark, f"{options.work_folder}/run_log")
+    print(Replicator(context.spark, plan, target, options.work_folder, log).run(source, options.day))
 
 
 def replicate(context: Context, options: Namespace) -> int:
@@ -151,6 +153,6 @@ def replicate(context: Context, options: Namespace) -> int:
     def open_target(plan: Replication) -> Target:
         return context.target(options.target.format(table=plan.target))
 
-    plans = replications(chosen, keys, options.readers)
+    plans = replications(chosen, keys, options.readers, options.frequency)
     report = replicate_tables(context.spark, plans, open_copies, open_target, options.work_folder, options.again)
     return show_report(report)

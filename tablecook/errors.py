@@ -27,6 +27,10 @@ class ConcurrentChangeError(TablecookError):
     """Another run changed a folder after this run had read it. Nothing was published."""
 
 
+class StaleCopyError(TablecookError):
+    """A copy is older than one that its job has finished, whose rows it would overwrite."""
+
+
 class DatabaseError(TablecookError):
     """A relational database refused a connection or a statement. The transaction was rolled back."""
 

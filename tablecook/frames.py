@@ -17,16 +17,16 @@ MAX_CONTROL_ROWS = 100_000
 
 
 def control_rows(rows: DataFrame, what: str) -> list[Row]:
-    """Fetch settings such as manifest entries or open periods, refusing what is too large to be settings."""
+    """Fetch settings that people write, such as manifest entries, refusing what is too large to be settings."""
     fetched = rows.take(MAX_CONTROL_ROWS + 1)
     if len(fetched) > MAX_CONTROL_ROWS:
         raise SettingError(f"there are more than {MAX_CONTROL_ROWS} {what}; is this the right table?")
     return fetched
 
 
-def control_values(rows: DataFrame, column: str, what: str) -> list:
-    """The distinct non-null values of a column that steers a job, in ascending order."""
-    return sorted(row[0] for row in control_rows(rows.select(column).dropna().distinct(), what))
+def distinct_values(rows: DataFrame, column: str) -> list:
+    """The distinct non-null values, in ascending order, of a column that names days, copies or periods."""
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 def report_frame(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

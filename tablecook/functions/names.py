@@ -81,4 +81,4 @@ def parse_partition_folder(folder: str) -> tuple[str, str | None]:
 
 def percent_decoded(text: Column) -> Column:
     """Undo the ``%XX`` escapes of a file's URI or a partition's name, in which ``+`` is no space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

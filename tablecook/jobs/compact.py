@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tablecook.errors import ConcurrentChangeError, SchemaMismatchError, SettingError
 from tablecook.frames import measured_write
 from tablecook.functions.names import parse_partition_folder
-from tablecook.jobs.cook import CookResult, layout_in
+from tablecook.jobs.cook import CookResult, data_lines, layout_in
 from tablecook.operators.binding import bind_fields, latest_lines, short_lines
 from tablecook.plans.cooking import FeedLayout, Rules
-from tablecook.sources.lines import read_lines, value_folders
-from tablecook.sources.raw import QUOTED_FLAG, RUN_COLUMN, RawFolder
+from tablecook.sources.lines import value_folders
+from tablecook.sources.raw import QUOTED_FLAG, RUN_COLUMN, RawFolder, note_columns
 from tablecook.sources.rejects import Rejects
 
 
@@ -28,6 +28,7 @@ def compact_log(
     """Rewrite a change log with only the lines at each key's highest version, each exactly as it was.
 
     The log cooks to the same table afterwards, and its marks stay, so incremental loads go on as before.
+    Lines from before a change of the source's columns take on the present ones.
     Short lines move to ``<raw folder>.rejected``. Do not compact a log that another table cooks by other
     keys, or one that a stream reads: it would take the rewritten files for new ones.
 
@@ -43,11 +44,12 @@ def compact_log(
         return CookResult(0, 0)
     layout, marks, extent = layout_in(raw, layout), raw.marks(), raw.path.extent()
 
-    lines = read_lines(spark, raw.path)
-    rejected = Rejects.beside(spark, raw.path).set_aside(short_lines(lines, layout))
+    lines = data_lines(raw, layout)
+    rejected = Rejects.beside(spark, raw.path).set_aside(short_lines(lines, layout), f"compaction-{based_on}")
     latest = latest_lines(bind_fields(lines, layout, _line=F.col("line_text")), layout, rules)
     with raw.begin() as change:
-        folder = str(change.files / (marks.run_folder if marks.run_no else ""))
+        subfolder = marks.run_folder if marks.run_no else ""
+        folder = str(change.files / subfolder)
         count = measured_write(latest.select("_line"), lambda kept: kept.write.text(folder))["rows"]
         if rejected and not count and not allow_empty:
             raise SchemaMismatchError(f"no line in {raw.path} has the {layout.width} fields of its catalog")
@@ -55,6 +57,8 @@ def compact_log(
             replace(marks, rows=count).save(change.files)
         if raw.is_quoted():
             (change.files / QUOTED_FLAG).write_text("")
+        if columns := raw.aligned_columns(layout.places):
+            note_columns(columns, change.files, subfolder)
         if raw.path.extent() != extent:
             raise ConcurrentChangeError(f"files have landed in {raw.path} meanwhile; compact it again")
         change.publish(based_on=based_on)

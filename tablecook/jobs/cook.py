@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecook.errors import NoDataError, SchemaMismatchError
+from tablecook.frames import report_frame
 from tablecook.functions.names import find_name, parse_partition_folder, partition_folder
 from tablecook.jobs.runner import DEFAULT_WORKERS, Outcome, RunReport, now, run_each
-from tablecook.operators.binding import cook_lines, short_lines
+from tablecook.operators.binding import cook_lines, sort_out_lines
 from tablecook.plans.cooking import CookSpec, FeedLayout, Rules
 from tablecook.plans.manifest import ManifestEntry
-from tablecook.sources.catalog import catalog_columns, read_catalog
+from tablecook.sources.catalog import UNDECLARED_DIGITS, catalog_columns, read_catalog
 from tablecook.sources.lines import read_folder_lines, read_lines, value_folders
-from tablecook.sources.paths import SharedPath
+from tablecook.sources.paths import ScratchFolder, SharedPath
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
 from tablecook.sources.stored import StoredTable
@@ -25,6 +28,7 @@ from tablecook.sources.stored import StoredTable
 log = logging.getLogger(__name__)
 
 # A cooked folder counts as done only if it holds this file, so one that is half written is cooked again.
+# Where several raw folders can have one typed value, the file lists those that went into it.
 COOKED_FLAG = "_SUCCESS"
 
 
@@ -47,6 +51,13 @@ def layout_in(raw: RawFolder, layout: FeedLayout) -> FeedLayout:
     return replace(layout, quoted=raw.is_quoted() or layout.quoted)
 
 
+def data_lines(raw: RawFolder, layout: FeedLayout, folders: Sequence[str] | None = None) -> DataFrame:
+    """The data lines of a raw folder, or of some of its ``column=value`` folders, as ``layout`` expects them."""
+    if folders is None:
+        return raw.aligned(read_lines(raw.spark, raw.path, layout.has_header), layout.places)
+    return raw.aligned(read_folder_lines(raw.spark, raw.path, folders, layout.has_header), layout.places)
+
+
 def cook_table(spark: SparkSession, spec: CookSpec) -> CookResult:
     """Cook a raw folder and register the result. A failure leaves the cooked table as it was.
 
@@ -54,42 +65,51 @@ def cook_table(spark: SparkSession, spec: CookSpec) -> CookResult:
     """
     raw = RawFolder(spark, spec.raw_folder)
     spec = replace(spec, layout=layout_in(raw, spec.layout))
-    if spec.by_folder:
-        return _cook_pending_folders(spark, spec, raw.path)
+    table = cooked_table(spark, spec)
+    with ScratchFolder(table.history) as scratch:
+        return (_cook_pending_folders if spec.by_folder else _cook_everything)(spec, raw, table, scratch)
 
-    lines = read_lines(spark, raw.path, spec.layout.has_header)
-    rejected = Rejects.beside(spark, spec.cooked_folder).set_aside(short_lines(lines, spec.layout))
-    staged = cooked_table(spark, spec).stage(cook_lines(lines, spec), redefine=True)
+
+def _cook_everything(spec: CookSpec, raw: RawFolder, table: StoredTable, scratch: SharedPath) -> CookResult:
+    cooked, short = sort_out_lines(data_lines(raw, spec.layout), spec, scratch)
+    rejected = Rejects.beside(raw.spark, table.path).set_aside(short.drop("folder_value"), "cook")
+    staged = table.stage(cooked, redefine=True)
     with staged.change:
         if not staged.count:
             _refuse_empty(spec, rejected)
     return CookResult(staged.replace_table(), rejected)
 
 
-def _cook_pending_folders(spark: SparkSession, spec: CookSpec, raw: SharedPath) -> CookResult:
+def _cook_pending_folders(spec: CookSpec, raw: RawFolder, table: StoredTable, scratch: SharedPath) -> CookResult:
     """Cook the folders that are not cooked yet and the current one, all in a single Spark job."""
-    table = cooked_table(spark, spec)
     table.settle()
     starts_afresh = _is_partitioned_otherwise(table)
-    done = set() if starts_afresh else _cooked_values(table)
-    values = _partition_values(spark, spec, raw)
-    pending = {value for folder, value in values.items() if value not in done or spec.is_current(folder)}
+    done = {} if starts_afresh else _cooked_flags(table)
+    folders_of = _folders_by_value(spec, raw)
+
+    def is_pending(value: str | None) -> bool:
+        if value not in done or any(map(spec.is_current, folders_of[value])):
+            return True
+        return bool(spec.typed_partition) and done[value].read_text() != json.dumps(folders_of[value])
+
+    pending = set(filter(is_pending, folders_of))
     if done and not pending:
         table.update_catalog(redefined=True)
         return CookResult(0, 0)
 
-    folders = [folder for folder, value in values.items() if value in pending]
-    lines = read_folder_lines(spark, raw, folders, spec.layout.has_header)
-    cooked = cook_lines(lines, spec)
-    if done - pending:
+    folders = [folder for value in pending for folder in folders_of[value]]
+    cooked, short = sort_out_lines(data_lines(raw, spec.layout, folders), spec, scratch)
+    if done.keys() - pending:
         _check_types_unchanged(table, cooked)
-    rejected = Rejects.beside(spark, spec.cooked_folder).set_aside(short_lines(lines, spec.layout))
+    rejects = Rejects.beside(raw.spark, table.path)
+    rejected = rejects.set_aside_labelled(short.withColumnRenamed("folder_value", "rejected_in"), pending)
     staged = table.stage(cooked, redefine=True, rebalance=spec.layout.deduplicates)
     with staged.change:
         if not staged.count and (rejected or not done):
             _refuse_empty(spec, rejected)
         for value in pending:
-            (staged.change.files / partition_folder(spec.partition, value) / COOKED_FLAG).write_text("")
+            flag = staged.change.files / partition_folder(spec.partition, value) / COOKED_FLAG
+            flag.write_text(json.dumps(folders_of[value]))
     written = staged.replace_table() if starts_afresh else staged.replace_partitions((value,) for value in pending)
     return CookResult(written, rejected, tuple(sorted(pending, key=lambda value: value or "")))
 
@@ -110,20 +130,26 @@ def _is_partitioned_otherwise(table: StoredTable) -> bool:
     return bool(table.path.data_files()) or not all(find_name(name, table.partition_by) for name in columns)
 
 
-def _cooked_values(table: StoredTable) -> set[str | None]:
-    """The values whose folders are completely cooked."""
-    complete = (folder for folder in value_folders(table.path) if (table.path / folder / COOKED_FLAG).exists())
-    return {parse_partition_folder(folder)[1] for folder in complete}
+def _cooked_flags(table: StoredTable) -> dict[str | None, SharedPath]:
+    """The values whose folders are completely cooked, each with the file that says so."""
+    flags = table.path.matching(f"?*=*/{COOKED_FLAG}")
+    return {parse_partition_folder(str(flag).split("/")[-2])[1]: flag for flag in flags}
 
 
-def _partition_values(spark: SparkSession, spec: CookSpec, raw: SharedPath) -> dict[str, str | None]:
-    """Each raw folder with the value of the partition that it is cooked into, in which int 007 is 7."""
-    values = {folder: parse_partition_folder(folder)[1] for folder in value_folders(raw)}
-    if not values or spec.typed_partition is None:
-        return values
-    declared = cook_lines(read_folder_lines(spark, raw, []), spec).schema[spec.partition].dataType
-    typed = spark.range(1).select(*(F.lit(text).try_cast(declared).cast("string") for text in values.values()))
-    return dict(zip(values, typed.first()))
+def _folders_by_value(spec: CookSpec, raw: RawFolder) -> dict[str | None, list[str]]:
+    """The raw folders of each partition, in which int 007 is 7. A folder that names no such value is refused."""
+    texts = {folder: parse_partition_folder(folder)[1] for folder in value_folders(raw.path)}
+    values = texts.items()
+    if texts and spec.typed_partition:
+        declared = cook_lines(read_folder_lines(raw.spark, raw.path, []), spec).schema[spec.partition].dataType
+        listing = report_frame(raw.spark, texts.items(), "folder STRING, text STRING")
+        values = listing.select("folder", F.col("text").try_cast(declared).cast("string")).collect()
+    folders_of = defaultdict(list)
+    for folder, value in values:
+        if value is None and texts[folder] is not None:
+            raise SchemaMismatchError(f"{raw.path / folder} names no value of the column {spec.partition}")
+        folders_of[value].append(folder)
+    return folders_of
 
 
 def _refuse_empty(spec: CookSpec, rejected: int) -> None:
@@ -144,12 +170,19 @@ def entry_spec(
     current_snapshot: str | None = None,
     catalog: DataFrame | None = None,
     rules: Rules = Rules.STANDARD,
+    digits: tuple[int, int] = UNDECLARED_DIGITS,
 ) -> CookSpec:
-    """The cook settings of a manifest entry, with its rows of ``catalog`` or of its own catalog files."""
+    """The cook settings of a manifest entry, with its rows of ``catalog`` or of its own catalog files.
+
+    :param digits: the precision and scale to which a decimal is rounded if the catalog does not give its own.
+    """
     lake = SharedPath.of(spark, root)
     if catalog is None:
         catalog = read_catalog(spark, str(lake.resolve(entry.catalog_path)), entry.separator)
-    return entry.cook_spec(lake, catalog_columns(catalog, *entry.catalog_names), current_snapshot, rules)
+    listed = catalog_columns(catalog, *entry.catalog_names)
+    if rules == Rules.RICH and (undeclared := [each.name for each in listed if each != each.with_digits(digits)]):
+        log.warning("the catalog of %s gives no digits for %s; using DECIMAL%s", entry.target, undeclared, digits)
+    return entry.cook_spec(lake, tuple(each.with_digits(digits) for each in listed), current_snapshot, rules)
 
 
 def cook_entries(
@@ -160,6 +193,7 @@ def cook_entries(
     catalog: DataFrame | None = None,
     rules: Rules = Rules.STANDARD,
     workers: int = DEFAULT_WORKERS,
+    digits: tuple[int, int] = UNDECLARED_DIGITS,
 ) -> RunReport:
     """Cook each manifest entry. Its status is ``cooked``, ``failed`` or, without catalog rows, ``skipped``.
 
@@ -169,7 +203,7 @@ def cook_entries(
     started_at = now()
 
     def cook(entry: ManifestEntry) -> tuple[int, int]:
-        spec = entry_spec(spark, entry, root, current_snapshot, catalog, rules)
+        spec = entry_spec(spark, entry, root, current_snapshot, catalog, rules, digits)
         log.info("cooking %s from %s. %s", spec.table, spec.raw_folder, entry.comments or "")
         result = cook_table(spark, spec)
         in_table = spark.table(str(spec.table)).count() if spec.by_folder else result.rows_written

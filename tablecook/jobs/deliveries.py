@@ -5,32 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecook.jobs.cook import layout_in
+from tablecook.jobs.cook import data_lines, layout_in
 from tablecook.operators.binding import bind_fields, short_lines
 from tablecook.operators.quality import conversion_losses, file_widths, header_differences, rule_differences
 from tablecook.plans.cooking import FeedLayout
-from tablecook.sources.lines import (
-    file_place,
-    newest_delivery,
-    read_folder_lines,
-    read_headers,
-    read_lines,
-    value_folders,
-)
-from tablecook.sources.paths import SharedPath
+from tablecook.sources.lines import file_place, newest_delivery, read_headers, value_folders
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
 
 
-def _open(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> tuple[SharedPath, FeedLayout]:
+def _open(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> tuple[RawFolder, FeedLayout]:
     raw = RawFolder(spark, raw_folder)
-    return raw.path, layout_in(raw, layout)
+    return raw, layout_in(raw, layout)
 
 
 def read_raw_table(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> DataFrame:
     """All complete lines of a raw folder as text columns named by the catalog."""
-    feed, layout = _open(spark, raw_folder, layout)
-    return bind_fields(read_lines(spark, feed, layout.has_header), layout)
+    raw, layout = _open(spark, raw_folder, layout)
+    return bind_fields(data_lines(raw, layout), layout)
 
 
 def read_latest_delivery(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> DataFrame:
@@ -38,37 +30,37 @@ def read_latest_delivery(spark: SparkSession, raw_folder: str, layout: FeedLayou
 
     The time decides and not the folder's name, so that an old delivery that was sent again is picked up.
     """
-    feed, layout = _open(spark, raw_folder, layout)
-    newest = newest_delivery(spark, feed)
-    lines = read_folder_lines(spark, feed, [newest] if newest else [], layout.has_header)
-    _, file_name = file_place(F.col("file_path"), feed)
-    return bind_fields(lines, layout, folder=F.lit(newest).cast("string"), file_name=file_name)
+    raw, layout = _open(spark, raw_folder, layout)
+    newest = newest_delivery(spark, raw.path)
+    lines = data_lines(raw, layout, [newest] if newest else [])
+    folder, file_name = file_place(F.col("file_path"), raw.path)
+    return bind_fields(lines, layout, folder=folder, file_name=file_name)
 
 
 def check_widths(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> DataFrame:
     """Report each file's short and wide lines, and set the short ones aside in ``<raw folder>.rejected``."""
-    feed, layout = _open(spark, raw_folder, layout)
-    lines = read_lines(spark, feed, layout.has_header)
-    Rejects.beside(spark, feed).set_aside(short_lines(lines, layout), "width-check")
-    return file_widths(lines, layout, file_place(F.col("file_path"), feed))
+    raw, layout = _open(spark, raw_folder, layout)
+    lines = data_lines(raw, layout)
+    Rejects.beside(spark, raw.path).set_aside(short_lines(lines, layout), "width-check")
+    return file_widths(lines, layout, file_place(F.col("file_path"), raw.path))
 
 
 def check_headers(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> DataFrame:
     """Report where a file's header disagrees with the catalog, since fields are bound by position alone."""
-    feed, layout = _open(spark, raw_folder, layout)
-    return header_differences(read_headers(spark, feed), layout, file_place(F.col("file_path"), feed))
+    raw, layout = _open(spark, raw_folder, layout)
+    return header_differences(read_headers(spark, raw.path), layout, file_place(F.col("file_path"), raw.path))
 
 
 def check_conversions(spark: SparkSession, raw_folder: str, layout: FeedLayout) -> DataFrame:
     """Report, per typed column, the values that a cook would turn into a default or null."""
-    feed, layout = _open(spark, raw_folder, layout)
-    return conversion_losses(read_lines(spark, feed, layout.has_header), layout)
+    raw, layout = _open(spark, raw_folder, layout)
+    return conversion_losses(data_lines(raw, layout), layout)
 
 
 def check_legacy_rules(spark: SparkSession, raw_folder: str, layout: FeedLayout, by_folder: bool) -> DataFrame:
     """Report the lines that only the legacy or only the standard rules would keep."""
-    feed, layout = _open(spark, raw_folder, layout)
+    raw, layout = _open(spark, raw_folder, layout)
     if not by_folder:
-        return rule_differences(read_lines(spark, feed, layout.has_header), layout)
-    lines = read_folder_lines(spark, feed, value_folders(feed), layout.has_header)
+        return rule_differences(data_lines(raw, layout), layout)
+    lines = data_lines(raw, layout, value_folders(raw.path))
     return rule_differences(lines, layout, within=["folder_value"])

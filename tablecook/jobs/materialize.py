@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from tablecook.errors import SchemaMismatchError
-from tablecook.frames import control_values
+from tablecook.frames import distinct_values
 from tablecook.functions.names import column, partition_text, quote_name
 from tablecook.sources.definition import Definition
 from tablecook.sources.metastore import TableName
@@ -21,7 +21,7 @@ OPEN_PERIODS_TABLE, OPEN_PERIOD_COLUMN = "current_reporting_period", "reportingp
 
 def open_periods(periods: DataFrame) -> list[str]:
     """The distinct periods that a table of open periods lists. Null and empty text are never open."""
-    listed = control_values(periods, OPEN_PERIOD_COLUMN, "open periods")
+    listed = distinct_values(periods, OPEN_PERIOD_COLUMN)
     return [text for text in map(partition_text, listed) if text]
 
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.functions.names import column
 from tablecook.functions.text import field_text, has_fields, split_fields
+from tablecook.operators.keys import KEY_ROWS, is_heavy, key_sizes
 from tablecook.operators.typed import cooked_value, source_value
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec, FeedLayout, Rules
+from tablecook.sources.paths import SharedPath
+from tablecook.workspace import keep_rows
 
 # The legacy rules compare a null version as this text, which sorts above every digit.
 LEGACY_NULL_VERSION = "None"
@@ -22,9 +26,19 @@ def is_complete(layout: FeedLayout) -> Column:
     return has_fields(F.col("line_text"), layout.width, layout.separator, layout.quoted)
 
 
-def short_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+def short_lines(lines: DataFrame, layout: FeedLayout, *carried: str) -> DataFrame:
     """The lines that cannot be bound, with the file that each came from."""
-    return lines.where(~is_complete(layout)).select("file_path", "line_text")
+    return lines.where(~is_complete(layout)).select("file_path", "line_text", *carried)
+
+
+def _fields(layout: FeedLayout) -> Column:
+    # Exploding an array of one keeps Spark from repeating the split inside a filter.
+    return F.explode(F.array(split_fields(F.col("line_text"), layout.separator, layout.quoted))).alias("_fields")
+
+
+def _field_texts(layout: FeedLayout) -> list[Column]:
+    places = layout.places.items()
+    return [F.expr(field_text(f"get(_fields, {place})", layout.quoted)).alias(name) for name, place in places]
 
 
 def bind_fields(lines: DataFrame, layout: FeedLayout, **carried: Column) -> DataFrame:
@@ -32,14 +46,8 @@ def bind_fields(lines: DataFrame, layout: FeedLayout, **carried: Column) -> Data
 
     :param carried: further columns to take over from ``lines``.
     """
-    # Exploding an array of one keeps Spark from repeating the split inside the filter.
-    fields = F.explode(F.array(split_fields(F.col("line_text"), layout.separator, layout.quoted)))
-    split = lines.select(*(value.alias(name) for name, value in carried.items()), fields.alias("_fields"))
-    complete = split.where(F.size("_fields") >= layout.width)
-    texts = (
-        F.expr(field_text(f"get(_fields, {place})", layout.quoted)).alias(name) for name, place in layout.places.items()
-    )
-    return complete.select(*carried, *texts)
+    split = lines.select(*(value.alias(name) for name, value in carried.items()), _fields(layout))
+    return split.where(F.size("_fields") >= layout.width).select(*carried, *_field_texts(layout))
 
 
 def with_key_and_version(
@@ -55,7 +63,9 @@ def with_key_and_version(
     return bound.withColumns({key: joined, version: as_text}), [key], version
 
 
-def latest_lines(bound: DataFrame, layout: FeedLayout, rules: Rules, within: Sequence[str] = ()) -> DataFrame:
+def latest_lines(
+    bound: DataFrame, layout: FeedLayout, rules: Rules, within: Sequence[str] = (), weighed: DataFrame | None = None
+) -> DataFrame:
     """The bound lines at their key's highest version, separately for each value of ``within``.
 
     A layout that lacks keys or a version keeps all lines.
@@ -63,7 +73,7 @@ def latest_lines(bound: DataFrame, layout: FeedLayout, rules: Rules, within: Seq
     if not layout.deduplicates:
         return bound
     rows, keys, version = with_key_and_version(bound, layout, rules)
-    return latest_per_key(rows, [*within, *keys], version).select(*map(column, bound.columns))
+    return latest_per_key(rows, [*within, *keys], version, weighed).select(*map(column, bound.columns))
 
 
 def cooked_columns(spec: CookSpec) -> list[Column]:
@@ -86,12 +96,41 @@ def cooked_columns(spec: CookSpec) -> list[Column]:
     return [*columns, partition.alias(spec.partition)]
 
 
-def cook_lines(lines: DataFrame, spec: CookSpec) -> DataFrame:
-    """The rows of the cooked table for these data lines."""
+def cook_lines(lines: DataFrame, spec: CookSpec, weighed: DataFrame | None = None) -> DataFrame:
+    """The rows of the cooked table for these data lines. ``weighed`` has their heavy keys, if they are known."""
     carried = {"_folder": F.col("folder_value")} if spec.by_folder else {}
-    latest = latest_lines(bind_fields(lines, spec.layout, **carried), spec.layout, spec.rules, list(carried))
+    bound = bind_fields(lines, spec.layout, **carried)
+    latest = latest_lines(bound, spec.layout, spec.rules, list(carried), weighed)
     cooked = latest.select(*cooked_columns(spec))
     if spec.by_folder and spec.typed_partition:
         (declared,) = latest.select(cooked_value(spec.typed_partition, spec.rules)).schema
         return cooked.withColumn(spec.partition, column(spec.partition).try_cast(declared.dataType))
     return cooked
+
+
+class SortedLines(NamedTuple):
+    """The rows of a cooked table, and the short lines with their ``file_path`` and ``folder_value``."""
+
+    cooked: DataFrame
+    short: DataFrame
+
+
+def sort_out_lines(lines: DataFrame, spec: CookSpec, scratch: SharedPath) -> SortedLines:
+    """Divide data lines so that writing both kinds reads the raw text twice in all.
+
+    With keys, a first pass stores in ``scratch`` both the short lines and the versions of the heavy keys.
+    """
+    if not spec.layout.deduplicates:
+        return SortedLines(cook_lines(lines, spec), short_lines(lines, spec.layout, "folder_value"))
+    # With its own number, each short line is a group of one.
+    as_landed = F.struct("file_path", "line_text", "folder_value", F.monotonically_increasing_id().alias("number"))
+    short = F.when(F.size("_fields") < spec.layout.width, as_landed).alias("_short")
+    split = lines.select("*", _fields(spec.layout))
+    bound = split.select(short, F.col("folder_value").alias("_folder"), *_field_texts(spec.layout))
+    rows, keys, version = with_key_and_version(bound, spec.layout, spec.rules)
+    groups = key_sizes(rows, ["_short", *(["_folder"] if spec.by_folder else []), *keys], F.max(version).alias(version))
+    notable = keep_rows(groups.where(F.col("_short").isNotNull() | is_heavy(F.col(KEY_ROWS))), scratch).rows
+    return SortedLines(
+        cook_lines(lines, spec, weighed=notable.where("_short IS NULL").drop("_short")),
+        notable.where("_short IS NOT NULL").select("_short.*").drop("number"),
+    )

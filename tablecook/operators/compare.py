@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecook.frames import control_values
+from tablecook.frames import distinct_values
 from tablecook.functions.names import column
 from tablecook.operators.keys import without_keys
 from tablecook.operators.versions import flag_latest
@@ -64,7 +64,7 @@ def changes_between_copies(copies: DataFrame, keys: Sequence[str], day: str) ->
 
     :param day: the date column that tells the copies apart. The result also has ``previous_<day>``.
     """
-    days = F.lit(control_values(copies, day, "copies")).cast("array<date>")
+    days = F.lit(distinct_values(copies, day)).cast("array<date>")
     key_columns = list(map(column, keys))
     presence = copies.groupBy(*(column(name) for name in copies.columns if name != day)).agg(
         F.collect_set(F.array_position(days, column(day)).cast("int")).alias("_seen_in")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecook.functions.names import column
-from tablecook.operators.keys import KEY_ROWS, key_sizes, look_up
+from tablecook.operators.keys import KEY_ROWS, heaviest, join_on_keys, key_sizes, look_up
 
 
 def max_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -26,17 +26,28 @@ def rows_at_versions(rows: DataFrame, versions: DataFrame, keys: Sequence[str],
     return look_up(rows, wanted, keys, where=_has_wanted_version(version)).drop("_wanted", KEY_ROWS)
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], version: str, weighed: DataFrame | None = None) -> DataFrame:
     """Every row at its key's highest version, ties and exact repeats included.
 
-    Any number of rows may tie, and a ranking window would bring all ties of a key to one task.
+    A ranking window lets each task drop its stale rows before the shuffle, but brings all ties of a key to one
+    task. So the highest versions of heavy keys are broadcast, and their rows stay apart.
+
+    :param weighed: the :func:`max_versions` of at least the heavy keys, if known, which saves a pass over ``rows``.
     """
-    return rows_at_versions(rows, max_versions(rows, keys, version), keys, version)
+    heavy = heaviest(max_versions(rows, keys, version) if weighed is None else weighed)
+    is_light, key_columns = F.col(KEY_ROWS).isNull(), list(map(column, keys))
+    marked = join_on_keys(rows, heavy.withColumnRenamed(version, "_wanted"), keys, "left")
+    # As the first sort key, a hash also spares the window most comparisons of long, similar keys.
+    place = F.when(is_light, F.xxhash64(*key_columns)).otherwise(F.spark_partition_id())
+    placed = marked.where(is_light | _has_wanted_version(version)).withColumn("_place", place)
+    rank = F.rank().over(Window.partitionBy("_place", *key_columns).orderBy(column(version).desc()))
+    return placed.withColumn("_rank", rank).where("_rank = 1").drop("_wanted", KEY_ROWS, "_place", "_rank")
 
 
 def rows_as_of(rows: DataFrame, keys: Sequence[str], version: str, cutoff: Column) -> DataFrame:
     """The table as it stood at ``cutoff``: the rows at each key's highest version not above it."""
-    return latest_per_key(rows.where(column(version) <= cutoff), keys, version)
+    known = rows.where(column(version) <= cutoff)
+    return rows_at_versions(known, max_versions(known, keys, version), keys, version)
 
 
 def flag_latest(rows: DataFrame, among: DataFrame, keys: Sequence[str], version: str, flag: str) -> DataFrame:

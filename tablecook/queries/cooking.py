@@ -18,7 +18,7 @@ from tablecook.plans.cooking import CookSpec, Rules
 from tablecook.plans.manifest import manifest_entries
 from tablecook.plans.preview import cooked_schemas, newest_manifest
 from tablecook.queries.inputs import YEAR_END_SNAPSHOT, feed_layout, land_feed, land_manifest
-from tablecook.sources.archive import restore_files
+from tablecook.sources.archive import restore_files, restore_lines
 from tablecook.sources.lines import read_lines
 from tablecook.sources.metastore import TableName
 from tablecook.sources.tables import read_table
@@ -110,10 +110,12 @@ def cook_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     private = F.concat_ws("_", F.lit(space.name), "hive_database")
     manifest = land_manifest(space, data_dir).withColumn("hive_database", private)
     entries = manifest_entries(manifest, equals("source_server", "ledger"))
-    needed = is_listed("feed", [entry.raw_path for entry in entries])
-    lake = restore_files(read_table(spark, data_dir, "raw_lines").where(needed), space.folder("lake"))
+    lines, lake = read_table(spark, data_dir, "raw_lines"), space.folder("lake")
+    has_headers = is_listed("feed", [entry.raw_path for entry in entries if entry.starts_with_header])
+    restore_files(lines.where(has_headers), lake)
+    restore_lines(lines.where(is_listed("feed", [entry.raw_path for entry in entries]) & ~has_headers), lake)
     catalog = read_table(spark, data_dir, "column_catalog")
-    return cook_entries(spark, entries, str(lake), YEAR_END_SNAPSHOT, catalog).outcomes.drop("error")
+    return cook_entries(spark, entries, lake, YEAR_END_SNAPSHOT, catalog).outcomes.drop("error")
 
 
 def resolve_cooked_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablecook.functions.calendar import moment
 from tablecook.plans.cooking import FeedLayout
 from tablecook.plans.manifest import read_manifest
-from tablecook.sources.archive import restore_files
+from tablecook.sources.archive import restore_files, restore_lines
 from tablecook.sources.catalog import catalog_columns
 from tablecook.sources.slices import PERIOD, VERSION
 from tablecook.sources.tables import read_table
@@ -55,9 +55,13 @@ def archived_lines(spark: SparkSession, data_dir: str, *feeds: str) -> DataFrame
 
 
 def land_feed(space: Workspace, data_dir: str, feed: str, arrived: Column | None = None) -> str:
-    """Restore a feed's files, or only those that have ``arrived``, and return its raw folder."""
+    """Restore a feed, or only the files that have ``arrived``, and return its raw folder.
+
+    Only a feed with headers needs its files as they were; of the others, the lines are enough.
+    """
     lines = archived_lines(space.spark, data_dir, feed)
-    return str(restore_files(lines if arrived is None else lines.where(arrived), space.folder("raw")) / feed)
+    restore = restore_files if FEED_SETTINGS.get(feed, {}).get("has_header") else restore_lines
+    return str(restore(lines if arrived is None else lines.where(arrived), space.folder("raw")) / feed)
 
 
 def land_manifest(space: Workspace, data_dir: str) -> DataFrame:

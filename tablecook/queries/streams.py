@@ -13,11 +13,11 @@ from tablecook.queries.inputs import ACCOUNT_KEY, QUARTER, keys_first, land_feed
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.stored import StoredTable
 from tablecook.sources.tables import stream_table
-from tablecook.streaming.batches import SLICE_MONTH, StreamRun
+from tablecook.streaming.batches import SLICE_DAY, SLICE_MONTH, StreamRun
 from tablecook.streaming.cooking import cook_arrivals
 from tablecook.streaming.landing import land_changes
 from tablecook.streaming.merging import merge_arrivals
-from tablecook.streaming.monitoring import keep_slice_states, raise_failure_alerts
+from tablecook.streaming.monitoring import ALERT_DAY, keep_slice_states, raise_failure_alerts
 from tablecook.streaming.totals import keep_slice_totals
 from tablecook.workspace import Workspace
 
@@ -74,13 +74,12 @@ def stream_slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every attempt that ended in an execution failure, however often it was logged."""
     space, attempts = Workspace(spark), stream_table(spark, data_dir, "activity_runs")
-    alerts = StoredTable(spark, space.folder("alerts"))
-    raise_failure_alerts(attempts, alerts, _until_caught_up(space)).awaitTermination()
-    return alerts.read()
+    raise_failure_alerts(attempts, space.folder("alerts"), _until_caught_up(space)).awaitTermination()
+    return StoredTable(spark, space.folder("alerts")).read().drop(ALERT_DAY)
 
 
 def stream_slice_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every slice, kept up from the stream of attempts."""
     space, attempts = Workspace(spark), stream_table(spark, data_dir, "activity_runs")
     keep_slice_states(attempts, space.folder("states"), _until_caught_up(space)).awaitTermination()
-    return StoredTable(spark, space.folder("states")).read().drop(SLICE_MONTH)
+    return StoredTable(spark, space.folder("states")).read().drop(SLICE_DAY)

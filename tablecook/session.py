@@ -16,13 +16,6 @@ WRITE_SETTINGS = {
     # The rows of one heavy key meet in one join partition, which is worth splitting even at an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-STREAM_SETTINGS = {
-    # No row is too late for a running total, so its state grows and has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 _lock = threading.Lock()
 _holders: Counter[tuple[SparkSession, str]] = Counter()

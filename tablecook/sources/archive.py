@@ -6,64 +6,134 @@ An archive has one row per line: ``feed``, ``folder`` (empty for a loose file),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import re
+import uuid
+from collections.abc import Iterable
+from itertools import accumulate
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecook.errors import SettingError
 from tablecook.functions.calendar import moment, seconds_between
 from tablecook.functions.names import parse_partition_folder, partition_folder
-from tablecook.sources.lines import CONTINUED
-from tablecook.sources.paths import ScratchFolder, SharedPath
+from tablecook.sources.lines import RESTORE_MARK_FILE
+from tablecook.sources.paths import ScratchFolder, SharedPath, for_each_path
 
 LINES_PER_PIECE = 250_000
+# The names that Spark passes over or that the file system refuses, and what is escaped to store them.
+_UNREADABLE_NAME = re.compile(r"\A[._]|:|\._COPYING_\Z")
+_ESCAPED = re.compile(r"[%:=._\r\n]")
+
+
+class _Piece(NamedTuple):
+    """A file that Spark has written, with what its folders say about where it belongs."""
+
+    written: SharedPath
+    place: str
+    first_line: int
+    micros: int
+    file_name: str
+
+    @classmethod
+    def of(cls, written: SharedPath) -> _Piece:
+        place, label = (parse_partition_folder(name)[1] for name in str(written).split("/")[-3:-1])
+        first_line, micros, file_name = label.split("/", 2)
+        return cls(written, place, int(first_line), int(micros), _checked(file_name))
+
+
+def restore_lines(archive: DataFrame, landing: str) -> SharedPath:
+    """Write the archived lines to their folders under ``landing``, for feeds whose files have no header.
+
+    File names, times and line order are not kept, and a cook needs none of them. So there is no shuffle, and a
+    new folder takes one rename however many files it stands for.
+    """
+    zone = _LandingZone(SharedPath.of(archive.sparkSession, landing))
+    with ScratchFolder(zone.root / ".restoring") as scratch:
+        archive.select(_place(), "line_text").write.partitionBy("place").text(str(scratch))
+        # In this order a feed's own folder comes before those inside it.
+        for name in scratch.data_folders():
+            written, folder = scratch / name, zone.folder(parse_partition_folder(name)[1])
+            if not written.move_to(folder):
+                for_each_path(_put_in_place, [(file, folder / file.name) for file in written.matching("part-*")])
+    return zone.root
 
 
 def restore_files(archive: DataFrame, landing: str, lines_per_piece: int = LINES_PER_PIECE) -> SharedPath:
     """Write each archived file to ``landing/feed/folder/file_name``, with its line order and its time.
 
-    A file of more than ``lines_per_piece`` lines comes back in pieces, so that no task has to write it
-    alone. Files that are in the landing zone already are never overwritten.
+    A file of more than ``lines_per_piece`` lines comes back in pieces, so that no task has to write it alone.
+    Those after the first, and files whose names readers would pass over, get stand-in names that the library's
+    readers turn back. Files that are in the landing zone already are never overwritten.
     """
-    root = SharedPath.of(archive.sparkSession, landing)
+    zone = _LandingZone(SharedPath.of(archive.sparkSession, landing))
     piece_no = F.expr(f"(line_no - 1) div {int(lines_per_piece)}")
     piece = Window.partitionBy("feed", "folder", "file_name", piece_no)
-    millis = (seconds_between(moment("1970-01-01"), F.max("modified_at").over(piece)) * 1000).cast("long")
+    micros = (seconds_between(moment("1970-01-01"), F.max("modified_at").over(piece)) * 1_000_000).cast("long")
     # Spark cannot name its output files, so each piece goes to a partition that says what to rename it to.
-    labelled = archive.select(
-        F.concat_ws("/", "feed", "folder").alias("place"),
-        F.concat_ws("/", F.min("line_no").over(piece), millis, "file_name").alias("piece"),
-        "line_no",
-        "line_text",
-    )
+    label = F.concat_ws("/", F.min("line_no").over(piece), micros, "file_name").alias("piece")
+    labelled = archive.select(_place(), label, "line_no", "line_text")
     in_order = labelled.sortWithinPartitions("place", "piece", "line_no").drop("line_no")
-    with ScratchFolder(root / ".restoring") as scratch:
+    with ScratchFolder(zone.root / ".restoring") as scratch:
         in_order.write.partitionBy("place", "piece").text(str(scratch))
-        for place in scratch.data_folders():
-            folder = _landing_folder(root, parse_partition_folder(place)[1])
-            for label in (scratch / place).data_folders():
-                _put_in_place(scratch / place / label, folder)
-    return root
+        pieces = [_Piece.of(written) for written in scratch.matching("*/*/part-*")]
+        moves = [(each.written, zone.file(each.place, each.file_name, each.first_line)) for each in pieces]
+        millis = _millis_in_order(each.micros for each in pieces)
+        for_each_path(lambda each: each.written.set_modified(millis[each.micros]), pieces)
+        for_each_path(_put_in_place, moves)
+    return zone.root
 
 
-def _plain_name(name: str) -> str:
-    if not name or "/" in name or name.startswith((".", "_")):
-        raise SettingError(f"cannot restore under the name {name!r}: readers would not find it")
-    return name
+def _place() -> Column:
+    return F.concat_ws("/", "feed", "folder").alias("place")
 
 
-def _landing_folder(root: SharedPath, place: str) -> SharedPath:
-    """The folder for ``feed/folder``. A ``column=value`` folder is escaped as readers expect it to be."""
-    feed, _, folder = place.partition("/")
-    if not folder:
-        return root / _plain_name(feed)
-    name, equals, value = folder.partition("=")
-    return root / _plain_name(feed) / _plain_name(partition_folder(name, value) if equals else name)
+def _millis_in_order(micros: Iterable[int]) -> dict[int, int]:
+    """A file's time is in milliseconds. Times that differ by less are moved apart, so that they keep their order."""
+    exact = sorted(set(micros))
+    return dict(zip(exact, accumulate((each // 1000 for each in exact), lambda before, own: max(before + 1, own))))
 
 
-def _put_in_place(written: SharedPath, folder: SharedPath) -> None:
-    first_line, millis, file_name = parse_partition_folder(written.name)[1].split("/", 2)
-    target = folder / (_plain_name(file_name) + ("" if first_line == "1" else CONTINUED + first_line))
-    (part,) = written.data_files()
-    (written / part).set_modified(int(millis))
-    if not (written / part).move_to(target):
+def _checked(name: str) -> str:
+    if name in ("", ".", "..") or "/" in name:
+        raise SettingError(f"cannot restore under the name {name!r}: it names no file or folder")
+    return name
+
+
+def _put_in_place(move: tuple[SharedPath, SharedPath]) -> None:
+    written, target = move
+    if not written.move_to(target):
         raise FileExistsError(f"{target} is in the landing zone already")
+
+
+class _LandingZone:
+    """Where the archive's names lie on storage."""
+
+    def __init__(self, root: SharedPath) -> None:
+        self.root = root
+        self._marks: dict[str, str] = {}
+
+    def folder(self, place: str) -> SharedPath:
+        """The folder for ``feed/folder``. A ``column=value`` folder is escaped as readers expect it to be."""
+        feed, _, folder = place.partition("/")
+        name, equals, value = folder.partition("=")
+        if equals:
+            folder = re.sub(r"\A\.", "%2E", partition_folder(name, value))
+        elif folder:
+            folder = self._stored_name(feed, _checked(folder))
+        return self.root / _checked(feed) / folder
+
+    def file(self, place: str, name: str, first_line: int) -> SharedPath:
+        return self.folder(place) / self._stored_name(place.partition("/")[0], name, first_line)
+
+    def _stored_name(self, feed: str, name: str, first_line: int = 1) -> str:
+        if first_line == 1 and not _UNREADABLE_NAME.search(name):
+            return name
+        if feed not in self._marks:
+            saved = self.root / _checked(feed) / RESTORE_MARK_FILE
+            if not saved.exists():
+                saved.write_text(uuid.uuid4().hex[:12])
+            self._marks[feed] = saved.read_text()
+        escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name)
+        return f"{escaped}.{self._marks[feed]}-{first_line}"

@@ -16,17 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecook.errors import NoDataError
-from tablecook.functions.names import column, parse_partition_folder, percent_decoded, quote_name
+from tablecook.functions.names import NULL_PARTITION, column, parse_partition_folder, percent_decoded, quote_name
 from tablecook.sources.paths import SharedPath
 
-# A long file may arrive in pieces: NAME, and then NAME.continued-N from its line N on, without a header.
-CONTINUED = ".continued-"
-_CONTINUED_PATTERN = r"\.continued-[0-9]+\z"
+# Only a feed that was restored from an archive has this file. It holds a random mark: a file of that feed called
+# ESCAPED-NAME.MARK-N stands for the file NAME from its line N on. No other file's name means anything.
+RESTORE_MARK_FILE = "_restore_mark"
 
 
-def _in_first_split() -> Column:
-    """Whether a row of a text scan comes from the split with which its file begins."""
-    return (F.col("_metadata.file_block_start") == 0) & ~F.col("_metadata.file_name").rlike(_CONTINUED_PATTERN)
+def _stand_in_pattern(feed: SharedPath) -> str | None:
+    saved = feed / RESTORE_MARK_FILE
+    return rf"\A(.*)\.{saved.read_text()}-([0-9]+)\z" if saved.exists() else None
 
 
 def _opens_split() -> Column:
@@ -48,16 +48,27 @@ def _opens_split() -> Column:
     return differs_from_previous.asNondeterministic()(split)
 
 
-def lines_of_scan(scan: DataFrame, has_header: bool, folder_column: str | None = None) -> DataFrame:
-    """The data lines of a batch or streaming text scan: ``line_text``, ``file_path`` and ``folder_value``."""
+def flagged_lines(scan: DataFrame, has_header: bool, folder_column: str | None = None) -> DataFrame:
+    """The lines of a batch or streaming text scan: ``line_text``, ``file_path`` and ``folder_value``.
+
+    With ``has_header``, ``opens_file`` is true of the first line of each file.
+    """
     folder_value = column(folder_column) if folder_column else F.lit(None).cast("string")
-    lines = scan.select(
-        "line_text",
-        "_metadata.file_path",
-        folder_value.alias("folder_value"),
-        (_opens_split() & _in_first_split() if has_header else F.lit(False)).alias("is_header"),
+    opens_file = _opens_split() & (F.col("_metadata.file_block_start") == 0) if has_header else F.lit(False)
+    return scan.select(
+        "line_text", "_metadata.file_path", folder_value.alias("folder_value"), opens_file.alias("opens_file")
     )
-    return lines.where(~F.col("is_header")).drop("is_header")
+
+
+def _is_header(feed: SharedPath) -> Column:
+    if not (pattern := _stand_in_pattern(feed)):
+        return F.col("opens_file")
+    return F.col("opens_file") & F.regexp_extract("file_path", pattern, 2).isin("", "1")
+
+
+def without_headers(flagged: DataFrame, feed: SharedPath) -> DataFrame:
+    """The data lines among :func:`flagged_lines` of ``feed``."""
+    return flagged.where(~_is_header(feed)).drop("opens_file")
 
 
 def line_schema(folder_column: str | None = None) -> str:
@@ -72,7 +83,8 @@ def _scan_all(spark: SparkSession, feed: SharedPath) -> DataFrame:
 
 def read_lines(spark: SparkSession, feed: str | SharedPath, has_header: bool = False) -> DataFrame:
     """The data lines of every file under ``feed``, loose or in folders. A missing feed has none."""
-    return lines_of_scan(_scan_all(spark, SharedPath.of(spark, feed)), has_header)
+    feed = SharedPath.of(spark, feed)
+    return without_headers(flagged_lines(_scan_all(spark, feed), has_header), feed)
 
 
 def value_folders(feed: SharedPath) -> list[str]:
@@ -88,32 +100,41 @@ def read_folder_lines(
     def lines_of(folder_column: str | None, names: Sequence[str]) -> DataFrame:
         reader = spark.read.schema(line_schema(folder_column))
         reader = reader.option("basePath", str(feed)) if names else reader
-        return lines_of_scan(reader.text([str(feed / name) for name in names]), has_header, folder_column)
+        return flagged_lines(reader.text([str(feed / name) for name in names]), has_header, folder_column)
 
     by_column = groupby(sorted(folders), key=lambda name: parse_partition_folder(name)[0])
     scans = [lines_of(folder_column, list(names)) for folder_column, names in by_column]
-    return reduce(DataFrame.unionByName, scans or [lines_of(None, [])])
+    return without_headers(reduce(DataFrame.unionByName, scans or [lines_of(None, [])]), feed)
 
 
 def read_headers(spark: SparkSession, feed: str | SharedPath) -> DataFrame:
     """Line 1 of every file under ``feed``, as ``file_path`` and ``line_text``."""
-    openings = _scan_all(spark, SharedPath.of(spark, feed)).where(_in_first_split())
-    flagged = openings.select("_metadata.file_path", "line_text", _opens_split().alias("is_header"))
-    return flagged.where("is_header").drop("is_header")
+    feed = SharedPath.of(spark, feed)
+    openings = _scan_all(spark, feed).where("_metadata.file_block_start = 0")
+    return flagged_lines(openings, has_header=True).where(_is_header(feed)).select("file_path", "line_text")
 
 
 def file_place(file_path: Column, feed: SharedPath) -> list[Column]:
-    """The ``folder``, empty for a loose file, and ``file_name`` that a file has within its feed."""
-    depth = len([step for step in str(feed).split("/") if step])
+    """The ``folder``, empty for a loose file, and ``file_name`` that a file has within its feed, unescaped."""
+    depth, pattern = len([step for step in str(feed).split("/") if step]), _stand_in_pattern(feed)
+
+    def original(name: Column) -> Column:
+        if not pattern:
+            return name
+        return F.when(name.rlike(pattern), percent_decoded(F.regexp_extract(name, pattern, 1))).otherwise(name)
+
     relative = percent_decoded(F.split(file_path, "/+", depth + 1)[depth])
-    file_name = F.regexp_replace(F.substring_index(relative, "/", -1), _CONTINUED_PATTERN, "")
-    return [F.regexp_extract(relative, "(.*)/", 1).alias("folder"), file_name.alias("file_name")]
+    stored = F.regexp_extract(relative, "(?s)(.*)/", 1)
+    of_value = percent_decoded(F.regexp_replace(stored, rf"={NULL_PARTITION}\z", "="))
+    folder = F.when(stored.contains("="), of_value).otherwise(original(stored))
+    return [folder.alias("folder"), original(F.substring_index(relative, "/", -1)).alias("file_name")]
 
 
 def _newest(spark: SparkSession, parent: SharedPath, names: Sequence[str], place: Column) -> str | None:
-    """Pick from the listing alone: with its ``content`` unused, a binary file scan opens no file."""
+    """Pick one of ``names`` from the listing alone: with its ``content`` unused, a binary scan opens no file."""
     listing = spark.read.format("binaryFile").load([str(parent / name) for name in names])
-    return listing.agg(F.max(F.struct("modificationTime", place.alias("name")))["name"]).first()[0]
+    newest = listing.agg(F.max(F.struct("modificationTime", place, "path"))["path"]).first()[0]
+    return newest and newest.removeprefix(f"{parent}/").partition("/")[0]
 
 
 def newest_file(spark: SparkSession, folder: SharedPath) -> SharedPath:

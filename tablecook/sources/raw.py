@@ -1,23 +1,27 @@
 """Raw folders: the text files that extracts land, together with the marks that say how far they got.
 
 A full load leaves loose files, a snapshot load one ``column=value`` folder per snapshot, and a change log
-one ``run_no=N`` folder per run.
+one ``run_no=N`` folder per run. Each of these folders notes the columns that its lines hold, so that they can
+still be read after the source has gained, lost or moved a column.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from tablecook.errors import SettingError
 from tablecook.frames import measured_write
-from tablecook.functions.names import column
-from tablecook.functions.text import RAW_SEPARATOR, map_text_columns, strip_row_delimiters
+from tablecook.functions.names import column, percent_decoded
+from tablecook.functions.text import RAW_SEPARATOR, map_text_columns, split_fields, strip_row_delimiters
 from tablecook.sources.delimited import delimited_reader, delimited_writer
 from tablecook.sources.lines import read_lines
 from tablecook.sources.paths import SharedPath
@@ -27,6 +31,13 @@ RUN_COLUMN = "run_no"
 MARKS_FILE = "_marks.json"
 # Other tools land raw text without quoting. This empty file says that the fields of a folder may be quoted.
 QUOTED_FLAG = "_quoted"
+# The columns of the latest load. In a subfolder, this name is followed by a digest of that subfolder's columns.
+COLUMNS_FILE = "_columns"
+# What every load publishes beside its own subfolder.
+FORMAT_FILES = (QUOTED_FLAG, COLUMNS_FILE)
+
+# The lower-case names of the fields of a line, in order.
+Columns = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -75,16 +86,64 @@ class RawFolder(PublishedFolder):
         self.settle()
         return (self.path / QUOTED_FLAG).exists()
 
+    def latest_columns(self) -> Columns | None:
+        """The columns of the latest load, unless another tool landed the files."""
+        saved = self.path / COLUMNS_FILE
+        return tuple(json.loads(saved.read_text())) if saved.exists() else None
+
+    def _folders_by_columns(self) -> dict[Columns, list[str]]:
+        notes = defaultdict(list)
+        for note in self.path.matching(f"*/{COLUMNS_FILE}-*"):
+            notes[note.name].append(note)
+        return {
+            tuple(json.loads(alike[0].read_text())): [str(note).split("/")[-2] for note in alike]
+            for alike in notes.values()
+        }
+
+    def aligned_columns(self, places: Mapping[str, int]) -> Columns | None:
+        """The columns that a catalog with these ``places`` describes, as far as this folder knows its columns.
+
+        Fields bind by position, so that is the latest load's, unless the names show it to be an earlier one's.
+        """
+        latest, named = self.latest_columns(), tuple(name.lower() for name in sorted(places, key=places.get))
+        return named if latest and named != latest and named in self._folders_by_columns() else latest
+
+    def aligned(self, lines: DataFrame, places: Mapping[str, int]) -> DataFrame:
+        """``lines`` of this folder, with those of other columns rewritten to the :meth:`aligned_columns`.
+
+        Fields move with their column's name, and a column that a load did not have is empty.
+        """
+        if not (wanted := self.aligned_columns(places)):
+            return lines
+        line = F.col("line_text")
+        fields = split_fields(line, RAW_SEPARATOR, quoted=True)
+        folder = percent_decoded(F.split_part("file_path", F.lit("/"), F.lit(-2)))
+        for had, folders in self._folders_by_columns().items():
+            if had != wanted:
+                line = F.when(folder.isin(folders), _rearranged(fields, had, wanted)).otherwise(line)
+        return lines.withColumn("line_text", line)
+
     def read(self, schema: StructType, folder_column: str | None = None) -> DataFrame:
-        """All files as one table with the source's columns and types.
+        """All files as one table with the source's columns and types. A column that a load did not have is null.
 
         :param folder_column: also return the column that names the subfolders, as ``"name type"``.
         """
         self.settle()
-        fields = [*schema, *(StructType.fromDDL(folder_column) if folder_column else ())]
-        reader = delimited_reader(self.spark, StructType(fields), RAW_SEPARATOR)
-        paths = [str(self.path)] if self.path.exists() else []
-        return reader.csv(paths, recursiveFileLookup=folder_column is None)
+        in_folders = list(StructType.fromDDL(folder_column)) if folder_column else []
+        by_name, groups = {each.name.lower(): each for each in schema}, self._folders_by_columns()
+
+        def scan(fields: Sequence[StructField], folders: Sequence[str]) -> DataFrame:
+            reader = delimited_reader(self.spark, StructType([*fields, *in_folders]), RAW_SEPARATOR)
+            reader = reader.option("basePath", str(self.path)) if folders else reader
+            return reader.csv([str(self.path / name) for name in folders], recursiveFileLookup=not in_folders)
+
+        if groups.keys() <= {tuple(by_name)}:
+            return scan(schema, [""] if self.path.exists() else [])
+        scans = (
+            scan([by_name.get(name, StructField(name, StringType())) for name in had], folders)
+            for had, folders in groups.items()
+        )
+        return reduce(DataFrame.union, (rows.to(StructType([*schema, *in_folders]).toNullable()) for rows in scans))
 
     def count(self) -> int:
         """The number of lines in all files, counted without parsing them."""
@@ -92,6 +151,23 @@ class RawFolder(PublishedFolder):
         return read_lines(self.spark, self.path).count()
 
 
+def _rearranged(fields: Column, had: Columns, wanted: Columns) -> Column:
+    def joined(split: Column) -> Column:
+        moved = (F.get(split, had.index(name)) if name in had else F.lit("") for name in wanted)
+        # A field that the line lacks is left out here, so that a short line stays short.
+        return F.concat_ws(RAW_SEPARATOR, *moved)
+
+    return F.transform(F.array(fields), joined)[0]
+
+
+def note_columns(names: Sequence[str], root: SharedPath, subfolder: str) -> None:
+    """Say which columns the lines hold that have been written to ``subfolder`` of a raw folder's ``root``."""
+    listed = json.dumps([name.lower() for name in names])
+    (root / COLUMNS_FILE).write_text(listed)
+    if subfolder:
+        (root / subfolder / f"{COLUMNS_FILE}-{hashlib.sha256(listed.encode()).hexdigest()[:16]}").write_text(listed)
+
+
 def write_raw_files(rows: DataFrame, root: SharedPath, subfolder: str = "", **measures: Column) -> dict:
     """Write one line per row under a raw folder's ``root``; returns the count, ``rows``, and ``measures``."""
     binary = [field.name for field in rows.schema if isinstance(field.dataType, BinaryType)]
@@ -103,4 +179,5 @@ def write_raw_files(rows: DataFrame, root: SharedPath, subfolder: str = "", **me
 
     written = measured_write(rows, write, **measures)
     (root / QUOTED_FLAG).write_text("")
+    note_columns(rows.columns, root, subfolder)
     return written

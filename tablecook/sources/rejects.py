@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from datetime import UTC, datetime
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,10 @@ from tablecook.sources.stored import StoredTable
 
 
 class Rejects:
-    """A stored table with one partition, ``rejected_in``, for each run or batch that set rows aside."""
+    """A stored table with one partition, ``rejected_in``, for each piece of work that set rows aside.
+
+    Doing the same work again replaces its partition, so no row is stored twice.
+    """
 
     def __init__(self, spark: SparkSession, path: str | SharedPath) -> None:
         self._table = StoredTable(spark, path, partition_by=["rejected_in"])
@@ -23,12 +25,14 @@ class Rejects:
         """The rejects of the job that writes ``folder``, which lie in ``<folder>.rejected``."""
         return cls(spark, f"{SharedPath.of(spark, folder)}.rejected")
 
-    def set_aside(self, rows: DataFrame, label: str | None = None) -> int:
+    def set_aside(self, rows: DataFrame, label: str) -> int:
         """Store ``rows`` and return their number. They replace earlier rows of the same ``label`` only."""
-        label = label or f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        labelled = rows.hint("rebalance").withColumn("rejected_in", F.lit(label))
-        staged = self._table.stage(labelled, redefine=True, rebalance=False)
-        return staged.replace_partitions(clear=[(label,)])
+        return self.set_aside_labelled(rows.withColumn("rejected_in", F.lit(label)), [label])
+
+    def set_aside_labelled(self, rows: DataFrame, labels: Iterable[str | None]) -> int:
+        """The same for several ``labels`` at once. Each row names its own in ``rejected_in``."""
+        staged = self._table.stage(rows, redefine=True)
+        return staged.replace_partitions(clear=[(label,) for label in labels])
 
     def read(self, label: str | None = None) -> DataFrame:
         """The rows set aside under ``label``, or all."""

@@ -14,6 +14,8 @@ from tablecook.sources.stored import StoredTable
 Source = DatabaseTable | DataFrame
 # Both kinds of target offer schema, read, count, replace, replace_slice, delete_slice and upsert.
 Target = DatabaseTable | StoredTable
+# A stream works a backlog off in batches of about this size, so that a failure costs only one of them.
+BATCH_BYTES = 64 << 30
 
 
 def read_source(
@@ -45,10 +47,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = None) -> DataFrame:
-    """A Parquet table as a stream of its files, in batches of about ``max_bytes`` if that is given."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet table as a stream of its files, in batches of about ``max_bytes``."""
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema).option("maxBytesPerTrigger", max_bytes)
     # The file source takes a single file only through a pattern.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

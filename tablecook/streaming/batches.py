@@ -6,16 +6,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablecook.errors import SettingError
-from tablecook.session import STREAM_SETTINGS, defaults
 from tablecook.sources.paths import SharedPath
 from tablecook.sources.stored import StoredTable
 from tablecook.workspace import keep_rows
 
-SLICE_MONTH = "slice_month"
+# The columns by which tables of time slices are partitioned, so that a batch touches little of them.
+SLICE_MONTH, SLICE_DAY = "slice_month", "slice_day"
 
 
 @dataclass(frozen=True)
@@ -58,9 +57,7 @@ class StreamRun:
     checkpoint: str
     every: str | None = None
 
-    def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[Batch], None], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def for_each_batch(self, stream: DataFrame, apply: Callable[[Batch], None]) -> StreamingQuery:
         """Start the stream, and hand each of its batches to ``apply``."""
         spark = stream.sparkSession
 
@@ -68,21 +65,10 @@ class StreamRun:
             apply(Batch(rows, number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-        with defaults(spark, STREAM_SETTINGS):
-            return writer.start(checkpointLocation=self.checkpoint)
+        return stream.writeStream.foreachBatch(on_batch).trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
 
 def store_batch(spark: SparkSession, rows: DataFrame, scratch: SharedPath) -> DataFrame:
-    """A batch's rows, written once to ``scratch`` so that several steps can read them.
-
-    They are read back through ``spark``. If the stream has state, its own session would run those steps
-    without adaptive execution, and would update the state again for each of them.
-    """
+    """A batch's rows, written once to ``scratch`` and read back through ``spark`` for the steps that need them."""
     keep_rows(rows, scratch)
     return spark.read.schema(rows.schema).parquet(str(scratch))
-
-
-def with_slice_month(slices: DataFrame) -> DataFrame:
-    """Add the column by which tables of time slices are partitioned, so that a batch touches little of them."""
-    return slices.withColumn(SLICE_MONTH, F.trunc(F.col("slice_start").cast("date"), "month"))

@@ -15,16 +15,17 @@ from tablecook.operators.binding import bind_fields, cook_lines, cooked_columns,
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec, Rules
 from tablecook.sources.definition import HIDDEN_PREFIX
-from tablecook.sources.lines import line_schema, lines_of_scan, value_folders
+from tablecook.sources.lines import flagged_lines, line_schema, value_folders, without_headers
 from tablecook.sources.paths import ScratchFolder
 from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
 from tablecook.sources.stored import StoredTable
+from tablecook.sources.tables import BATCH_BYTES
 from tablecook.streaming.batches import Batch, StreamRun, store_batch
 
 
 def cook_arrivals(
-    spark: SparkSession, spec: CookSpec, run: StreamRun, max_bytes: int | None = None
+    spark: SparkSession, spec: CookSpec, run: StreamRun, max_bytes: int = BATCH_BYTES
 ) -> StreamingQuery:
     """Keep a cooked table equal to what a batch cook of all files so far would give, in whatever order.
 
@@ -44,8 +45,9 @@ def cook_arrivals(
             table.update_catalog()
             return
         current = replace(spec, layout=layout_in(raw, spec.layout))
-        rejects.set_aside(short_lines(batch.rows, current.layout), batch.label)
-        rows = convert(batch.rows, current)
+        arrived = raw.aligned(without_headers(batch.rows, raw.path), spec.layout.places)
+        rejects.set_aside(short_lines(arrived, current.layout), batch.label)
+        rows = convert(arrived, current)
         if spec.layout.deduplicates:
             _keep_latest(table, rows, spec, batch)
         else:
@@ -57,20 +59,19 @@ def cook_arrivals(
     return run.for_each_batch(lines, cook)
 
 
-def _arriving_lines(raw: RawFolder, spec: CookSpec, max_bytes: int | None) -> DataFrame:
+def _arriving_lines(raw: RawFolder, spec: CookSpec, max_bytes: int) -> DataFrame:
     raw.settle()
     raw.path.make_folder()
     named_so_far = (parse_partition_folder(name)[0] for name in value_folders(raw.path))
     folder_column = next(named_so_far, spec.partition) if spec.by_folder else None
     # A delivery may carry an old modification time, and must not be passed over for it.
     reader = raw.spark.readStream.schema(line_schema(folder_column)).option("maxFileAge", "36500d")
-    if max_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = reader.option("maxBytesPerTrigger", max_bytes)
     if folder_column:
         scan = reader.option("basePath", str(raw.path)).text(str(raw.path / "?*=*"))
     else:
         scan = reader.text(str(raw.path), recursiveFileLookup=True)
-    return lines_of_scan(scan, spec.layout.has_header, folder_column)
+    return flagged_lines(scan, spec.layout.has_header, folder_column)
 
 
 def _versioned_rows(lines: DataFrame, spec: CookSpec) -> DataFrame:

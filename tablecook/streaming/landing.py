@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecook.sources.raw import MARKS_FILE, QUOTED_FLAG, RawFolder, write_raw_files
+from tablecook.sources.raw import FORMAT_FILES, MARKS_FILE, RawFolder, write_raw_files
 from tablecook.streaming.batches import Batch, StreamRun
 
 
@@ -25,6 +25,6 @@ def land_changes(changes: DataFrame, raw_folder: str, run: StreamRun) -> Streami
         with raw.begin() as change:
             added = write_raw_files(batch.rows, change.files, marks.next_run_folder)["rows"]
             marks.after_run(source, str(batch.number), added).save(change.files)
-            change.publish([QUOTED_FLAG, marks.next_run_folder, MARKS_FILE], based_on)
+            change.publish([*FORMAT_FILES, marks.next_run_folder, MARKS_FILE], based_on)
 
     return run.for_each_batch(changes, land)

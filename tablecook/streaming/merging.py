@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablecook.functions.names import column, find_name
+from tablecook.operators.keys import KEY_ROWS, key_sizes, with_keys, without_keys
 from tablecook.operators.repeats import split_repeats
 from tablecook.operators.versions import last_row_per_key
 from tablecook.sources.paths import ScratchFolder
@@ -14,26 +17,47 @@ from tablecook.sources.rejects import Rejects
 from tablecook.sources.stored import StoredTable
 from tablecook.streaming.batches import Batch, StreamRun, store_batch
 
+_BATCH_NUMBER = "_batch_number"
+
+
+def _newly_rejected(rejected: DataFrame, copy_key: Sequence[str], batch: Batch) -> DataFrame:
+    """Of all rows of repeated keys, those of this batch and those that stood alone until it came."""
+    is_new = F.col(_BATCH_NUMBER) == batch.number
+    stood_alone = key_sizes(rejected.where(~is_new), copy_key).where(F.col(KEY_ROWS) == 1)
+    return rejected.where(is_new).union(with_keys(rejected.where(~is_new), stood_alone, copy_key)).drop(_BATCH_NUMBER)
+
 
 def merge_arrivals(
     copies: DataFrame, serving: StoredTable, keys: Sequence[str], day: str, run: StreamRun
 ) -> StreamingQuery:
     """Give each key its row from the newest copy that delivered it once.
 
-    Copies may arrive in any order and several at a time, but each must arrive within one batch. As the
-    serving rows keep their ``day``, an older copy never overwrites a newer one and a replay changes nothing.
-    The rows of a key that a copy repeats go to ``<serving folder>.rejected``.
+    Copies may arrive in any order, several at a time, and each over any number of batches. As the serving rows
+    keep their ``day``, an older copy never overwrites a newer one and a replay changes nothing.
+
+    The rows of a key that a copy repeats go to ``<serving folder>.rejected``. If the repeat comes in a later batch,
+    the key falls back to an older copy; for that, all rows that have arrived stay in ``<serving folder>.copies``.
     """
-    rejects = Rejects.beside(serving.spark, serving.path)
+    spark, copy_key = serving.spark, [*keys, day]
+    rejects = Rejects.beside(spark, serving.path)
+    key_partitions = [name for name in serving.partition_by if find_name(name, keys)]
+    received = StoredTable(spark, f"{serving.path}.copies", key_partitions)
 
     def merge(batch: Batch) -> None:
         with ScratchFolder(serving.history) as scratch:
-            staged = store_batch(serving.spark, batch.rows, scratch / "rows")
-            accepted, rejected, _ = split_repeats(staged, [*keys, day], scratch / "repeated")
-            rejects.set_aside(rejected, batch.label)
-            serving.rewrite_keys(
-                staged, keys, lambda served: last_row_per_key(served.unionByName(accepted), keys, [day])
-            )
+            staged = store_batch(spark, batch.rows, scratch / "rows")
+            if not batch.is_in(received):
+                received.stage(staged.withColumn(_BATCH_NUMBER, F.lit(batch.number))).noting(batch.progress).append()
+            batch_keys = staged.select(*map(column, keys)).distinct()
+            of_keys = with_keys(received.read(received.partitions_of(staged)), batch_keys, keys)
+            repeats = split_repeats(store_batch(spark, of_keys, scratch / "known"), copy_key, scratch / "repeated")
+            rejects.set_aside(_newly_rejected(repeats.rejected, copy_key, batch), batch.label)
+
+            def updated(served: DataFrame) -> DataFrame:
+                standing = without_keys(served, repeats.keys, copy_key)
+                return last_row_per_key(standing.unionByName(repeats.accepted.drop(_BATCH_NUMBER)), keys, [day])
+
+            serving.rewrite_keys(staged, keys, updated)
 
     serving.create(copies.schema)
     return run.for_each_batch(copies, merge)

@@ -11,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecook.operators.keys import without_keys
+from tablecook.operators.keys import with_keys, without_keys
 from tablecook.operators.runlog import SLICE, slice_states
 from tablecook.sources.definition import Partition
+from tablecook.sources.paths import ScratchFolder
 from tablecook.sources.stored import StoredTable
-from tablecook.streaming.batches import SLICE_MONTH, Batch, StreamRun, with_slice_month
+from tablecook.streaming.batches import SLICE_DAY, Batch, StreamRun, store_batch
 
+# The partition column of the alerts: the day on which the attempt ended.
+ALERT_DAY = "alert_day"
 
-def _append_unseen(table: StoredTable, attempts: DataFrame, partitions: set[Partition] | None = None) -> None:
+
+def _append_unseen(table: StoredTable, attempts: DataFrame, partitions: set[Partition]) -> None:
     """Add each of ``attempts`` once, unless ``table`` has it. So a replayed batch adds nothing."""
     staged = table.stage(without_keys(attempts.distinct(), table.read(partitions), ["attempt_id"]))
     if staged.count:
@@ -27,34 +31,46 @@ def _append_unseen(table: StoredTable, attempts: DataFrame, partitions: set[Part
         staged.change.discard()
 
 
-def raise_failure_alerts(attempts: DataFrame, alerts: StoredTable, run: StreamRun) -> StreamingQuery:
-    """Append exactly one row to ``alerts`` for each attempt that ended in an execution failure."""
+def raise_failure_alerts(attempts: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
+    """Append exactly one row to the table in ``folder`` for each attempt that ended in an execution failure.
+
+    The alerts are partitioned by day, and a batch looks for repeats only in the days that it touches.
+    """
+    alerts = StoredTable(attempts.sparkSession, folder, [ALERT_DAY])
     failures = attempts.where(F.col("ended_at").isNotNull() & (F.lower("status") == "failedexecution"))
     shown = ["attempt_id", "factory_id", "job_name", "activity", "dataset", "slice_start", "slice_end"]
     raised = failures.select(*shown, "error_message", F.col("ended_at").alias("alerted_for"))
+    raised = raised.withColumn(ALERT_DAY, F.col("alerted_for").cast("date"))
     alerts.create(raised.schema)
-    return run.for_each_batch(raised, lambda batch: _append_unseen(alerts, batch.rows))
+
+    def append(batch: Batch) -> None:
+        _append_unseen(alerts, batch.rows, alerts.partitions_of(batch.rows))
+
+    return run.for_each_batch(raised, append)
 
 
 def keep_slice_states(attempts: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Keep one row per slice: the state, id and error of its last attempt, and its ``attempt_count``.
 
-    The attempts seen so far lie in ``<folder>.attempts``. Both tables are partitioned by the slices' month, and
-    a batch reads and rewrites only the months that it touches.
+    The attempts seen so far lie in ``<folder>.attempts``. Both tables are partitioned by the slices' first day. A
+    batch reads only the days that it touches, and computes only its own slices anew.
     """
     spark = attempts.sparkSession
-    states, seen = (StoredTable(spark, path, [SLICE_MONTH]) for path in (folder, f"{folder}.attempts"))
-    needed = with_slice_month(
-        attempts.select(*SLICE, "attempt_id", "job_name", "started_at", "slice_state", "error_message")
-    )
+    states, seen = (StoredTable(spark, path, [SLICE_DAY]) for path in (folder, f"{folder}.attempts"))
+    day = F.col("slice_start").cast("date").alias(SLICE_DAY)
+    needed = attempts.select(*SLICE, "attempt_id", "job_name", "started_at", "slice_state", "error_message", day)
 
     def states_of(known: DataFrame) -> DataFrame:
-        return with_slice_month(slice_states(known).drop("job_name"))
+        return slice_states(known).drop("job_name").select("*", day)
 
     def update(batch: Batch) -> None:
-        months = seen.partitions_of(batch.rows)
-        _append_unseen(seen, batch.rows, months)
-        states.stage(states_of(seen.read(months))).replace_partitions()
+        with ScratchFolder(states.history) as scratch:
+            arrived = store_batch(spark, batch.rows.distinct(), scratch / "arrived")
+            days = seen.partitions_of(arrived)
+            _append_unseen(seen, arrived, days)
+            of_slices = with_keys(seen.read(days), arrived.select(SLICE).distinct(), SLICE)
+            changed = store_batch(spark, states_of(of_slices), scratch / "changed")
+            states.upsert(changed, [*SLICE, SLICE_DAY], within=days)
 
     seen.create(needed.schema)
     states.create(states_of(seen.read([])).schema)

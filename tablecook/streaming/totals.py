@@ -12,7 +12,7 @@ from tablecook.functions.calendar import time_slice
 from tablecook.functions.names import column
 from tablecook.sources.paths import ScratchFolder
 from tablecook.sources.stored import StoredTable
-from tablecook.streaming.batches import SLICE_MONTH, Batch, StreamRun, store_batch, with_slice_month
+from tablecook.streaming.batches import SLICE_MONTH, Batch, StreamRun, store_batch
 
 
 def keep_slice_totals(
@@ -26,23 +26,28 @@ def keep_slice_totals(
 ) -> StreamingQuery:
     """Keep, per key and time slice, the ``row_count``, the sums of ``amounts`` and the latest time.
 
-    Changes are back-dated by any amount, so there is no watermark. The state is one row per row of the
-    table in ``folder``, and each task adds up its own rows before they reach it. Each batch upserts the
-    totals that it changed, so a replay writes the same rows again.
+    Changes are back-dated by any amount, so no watermark could expire a total. The table in ``folder`` is the only
+    state: a batch's totals are added to the months that they touch, and published with the batch's number, so a
+    replay adds nothing.
     """
-    when = column(time_column)
-    groups = [*keys, "slice_start", "slice_end"]
-    sliced = changes.where(when.isNotNull()).select("*", F.inline(F.array(time_slice(when, frequency))))
-    totals = sliced.groupBy(*map(column, groups)).agg(
-        F.count("*").alias("row_count"),
-        *(F.sum(column(name)).alias(name) for name in amounts),
-        F.max(when).alias(f"last_{time_column}"),
-    )
-    table, by_month = StoredTable(changes.sparkSession, folder, [SLICE_MONTH]), with_slice_month(totals)
-
-    def upsert(batch: Batch) -> None:
+    when, latest = column(time_column), f"last_{time_column}"
+    groups = [*keys, "slice_start", "slice_end", SLICE_MONTH]
+    table = StoredTable(changes.sparkSession, folder, [SLICE_MONTH])
+
+    def added_up(parts: DataFrame) -> DataFrame:
+        sums = (F.sum(column(name)).alias(name) for name in ("row_count", *amounts))
+        return parts.groupBy(*map(column, groups)).agg(*sums, F.max(column(latest)).alias(latest))
+
+    def add(batch: Batch) -> None:
+        if batch.is_in(table):
+            return
         with ScratchFolder(table.history) as scratch:
-            table.upsert(store_batch(table.spark, batch.rows, scratch), [*groups, SLICE_MONTH])
+            arrived = store_batch(table.spark, added_up(batch.rows), scratch)
+            table.rewrite_keys(arrived, groups, lambda stored: added_up(stored.unionByName(arrived)), batch.progress)
 
-    table.create(by_month.schema)
-    return run.for_each_batch(by_month, upsert, "update")
+    sliced = changes.where(when.isNotNull()).select("*", F.inline(F.array(time_slice(when, frequency))))
+    month = F.trunc(F.col("slice_start").cast("date"), "month")
+    counted = sliced.withColumns({SLICE_MONTH: month, "row_count": F.lit(1), latest: when})
+    counted = counted.select(*map(column, [*groups, "row_count", *amounts, latest]))
+    table.create(added_up(counted).schema)
+    return run.for_each_batch(counted, add)

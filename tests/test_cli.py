@@ -100,6 +100,22 @@ def test_a_dictionary_drives_harvest_and_replication(spark, frame, tablecook, st
     assert_rows(stored("serving/lots").read(), [(1,), (1,), (2,)])
 
 
+def test_a_manifest_extract_takes_its_type_names_from_the_dictionary(spark, frame, tablecook, stored, tmp_path):
+    column = ("books", "app", "lots", "BASE TABLE", "seen", 1, "NO", "smalldatetime", None, None, None, 0)
+    stored("dictionary").rebuild(frame(DICTIONARY, [column]))
+    (tmp_path / "manifest").write_text("Operation|Server|Database|Table\nimport|books|books|lots\n")
+    assert tablecook("extract-manifest ~/manifest --root ~/lake --dictionary ~/dictionary") == 0
+    catalog = read_catalog(spark, str(tmp_path / "lake/schema/default/lots"))
+    assert_rows(catalog.select("data_type"), [("smalldatetime",)])
+
+
+def test_a_report_prints_all_its_rows_in_order(tablecook, stored, run_log, capsys):
+    stored("log").rebuild(run_log(*({"run_id": -number} for number in range(300))))
+    assert tablecook("report summary ~/log") == 0
+    first_fields = [line.split("\t")[0] for line in capsys.readouterr().out.splitlines()]
+    assert first_fields == ["run_id", *map(str, range(-299, 1))]
+
+
 def test_a_trailing_period_is_reprocessed(frame, tablecook, stored):
     days = [date(2024, 1, 1), date(2024, 1, 2)]
     stored("source").rebuild(frame("n INT, day DATE", [(2, day) for day in days]))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -16,8 +17,9 @@ from tablecook.plans.preview import cooked_schemas
 from tablecook.sources.catalog import CatalogColumn, read_catalog
 from tablecook.sources.metastore import TableName
 from tablecook.sources.paths import SharedPath
+from tablecook.sources.raw import RawFolder
 from tablecook.sources.rejects import Rejects
-from tests.support import Stopped, assert_rows, data_files, layout_of, write_lines
+from tests.support import Stopped, assert_rows, data_files, failing, fails_on_purpose, layout_of, write_lines
 
 VERSIONED = layout_of("a varchar, b varchar, v int, note varchar", keys=("B", "a"), version="V")
 
@@ -60,6 +62,31 @@ def test_times_are_compared_before_they_are_cut_to_days(cook, raw):
     assert_rows(table, [(1, date(2024, 1, 1), "late"), (1, date(2024, 1, 1), "late too")])
 
 
+def test_a_seventh_fractional_digit_decides_whatever_the_catalog_says(cook, raw):
+    write_lines(raw / "log", ["1|2024-01-01 00:00:00.1234561|stale", "1|2024-01-01 00:00:00.1234562|latest"])
+    _, table = cook(layout_of("id int, at datetime2, note varchar", keys=("id",), version="at"))
+    assert_rows(table.select("note"), [("latest",)])
+
+
+def test_decimals_take_any_exponent_and_the_chosen_digits(spark, tmp_path, database_name):
+    write_lines(tmp_path / "schema/columns", ["t|amount|1|YES|decimal||"])
+    write_lines(tmp_path / "raw/log", ["1e-10000", "-1e-99999999999", "0e99999", "1e10000", "12.5e-12"])
+    entry = ManifestEntry(hive_database=database_name, hive_table="t", raw_location="raw", schema_location="schema")
+    cook_table(spark, entry_spec(spark, entry, str(tmp_path), rules=Rules.RICH, digits=(20, 12)))
+    assert_rows(spark.table(str(entry.target)), [(0,), (0,), (0,), (None,), (Decimal("13e-12"),)])
+
+
+@pytest.mark.usefixtures("small_keys_are_heavy")
+@pytest.mark.parametrize("settings", [{}, {"by_folder": True, "current_snapshot": "day=1"}])
+def test_cooking_again_stores_no_short_line_twice(spark, cook, raw, tmp_path, settings):
+    write_lines(raw / "day=1/file", ["k||1|old", "k||2|new", "k||2|new", "short", "short"])
+    write_lines(raw / "day=2/file", ["j||1|only", "other"])
+    for _ in range(2):
+        assert_rows(cook(VERSIONED, **settings)[1].select("note"), [("new",), ("new",), ("only",)])
+    rejected = Rejects.beside(spark, str(tmp_path / "cooked")).read()
+    assert_rows(rejected.select("line_text"), [("short",), ("short",), ("other",)])
+
+
 def test_fields_bind_by_ordinal_and_short_lines_are_set_aside(spark, cook, raw, tmp_path):
     write_lines(raw / "log", ['"a|unlisted|1', "b||2|extra", "||", "c|3", ""])
     result, table = cook(FeedLayout((CatalogColumn("Order", 3, "int"), CatalogColumn("the name", 1, "varchar"))))
@@ -71,7 +98,7 @@ def test_fields_bind_by_ordinal_and_short_lines_are_set_aside(spark, cook, raw,
 
 
 def test_exactly_line_one_of_each_file_is_its_header(spark, cook, raw):
-    write_lines(raw / "plain", ["n,name", "1,x", "n,name"])
+    write_lines(raw / "plain.continued-2", ["n,name", "1,x", "n,name"])
     write_lines(raw / "blank header", ["", '2,"y, z"'])
     write_lines(raw / "only a header", ["wrong"])
     write_lines(raw / "long", ["n,name", *["3,filler"] * 3000])
@@ -156,6 +183,41 @@ def test_a_folder_column_that_the_catalog_lists_gets_its_type(cook, raw):
         assert_rows(table, [("x", 7)])
 
 
+def test_a_new_folder_is_never_taken_for_one_that_is_cooked(cook, raw):
+    def cook_with(folder):
+        write_lines(raw / folder / "file", [f"{folder}|1"])
+        return cook(layout_of("name varchar, batch int"), by_folder=True, partition_column="batch")[1]
+
+    cook_with("batch=7")
+    assert_rows(cook_with("batch=07"), [("batch=7", 7), ("batch=07", 7)])
+    with pytest.raises(SchemaMismatchError, match="batch=monday"):
+        cook_with("batch=monday")
+
+
+def test_a_change_log_survives_added_dropped_and_moved_columns(spark, frame, tmp_path, database_name):
+    entry = ManifestEntry(0, "import", "incremental", delta_column="v", unique_identifiers="id")
+    entry = replace(entry, hive_database=database_name, hive_table="t")
+    extract = entry.extract_spec(SharedPath.of(spark, str(tmp_path)))
+
+    def cooked():
+        assert cook_table(spark, entry_spec(spark, entry, str(tmp_path))).rows_rejected == 0
+        return spark.table(str(entry.target))
+
+    extract_table(spark, frame("id INT, a STRING, b STRING, v INT", [(1, "a1", '"b☺1', 1)]), extract)
+    extract_table(spark, frame("id INT, a STRING, b STRING, v INT, c STRING", [(2, "a2", "b2", 2, "c2")]), extract)
+    last = frame("c STRING, id INT, B STRING, v INT", [("c3", 3, "b3", 3)])
+    with fails_on_purpose():
+        extract_table(spark, failing(last), extract)
+    assert_rows(cooked(), [(1, "a1", '"b☺1', 1, None), (2, "a2", "b2", 2, "c2")])
+
+    extract_table(spark, last, extract)
+    expected = [(None, 1, '"b☺1', 1), ("c2", 2, "b2", 2), ("c3", 3, "b3", 3)]
+    for _ in ("before compaction", "after it"):
+        assert_rows(cooked(), expected)
+        assert_rows(RawFolder(spark, extract.raw_folder).read(last.schema), expected)
+        compact_log(spark, extract.raw_folder, entry_spec(spark, entry, str(tmp_path)).layout)
+
+
 def test_a_cook_that_stopped_while_publishing_is_completed(cook, raw, stop_before_move):
     write_lines(raw / "day=1/file", ["k||1|one"])
     cook(VERSIONED, by_folder=True, current_snapshot="day=1")

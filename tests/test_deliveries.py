@@ -1,12 +1,12 @@
 """The files below, damaged ones included, are made up for the tests. ``|`` stands for the raw separator."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
 from tablecook.errors import SettingError
 from tablecook.jobs import deliveries
-from tablecook.sources.archive import restore_files
+from tablecook.sources.archive import restore_files, restore_lines
 from tablecook.sources.rejects import Rejects
 from tests.support import assert_rows, data_files, layout_of, write_lines
 
@@ -35,7 +35,31 @@ def test_a_long_file_comes_back_in_pieces_that_read_as_one(spark, frame, tmp_pat
     assert_rows(deliveries.check_widths(spark, feed, CSV), [("day=1 + 1", "é.csv", 2, 9, 0, 0, "ok")])
 
 
-@pytest.mark.parametrize("place", [("..", "", "a"), ("f", "../up", "a"), ("f", "", "../a"), ("f", "", "_hidden")])
+def test_odd_names_come_back_and_none_is_taken_for_a_piece(spark, frame, tmp_path):
+    folders = ["", "_old", "day=b 10:00 50%", "day=", ".day=1"]
+    places = [*zip(folders, ["_late.txt", ".x", "10:00 %41+", "x.continued-2", "x._COPYING_"])]
+    lines = [("f", *place, NOON, *line) for place in places for line in enumerate(["code,sum", "a,1"], start=1)]
+    feed = str(restore_files(frame(ARCHIVE, lines), str(tmp_path)) / "f")
+    assert_rows(deliveries.check_widths(spark, feed, CSV), [(*place, 2, 1, 0, 0, "ok") for place in places])
+    assert_rows(deliveries.check_headers(spark, feed, CSV), [(*place, 2, "sum", "amount") for place in places])
+
+
+def test_deliveries_within_one_millisecond_keep_their_order(spark, frame, tmp_path):
+    times = {"day=z": NOON, "day=b 10:00": NOON + timedelta(microseconds=800)}
+    lines = [("f", folder, "a", time, line_no, "x,1") for folder, time in times.items() for line_no in (1, 2)]
+    feed = str(restore_files(frame(ARCHIVE, lines), str(tmp_path)) / "f")
+    assert_rows(deliveries.read_latest_delivery(spark, feed, CSV), [("day=b 10:00", "a", "x", "1")])
+
+
+def test_lines_are_restored_to_their_folders_beside_earlier_ones(spark, frame, tmp_path):
+    lines = frame(ARCHIVE, [("f", folder, "_a", NOON, 1, folder) for folder in ("", "day=1", "_old")])
+    for _ in range(2):
+        restore_lines(lines, str(tmp_path))
+    assert_rows(spark.read.text(str(tmp_path / "f"), recursiveFileLookup=True), [("",), ("day=1",), ("_old",)] * 2)
+    assert_rows(spark.read.text(str(tmp_path / "f/day=1")), [("day=1",)] * 2)
+
+
+@pytest.mark.parametrize("place", [("..", "", "a"), ("f", "../up", "a"), ("f", "", "../a")])
 def test_an_archive_cannot_write_outside_the_landing_zone(frame, tmp_path, place):
     with pytest.raises(SettingError):
         restore_files(frame(ARCHIVE, [(*place, NOON, 1, "x")]), str(tmp_path / "landing"))

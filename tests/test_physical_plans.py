@@ -5,16 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tablecook.operators.binding import cook_lines
-from tablecook.operators.keys import HEAVY_KEY_ROWS, MAX_BROADCAST_KEYS
+from tablecook.operators.binding import cook_lines, sort_out_lines
+from tablecook.operators.keys import HEAVY_KEY_ROWS, MAX_BROADCAST_KEYS, fan_out
 from tablecook.operators.repeats import split_repeats
 from tablecook.operators.versions import latest_per_key
 from tablecook.plans.cooking import CookSpec
-from tablecook.queries import checks, dictionary, estimates, exports, holdings, monitoring, replication
+from tablecook.queries import checks, dictionary, estimates, exports, holdings, monitoring, replication, tables
 from tablecook.session import defaults
 from tablecook.sources.lines import read_lines
 from tablecook.sources.metastore import TableName
 from tablecook.sources.paths import SharedPath
+from tablecook.workspace import Workspace
 from tests.support import data_folder, layout_of, plan_of, write_lines
 
 # Left to these, Spark would rescue a skewed plan on data this small.
@@ -52,6 +53,29 @@ def test_the_rows_of_a_heavily_repeated_key_stay_spread_over_the_tasks(spark, sk
     assert repeats.accepted.count() == 4 * HEAVY_KEY_ROWS
 
 
+def test_a_key_with_a_third_of_a_joins_result_is_split(spark, skewed):
+    partners = spark.range(30).selectExpr("bigint(NULL) AS key").union(spark.range(6 * HEAVY_KEY_ROWS))
+    share, total = largest_share(fan_out(skewed.withColumn("row", F.monotonically_increasing_id()), partners, ["key"]))
+    assert share < 0.3 and total == (60 + 4) * HEAVY_KEY_ROWS
+
+
+def test_after_its_first_pass_a_cook_scans_once_and_drops_stale_lines_before_the_shuffle(spark, tmp_path):
+    write_lines(tmp_path / "raw/log", ["1|1", "1|2", "short"])
+    spec = CookSpec(TableName("d", "t"), layout_of("id int, v int", keys=("id",), version="v"), "raw", "cooked")
+    scratch = SharedPath.of(spark, str(tmp_path / "scratch"))
+    cooked, short = map(plan_of, sort_out_lines(read_lines(spark, str(tmp_path / "raw")), spec, scratch))
+    assert (cooked + short).count("FileScan text") == 1
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", cooked)
+
+
+def test_the_joined_view_scans_only_the_days_of_open_periods_and_only_once(spark):
+    space = Workspace(spark)
+    tables.define_country_activity(space, str(data_folder()))
+    with defaults(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        (scan,) = re.findall(r"FileScan.*holding_changes.*", plan_of(spark.table(f"{space.database}.country_activity")))
+    assert "GreaterThanOrEqual(as_of_date" in scan and "LessThan(as_of_date" in scan
+
+
 @pytest.mark.parametrize(("versioned", "scans"), [({}, 1), ({"keys": ("id",), "version": "at"}, 2)])
 def test_a_cook_stays_in_the_jvm_and_splits_each_line_once_per_scan(spark, tmp_path, versioned, scans):
     write_lines(tmp_path / "log", ["1|2024-01-01 00:00:00|1.5"] * (HEAVY_KEY_ROWS + 1))

@@ -1,10 +1,11 @@
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tablecook.errors import DatabaseError
+from tablecook.errors import DatabaseError, StaleCopyError
+from tablecook.jobs.activity_log import ActivityLog
 from tablecook.jobs.replicate import CopyResult, Replicator, replicate_tables
 from tablecook.operators import runlog
 from tablecook.operators.compare import merge_effects
@@ -93,6 +94,28 @@ def test_a_restart_redoes_no_finished_day_and_sees_no_leftover_staging(spark, fr
     assert_rows(target.read(), [("a", "second", 1), ("b", "first", 1)])
 
 
+def test_a_late_copy_never_has_the_last_word(spark, frame, job, tmp_path):
+    reloading = job(StoredTable(spark, str(tmp_path / "serving")))
+    late, newest = (frame(SCHEMA, [("a", state, 1)]) for state in ("late", "newest"))
+    reloading.run(newest, DAYS[1])
+    with pytest.raises(StaleCopyError):
+        reloading.run(late, DAYS[0])
+    with fails_on_purpose():
+        reloading.catch_up({DAYS[0]: late, DAYS[1]: failing(newest)})
+    reloading.catch_up({DAYS[0]: late, DAYS[1]: newest})
+    assert_rows(reloading.target.read(), newest)
+
+
+def test_monthly_runs_are_logged_as_they_end_and_leave_no_gap(spark, frame, tmp_path):
+    plan, stored_log = Replication("s", "t", COLUMNS, frequency="monthly"), StoredTable(spark, str(tmp_path / "log"))
+    target, log = StoredTable(spark, str(tmp_path / "serving")), ActivityLog(spark, str(tmp_path / "log"))
+    for month in (1, 2, 3):
+        Replicator(spark, plan, target, str(tmp_path / "job"), log).run(frame(SCHEMA), date(2024, month, 13 + month))
+        assert stored_log.count() == month
+    assert_rows(stored_log.read().select("slice_start"), [(datetime(2024, month, 13),) for month in (1, 2, 3)])
+    assert_rows(runlog.coverage_gaps(stored_log.read()), [])
+
+
 def test_overlapping_runs_keep_their_staging_apart(frame, job, target, tmp_path):
     merging = job(target, keys=KEYS)
     quarterly = merging.stage(frame(SCHEMA, [("a", "quarterly", 1), ("b", "quarterly", 1)]), DAYS[0])

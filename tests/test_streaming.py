@@ -171,6 +171,28 @@ def test_an_older_copy_never_overwrites_a_newer_one(spark, frame, deliver, tmp_p
     assert_rows(Rejects.beside(spark, serving.path).read().select("state"), [("twice",)] * 2)
 
 
+def test_a_key_that_a_copy_repeats_in_a_later_batch_is_taken_back(spark, frame, deliver, tmp_path):
+    schema, serving = "id INT, state STRING, day INT", StoredTable(spark, str(tmp_path / "serving"))
+    first = frame(schema, [(1, "older", 1), (1, "twice", 2), (2, "twice", 2), (3, "once", 2), *[(4, "thrice", 2)] * 2])
+    second = frame(schema, [(1, "twice", 2), (2, "twice", 2), (4, "thrice", 2)])
+    deliver(lambda stream, run: merge_arrivals(stream, serving, ["id"], "day", run), first, second)
+    assert_rows(serving.read(), [(1, "older", 1), (3, "once", 2)])
+    assert_rows(Rejects.beside(spark, serving.path).read().select("state"), [("twice",)] * 4 + [("thrice",)] * 3)
+
+
+@pytest.mark.parametrize("follow", [raise_failure_alerts, keep_slice_states])
+def test_a_batch_of_attempts_reads_no_other_day(spark, run_log, run, tmp_path, follow):
+    for day in (datetime(2024, 1, 1), datetime(2024, 1, 2)):
+        # The files of the earlier day are damaged on purpose.
+        for file in tmp_path.glob("table*/*=2024-01-01/*.orc"):
+            file.write_text("unreadable")
+        attempt = run_log({"attempt_id": day.day, "status": "FailedExecution", "slice_start": day, "ended_at": day})
+        attempt.write.mode("append").parquet(str(tmp_path / "source"))
+        stream = spark.readStream.schema(attempt.schema).parquet(str(tmp_path / "source"))
+        follow(stream, str(tmp_path / "table"), run).awaitTermination()
+        assert StoredTable(spark, str(tmp_path / "table")).read([(day.date(),)]).first().attempt_id == day.day
+
+
 def test_totals_take_late_rows_and_count_no_batch_twice(spark, frame, deliver, tmp_path):
     schema, folder = "key INT, at TIMESTAMP_NTZ, amount INT", str(tmp_path / "totals")
     first = frame(schema, [(None, datetime(2024, 5, 20), 1), (1, datetime(2024, 5, 13), None)])
@@ -190,10 +212,10 @@ def test_each_failed_attempt_raises_one_alert(spark, run_log, deliver, tmp_path)
     def failure(attempt_id, **fields):
         return {"attempt_id": attempt_id, "status": "FAILEDEXECUTION", "ended_at": datetime(2024, 1, 3), **fields}
 
-    alerts = StoredTable(spark, str(tmp_path / "alerts"))
+    alerts = str(tmp_path / "alerts")
     first = run_log(failure(1), failure(1), failure(2, status="TimedOut"), failure(3, ended_at=None))
     deliver(lambda stream, run: raise_failure_alerts(stream, alerts, run), first, run_log(failure(1), failure(4)))
-    assert_rows(alerts.read().select("attempt_id"), [(1,), (4,)])
+    assert_rows(StoredTable(spark, alerts).read().select("attempt_id"), [(1,), (4,)])
 
 
 def test_a_late_attempt_raises_the_count_but_not_the_state(spark, run_log, deliver, tmp_path):
