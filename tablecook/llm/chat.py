@@ -92,7 +92,9 @@ class ChatTemplate:
     def __init__(self, ranks: bytes, settings: ChatSettings) -> None:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         reserved = {control: max(merges.values()) + 1 + place for place, control in enumerate(CONTROL_STRINGS)}
-        self._encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=reserved)
+        self._encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=reserved
+        )
         self._settings = settings
         self.start_id, self.end_id, self._newline_id = reserved[TURN_START], reserved[TURN_END], merges[b"\n"]
 
@@ -107,7 +109,8 @@ class ChatTemplate:
         for role, text in turns:
             # A role ends at the first line break, so it may hold none.
             header = self._encode(role.replace("%", "%25").replace("\n", "%0A"))
-            segments += [[self.start_id, *header, self._newline_id], self._encode(text), [self.end_id], [self._newline_id]]
+            opening = [self.start_id, *header, self._newline_id]
+            segments += [opening, self._encode(text), [self.end_id], [self._newline_id]]
         bounds = offsets_of([len(segment) for segment in segments])
         trained = 4 * np.flatnonzero([turn.role in self._settings.trained_roles for turn in turns])
         switches = np.zeros(bounds[-1], np.int64)
@@ -177,9 +180,11 @@ def format_conversations(turns: DataFrame, settings: ChatSettings = ChatSettings
             yield _formatted_batch(*zip(*pending))
 
     section = F.expr(f"coalesce(bigint(turn) div {settings.section_turns}, {2**63 - 1}) AS section")
-    rows = turns.select(F.col("conv_id").cast("long"), section, "turn", *(whole_text(name).alias(name) for name in Turn._fields))
+    texts = (whole_text(name).alias(name) for name in Turn._fields)
+    rows = turns.select(F.col("conv_id").cast("long"), section, "turn", *texts)
     ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns).drop("turn")
-    return ordered.mapInArrow(assemble, "conv_id BIGINT, section BIGINT, part BIGINT, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>")
+    columns = "conv_id BIGINT, section BIGINT, part BIGINT, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+    return ordered.mapInArrow(assemble, columns)
 
 
 def _audit(conv_id: int | None, parts: Iterable[tuple], template: ChatTemplate) -> dict:

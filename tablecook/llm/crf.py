@@ -45,7 +45,8 @@ class ChainModel(NamedTuple):
 
     def item_scores(self, chains: _Chains) -> np.ndarray:
         features = chains.features
-        scores = np.column_stack([Ragged(column[features.values], features.offsets).sums() for column in self.weights.T])
+        of_states = (Ragged(column[features.values], features.offsets) for column in self.weights.T)
+        scores = np.column_stack([weights.sums() for weights in of_states])
         scores[chains.firsts] += self.weights[-1]
         return scores
 
@@ -100,7 +101,7 @@ def fit_chain_model(
     for _ in range(passes):
         probabilities, transitions = _expectations(model, flat)
         errors = truth - probabilities
-        of_features = np.column_stack([np.bincount(flat.features.values, error[owners], len(names)) for error in errors.T])
+        of_features = np.transpose([np.bincount(flat.features.values, error[owners], len(names)) for error in errors.T])
         gradient = np.vstack([of_features, true_transitions - transitions, errors[flat.firsts].sum(axis=0)])
         direction = np.sign(gradient - penalty * model.weights)
         agreement = direction * last_direction

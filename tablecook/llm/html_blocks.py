@@ -16,7 +16,7 @@ INLINE_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 # The elements whose content is not markup, whatever it looks like.
-_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+_RAW_TEXT_ENDS = {tag: re.compile(rf"(?i)</{tag}[\s/>]|\Z") for tag in ("script", "style", "textarea", "title")}
 # The open elements that a start tag ends, since their end tags may be left out. Any block also ends a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -164,7 +164,8 @@ class _BlockBuilder:
             filled = [(len(data), element) for data, element in runs if not data.isspace()]
             linked = sum(size for size, element in filled if "a" in element.tags)
             first, last = filled[0][1], filled[-1][1]
-            self.blocks.append(Block(text, linked / sum(size for size, _ in filled), first if first is last else first.block_level))
+            link_share = linked / sum(size for size, _ in filled)
+            self.blocks.append(Block(text, link_share, first if first is last else first.block_level))
 
     def _break_text(self) -> None:
         if self._open[-1].is_seen:

@@ -99,7 +99,8 @@ def _blocks(anchored: DataFrame, block_shingles: int) -> DataFrame:
     families = key_sizes(anchored, ["anchor"], blocks, F.expr("bool_or(doc_id = anchor) AS has_anchor"))
     home = F.pmod(F.xxhash64("doc_id"), "blocks")
     members = look_up(anchored, families, ["anchor"]).withColumns({"block": home, "is_guest": F.lit(False)})
-    visits = families.selectExpr("*", "anchor AS doc_id", "explode(sequence(0, blocks - 1)) AS block", "true AS is_guest")
+    every_block = "explode(sequence(0, blocks - 1)) AS block"
+    visits = families.selectExpr("*", "anchor AS doc_id", every_block, "true AS is_guest")
     guests = visits.where(~F.col("has_anchor") | (F.col("block") != home))
     columns = ["doc_id", "anchor", "block", "blocks", "is_guest"]
     return members.select(columns).union(guests.select(columns))
@@ -135,18 +136,22 @@ def _cell_pairs(members: DataFrame, sets: DataFrame, similarity: Fraction) -> Da
     # The largest partner with which a set can link if this is their first common shingle.
     reach = F.expr(f"(n_shared - position) * {above + below} div {above} - n_shingles")
     units = postings.groupBy("shingle", "unit").agg(
-        F.min("n_shingles").alias("size"), F.max(reach).alias("reach"), F.max(reach - F.col("n_shingles")).alias("slack")
+        F.min("n_shingles").alias("size"),
+        F.max(reach).alias("reach"),
+        F.max(reach - F.col("n_shingles")).alias("slack"),
     )
     may_link = F.expr("""
         one.shingle = other.shingle AND one.unit <> other.unit
         AND one.size <= other.reach AND other.size <= one.reach AND one.slack + other.slack >= 0
     """)
     paired = units.where("slack >= 0").alias("one").join(units.alias("other"), may_link)
-    pairs = paired.selectExpr("least(one.unit, other.unit) AS one", "greatest(one.unit, other.unit) AS other").distinct()
+    in_order = "least(one.unit, other.unit) AS one", "greatest(one.unit, other.unit) AS other"
+    pairs = paired.selectExpr(*in_order).distinct()
     for side in ("one", "other"):
         spread = pairs.withColumn("block", F.explode(F.sequence(f"{side}.first", f"{side}.last"))).hint("rebalance")
         pairs = spread.withColumn(side, _cell(F.col(f"{side}.anchor"), F.col("block"), F.col(f"{side}.is_settled")))
-    return pairs.where("one.anchor <> other.anchor OR one.block <> other.block").selectExpr("array(one, other) AS cells")
+    apart = pairs.where("one.anchor <> other.anchor OR one.block <> other.block")
+    return apart.selectExpr("array(one, other) AS cells")
 
 
 def _joined_across(

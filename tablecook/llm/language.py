@@ -73,7 +73,8 @@ def _training_sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> Dat
     """Per language, the distinct texts with the least hashes, up to both bounds. Few more than these are shuffled."""
     texts = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), whole_text().alias("text"))
     counts = control_rows(texts.groupBy("lang").count(), "languages")
-    rates = report_frame(labelled.sparkSession, ((lang, max_texts / n) for lang, n in counts), "lang STRING, rate DOUBLE")
+    shares = ((lang, max_texts / count) for lang, count in counts)
+    rates = report_frame(labelled.sparkSession, shares, "lang STRING, rate DOUBLE")
     drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).join(F.broadcast(rates), "lang")
     chosen = drawn.where(F.when(F.col("draw") <= F.col("rate"), F.col("text").rlike(r"\p{L}"))).distinct()
     by_draw, size = Window.partitionBy("lang").orderBy("draw", "text"), F.octet_length("text")
@@ -132,7 +133,8 @@ class _Predictor:
         has_letter = pc.match_substring_regex(texts, r"\pL")
         shares = np.exp(tempered[:, :-1]) / np.exp(tempered).sum(axis=1, keepdims=True)
         best = pc.if_else(has_letter, self._languages.take(of_texts[:, :-1].argmax(axis=1)), UNDETERMINED)
-        return pa.StructArray.from_arrays([best, pc.if_else(has_letter, shares.max(axis=1), 0.0)], ["lang_pred", "score"])
+        score = pc.if_else(has_letter, shares.max(axis=1), 0.0)
+        return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -164,4 +166,5 @@ def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float
     """The rows whose language is identified with at least ``min_score``. It fills a null ``lang``; all else stays."""
     rows = documents.select(F.struct("*").alias("row"), _prediction(model).alias("found"))
     kept = rows.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
-    return kept.select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred")).alias("row")).select("row.*")
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
+    return kept.withColumn("row", labelled).select("row.*")

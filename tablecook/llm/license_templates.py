@@ -57,7 +57,8 @@ purpose, commercial or non-commercial, and by any means.
 
 def _gnu(family: str, short: str, version: str) -> tuple[str, ...]:
     name = f"GNU {family} Public License"
-    return _GNU.format(name=name, version=version), f"{name}, version {version}", f"Licensed under the {short}v{version}"
+    notice = _GNU.format(name=name, version=version)
+    return notice, f"{name}, version {version}", f"Licensed under the {short}v{version}"
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
@@ -89,5 +90,7 @@ _WORDINGS = {
 
 # Pairs of an SPDX identifier and one of its wordings.
 TEMPLATES = tuple(
-    (name, wording) for name, wordings in _WORDINGS.items() for wording in (*wordings, f"SPDX-License-Identifier: {name}")
+    (name, wording)
+    for name, wordings in _WORDINGS.items()
+    for wording in (*wordings, f"SPDX-License-Identifier: {name}")
 )

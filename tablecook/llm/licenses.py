@@ -35,10 +35,11 @@ def _passages(text: Column, is_license_file: Column) -> Column:
 
 
 def _term_frequencies(texts: DataFrame) -> DataFrame:
-    """For each row, in place of its ``text``: each ``term``, a word or a pair of words, and its damped ``frequency``."""
+    """In place of each row's ``text``: each ``term``, a word or a pair of words, and its damped ``frequency``."""
 
     def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.array_compact(F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))))
+        pairs = F.transform(words, lambda word, place: F.concat(word, F.lit(" "), F.get(words, place + 1)))
+        return F.concat(words, F.array_compact(pairs))
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[0-9]++(?:\.[0-9]++)*+|\p{L}++"), 0)
     terms = texts.withColumn("term", F.explode(let(words, with_pairs))).drop("text")
@@ -49,7 +50,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     """Per ``term``: its ``idf`` among the templates, and its ``uses``, the weights in their unit vectors."""
     rows = ((number, *template) for number, template in enumerate(templates))
     terms = _term_frequencies(report_frame(spark, rows, "template INT, license STRING, text STRING").coalesce(1))
-    terms = terms.withColumn("idf", 1 + F.log((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term")))))
+    having_term = F.count("*").over(Window.partitionBy("term"))
+    terms = terms.withColumn("idf", 1 + F.log((1 + len(templates)) / (1 + having_term)))
     weight = F.col("frequency") * F.col("idf")
     terms = terms.withColumn("share", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
     return terms.groupBy("term", "idf").agg(F.collect_list(F.struct("template", "license", "share")).alias("uses"))
@@ -69,8 +71,9 @@ def _matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosi
 
     # With the passage itself as template -1, the same sum gives its squared length.
     itself = "named_struct('template', -1, 'license', string(NULL), 'share', weight)"
-    products = terms.selectExpr("digest", KEY_ROWS, "weight", f"inline(array_append(coalesce(uses, array()), {itself}))")
-    dots = products.groupBy("digest", KEY_ROWS, "template", "license").agg(F.expr("round(sum(weight * share), 9) AS dot"))
+    uses = f"inline(array_append(coalesce(uses, array()), {itself}))"
+    products = terms.selectExpr("digest", KEY_ROWS, "weight", uses).groupBy("digest", KEY_ROWS, "template", "license")
+    dots = products.agg(F.expr("round(sum(weight * share), 9) AS dot"))
     nearest = dots.groupBy("digest", KEY_ROWS).agg(
         F.expr("max(struct(dot, license)) FILTER (WHERE template >= 0) AS best"),
         F.expr("sqrt(max(dot) FILTER (WHERE template < 0)) AS norm"),
@@ -82,9 +85,10 @@ def _matches(passages: DataFrame, templates: Sequence[tuple[str, str]], min_cosi
 
 def _inherited(files: DataFrame, scratch: Scratch) -> DataFrame:
     """Per ``directory``, with its number of files: the ``grant`` of the nearest licence file in or above it."""
-    grant = F.when(F.col("is_license_file") & F.col("match").isNotNull(), F.struct(F.size("directory").alias("depth"), "match", "path"))
+    grant = F.expr("if(is_license_file AND match IS NOT NULL, struct(size(directory) AS depth, match, path), NULL)")
     directories = scratch.keep(key_sizes(files, ["directory"], F.max(grant).alias("grant"))).rows
-    lineage = "explode_outer(transform(sequence(0, array_size(directory)), depth -> slice(directory, 1, depth))) AS ancestor"
+    ancestors = "transform(sequence(0, array_size(directory)), depth -> slice(directory, 1, depth))"
+    lineage = f"explode_outer({ancestors}) AS ancestor"
     below = directories.selectExpr("*", lineage)
     grants = key_sizes(below, ["ancestor"], F.expr("max(grant) FILTER (WHERE ancestor = directory) AS grant"))
     joined = look_up(below.select("directory", F.col(KEY_ROWS).alias("files"), "ancestor"), grants, ["ancestor"])

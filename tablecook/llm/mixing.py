@@ -69,7 +69,8 @@ class Mix:
         workspace = Workspace(documents.sparkSession)
         self._documents = documents
         self._hash = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _HASH_BITS).alias("hash")
-        self._sizes = workspace.keep(documents.select("doc_id", "source", word_count(whole_text()).alias("size"), self._hash)).rows
+        size = word_count(whole_text()).alias("size")
+        self._sizes = workspace.keep(documents.select("doc_id", "source", size, self._hash)).rows
 
         with Scratch(documents.sparkSession) as scratch:
             weighed = weigh(key_sizes(self._sizes, ["source"], F.sum("size").alias("source_size")))
@@ -89,7 +90,8 @@ class Mix:
 
     def _boundaries(self, searches: DataFrame, shift: int) -> DataFrame:
         """Divide each search's ``bucket``, and keep the part in which its ``budget`` ends, with what is left of it."""
-        inside = self._with_source(self._sizes, searches).where(F.shiftright("hash", shift + _BUCKET_BITS) == F.col("bucket"))
+        is_inside = F.shiftright("hash", shift + _BUCKET_BITS) == F.col("bucket")
+        inside = self._with_source(self._sizes, searches).where(is_inside)
         histogram = inside.groupBy("source", KEY_ROWS, "budget", F.shiftright("hash", shift).alias("bucket")).agg(
             F.sum("size").alias("words"), F.min("hash").alias("hash"), F.expr("min(hash) = max(hash) AS is_single")
         )

@@ -60,7 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, share_pieces: int = SHARE_PIEC
     def pack(share: pa.Table) -> pa.Table:
         return _placed(share, capacity, shares)
 
-    places = items.groupBy("share").applyInArrow(pack, "row_id BIGINT, sequence_id BIGINT, offset BIGINT, is_fixed BOOLEAN")
+    columns = "row_id BIGINT, sequence_id BIGINT, offset BIGINT, is_fixed BOOLEAN"
+    places = items.groupBy("share").applyInArrow(pack, columns)
     return stored.join(places, "row_id").select("piece.*", *PLACE_COLUMNS)
 
 

@@ -68,7 +68,8 @@ class InvertedFiles:
         rows = [self._rows[pivot] for pivot in pivots]
         own_ranks = np.repeat(np.arange(self._posted, dtype=np.uint16), [len(file) for file in rows])
         later = np.maximum(np.concatenate([self._ranks[pivot] for pivot in pivots]), own_ranks)
-        return self._posted * (self._posted + 1) - 2 * np.bincount(np.concatenate(rows), self._posted - later, self._count)
+        savings = np.bincount(np.concatenate(rows), self._posted - later, self._count)
+        return self._posted * (self._posted + 1) - 2 * savings
 
     def promise(self, ranking: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How large each row's inner product may be. Among rows of one length, that is the footrule's order."""

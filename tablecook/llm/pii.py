@@ -184,7 +184,8 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int, min_score: f
     def of_matches(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps)))
 
-    return F.when(text.rlike(recognizer.trigger), let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), of_matches))
+    proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
+    return F.when(text.rlike(recognizer.trigger), let(proposed, of_matches))
 
 
 def personal_spans(

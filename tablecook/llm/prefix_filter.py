@@ -63,7 +63,8 @@ def linked_labels(
     labels = labels.copy()
     for row in range(len(sizes) - 1):
         needed = -(-above * (sizes + sizes[row]) // (above + below))
-        is_open = (labels != labels[row]) & (sides != sides[row]) & (needed <= np.minimum(shared_sizes, shared_sizes[row]))
+        are_large_enough = needed <= np.minimum(shared_sizes, shared_sizes[row])
+        is_open = (labels != labels[row]) & (sides != sides[row]) & are_large_enough
         is_open[:row] = False
         for index in indexes:
             if is_open.any():

@@ -10,7 +10,8 @@ from tests.support import assert_rows
 def estimates(frame, pairs):
     sketched = frame("a STRING, b STRING", pairs).select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))
     one, other = F.col("a"), F.col("b")
-    measures = fingerprints.resemblance(one, other), fingerprints.containment(one, other), fingerprints.distinct_shingles(one)
+    likeness = fingerprints.resemblance(one, other), fingerprints.containment(one, other)
+    measures = *likeness, fingerprints.distinct_shingles(one)
     return sketched.select(*measures).collect()
 
 
@@ -20,7 +21,8 @@ def exact(pair):
 
 
 def test_small_sets_are_compared_exactly(frame):
-    pairs = [(random_text(seed, 60), with_edits(random_text(seed, 100), seed, seed)) for seed in range(8)] + [("A b", "a\nB")]
+    pairs = [(random_text(seed, 60), with_edits(random_text(seed, 100), seed, seed)) for seed in range(8)]
+    pairs.append(("A b", "a\nB"))
     assert estimates(frame, pairs) == [pytest.approx(exact(pair)) for pair in pairs]
 
 

@@ -31,7 +31,8 @@ def components_of(nodes, links):
 
 def groups_by_all_pairs(sets, similarity):
     pairs = combinations([key for key in sets if sets[key]], 2)
-    return components_of(sets, [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])])
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b])]
+    return components_of(sets, links)
 
 
 def tangled_corpus():
@@ -47,7 +48,9 @@ def tangled_corpus():
     return list(zip(generator.sample(range(-500, 500), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("similarity", "block_shingles", "heavy_rows"), [(0.8, 250_000, 50_000), (0.8, 700, 40), (0.55, 1500, 2)])
+@pytest.mark.parametrize(
+    ("similarity", "block_shingles", "heavy_rows"), [(0.8, 250_000, 50_000), (0.8, 700, 40), (0.55, 1500, 2)]
+)
 def test_groups_are_those_of_comparing_all_pairs(frame, monkeypatch, similarity, block_shingles, heavy_rows):
     monkeypatch.setattr(keys, "HEAVY_KEY_ROWS", heavy_rows)
     monkeypatch.setattr(shared_shingles, "MAX_HEAVY_SHINGLES", 100)
@@ -62,10 +65,12 @@ def test_groups_are_those_of_comparing_all_pairs(frame, monkeypatch, similarity,
 @settings(deadline=None, max_examples=200, database=None)
 @given(st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.sampled_from([50, 80, 100]))
 def test_the_filters_lose_no_link_within_a_block(sets, percent):
-    counts, similarity, ids = Counter(item for items in sets for item in items), Fraction(percent, 100), np.arange(len(sets))
-    shared = [sorted((item for item in items if counts[item] > 1), key=lambda item: (counts[item], item)) for items in sets]
+    counts = Counter(item for items in sets for item in items)
+    similarity, ids = Fraction(percent, 100), np.arange(len(sets))
+    rarest_first = [item for item, count in reversed(counts.most_common()) if count > 1]
+    shared = pa.array([[item for item in rarest_first if item in items] for items in sets], pa.list_(pa.int64()))
     sizes = np.array([len(items) for items in sets])
-    labels = linked_labels(Ragged.of_lists(pa.array(shared, pa.list_(pa.int64()))), sizes, ids, ids, similarity, orders=3)
+    labels = linked_labels(Ragged.of_lists(shared), sizes, ids, ids, similarity, orders=3)
     assert dict(enumerate(labels)) == groups_by_all_pairs(dict(enumerate(sets)), similarity)
 
 
@@ -73,12 +78,14 @@ def test_the_filters_lose_no_link_within_a_block(sets, percent):
 @given(st.lists(st.text("aAé \n\x0b\x1c", max_size=30), min_size=2, max_size=2))
 def test_hashed_shingles_overlap_as_the_words_do(texts):
     hashed, (one, other) = shingle_sets(pa.array(texts)), map(shingles_of, texts)
-    assert [*hashed.sizes, len(np.intersect1d(hashed.row(0), hashed.row(1)))] == [len(one), len(other), len(one & other)]
+    assert hashed.sizes.tolist() == [len(one), len(other)]
+    assert len(np.intersect1d(hashed.row(0), hashed.row(1))) == len(one & other)
 
 
 def test_components_of_a_long_path_a_star_and_a_cycle(spark, frame):
     path = random.Random(1).sample(range(100), 40)
-    links = [*zip(path, path[1:]), *((300, leaf) for leaf in range(200, 220)), (401, 402), (402, 400), (400, 401), (7000, 7000)]
+    star, cycle = [(300, leaf) for leaf in range(200, 220)], [(401, 402), (402, 400), (400, 401)]
+    links = [*zip(path, path[1:]), *star, *cycle, (7000, 7000)]
     least = components_of({node for link in links for node in link}, links)
     with Scratch(spark) as scratch:
         found = least_connected(frame("a BIGINT, b BIGINT", links), scratch)

@@ -19,13 +19,15 @@ TRIE = PieceTrie([b" a", b"ab", b"ba", b"aba", b" abab"])
 
 def prose(language, seed, length):
     generator = random.Random(seed)
-    return " ".join("".join(generator.choices(SYLLABLES[language].split(), k=generator.randint(1, 3))) for _ in range(length))
+    syllables = SYLLABLES[language].split()
+    return " ".join("".join(generator.choices(syllables, k=generator.randint(1, 3))) for _ in range(length))
 
 
 def segmentations(rest):
     if not rest:
         return [[]]
-    return [[piece, *more] for piece in TRIE.pieces if rest.startswith(piece) for more in segmentations(rest[len(piece) :])]
+    firsts = filter(rest.startswith, TRIE.pieces)
+    return [[piece, *more] for piece in firsts for more in segmentations(rest.removeprefix(piece))]
 
 
 def lattice_of(*words):
@@ -50,12 +52,14 @@ def test_the_lattice_sums_over_every_segmentation():
                 uses[piece] += count * weight / likelihoods[-1]
     lattice = lattice_of(*words)
     assert lattice.log_likelihoods(probabilities) == pytest.approx(np.log(likelihoods))
-    assert lattice.expected_counts(probabilities, list(words.values())) == pytest.approx([uses[each] for each in TRIE.pieces])
+    expected = [uses[piece] for piece in TRIE.pieces]
+    assert lattice.expected_counts(probabilities, list(words.values())) == pytest.approx(expected)
 
 
 def test_a_very_long_word_of_unlikely_pieces_is_scored_whole():
     length = 1000 * SPAN_BYTES
-    assert lattice_of("z" * length).log_likelihoods(np.full(len(TRIE.pieces), 1e-9)) == pytest.approx((length + 1) * math.log(1e-9))
+    likelihood = lattice_of("z" * length).log_likelihoods(np.full(len(TRIE.pieces), 1e-9))
+    assert likelihood == pytest.approx((length + 1) * math.log(1e-9))
 
 
 def test_unseen_texts_get_their_language(frame, model):
@@ -63,13 +67,16 @@ def test_unseen_texts_get_their_language(frame, model):
     rows += [(text.upper(), language) for text, language in rows]
     rows.append((prose("aa", 1, 20_000) + " " + prose("bb", 1, 60_000), "bb"))
     assert model.languages == list(SYLLABLES)
-    assert all(row.lang_pred == row.lang and 0.9 < row.score <= 1 for row in identify_languages(frame(LABELLED, rows), model).collect())
+    identified = identify_languages(frame(LABELLED, rows), model).collect()
+    assert all(row.lang_pred == row.lang and 0.9 < row.score <= 1 for row in identified)
 
 
 def test_texts_without_letters_are_undetermined_and_a_tie_has_a_low_score(frame, model):
-    rows = frame("text STRING, score STRING, found INT", [(text, "x", 1) for text in (None, None, "", " 12 €", "kalo mita")])
+    texts = None, None, "", " 12 €", "kalo mita"
+    rows = frame("text STRING, score STRING, found INT", [(text, "x", 1) for text in texts])
     expected = [(None, 1, "und", 0.0), (None, 1, "und", 0.0), ("", 1, "und", 0.0), (" 12 €", 1, "und", 0.0)]
-    *undetermined, tied = identify_languages(rows, model._replace(probabilities=model.probabilities[[0, 0, 0]])).collect()
+    all_alike = model._replace(probabilities=model.probabilities[[0, 0, 0]])
+    *undetermined, tied = identify_languages(rows, all_alike).collect()
     assert undetermined == expected and tied == ("kalo mita", 1, "aa", pytest.approx(1 / 3))
 
 
@@ -81,4 +88,5 @@ def test_the_filter_keeps_identified_rows_and_fills_missing_labels(frame, model)
 
 def test_empty_tables(frame, model):
     assert_rows(identify_languages(frame(LABELLED), model), [])
-    assert_rows(identify_languages(frame(LABELLED, [("ka", None)]), train_language_model(frame(LABELLED))), [("ka", None, "und", 0.0)])
+    untaught = train_language_model(frame(LABELLED))
+    assert_rows(identify_languages(frame(LABELLED, [("ka", None)]), untaught), [("ka", None, "und", 0.0)])

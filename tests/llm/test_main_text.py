@@ -18,7 +18,8 @@ LABELLED = "html STRING, main_text STRING"
 
 def labelled_page(seed):
     generator = random.Random(seed)
-    title, *paragraphs = main = [random_text(generator.random(), generator.randint(1, 50)) for _ in range(generator.randint(2, 7))]
+    lengths = [generator.randint(1, 50) for _ in range(generator.randint(2, 7))]
+    title, *paragraphs = main = [random_text(generator.random(), length) for length in lengths]
 
     def other(layout):
         return layout.format(random_text(generator.random(), generator.randint(1, 50))) * generator.randint(0, 2)
@@ -41,7 +42,8 @@ def uses_of(model, chain, states):
 
 @pytest.fixture(scope="module")
 def model(frame):
-    return train_extractor(frame(LABELLED, [*map(labelled_page, range(80)), (None, "x"), ("<nav>x</nav>", None)]), max_pages=60)
+    pages = [*map(labelled_page, range(80)), (None, "x"), ("<nav>x</nav>", None)]
+    return train_extractor(frame(LABELLED, pages), max_pages=60)
 
 
 @pytest.mark.parametrize(
@@ -65,7 +67,7 @@ def test_decoding_finds_the_best_of_all_labellings():
     model = ChainModel({"a": 0, "b": 1}, np.random.default_rng(1).normal(size=(6, 3)))
     chains = [[["a"], [], ["b"], ["a", "b"], ["b"]], [["b"]], [[], ["a"], ["a"]]]
     best = [
-        max(product(range(3), repeat=len(chain)), key=lambda states: (uses_of(model, chain, states) * model.weights).sum())
+        max(product(range(3), repeat=len(chain)), key=lambda path: np.vdot(uses_of(model, chain, path), model.weights))
         for chain in chains
     ]
     assert model.decode([[], *chains, []]).tolist() == [state for states in best for state in states]

@@ -25,7 +25,8 @@ def targets_by_hand(sizes):
     weights = {source: (3, 1, 2)[place % 3] for place, source in enumerate([*sorted(sizes.keys() - {None}), None])}
     full = {}
     while True:
-        per_weight = (1.5 * sum(sizes.values()) - sum(full.values())) / sum(weights[each] for each in sizes.keys() - full)
+        left = 1.5 * sum(sizes.values()) - sum(full.values())
+        per_weight = left / sum(weights[source] for source in sizes.keys() - full)
         shares = {source: per_weight * weights[source] for source in sizes.keys() - full}
         if not (above := {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}):
             return shares | full
@@ -41,7 +42,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(frame, request,
     for _, text, source in rows:
         sizes[source] += len(words_of(text))
     report = training_mix(frame(SCHEMA, rows)).report().collect()
-    assert_rows([row[:3] for row in report], [(doc_id, len(words_of(text)), sizes[source]) for doc_id, text, source in rows])
+    expected = [(doc_id, len(words_of(text)), sizes[source]) for doc_id, text, source in rows]
+    assert_rows([row[:3] for row in report], expected)
     for source, target in targets_by_hand(sizes).items():
         own = [row for row in report if row.source == source]
         assert [row.target for row in own] == pytest.approx([target] * len(own))
@@ -58,7 +60,8 @@ def test_a_larger_budget_keeps_what_a_smaller_one_took_however_the_rows_lie(fram
 
 def test_rows_are_repeated_whole_without_a_shuffle(frame):
     rows = [(1, "a b", None, 7, 8), (1, "a b", None, 7, 8), (2, None, None, None, None)]
-    mixed = Mix(frame(f"{SCHEMA}, copies INT, hash INT", rows), named_weights({None: 1}), share=5, max_epochs=2).documents()
+    documents = frame(f"{SCHEMA}, copies INT, hash INT", rows)
+    mixed = Mix(documents, named_weights({None: 1}), share=5, max_epochs=2).documents()
     assert_rows(mixed, rows * 2)
     assert "hashpartitioning" not in plan_of(mixed) and "Sort" not in plan_of(mixed)
 

@@ -22,7 +22,8 @@ def test_most_true_neighbours_are_found_by_reranking_a_share_of_the_rows(frame,
     generator = np.random.default_rng(2)
     matrix = generator.normal(size=(3000, 24))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    matrix = {"sphere": matrix, "uneven lengths": matrix * generator.lognormal(size=(3000, 1)), "off centre": matrix + 0.3}[shape]
+    lengths = generator.lognormal(size=(3000, 1))
+    matrix = {"sphere": matrix, "uneven lengths": matrix * lengths, "off centre": matrix + 0.3}[shape]
     vectors = frame(VECTORS, enumerate(matrix.tolist()))
     index = PermutationIndex.build(vectors, 10, IndexSettings(pivots=256, shard_rows=1000))
     found = index.search(vectors.where("vec_id % 2 = 0"), 10).collect()

@@ -78,7 +78,8 @@ def test_remembered_words_give_the_tokenizers_own_ids(name, monkeypatch):
 
 
 def test_only_long_documents_are_cut_and_every_row_is_placed(frame):
-    rows = [(1, None), (2, ""), (3, "a " * 4095), (4, "a " * 4096), (5, random_text(1, 3000)), (None, "x"), *[(6, "twice")] * 2]
+    rows = [(1, None), (2, ""), (3, "a " * 4095), (4, "a " * 4096), (5, random_text(1, 3000)), (None, "x")]
+    rows += [(6, "twice")] * 2
     packed = packing_plan(frame(f"{DOCUMENTS}, length INT, ids INT", [(*row, 0, 0) for row in rows])).collect()
     expected = []
     for doc_id, text in rows:
@@ -92,7 +93,8 @@ def test_only_long_documents_are_cut_and_every_row_is_placed(frame):
 def test_shares_lose_less_than_a_sequence_each(frame):
     generator = random.Random(2)
     lengths = [min(500, int(generator.expovariate(1 / 90)) + 1) for _ in range(2000)] + [77] * 1000
-    packed = pack_pieces(frame("length INT, offset STRING, row_id INT", [(n, "x", 0) for n in lengths]), 500, share_pieces=1000)
+    pieces = frame("length INT, offset STRING, row_id INT", [(length, "x", 0) for length in lengths])
+    packed = pack_pieces(pieces, 500, share_pieces=1000)
     assert packed.columns == ["length", "row_id", "sequence_id", "offset", "is_fixed"]
     sizes = sequence_sizes(packed.collect())
     assert sum(sizes) == sum(lengths) and max(sizes) <= 500 and len(sizes) <= sum(lengths) / 500 + 3
@@ -100,7 +102,8 @@ def test_shares_lose_less_than_a_sequence_each(frame):
 
 def test_assembled_sequences_hold_the_documents(frame):
     texts = dict(enumerate(["one two three", "four", "five six", "seven"]))
-    sequences = assemble_sequences(pack_pieces(token_pieces(frame(DOCUMENTS, texts.items()), PACKING_TOKENIZER, 6, 1), 6)).collect()
+    pieces = token_pieces(frame(DOCUMENTS, texts.items()), PACKING_TOKENIZER, max_length=6, end_id=1)
+    sequences = assemble_sequences(pack_pieces(pieces, 6)).collect()
     assert len(sequences) == 2
     for row in sequences:
         parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])

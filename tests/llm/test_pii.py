@@ -51,7 +51,7 @@ def test_base_spans_are_those_of_plain_regular_expressions(frame):
         spans = base_spans(text)
         listed = [":".join(map(str, span)) for span in spans]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest(), text
-        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [[span[0] for span in spans].count(kind) for kind in BASE_KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in BASE_KINDS)
         assert set(listed) <= set(row.spans.split(","))
 
 
@@ -95,7 +95,8 @@ def test_masking_merges_overlaps_and_leaves_all_else(frame):
 def test_very_long_runs_and_very_many_spans(frame):
     runs = " x ".join(["a" * 300_000, "1 " * 100_000, "9" * 100_000, "+1" + "(" * 100_000])
     texts = [f"{runs} x@{'a.' * 100_000}b", "é a@b.c " * 20_000]
-    assert_rows(mask_personal_data(frame(DOCUMENTS, enumerate(texts))), [(0, f"{runs} [EMAIL]"), (1, "é [EMAIL] " * 20_000)])
+    masked = mask_personal_data(frame(DOCUMENTS, enumerate(texts)))
+    assert_rows(masked, [(0, f"{runs} [EMAIL]"), (1, "é [EMAIL] " * 20_000)])
 
 
 def test_an_empty_table_and_a_column_named_like_the_result(frame):

@@ -25,7 +25,8 @@ def test_held_out_documents_get_their_language(spark):
 def test_the_index_finds_most_true_neighbours_of_the_embeddings(spark):
     vectors = read_table(spark, str(data_folder("sf0.1")), "embeddings")
     index = PermutationIndex.build(vectors, queries.NEIGHBOURS)
-    assert index.reranked_share < 0.3 and index.measure_recall(vectors.where("vec_id % 20 = 0"), queries.NEIGHBOURS) > 0.95
+    assert index.reranked_share < 0.3
+    assert index.measure_recall(vectors.where("vec_id % 20 = 0"), queries.NEIGHBOURS) > 0.95
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):
