@@ -7,7 +7,7 @@ text that has those shingles. That estimates overlaps and sizes, with an error o
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +25,9 @@ def fingerprint(text: str = "text", k: int = SKETCH_SIZE, shingle_words: int = S
     """The fingerprint of each whole value of a text column. It is empty for null and for a text without words."""
 
     @F.arrow_udf("array<bigint>")
-    def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for rows in text_slices(texts):
-                shingles = shingle_sets(texts[rows], shingle_words)
-                yield shingles.where(shingles.positions() < k).to_lists()
+    def sketch(texts: pa.Array) -> pa.Array:
+        sets = (shingle_sets(texts[rows], shingle_words) for rows in text_slices(texts))
+        return pa.concat_arrays([shingles.where(shingles.positions() < k).to_lists() for shingles in sets])
 
     return sketch(whole_text(text))
 
@@ -58,7 +56,8 @@ def merge_fingerprints(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SI
     hashes = parts.select(F.struct(*keys).alias("key"), F.explode_outer("fingerprint").alias("hash")).distinct()
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.asc_nulls_last("hash")))
     least = hashes.withColumn("place", place).where(F.col("place") <= k)
-    return least.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("fingerprint")).select("key.*", "fingerprint")
+    sketches = least.groupBy("key").agg(F.sort_array(F.collect_list("hash")).alias("fingerprint"))
+    return sketches.select("key.*", "fingerprint")
 
 
 def _comparable(own: Column, other: Column, k: int) -> Column:
