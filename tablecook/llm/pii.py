@@ -61,38 +61,41 @@ class Recognizer:
     """One kind of personal data.
 
     :param pattern: proposes the leftmost spans that do not overlap. One that fails ``is_valid`` is dropped.
-    :param trigger: a cheap pattern that every text with such a span matches.
+    :param trigger: a cheap pattern that every text with such a span matches. Each is tried only once.
     :param score: that of a valid span, before one of ``context_words`` or :data:`IMPERSONAL_WORDS` moves it.
     :param is_base: whether a valid span is reported however low its score.
     """
 
     kind: str
     pattern: str
-    trigger: str
     is_valid: Callable[[Column], Column]
     score: float
     context_words: tuple[str, ...]
     is_base: bool = False
+    trigger: str = "[0-9]"
 
 
 _CARD_WORDS = ("card", "credit", "debit", "visa", "mastercard", "amex", "carte", "karte", "tarjeta")
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax", "telefon", "téléphone", "teléfono")
-_SIXTEEN_DIGITS = r"(?:[0-9]{16}|[0-9]{4}(?:[\x20-][0-9]{4}){3})"
+
+
+def _beside_digits(number: str) -> str:
+    return rf"(?<=[0-9][\x20-]){number}(?![0-9])|(?<![0-9]){number}(?=[\x20-][0-9])"
+
 
 RECOGNIZERS = (
     Recognizer(
         "email",
         pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        trigger="@",
         is_valid=lambda match: F.lit(True),
         score=0.7,
         context_words=("email", "mail", "mailto", "contact", "courriel", "correo"),
         is_base=True,
+        trigger="@",
     ),
     Recognizer(
         "ip",
         pattern=r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-        trigger=r"\.[0-9]",
         is_valid=lambda match: match.rlike(r"\A(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?:\.|\z)){4}\z"),
         score=0.6,
         context_words=("ip", "ipv4", "address", "host", "client", "login"),
@@ -101,7 +104,6 @@ RECOGNIZERS = (
     Recognizer(
         "card",
         pattern=r"[0-9](?:[\x20-]?[0-9])++",
-        trigger="[0-9]",
         is_valid=_is_card,
         score=0.7,
         context_words=_CARD_WORDS,
@@ -110,7 +112,6 @@ RECOGNIZERS = (
     Recognizer(
         "phone",
         pattern=r"\+[0-9][\x20().0-9-]+[0-9]",
-        trigger=r"\+",
         is_valid=lambda match: _has_digits(match, 10, 15),
         score=0.6,
         context_words=_PHONE_WORDS,
@@ -119,24 +120,35 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[0-9]{1,3})?)\b",
-        trigger="[A-Z][0-9]",
         is_valid=passes_mod_97,
         score=0.8,
         context_words=("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),
     ),
-    # A card number next to other digits, such as its expiry date, with which it fails as one long number.
+    # Numbers next to other digits, such as a card's expiry date, with which they fail above as one long number.
     Recognizer(
         "embedded_card",
-        pattern=rf"(?<=[0-9][\x20-]){_SIXTEEN_DIGITS}(?![0-9])|(?<![0-9]){_SIXTEEN_DIGITS}(?=[\x20-][0-9])",
-        trigger=r"[0-9][\x20-][0-9]",
+        pattern=_beside_digits("[0-9]{14,19}"),
+        is_valid=passes_luhn,
+        score=0.6,
+        context_words=_CARD_WORDS,
+    ),
+    Recognizer(
+        "embedded_card",
+        pattern=_beside_digits(r"[0-9]{4}(?:[\x20-][0-9]{4}){3}"),
         is_valid=passes_luhn,
         score=0.4,
         context_words=_CARD_WORDS,
     ),
+    Recognizer(
+        "embedded_phone",
+        pattern=r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{3}\)?[\x20.-]?[0-9]{3}[.-][0-9]{4}(?=[\x20().-]++[0-9])",
+        is_valid=lambda match: _has_digits(match, 10, 15),
+        score=0.6,
+        context_words=_PHONE_WORDS,
+    ),
     Recognizer(
         "ssn",
         pattern=r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-        trigger="-[0-9]",
         is_valid=lambda match: ~match.rlike(r"\A(?:000|666|9)|-00-|-0000"),
         score=0.4,
         context_words=("ssn", "social security", "taxpayer"),
@@ -144,7 +156,6 @@ RECOGNIZERS = (
     Recognizer(
         "local_phone",
         pattern=r"(?<![0-9+(-])(?<![0-9][\x20.])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}\b",
-        trigger=r"[0-9][\x20.-][0-9]",
         is_valid=lambda match: _digits(match).rlike(r"\A[2-9]..[2-9]"),
         score=0.4,
         context_words=_PHONE_WORDS,
@@ -184,8 +195,7 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int, min_score: f
     def of_matches(matches: Column) -> Column:
         return F.when(F.size(matches) > 0, let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps)))
 
-    proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return F.when(text.rlike(recognizer.trigger), let(proposed, of_matches))
+    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), of_matches)
 
 
 def personal_spans(
@@ -196,8 +206,13 @@ def personal_spans(
     Positions count code points from 0, and the end is excluded. Spans of different kinds may overlap.
     """
 
+    def of_trigger(whole: Column, trigger: str) -> Column:
+        ranked = ((each, rank) for rank, each in enumerate(recognizers) if each.trigger == trigger)
+        kinds = F.array(*(_spans_of_kind(whole, each, rank, min_score) for each, rank in ranked))
+        return F.when(whole.rlike(trigger), F.flatten(F.array_compact(kinds)))
+
     def of_text(whole: Column) -> Column:
-        kinds = F.array(*(_spans_of_kind(whole, each, rank, min_score) for rank, each in enumerate(recognizers)))
+        kinds = F.array(*(of_trigger(whole, trigger) for trigger in sorted({each.trigger for each in recognizers})))
         return F.transform(F.sort_array(F.flatten(F.array_compact(kinds))), lambda span: span.dropFields("rank"))
 
     return let(text, of_text)

@@ -66,6 +66,7 @@ def test_checksums_confirm_and_context_decides(frame):
         "visa 4111 1111 1111 1111 12 29",
         "client 10.0.0.1",
         "version 10.0.0.1",
+        "+1 (202) 555-0101 4111111111111111 4111111111111112",
     )
     assert found == [
         [("iban", "DE89 3704 0044 0532 0130 00", 0.8)],
@@ -76,6 +77,7 @@ def test_checksums_confirm_and_context_decides(frame):
         [("embedded_card", "4111 1111 1111 1111", 0.7)],
         [("ip", "10.0.0.1", 0.9)],
         [("ip", "10.0.0.1", 0.3)],
+        [("embedded_phone", "+1 (202) 555-0101", 0.6), ("embedded_card", "4111111111111111", 0.6)],
     ]
 
 
