@@ -7,6 +7,8 @@ but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tablecook.llm.jaccard import drop_near_duplicates
 from tablecook.llm.language import keep_identified
 from tablecook.llm.pii import mask_personal_data
 from tablecook.llm.queries import language_model_of, packing_plan, training_mix
+from tablecook.session import build_session
 from tablecook.sources.tables import read_table
 from tablecook.workspace import Scratch, Workspace
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir)).rows
         return Workspace(spark).keep(last_stage(spark, docs, sf_dir)).rows
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Clean, mix and pack a corpus of documents.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the places of the packed pieces, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
