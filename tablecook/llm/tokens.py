@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tablecook.errors import SettingError
 from tablecook.llm.arrays import Ragged, offsets_of, ranges, text_slices
@@ -21,6 +24,7 @@ _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
 # A rare word that is one token. Put between words, it shows where the ids of each end.
 _DIVIDER = "~"
+_PLAIN_WORD = r"\A[A-Za-z]+[.,;:!?]*\z"
 
 
 def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.Array:
@@ -39,21 +43,18 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids[0]
     encoded = [pa.array([], _IDS)]
     for start in range(0, len(words), _WORDS_PER_CALL):
-        some = words[start : start + _WORDS_PER_CALL].to_pylist()
+        some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
         ids = _encode_each(tokenizer, [f" {_DIVIDER} ".join(some)]).flatten().to_numpy()
         offsets = np.concatenate([[0], np.flatnonzero(ids == divider), [len(ids)]])
         is_clear = len(offsets) == len(some) + 1
-        encoded.append(Ragged(ids, offsets).where(ids != divider).to_lists() if is_clear else _encode_each(tokenizer, some))
+        divided = Ragged(ids, offsets).where(ids != divider)
+        encoded.append(divided.to_lists() if is_clear else _encode_each(tokenizer, some))
     return pa.concat_arrays(encoded)
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
-    """Gives the tokenizer's ids of whole texts. Where words are encoded alone, a task encodes each only once."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not _encodes_words_alone(tokenizer):
-        return lambda texts: Ragged.of_lists(_encode_each(tokenizer, texts.to_pylist()))
-    ids_of = WordCache(lambda words: _encode_words(tokenizer, words))
+def _word_by_word(encode_words: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], Ragged]:
+    """An encoder of texts that passes each distinct word to ``encode_words`` only once."""
+    ids_of = WordCache(encode_words)
 
     def encode(texts: pa.Array) -> Ragged:
         distinct, words = split_words(texts)
@@ -63,6 +64,41 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
     return encode
 
 
+def _lowered_and_split(plain_words: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.ascii_lower(plain_words), "[^a-z]+", r" \0")
+
+
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    """Most of a tokenizer's time goes into normalizing and splitting. If all it does to a plain word is to
+    lower-case it and split its punctuation off, that is done in bulk here, and the parts go straight to its model.
+    """
+    bare = Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = WhitespaceSplit()
+    encode_parts = _word_by_word(partial(_encode_words, bare))
+    samples = ["I", "camelCase,", "Unbelievably?!", "END...;:"]
+    adds_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    if adds_words or encode_parts(_lowered_and_split(pa.array(samples))).to_lists() != _encode_each(tokenizer, samples):
+        return partial(_encode_words, tokenizer)
+
+    def encode(words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        of_plain = encode_parts(_lowered_and_split(words.take(plain))).to_lists()
+        ids = [of_plain, _encode_words(tokenizer, words.take(other))]
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([plain, other])))
+
+    return encode
+
+
+def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Ragged]:
+    """Gives the tokenizer's ids of whole texts. Where words are encoded alone, a task encodes each only once."""
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _encodes_words_alone(tokenizer):
+        return _word_by_word(_word_encoder(tokenizer))
+    return lambda texts: Ragged.of_lists(_encode_each(tokenizer, texts.to_pylist()))
+
+
 def _pieces(doc_ids: pa.Array, ids: Ragged, max_length: int, end_id: int) -> pa.RecordBatch:
     ended, sizes = np.insert(ids.values, ids.offsets[1:], end_id).astype("<u4", copy=False), ids.sizes + 1
     counts = -(-sizes // max_length)
