@@ -22,6 +22,7 @@ from tablecook.llm.arrays import Ragged, bounded_slices, offsets_of
 from tablecook.llm.columns import whole_text
 from tablecook.llm.crf import ChainModel, fit_chain_model
 from tablecook.llm.html_blocks import Block, Element, leaf_blocks
+from tablecook.llm.samples import bounded_sample
 
 BEFORE, MAIN, INSET, AFTER = STATES = range(4)
 _HTML_BYTES_AT_ONCE = 1 << 20
@@ -119,7 +120,7 @@ def train_extractor(labelled: DataFrame, max_pages: int = 1000) -> ChainModel:
     :param max_pages: the most pages to learn from. They are chosen by their hashes and fitted in one process.
     """
     pages = labelled.select(whole_text("html").alias("html"), whole_text("main_text").alias("main_text"))
-    sample = pages.where("html <> ''").orderBy(F.xxhash64("html", "main_text")).take(max_pages)
+    sample = bounded_sample(pages.where("html <> ''"), max_pages).collect()
     if not sample:
         raise NoDataError("there are no labelled pages to learn from")
     parsed = [(leaf_blocks(page.html), page.main_text) for page in sample]

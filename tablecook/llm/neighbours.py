@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tablecook.errors import SettingError
 from tablecook.llm.arrays import Ragged, offsets_of
 from tablecook.llm.permutations import InvertedFiles, as_matrix, lengths_of, nearest_pivots, spread_pivots
+from tablecook.llm.samples import bounded_sample
 from tablecook.workspace import Workspace
 
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, depth DOUBLE"
@@ -115,15 +116,14 @@ class PermutationIndex:
         """Index every row, and choose the share to rerank at which searches for ``k`` neighbours reach the recall."""
         usable = _usable(vectors)
         width = usable.agg(F.max(F.size("embedding"))).first()[0]
-        sampled = usable.orderBy(F.xxhash64("vec_id", "embedding"), "vec_id").limit(settings.sample_rows)
-        sample = Ragged.of_lists(sampled.toArrow()["embedding"])
-        matrix = as_matrix(sample, width) if width else np.zeros((1, 1))
+        sample = Ragged.of_lists(bounded_sample(usable, settings.sample_rows).toArrow()["embedding"])
+        matrix = as_matrix(sample, width) if len(sample.sizes) else np.zeros((1, width or 1))
         centre = matrix.mean(axis=0)
         pivots = spread_pivots(matrix - centre, settings.pivots)
 
         rows, measures = Workspace(vectors.sparkSession).keep(_with_rankings(_one_per_id(usable), pivots, centre))
         exhaustive = cls(rows, measures["rows"], centre, pivots, settings)
-        probes = rows.drop("ranking").orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.probe_rows)
+        probes = bounded_sample(rows.drop("ranking"), settings.probe_rows)
         true_neighbours = exhaustive._nearest(probes, settings.probe_rows, k)
         needed = true_neighbours.agg(F.percentile("depth", settings.recall)).first()[0]
         return replace(exhaustive, reranked_share=needed or 1.0)
