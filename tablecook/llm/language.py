@@ -72,7 +72,7 @@ def _fitted(trie: PieceTrie, texts: pa.Array, passes: int) -> np.ndarray:
 def _training_sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
     """Per language, the distinct texts with the least hashes, up to both bounds. Few more than these are shuffled."""
     texts = labelled.dropna(subset="lang").select(F.col("lang").cast("string"), whole_text().alias("text"))
-    counts = control_rows(texts.groupBy("lang").count(), "languages")
+    counts = control_rows(texts.groupBy("lang").agg(F.approx_count_distinct("text")), "languages")
     shares = ((lang, max_texts / count) for lang, count in counts)
     rates = report_frame(labelled.sparkSession, shares, "lang STRING, rate DOUBLE")
     drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).join(F.broadcast(rates), "lang")

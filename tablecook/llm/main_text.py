@@ -32,6 +32,7 @@ _BOILERPLATE_CUE = re.compile(
     r"|advertisement|sponsored|share this|read more|related|comments?|reply)\b"
 )
 _CUED_WORDS = 40
+_PAGE_TAGS = ("body", "html", "")
 
 
 def _may_be_article(element: Element) -> bool:
@@ -39,25 +40,47 @@ def _may_be_article(element: Element) -> bool:
     return element.zones <= ({"content", "header", "form"} if "content" in element.zones else set())
 
 
-def _core(blocks: Sequence[Block]) -> Element | None:
-    """The element whose own children hold the most unlinked text, preferably outside all named side parts."""
+def _home(block: Block) -> Element:
+    """The element of which the block is a direct part, like a paragraph of its ``div``."""
+    own = block.element.block_level
+    return own.container if own.end_block - own.first_block == 1 and own.tag != "td" else own
+
+
+def _prose_amounts(blocks: Sequence[Block]) -> Counter[Element]:
+    """The unlinked text of each element's direct parts. That in named side parts counts for next to nothing."""
     amounts: Counter[Element] = Counter()
     for block in blocks:
-        own = block.element.block_level
-        is_named_aside = block.element.zone not in ("none", "content") or not _may_be_article(block.element)
-        home = own.container if own.end_block - own.first_block == 1 else own
-        amounts[home] += len(block.text) * (1 - block.link_share) * (0.001 if is_named_aside else 1)
-    return max(amounts, key=amounts.get, default=None)
+        is_named_aside = block.element.zone not in ("none", "content")
+        discount = (0.001 if is_named_aside else 1) * (1 if _may_be_article(block.element) else 0.001)
+        amounts[_home(block)] += len(block.text) * (1.01 - block.link_share) * discount
+    return amounts
 
 
-def _headline(blocks: Sequence[Block]) -> int | None:
+def _headline(blocks: Sequence[Block], amounts: Counter[Element]) -> int | None:
     """The number of the block that is most likely the article's title, as opposed to the site's."""
-    merits = {
-        number: ("content" in block.element.zones, not block.link_share, "h1" in block.element.tags)
-        for number, block in enumerate(blocks)
-        if block.element.tags & {"h1", "h2"} and _may_be_article(block.element)
-    }
-    return max(merits, key=merits.get, default=None)
+
+    def merit(number: int) -> tuple:
+        block = blocks[number]
+        is_top_level = "h1" in block.element.tags
+        return "content" in block.element.zones, not block.link_share, is_top_level, amounts[_home(block)]
+
+    headings = (number for number, block in enumerate(blocks) if block.element.tags & {"h1", "h2"})
+    return max((number for number in headings if _may_be_article(blocks[number].element)), key=merit, default=None)
+
+
+def _has_cue(block: Block) -> bool:
+    return block.text.count(" ") < _CUED_WORDS and bool(_BOILERPLATE_CUE.search(block.text.lower()))
+
+
+def _opens_with_cue(element: Element | None, cues: Sequence[bool]) -> bool:
+    """Whether the element or one just around it starts with a cue, as comments do with their heading."""
+    for _ in range(2):
+        if element is None or element.tag in _PAGE_TAGS:
+            break
+        if cues[element.first_block]:
+            return True
+        element = element.container
+    return False
 
 
 def _kinship(landmark: Element | None, number: int, block: Block) -> str:
@@ -66,38 +89,51 @@ def _kinship(landmark: Element | None, number: int, block: Block) -> str:
         if landmark is None:
             break
         if landmark.holds(number):
-            return f"{up}/{min(block.element.block_level.depth - landmark.depth, 3)}/{landmark.tag in ('body', 'html', '')}"
+            down, is_whole_page = block.element.block_level.depth - landmark.depth, landmark.tag in _PAGE_TAGS
+            return f"{up}/{min(down, 3)}/{is_whole_page}"
         landmark = landmark.container
     return "far"
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of each block's features."""
-    core, headline = _core(blocks), _headline(blocks)
+    amounts, cues = _prose_amounts(blocks), [_has_cue(block) for block in blocks]
+    core, headline = max(amounts, key=amounts.get, default=None), _headline(blocks, amounts)
+    with_links = {_home(block) for block in blocks if block.link_share > 0.8}
     title = None if headline is None else blocks[headline].element.block_level
-    names_content = any("content" in block.element.zones for block in blocks)
+    # A name that wraps the whole page sets nothing aside.
+    zone_sizes = Counter(zone for block in blocks for zone in block.element.zones)
+    side_zones = {zone for zone, size in zone_sizes.items() if size < len(blocks)} - {"content", "header"}
     has_article = any("article" in block.element.tags and _may_be_article(block.element) for block in blocks)
 
     def features(number: int, block: Block) -> list[str]:
         element, words = block.element, block.text.count(" ") + 1
         tag, in_content, links = element.block_level.tag, "content" in element.zones, round(3 * block.link_share)
+        home, to_core = _home(block), _kinship(core, number, block)
+        to_title = "none" if title is None else _kinship(title, number, block)
         return [
             "bias",
             *(f"within={name}" for name in element.tags),
             *(f"zone={name}" for name in element.zones),
             f"tag={tag}",
+            f"aside={element.zone in side_zones}",
+            f"within_aside={bool(element.zones & side_zones)}",
             f"nearest={element.zone}",
             f"nearest={element.zone},{in_content},{tag == 'h1'}",
-            f"content={names_content},{in_content}",
+            f"content={'content' in zone_sizes},{in_content}",
             f"article={has_article},{'article' in element.tags}",
-            f"core={_kinship(core, number, block)}",
-            f"title={'none' if title is None else _kinship(title, number, block)}",
+            f"core={to_core}",
+            f"title={to_title}",
+            f"core,title={to_core[0]},{to_title[0]},{element.zone}",
+            f"prose={round(3 * (amounts[home] / amounts[core]) ** 0.5)},{element.zone == 'none'}",
+            f"beside_links={home in with_links},{home is core}",
+            f"under_cue={_opens_with_cue(home, cues)},{core.holds(number)}",
             f"after_title={None if title is None else number >= headline}",
             f"words={min(words.bit_length(), 7)}",
             f"links={links}",
             f"links={links},{tag}",
             f"sentence={block.text[-1] in '.!?…。'}",
-            f"cue={words <= _CUED_WORDS and bool(_BOILERPLATE_CUE.search(block.text.lower()))}",
+            f"cue={cues[number]},{in_content}",
         ]
 
     return [features(number, block) for number, block in enumerate(blocks)]
@@ -133,7 +169,8 @@ def main_texts(pages: Sequence[str], model: ChainModel, separator: str = " ") ->
     parsed = [leaf_blocks(html) for html in pages]
     states = model.decode([block_features(blocks) for blocks in parsed])
     is_main = Ragged(states == MAIN, offsets_of([len(blocks) for blocks in parsed]))
-    return [separator.join(block.text for block in compress(blocks, is_main.row(page))) for page, blocks in enumerate(parsed)]
+    kept = (compress(blocks, is_main.row(page)) for page, blocks in enumerate(parsed))
+    return [separator.join(block.text for block in blocks) for blocks in kept]
 
 
 def extract_main_text(pages: DataFrame, model: ChainModel, separator: str = " ") -> DataFrame:

@@ -87,7 +87,7 @@ def _search_shard(
     ids, matrix, rankings = _unpacked(shard.sort_by("vec_id"), width)
     files, lengths = InvertedFiles(rankings, pivot_count), lengths_of(matrix - centre)
     for query_id, vector, ranking in zip(*_unpacked(queries, width)):
-        by_promise = np.argsort(-files.promise(ranking, lengths), kind="stable")
+        by_promise = np.argsort(-files.promise(ranking, lengths))
         candidates = by_promise[ids[by_promise] != query_id][:reranked]
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = (matrix[candidates] * vector).sum(axis=1)
@@ -162,4 +162,5 @@ class PermutationIndex:
         asking = dealt(_with_rankings(queries, self.pivots), "block", blocks, "shard", shards).groupBy("shard", "block")
         found = asking.cogroup(dealt(self.rows, "shard", shards, "block", blocks).groupBy("shard", "block"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
-        return found.applyInArrow(search, _FOUND).select("query_id", rank, "vec_id", "score", "depth").where(F.col("rank") <= k)
+        ranked = found.applyInArrow(search, _FOUND).select("query_id", rank, "vec_id", "score", "depth")
+        return ranked.where(F.col("rank") <= k)

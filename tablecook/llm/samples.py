@@ -12,4 +12,5 @@ def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     A threshold on the hash comes first, or else every task would send ``most`` rows of its own.
     """
     draw = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
-    return rows.where(draw <= 2 * most / max(rows.count(), 1)).distinct().orderBy(draw).limit(most)
+    distinct_count = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    return rows.where(draw <= 2 * most / max(distinct_count, 1)).distinct().orderBy(draw).limit(most)
