@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from functools import cache, cached_property
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,19 +14,13 @@ from tablecook.functions.names import quote_name, quote_text
 from tablecook.sources.paths import ScratchFolder, SharedPath
 
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tablecook-")
-
-
 def shared_folder(spark: SparkSession) -> SharedPath:
-    """The folder that the cluster names in ``spark.checkpoint.dir``. A local session may go without."""
-    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if location is None:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise SettingError("set spark.checkpoint.dir to a folder that every executor can reach")
-        location = f"file:{_single_machine_folder()}"
-    return SharedPath.of(spark, location)
+    """The folder that the cluster names in ``spark.checkpoint.dir``. A local session may use its warehouse instead."""
+    if location := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return SharedPath.of(spark, location)
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise SettingError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return SharedPath.of(spark, spark.conf.get("spark.sql.warehouse.dir"))
 
 
 class KeptRows(NamedTuple):

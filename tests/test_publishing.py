@@ -142,6 +142,13 @@ def test_workspaces_lie_in_the_sessions_checkpoint_folder(spark):
     assert str(Workspace(spark).root.parent) == "file:" + spark.conf.get("spark.checkpoint.dir")
 
 
+def test_a_local_session_without_one_works_in_its_warehouse(spark):
+    warehouse = {"spark.sql.warehouse.dir": "file:/lake/warehouse"}
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf=warehouse, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert str(shared_folder(local)) == "file:/lake/warehouse"
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(SettingError, match="spark.checkpoint.dir"):
