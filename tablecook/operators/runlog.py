@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablecook.functions.calendar import Frequency, moment, months_before, seconds_between, trailing_period
 from tablecook.operators.graphs import reachable
 from tablecook.operators.intervals import uncovered_stretches
-from tablecook.operators.keys import join_on_keys, with_keys
+from tablecook.operators.keys import KEY_ROWS, join_on_keys, key_sizes, look_up
 
 DATASET = ["factory_id", "dataset"]
 SLICE = [*DATASET, "slice_start", "slice_end"]
@@ -43,10 +43,10 @@ def slice_states(attempts: DataFrame) -> DataFrame:
 def failed_runs(attempts: DataFrame, as_of: datetime, days: int = 1) -> DataFrame:
     """The attempts that failed in execution, for slices that ended in the last ``days`` and are still failed."""
     recent = known_at(attempts, as_of).where(F.col("slice_end") > moment(as_of - timedelta(days=days)))
-    still_failed = slice_states(recent).where(F.lower("slice_state").contains("failed"))
+    states = key_sizes(recent, SLICE, _of_last_attempt("slice_state"))
     shown = ["attempt_id", "factory_id", "job_name", "activity", "slice_start", "slice_end", "error_message"]
     failures = recent.where(F.lower("status").contains("failedexecution")).select(*shown, "dataset").distinct()
-    return with_keys(failures, still_failed, SLICE).select(*shown)
+    return look_up(failures, states, SLICE, where=F.lower("slice_state").contains("failed")).select(*shown)
 
 
 def _states_of_last_month(attempts: DataFrame, as_of: datetime) -> DataFrame:
@@ -77,8 +77,10 @@ def upstream_slices(attempts: DataFrame) -> DataFrame:
     failed = slice_states(attempts).where(_in_state("failed"))
     links = attempts.select(*job, "dataset", F.explode("input_datasets").alias("needs")).dropna(subset="needs")
     reached = reachable(failed.select(*job, "dataset", "slice_start", "slice_end"), links, job, "dataset")
-    produced = attempts.select(*job, "dataset").distinct().withColumn("new_state", F.lit("Waiting"))
-    return join_on_keys(reached, produced, [*job, "dataset"], "left").fillna({"new_state": "Ready"})
+    dataset = [*job, "dataset"]
+    produced = attempts.select(dataset).distinct().withColumn("new_state", F.lit("Waiting"))
+    states = join_on_keys(key_sizes(reached, dataset), produced, dataset, "left").fillna({"new_state": "Ready"})
+    return look_up(reached, states, dataset).drop(KEY_ROWS)
 
 
 def run_summaries(attempts: DataFrame) -> DataFrame:
