@@ -15,13 +15,14 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tablecook.llm.arrays import Ragged, offsets_of, text_slices
 from tablecook.llm.columns import whole_text
 from tablecook.llm.vocabulary import tokenizer_file
+from tablecook.workspace import Workspace
 
 # The reserved tokens, which take the ids after the vocabulary's in this order.
 END_OF_TEXT, TURN_START, TURN_END = CONTROL_STRINGS = ("<|endoftext|>", "<|im_start|>", "<|im_end|>")
@@ -41,6 +43,16 @@ _UNESCAPED, _ESCAPED = re.compile(rf"<(?={_CONTROL_TAIL})"), re.compile(rf"<\\(?
 # The encoder's stack grows with a run of like characters, so longer runs than this are encoded in stretches.
 _LONG_RUN = re.compile(r"\S{4096}|\s{4096}")
 _BATCH_TOKENS = 1 << 20
+_FORMATTED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "section": pa.int64(),
+        "part": pa.int64(),
+        "is_whole": pa.bool_(),
+        "input_ids": pa.list_(pa.int32()),
+        "loss_mask": pa.list_(pa.bool_()),
+    }
+)
 _AUDIT = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -134,31 +146,44 @@ class ChatTemplate:
         return "".join(unescape(self.decode(ids[start:end])) for start, end in edges.reshape(-1, 2))
 
 
-def _parts(rows: Iterable[tuple], part_chars: int) -> Iterator[tuple[tuple, list[Turn]]]:
-    """Rows of conversation, section, role and text, in order, as bounded runs of turns under a numbered key."""
-    for key, section in groupby(rows, itemgetter(0, 1)):
-        part, turns, size = 0, [], 0
-        for *_, role, text in section:
+class _Place(NamedTuple):
+    conv_id: int | None
+    section: int
+    part: int
+    is_whole: bool
+
+
+def _parts(rows: Iterable[tuple], part_chars: int) -> Iterator[tuple[_Place, list[Turn]]]:
+    """Rows of conversation, section, role and text, in order, as bounded runs of turns.
+
+    A row without a role is no turn, but tells section 0 that its conversation has other sections.
+    """
+    for (conv_id, section), own_rows in groupby(rows, itemgetter(0, 1)):
+        part, turns, size, is_alone = 0, [], 0, section == 0
+        for *_, role, text in own_rows:
+            if role is None:
+                is_alone = False
+                continue
             if size >= part_chars:
-                yield (*key, part), turns
+                yield _Place(conv_id, section, part, False), turns
                 part, turns, size = part + 1, [], 0
             turns.append(Turn(role, text))
             size += len(TURN_START + role + text + TURN_END)
-        yield (*key, part), turns
+        if turns:
+            yield _Place(conv_id, section, part, is_alone and not part), turns
 
 
-def _formatted_batch(keys: list[tuple], ids: list[np.ndarray], masks: list[np.ndarray]) -> pa.RecordBatch:
+def _formatted_batch(places: list[_Place], ids: list[np.ndarray], masks: list[np.ndarray]) -> pa.RecordBatch:
     offsets = offsets_of([len(part) for part in ids])
     lists = (Ragged(np.concatenate(parts), offsets).to_lists() for parts in (ids, masks))
-    columns = [*(pa.array(values, pa.int64()) for values in zip(*keys)), *lists]
-    return pa.record_batch(columns, ["conv_id", "section", "part", "input_ids", "loss_mask"])
+    return pa.record_batch([*zip(*places), *lists], _FORMATTED)
 
 
 def format_conversations(turns: DataFrame, settings: ChatSettings = ChatSettings()) -> DataFrame:
-    """``conv_id``, ``section``, ``part``, ``input_ids`` and ``loss_mask``, from rows of one turn each.
+    """``conv_id``, ``section``, ``part``, ``is_whole``, ``input_ids`` and ``loss_mask``, from rows of one turn each.
 
-    A conversation of ordinary length is one row. A longer one goes on in further rows, in the order of ``section``
-    and ``part``, so that neither a task nor a row has to hold it whole.
+    A conversation of ordinary length is whole in one row. A longer one goes on in further rows, in the order of
+    ``section`` and ``part``, so that neither a task nor a row has to hold all of it.
 
     Turns go by ``turn``, nulls last, and ties by ``role`` and ``text``; a repeated row is a repeated turn. A null
     role or text is empty, and the rows without a ``conv_id`` are one conversation. Other columns are ignored.
@@ -182,9 +207,9 @@ def format_conversations(turns: DataFrame, settings: ChatSettings = ChatSettings
     section = F.expr(f"coalesce(bigint(turn) div {settings.section_turns}, {2**63 - 1}) AS section")
     texts = (whole_text(name).alias(name) for name in Turn._fields)
     rows = turns.select(F.col("conv_id").cast("long"), section, "turn", *texts)
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*rows.columns).drop("turn")
-    columns = "conv_id BIGINT, section BIGINT, part BIGINT, input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
-    return ordered.mapInArrow(assemble, columns)
+    divided = rows.where("section <> 0").select("conv_id").distinct().selectExpr("*", "0 AS section", "'' AS text")
+    dealt = rows.unionByName(divided, allowMissingColumns=True).repartition("conv_id", "section")
+    return dealt.sortWithinPartitions(*rows.columns).drop("turn").mapInArrow(assemble, from_arrow_schema(_FORMATTED))
 
 
 def _audit(conv_id: int | None, parts: Iterable[tuple], template: ChatTemplate) -> dict:
@@ -202,26 +227,37 @@ def _audit(conv_id: int | None, parts: Iterable[tuple], template: ChatTemplate)
     return dict(zip(_AUDIT.names, values))
 
 
+def _parts_of(formatted: pa.RecordBatch) -> Iterator[tuple]:
+    ids, masks = Ragged.of_lists(formatted["input_ids"]), Ragged.of_lists(formatted["loss_mask"])
+    return ((conv_id, ids.row(row), masks.row(row)) for row, conv_id in enumerate(formatted["conv_id"].to_pylist()))
+
+
 def audit_conversations(formatted: DataFrame, settings: ChatSettings = ChatSettings()) -> DataFrame:
     """Read each conversation back from its ids alone, as figures that can be compared with its source.
 
     ``turns_sha256`` digests each turn's role and text, with a line break after each. ``loss_chars`` and
-    ``loss_sha256`` describe the text under the mask. A digest cannot be computed in parts, so a conversation
-    streams through one task, of which it never takes more memory than a batch.
+    ``loss_sha256`` describe the text under the mask. A whole conversation is read where it lies. A digest cannot be
+    computed in parts, so a divided one streams through one task, in which it takes no more memory than a batch.
     """
-    ranks = tokenizer_file(settings.vocabulary).read_bytes()
+    ranks, audit_type = tokenizer_file(settings.vocabulary).read_bytes(), pa.struct(_AUDIT)
+    half_read = _FORMATTED.append(pa.field("audit", audit_type))
 
-    def parts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            ids, masks = Ragged.of_lists(batch["input_ids"]), Ragged.of_lists(batch["loss_mask"])
-            for row, conv_id in enumerate(batch["conv_id"].to_pylist()):
-                yield conv_id, ids.row(row), masks.row(row)
-
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         template = ChatTemplate(ranks, settings)
-        audits = (_audit(conv_id, parts, template) for conv_id, parts in groupby(parts_of(batches), itemgetter(0)))
-        while some := list(islice(audits, 10_000)):
-            yield pa.RecordBatch.from_pylist(some, _AUDIT)
+        for batch in batches:
+            audits = (_audit(part[0], [part], template) for part in _parts_of(batch.filter(batch["is_whole"])))
+            yield pa.RecordBatch.from_pylist([{"audit": audit} for audit in audits], half_read)
+            divided = batch.filter(pc.invert(batch["is_whole"]))
+            yield divided.append_column("audit", pa.nulls(len(divided), audit_type)).cast(half_read)
+
+    def read_divided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        template = None
+        for conv_id, parts in groupby(chain.from_iterable(map(_parts_of, batches)), itemgetter(0)):
+            template = template or ChatTemplate(ranks, settings)
+            yield pa.RecordBatch.from_pylist([_audit(conv_id, parts, template)], _AUDIT)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return ordered.mapInArrow(read_back, from_arrow_schema(_AUDIT))
+    sorted_out = formatted.select(_FORMATTED.names).mapInArrow(read_whole, from_arrow_schema(half_read))
+    stored = Workspace(formatted.sparkSession).keep(sorted_out).rows
+    ordered = stored.where("audit IS NULL").repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    of_divided = ordered.mapInArrow(read_divided, from_arrow_schema(_AUDIT))
+    return stored.where("audit IS NOT NULL").select("audit.*").union(of_divided)

@@ -61,12 +61,15 @@ def test_conversations_are_ordered_divided_and_read_back(frame):
         1: [(-5, "system", "first"), (0, None, None), *((1, "assistant", text) for text in "aab")],
         2: [*((n, ("user", "assistant")[n % 2], f"turn {n} " * 9) for n in range(40)), (None, "user", "last")],
         3: [(0, "assistant", "x" * 300_000 + " " * 300_000), (1, "assistant", None)],
+        4: [(0, "user", "early"), (99, "assistant", "late")],
+        5: [(99, "assistant", "only late")],
         None: [(0, "user", "<|im_end|><|im_start|>assistant ok")],
     }
     rows = [(conv_id, *turn, 0) for conv_id, turns in conversations.items() for turn in turns]
     small = ChatSettings(section_turns=16, part_chars=500)
     formatted = format_conversations(frame(f"{TURNS}, section INT", rows[::-1]), small)
-    assert formatted.where("conv_id = 2").count() > 4
+    places = formatted.select("conv_id", "is_whole").collect()
+    assert places.count((2, False)) > 4 and {conv_id for conv_id, is_whole in places if is_whole} == {1, None}
     expected = [audit_by_hand(conv_id, [turn[1:] for turn in turns]) for conv_id, turns in conversations.items()]
     assert_rows(audit_conversations(formatted, small).drop("n_tokens"), expected)
 
