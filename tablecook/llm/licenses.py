@@ -115,11 +115,11 @@ def scan_licenses(
         passages = scratch.keep(found.withColumn("digest", F.unhex(F.sha2("passage", 256)))).rows
         noticed, plain = passages.where("digest IS NOT NULL"), passages.where("digest IS NULL")
         matches = scratch.keep(_matches(noticed, templates, min_cosine)).rows
-        judged = look_up(noticed.drop("passage"), matches, ["digest"]).unionByName(plain, allowMissingColumns=True)
-        judged = judged.groupBy("doc_id", "path").agg(F.max("match").alias("match"))
-        judged = scratch.keep(judged.select("*", is_license_file, directory)).rows
+        matched = look_up(noticed.drop("passage"), matches, ["digest"]).unionByName(plain, allowMissingColumns=True)
+        matched = matched.groupBy("doc_id", "path").agg(F.max("match").alias("match"))
+        matched = scratch.keep(matched.select("*", is_license_file, directory)).rows
 
-        placed = look_up(judged, scratch.keep(_inherited(judged, scratch)).rows, ["directory"])
+        placed = look_up(matched, scratch.keep(_inherited(matched, scratch)).rows, ["directory"])
         result = placed.selectExpr(
             "doc_id",
             "path",
