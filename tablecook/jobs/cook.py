@@ -18,7 +18,7 @@ from tablecook.jobs.runner import DEFAULT_WORKERS, Outcome, RunReport, now, run_
 from tablecook.operators.binding import cook_lines, sort_out_lines
 from tablecook.plans.cooking import CookSpec, FeedLayout, Rules
 from tablecook.plans.manifest import ManifestEntry
-from tablecook.sources.catalog import UNDECLARED_DIGITS, catalog_columns, read_catalog
+from tablecook.sources.catalog import UNDECLARED_DIGITS, catalog_columns, fetched_catalog, read_catalog
 from tablecook.sources.lines import read_folder_lines, read_lines, value_folders
 from tablecook.sources.paths import ScratchFolder, SharedPath
 from tablecook.sources.raw import RawFolder
@@ -201,6 +201,8 @@ def cook_entries(
     :param catalog: one column catalog for all entries, instead of the files at each entry's location.
     """
     started_at = now()
+    if catalog is not None:
+        catalog = fetched_catalog(catalog, {name for entry in entries for name in entry.catalog_names})
 
     def cook(entry: ManifestEntry) -> tuple[int, int]:
         spec = entry_spec(spark, entry, root, current_snapshot, catalog, rules, digits)

@@ -124,13 +124,14 @@ def sort_out_lines(lines: DataFrame, spec: CookSpec, scratch: SharedPath) -> Sor
         return SortedLines(cook_lines(lines, spec), short_lines(lines, spec.layout, "folder_value"))
     # With its own number, each short line is a group of one.
     as_landed = F.struct("file_path", "line_text", "folder_value", F.monotonically_increasing_id().alias("number"))
-    short = F.when(F.size("_fields") < spec.layout.width, as_landed).alias("_short")
+    if_short = F.when(F.size("_fields") < spec.layout.width, as_landed).alias("_short")
     split = lines.select("*", _fields(spec.layout))
-    bound = split.select(short, F.col("folder_value").alias("_folder"), *_field_texts(spec.layout))
+    bound = split.select(if_short, F.col("folder_value").alias("_folder"), *_field_texts(spec.layout))
     rows, keys, version = with_key_and_version(bound, spec.layout, spec.rules)
     groups = key_sizes(rows, ["_short", *(["_folder"] if spec.by_folder else []), *keys], F.max(version).alias(version))
-    notable = keep_rows(groups.where(F.col("_short").isNotNull() | is_heavy(F.col(KEY_ROWS))), scratch).rows
-    return SortedLines(
-        cook_lines(lines, spec, weighed=notable.where("_short IS NULL").drop("_short")),
-        notable.where("_short IS NOT NULL").select("_short.*").drop("number"),
-    )
+    is_short = F.col("_short").isNotNull()
+    notable, counts = keep_rows(groups.where(is_short | is_heavy(F.col(KEY_ROWS))), scratch, short=F.count("_short"))
+    # Told that there are none of a kind, Spark plans no scan, broadcast or shuffle for it.
+    heavy_keys = notable.where(~is_short & F.lit(counts["short"] < counts["rows"])).drop("_short")
+    short = notable.where(is_short & F.lit(counts["short"] > 0)).select("_short.*").drop("number")
+    return SortedLines(cook_lines(lines, spec, heavy_keys), short)

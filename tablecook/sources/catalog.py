@@ -82,13 +82,21 @@ def describe_schema(schema: StructType) -> tuple[CatalogColumn, ...]:
     return tuple(columns)
 
 
+def _of_tables(catalog: DataFrame, table_names: Iterable[str]) -> DataFrame:
+    return catalog.where(F.lower("table_name").isin([name.lower() for name in table_names]))
+
+
+def fetched_catalog(catalog: DataFrame, table_names: Iterable[str]) -> DataFrame:
+    """The rows of ``catalog`` for some tables, fetched at once so that looking each table up takes no Spark job."""
+    return catalog.sparkSession.createDataFrame(_of_tables(catalog, table_names).toArrow(), catalog.schema)
+
+
 def catalog_columns(catalog: DataFrame, *table_names: str) -> tuple[CatalogColumn, ...]:
     """The columns that ``catalog`` lists under any of a table's names, ignoring case.
 
     They come in ``row_no`` order if the catalog has that column, else in the order of their fields.
     """
-    own = catalog.where(F.lower("table_name").isin([name.lower() for name in table_names]))
-    described = own.select(
+    described = _of_tables(catalog, table_names).select(
         "row_no" if "row_no" in catalog.columns else "ordinal_position",
         F.struct(
             "column_name",

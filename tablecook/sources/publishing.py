@@ -16,13 +16,16 @@ process is killed among them, whoever opens the folder next completes them.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections.abc import Iterable
 from weakref import WeakValueDictionary
 
-from tablecook.errors import ConcurrentChangeError
+from tablecook.errors import ConcurrentChangeError, describe
 from tablecook.sources.paths import OwnFiles, ScratchFolder, SharedPath, for_each_path
 
+log = logging.getLogger(__name__)
+
 _WHOLE_FOLDER = ""
 _PENDING, _DONE, _UNDONE = "pending.json", "done.json", "undone.json"
 _own_files = OwnFiles()
@@ -30,6 +33,14 @@ _locks: WeakValueDictionary[str, threading.RLock] = WeakValueDictionary()
 _finding_lock = threading.Lock()
 
 
+def _free_own_files(replaced: SharedPath) -> None:
+    """The change has been made, so a failure to free space must not be taken for its failure."""
+    try:
+        _own_files.remove_from(replaced)
+    except Exception as error:
+        log.warning("replaced files stay in %s: %s", replaced, describe(error))
+
+
 class PublishedFolder:
     """A folder that only changes by complete, numbered changes."""
 
@@ -72,7 +83,7 @@ class PublishedFolder:
                 self._undo(entry, has_old)
                 raise
         if any(has_old.values()):
-            _own_files.remove_from(entry / "old")
+            _free_own_files(entry / "old")
         return last + 1
 
     def _last_number(self) -> int:
