@@ -6,7 +6,8 @@ in blocks of bounded size instead, within which :mod:`~tablecook.llm.prefix_filt
 1. Shingles are counted. Documents that share too few drop out, and twins, such as exact copies, become one set.
 2. Each set picks as its *anchor* the most typical set with which it shares a prefix shingle. The sets of one
    anchor are cut into blocks, and each block is joined with itself and the anchor. That *settles* the sets
-   connected with the anchor: they need no comparing with each other, whichever blocks they are in.
+   connected with the anchor: they need no comparing with each other, whichever blocks they are in. Where a large
+   group stays unsettled, as when its anchor is a mere excerpt of it, one of its own sets anchors it anew.
 3. The settled and the other sets of a block are its two *cells*. Any two cells that share a prefix shingle, and
    whose sizes and positions allow a link, are joined. So every link is found or is implied by those found.
 4. The links, fewer than the sets in each block, are closed into components.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +39,11 @@ from tablecook.workspace import Scratch, Workspace
 MAX_BROADCAST_IDS = 1_000_000
 # Each set weighs this much more than its shingles, which bounds the number of tiny sets in a block or a task.
 _SET_OVERHEAD = 64
+# Anchoring anew is tried this often, where a block has this many connected sets that its anchor does not settle.
+# Whatever is left after that costs more pairs of cells, but no link.
+_ANCHOR_ATTEMPTS = 4
+_GROUP_WORTH_AN_ANCHOR = 8
+_IS_LEFT_OPEN = "NOT is_settled AND blocks > 4"
 # Every step is stored, so its shuffle files are of no use once it has ended.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -100,9 +107,9 @@ def _blocks(anchored: DataFrame, block_shingles: int) -> DataFrame:
     home = F.pmod(F.xxhash64("doc_id"), "blocks")
     members = look_up(anchored, families, ["anchor"]).withColumns({"block": home, "is_guest": F.lit(False)})
     every_block = "explode(sequence(0, blocks - 1)) AS block"
-    visits = families.selectExpr("*", "anchor AS doc_id", every_block, "true AS is_guest")
+    visits = families.selectExpr("*", "anchor AS doc_id", "0 AS n_shared", every_block, "true AS is_guest")
     guests = visits.where(~F.col("has_anchor") | (F.col("block") != home))
-    columns = ["doc_id", "anchor", "block", "blocks", "is_guest"]
+    columns = ["doc_id", "n_shared", "anchor", "block", "blocks", "is_guest"]
     return members.select(columns).union(guests.select(columns))
 
 
@@ -121,6 +128,37 @@ def _joined_within(blocks: DataFrame, contents: DataFrame, similarity: Fraction,
     return blocks.join(contents, "doc_id").groupBy("anchor", "block").applyInArrow(join_block, schema)
 
 
+def _with_next_anchor(members: DataFrame) -> DataFrame:
+    """``members`` with a ``next_anchor`` for the unsettled ones, from the largest group among them, if it is large."""
+    groups = members.where(_IS_LEFT_OPEN).groupBy("anchor", "label").count()
+    largest = groups.groupBy("anchor").agg(
+        F.max(F.struct("count", "label")).alias("largest"), F.sum("count").alias(KEY_ROWS)
+    )
+    is_worth_it = ~F.col("is_settled") & (F.col("largest.count") >= _GROUP_WORTH_AN_ANCHOR)
+    next_anchor = F.when(is_worth_it, F.col("largest.label")).alias("next_anchor")
+    return look_up(members, largest, ["anchor"]).select(*members.columns, next_anchor)
+
+
+def _settled(
+    anchored: DataFrame, contents: DataFrame, settings: JaccardSettings, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each set's last block, in which ``anchor`` also tells the attempts apart, and the links found within blocks."""
+    placed, links = [], []
+    for attempt in range(1, _ANCHOR_ATTEMPTS + 1):
+        joined = _joined_within(_blocks(anchored, settings.block_shingles), contents, settings.ratio, settings.orders)
+        within, measures = scratch.keep(joined, open=F.count_if(F.expr(_IS_LEFT_OPEN)))
+        members, moving = within.where(~F.col("is_guest")), 0
+        if measures["open"] and attempt < _ANCHOR_ATTEMPTS:
+            decided, measures = scratch.keep(_with_next_anchor(members), moving=F.count("next_anchor"))
+            members, moving = decided.where("next_anchor IS NULL").drop("next_anchor"), measures["moving"]
+            anchored = decided.selectExpr("doc_id", "n_shared", "next_anchor AS anchor").dropna()
+        links.append(within.select("doc_id", "label"))
+        placed.append(members.withColumn("anchor", F.struct(F.lit(attempt).alias("attempt"), "anchor")))
+        if not moving:
+            break
+    return reduce(DataFrame.union, placed), reduce(DataFrame.union, links)
+
+
 def _cell(anchor: Column, block: Column, is_settled: Column) -> Column:
     return F.struct(anchor.alias("anchor"), block.alias("block"), is_settled.alias("is_settled"))
 
@@ -130,7 +168,7 @@ def _cell_pairs(members: DataFrame, sets: DataFrame, similarity: Fraction) -> Da
     above, below = similarity.as_integer_ratio()
     # Until they are paired, all settled cells of an anchor stand as one unit, however many they are.
     unit = "struct(anchor, is_settled, if(is_settled, 0, block) AS first, if(is_settled, blocks - 1, block) AS last)"
-    postings = members.join(sets, "doc_id").selectExpr(
+    postings = members.join(sets.drop("n_shared"), "doc_id").selectExpr(
         f"{unit} AS unit", "n_shingles", "n_shared", "posexplode(prefix) AS (position, shingle)"
     )
     # The largest partner with which a set can link if this is their first common shingle.
@@ -175,9 +213,7 @@ def _spanning_links(sets: DataFrame, settings: JaccardSettings, scratch: Scratch
     """Pairs of sets that connect exactly what all links connect."""
     similarity, orders = settings.ratio, settings.orders
     contents = sets.select("doc_id", "n_shingles", "commonness", "shared")
-    blocks = _blocks(scratch.keep(_anchored(sets)).rows, settings.block_shingles)
-    within = scratch.keep(_joined_within(blocks, contents, similarity, orders)).rows
-    members, links = within.where(~F.col("is_guest")), within.select("doc_id", "label")
+    members, links = _settled(scratch.keep(_anchored(sets)).rows, contents, settings, scratch)
     cell_pairs, measures = scratch.keep(_cell_pairs(members, sets, similarity))
     if not measures["rows"]:
         return links

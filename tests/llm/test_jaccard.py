@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tablecook.llm import shared_shingles
+from tablecook.llm import jaccard, shared_shingles
 from tablecook.llm.arrays import Ragged
 from tablecook.llm.components import least_connected
 from tablecook.llm.jaccard import JaccardSettings, drop_near_duplicates, near_duplicate_groups
@@ -62,6 +62,21 @@ def test_groups_are_those_of_comparing_all_pairs(frame, monkeypatch, similarity,
     assert_rows(groups, [(doc_id, len(sets[doc_id]), least[doc_id]) for doc_id in sets])
 
 
+def test_a_large_group_is_not_compared_block_by_block_even_if_an_excerpt_anchors_it(frame, monkeypatch):
+    def counted(*arguments):
+        pair_counts.append((pairs := cell_pairs(*arguments)).count())
+        return pairs
+
+    pair_counts, cell_pairs = [], jaccard._cell_pairs
+    monkeypatch.setattr(jaccard, "_cell_pairs", counted)
+    words = random_text(1, 150).split()
+    copies = [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 + 1 :]]) for n in range(300)]
+    documents = frame(DOCUMENTS, enumerate([*copies, " ".join(words[:75])]))
+    groups = near_duplicate_groups(documents, JaccardSettings(block_shingles=2500))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 300), (300, 1)])
+    assert pair_counts == [0]
+
+
 @settings(deadline=None, max_examples=200, database=None)
 @given(st.lists(st.frozensets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.sampled_from([50, 80, 100]))
 def test_the_filters_lose_no_link_within_a_block(sets, percent):
