@@ -26,6 +26,8 @@ from tablecook.llm.permutations import InvertedFiles, as_matrix, lengths_of, nea
 from tablecook.llm.samples import bounded_sample
 from tablecook.workspace import Workspace
 
+# A small index is divided too, so that several tasks search it.
+_FEWEST_SHARDS, _SMALLEST_SHARD = 8, 4096
 _FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE, depth DOUBLE"
 
 
@@ -35,7 +37,7 @@ class IndexSettings:
 
     :param pivots: how many pivots there are. Each vector is posted under its nearest eighth of them.
     :param sample_rows: the rows, chosen by hash, among which the pivots are found.
-    :param shard_rows: about how many vectors, and how many queries, a task holds.
+    :param shard_entries: about the most components and postings that a task holds, of rows and of queries.
     :param probe_rows: the rows whose true neighbours are found by brute force, to choose the share to rerank.
     :param recall: the share of those neighbours that must be among the reranked rows.
     :param min_reranked: the fewest rows that a query reranks in a shard, as a multiple of the neighbours wanted.
@@ -43,7 +45,7 @@ class IndexSettings:
 
     pivots: int = 1024
     sample_rows: int = 4096
-    shard_rows: int = 8192
+    shard_entries: int = 6_000_000
     probe_rows: int = 200
     recall: float = 0.98
     min_reranked: int = 5
@@ -63,8 +65,12 @@ def _one_per_id(vectors: DataFrame) -> DataFrame:
     return vectors.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
+def _posted(pivot_count: int) -> int:
+    return max(1, pivot_count // 8)
+
+
 def _with_rankings(vectors: DataFrame, pivots: np.ndarray, centre: np.ndarray | float = 0.0) -> DataFrame:
-    posted = max(1, len(pivots) // 8)
+    posted = _posted(len(pivots))
 
     @F.arrow_udf("binary")
     def ranking(embeddings: pa.Array) -> pa.Array:
@@ -143,8 +149,15 @@ class PermutationIndex:
         compared = exact.join(self.search(queries, k), ["query_id", "vec_id"], "left")
         return compared.agg(F.expr("coalesce(try_divide(count(rank), count(*)), 1D)")).first()[0]
 
+    def _division(self, query_count: int) -> tuple[int, int]:
+        """The numbers of shards and of blocks. Each row is sent once for each block, and each query for each shard."""
+        pivot_count, width = self.pivots.shape
+        most_rows = max(1, self.settings.shard_entries // (width + _posted(pivot_count)))
+        shards = max(1, math.ceil(self.count / most_rows), min(_FEWEST_SHARDS, self.count // _SMALLEST_SHARD))
+        return shards, max(1, math.ceil(query_count / most_rows))
+
     def _nearest(self, queries: DataFrame, query_count: int, k: int) -> DataFrame:
-        shards, blocks = (max(1, math.ceil(count / self.settings.shard_rows)) for count in (self.count, query_count))
+        shards, blocks = self._division(query_count)
         pivot_count, centre = len(self.pivots), self.centre
         share, fewest = self.reranked_share, self.settings.min_reranked * k
 

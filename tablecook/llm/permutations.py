@@ -15,6 +15,8 @@ _ROWS_AT_ONCE = 1024
 
 def as_matrix(vectors: Ragged, width: int) -> np.ndarray:
     """One row of doubles for each vector, cut or padded with zeros to ``width``."""
+    if np.all(vectors.sizes == width):
+        return vectors.values.reshape(-1, width).astype(np.float64)
     matrix, positions = np.zeros((len(vectors.sizes), width)), vectors.positions()
     inside = positions < width
     matrix[vectors.owners()[inside], positions[inside]] = vectors.values[inside]
@@ -55,7 +57,7 @@ class InvertedFiles:
         self._chance = self._posted / pivot_count * 2 / 3
         order = np.argsort(rankings.ravel(), kind="stable")
         cuts = offsets_of(np.bincount(rankings.ravel(), minlength=pivot_count))[1:-1]
-        self._rows = np.split(order // self._posted, cuts)
+        self._rows = np.split((order // self._posted).astype(np.int32), cuts)
         self._ranks = np.split((order % self._posted).astype(np.uint16), cuts)
 
     def footrule(self, ranking: np.ndarray) -> np.ndarray:

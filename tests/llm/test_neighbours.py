@@ -25,7 +25,7 @@ def test_most_true_neighbours_are_found_by_reranking_a_share_of_the_rows(frame,
     lengths = generator.lognormal(size=(3000, 1))
     matrix = {"sphere": matrix, "uneven lengths": matrix * lengths, "off centre": matrix + 0.3}[shape]
     vectors = frame(VECTORS, enumerate(matrix.tolist()))
-    index = PermutationIndex.build(vectors, 10, IndexSettings(pivots=256, shard_rows=1000))
+    index = PermutationIndex.build(vectors, 10, IndexSettings(pivots=256, shard_entries=56_000))
     found = index.search(vectors.where("vec_id % 2 = 0"), 10).collect()
 
     products = matrix @ matrix.T
