@@ -8,18 +8,20 @@ space, which makes that sum a product over words, and a task computes it once fo
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tablecook.frames import control_rows, report_frame
 from tablecook.llm.arrays import Ragged, bounded_slices, text_slices
+from tablecook.llm.batches import use_small_batches
 from tablecook.llm.columns import whole_text
 from tablecook.llm.lattice import Lattice, PieceTrie
 from tablecook.llm.vocabulary import tokenizer_file
@@ -108,25 +110,26 @@ def train_language_model(
     return LanguageModel(pieces, [row.lang for row in fitted], probabilities)
 
 
+def _word_scores(trie: PieceTrie, probabilities: np.ndarray, words: pa.Array) -> pa.Array:
+    scores = np.zeros((len(words), len(probabilities)))
+    for some, lattice in _lattices(trie, words):
+        scores[some] = np.column_stack([lattice.log_likelihoods(row) for row in probabilities])
+    return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(probabilities))
+
+
 class _Predictor:
     """A model at work in one task."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self._languages, self._trie = pa.array(model.languages), PieceTrie(model.pieces)
+        self._languages = pa.array(model.languages)
         # A last row stands for all scripts that the model has not learnt, and takes their texts' share of the score.
         other_scripts = _smoothed(np.array([not piece.isascii() for piece in model.pieces]))
-        self._probabilities = np.vstack([model.probabilities, other_scripts])
-        self._scores_of = WordCache(self._word_scores)
-
-    def _word_scores(self, words: pa.Array) -> pa.Array:
-        scores = np.zeros((len(words), len(self._probabilities)))
-        for some, lattice in _lattices(self._trie, words):
-            scores[some] = np.column_stack([lattice.log_likelihoods(row) for row in self._probabilities])
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), scores.shape[1])
+        probabilities = np.vstack([model.probabilities, other_scripts])
+        self._scores_of = WordCache(partial(_word_scores, PieceTrie(model.pieces), probabilities))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, words = split_words(pc.utf8_lower(texts))
-        of_words = self._scores_of(distinct).flatten().to_numpy().reshape(-1, len(self._probabilities))
+        of_words = self._scores_of(distinct).flatten().to_numpy().reshape(-1, len(self._languages) + 1)
         of_texts = np.column_stack([Ragged(scores[words.values], words.offsets).sums() for scores in of_words.T])
         # Words are not independent, as the model has it. Tempering keeps a mixed text from looking certain.
         tempered = (of_texts - of_texts.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words.sizes, 1))[:, None]
@@ -137,9 +140,11 @@ class _Predictor:
         return pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _with_prediction(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each whole ``row``, and what was ``found`` for it."""
+    row = F.struct("*").alias("row")
     if not model.languages:
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return documents.select(row, F.expr(f"struct('{UNDETERMINED}' AS lang_pred, 0D AS score) AS found"))
 
     @F.arrow_udf("lang_pred STRING, score DOUBLE")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -147,8 +152,9 @@ def _prediction(model: LanguageModel) -> Column:
         for texts in batches:
             yield from (predictor(texts[rows]) for rows in text_slices(texts))
 
+    use_small_batches(documents.sparkSession)
     # This keeps Spark from predicting once for a filter and again for the result.
-    return predict.asNondeterministic()(whole_text())
+    return documents.select(row, predict.asNondeterministic()(whole_text()).alias("found"))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -158,13 +164,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     by name. A null text, one without a letter, and any text under a model of no languages is ``und`` with score
     0. Every row stays, repeated or not, and so do its other columns; any of these two names is replaced.
     """
-    rows = documents.drop("lang_pred", "score").select(F.struct("*").alias("row"), _prediction(model).alias("found"))
-    return rows.select("row.*", "found.*")
+    return _with_prediction(documents.drop("lang_pred", "score"), model).select("row.*", "found.*")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows whose language is identified with at least ``min_score``. It fills a null ``lang``; all else stays."""
-    rows = documents.select(F.struct("*").alias("row"), _prediction(model).alias("found"))
+    rows = _with_prediction(documents, model)
     kept = rows.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))
     return kept.withColumn("row", labelled).select("row.*")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.llm.arrays import Ragged, run_offsets, scrambled, text_slices
+from tablecook.llm.batches import use_small_batches
 from tablecook.llm.words import shingle_sets
 from tablecook.operators import keys
 
@@ -134,6 +135,7 @@ def shingle_profiles(
     enough of them to reach ``similarity`` with anything, ``shared`` lists those, rarest first, and it has a
     ``twin_key``. Documents with one key, such as exact copies, link with each other and with the same others.
     """
+    use_small_batches(documents.sparkSession)
     heavy = _heavy_shingles(documents, document_count, width)
     tasks = max(1, math.ceil(text_bytes / TEXT_BYTES_PER_TASK))
 

@@ -16,6 +16,7 @@ from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from tablecook.errors import SettingError
 from tablecook.llm.arrays import Ragged, offsets_of, ranges, text_slices
+from tablecook.llm.batches import use_small_batches
 from tablecook.llm.columns import whole_text
 from tablecook.llm.vocabulary import tokenizer_file
 from tablecook.llm.words import WordCache, split_words
@@ -135,5 +136,6 @@ def token_pieces(documents: DataFrame, tokenizer: str | Path, max_length: int, e
             for rows in text_slices(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), max_length, end_id)
 
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY")

@@ -70,4 +70,6 @@ class WordCache:
         new_words = distinct.take(new)
         self._words = pa.concat_arrays([self._words, new_words])
         self._results = pa.concat_arrays([self._results, self._compute(new_words)])
+        # No later array fits where the outgrown ones were, so Arrow need not hold on to that memory.
+        pa.default_memory_pool().release_unused()
         return self._results.take(places)
