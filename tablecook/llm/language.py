@@ -168,7 +168,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows whose language is identified with at least ``min_score``. It fills a null ``lang``; all else stays."""
+    """The rows whose language is identified with at least ``min_score``. It fills a null ``lang``; all else stays.
+
+    A model of no languages has no grounds to reject a text, unless that has no letter.
+    """
+    if not model.languages:
+        return documents.where(whole_text().rlike(r"\p{L}"))
     rows = _with_prediction(documents, model)
     kept = rows.where((F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "found.lang_pred"))

@@ -85,6 +85,13 @@ def _unpacked(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return rows["vec_id"].to_numpy(), as_matrix(Ragged.of_lists(rows["embedding"]), width), rankings
 
 
+def _greatest_first(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of the ``count`` greatest values, in that order, with ties going to the earlier place."""
+    cut = max(0, len(values) - count)
+    great = np.flatnonzero(values >= np.partition(values, cut)[cut])
+    return great[np.argsort(-values[great], kind="stable")][:count]
+
+
 def _search_shard(
     queries: pa.Table, shard: pa.Table, pivot_count: int, centre: np.ndarray, k: int, reranked: int
 ) -> Iterator[tuple]:
@@ -93,7 +100,7 @@ def _search_shard(
     ids, matrix, rankings = _unpacked(shard.sort_by("vec_id"), width)
     files, lengths = InvertedFiles(rankings, pivot_count), lengths_of(matrix - centre)
     for query_id, vector, ranking in zip(*_unpacked(queries, width)):
-        by_promise = np.argsort(-files.promise(ranking, lengths))
+        by_promise = _greatest_first(files.promise(ranking, lengths), reranked + 1)
         candidates = by_promise[ids[by_promise] != query_id][:reranked]
         # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
         scores = (matrix[candidates] * vector).sum(axis=1)

@@ -90,3 +90,4 @@ def test_empty_tables(frame, model):
     assert_rows(identify_languages(frame(LABELLED), model), [])
     untaught = train_language_model(frame(LABELLED))
     assert_rows(identify_languages(frame(LABELLED, [("ka", None)]), untaught), [("ka", None, "und", 0.0)])
+    assert_rows(keep_identified(frame(LABELLED, [("ka", None), ("1", None)]), untaught), [("ka", None)])

@@ -40,7 +40,7 @@ def test_notices_are_found_anywhere_and_prose_is_left_alone(frame):
     notice = "This work is licensed under the GNU General Public License, version 3."
     cases += [(f"{filler}\n{notice}\n{filler}", "GPL-3.0"), ("All rights reserved.", RIGHTS_RESERVED)]
     cases += [("I lost my driving license in May.", None), ("License", None)]
-    cases += [(filler, None), ("", None), (None, None)]
+    cases += [(f"{MIT}\nx\n" * 20_000, "MIT"), (filler, None), ("", None), (None, None)]
     scanned = scan_licenses(frame(FILES, [(number, f"{number}.c", text) for number, (text, _) in enumerate(cases)]))
     assert_rows(scanned.select("doc_id", "license"), [(number, name) for number, (_, name) in enumerate(cases)])
 

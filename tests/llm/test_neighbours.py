@@ -46,5 +46,13 @@ def test_unusable_rows_ties_and_few_candidates(frame):
     assert index.measure_recall(queries, 2) == 1
 
 
+def test_among_many_copies_of_a_vector_the_least_ids_are_found(frame):
+    matrix = np.random.default_rng(3).normal(size=(900, 8))
+    matrix[::3] = 2
+    vectors = frame(VECTORS, enumerate(matrix.tolist()))
+    found = PermutationIndex.build(vectors, 3).search(vectors.where("vec_id = 3"), 3)
+    assert_rows(found, [(3, 1, 0, 32.0), (3, 2, 6, 32.0), (3, 3, 9, 32.0)])
+
+
 def test_an_empty_table(frame):
     assert_rows(PermutationIndex.build(frame(VECTORS), 5).search(frame(VECTORS, [(1, [1.0, 2.0])]), 5), [])
