@@ -48,9 +48,9 @@ def bounded_slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of non-null ``texts`` that hold about :data:`CHUNK_BYTES` each."""
-    return bounded_slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def text_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Slices of non-null ``texts`` that hold about ``chunk_bytes`` each."""
+    return bounded_slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
 
 
 class Ragged(NamedTuple):

@@ -25,13 +25,13 @@ from tablecook.llm.batches import use_small_batches
 from tablecook.llm.columns import whole_text
 from tablecook.llm.lattice import Lattice, PieceTrie
 from tablecook.llm.vocabulary import tokenizer_file
-from tablecook.llm.words import WordCache, split_words
+from tablecook.llm.words import CACHED_CHUNK_BYTES, WordCache, split_words
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 # The probability that every language spreads evenly over all pieces, so that no text is impossible.
 _SMOOTHING = 1e-3
-_LATTICE_BYTES = 256 << 10
+_LATTICE_BYTES = 128 << 10
 
 
 class LanguageModel(NamedTuple):
@@ -111,7 +111,7 @@ def train_language_model(
 
 
 def _word_scores(trie: PieceTrie, probabilities: np.ndarray, words: pa.Array) -> pa.Array:
-    scores = np.zeros((len(words), len(probabilities)))
+    scores = np.zeros((len(words), len(probabilities)), np.float32)
     for some, lattice in _lattices(trie, words):
         scores[some] = np.column_stack([lattice.log_likelihoods(row) for row in probabilities])
     return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(probabilities))
@@ -129,7 +129,7 @@ class _Predictor:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         distinct, words = split_words(pc.utf8_lower(texts))
-        of_words = self._scores_of(distinct).flatten().to_numpy().reshape(-1, len(self._languages) + 1)
+        of_words = self._scores_of(distinct).flatten().to_numpy().astype(float).reshape(-1, len(self._languages) + 1)
         of_texts = np.column_stack([Ragged(scores[words.values], words.offsets).sums() for scores in of_words.T])
         # Words are not independent, as the model has it. Tempering keeps a mixed text from looking certain.
         tempered = (of_texts - of_texts.max(axis=1, keepdims=True)) / np.sqrt(np.maximum(words.sizes, 1))[:, None]
@@ -150,7 +150,7 @@ def _with_prediction(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = _Predictor(model)
         for texts in batches:
-            yield from (predictor(texts[rows]) for rows in text_slices(texts))
+            yield from (predictor(texts[rows]) for rows in text_slices(texts, CACHED_CHUNK_BYTES))
 
     use_small_batches(documents.sparkSession)
     # This keeps Spark from predicting once for a filter and again for the result.

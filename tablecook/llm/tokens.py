@@ -19,7 +19,7 @@ from tablecook.llm.arrays import Ragged, offsets_of, ranges, text_slices
 from tablecook.llm.batches import use_small_batches
 from tablecook.llm.columns import whole_text
 from tablecook.llm.vocabulary import tokenizer_file
-from tablecook.llm.words import WordCache, split_words
+from tablecook.llm.words import CACHED_CHUNK_BYTES, WordCache, split_words
 
 _IDS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 256
@@ -133,7 +133,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | Path, max_length: int, e
         encode = None
         for batch in batches:
             encode = encode or text_encoder(Tokenizer.from_str(definition))
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], CACHED_CHUNK_BYTES):
                 yield _pieces(batch["doc_id"][rows], encode(batch["text"][rows]), max_length, end_id)
 
     use_small_batches(documents.sparkSession)

@@ -13,6 +13,8 @@ from tablecook.llm.arrays import Ragged, offsets_of, ranges, scrambled
 
 SHINGLE_WORDS = 5
 MAX_CACHED_BYTES = 48 << 20
+# Work that goes through a cache gains nothing from large chunks, so it takes this much text at a time.
+CACHED_CHUNK_BYTES = 1600 << 10
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
@@ -64,7 +66,10 @@ class WordCache:
         if self._words is None or self._words.nbytes + self._results.nbytes > MAX_CACHED_BYTES:
             self._words, self._results = distinct, self._compute(distinct)
             return self._results
-        places = pc.index_in(distinct, self._words).fill_null(-1).to_numpy().copy()
+        # The known words are looked up among the given ones, whose hash table is much the smaller.
+        among_given = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[among_given.drop_null().to_numpy()] = pc.indices_nonzero(among_given.is_valid()).to_numpy()
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
         new_words = distinct.take(new)
