@@ -66,9 +66,11 @@ class StoredTable(PublishedFolder):
 
     def definition(self) -> Definition | None:
         """The table's definition, or None if there is no table yet."""
-        self.settle()
-        if saved := Definition.load(self.path):
-            return saved
+        # Every change replaces the saved definition, so it is missing for a moment while another thread publishes.
+        with self._renaming:
+            self.settle()
+            if saved := Definition.load(self.path):
+                return saved
         if self.name and self.spark.catalog.tableExists(str(self.name)):
             return Definition.of(self.spark.table(str(self.name)).schema, self.partition_by)
         return Definition.of_files(self.spark, self.path)
