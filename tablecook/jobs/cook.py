@@ -18,7 +18,7 @@ from tablecook.jobs.runner import DEFAULT_WORKERS, Outcome, RunReport, now, run_
 from tablecook.operators.binding import cook_lines, sort_out_lines
 from tablecook.plans.cooking import CookSpec, FeedLayout, Rules
 from tablecook.plans.manifest import ManifestEntry
-from tablecook.sources.catalog import UNDECLARED_DIGITS, catalog_columns, fetched_catalog, read_catalog
+from tablecook.sources.catalog import UNDECLARED_DIGITS, catalog_columns, fetched_catalog, read_catalog, without_gaps
 from tablecook.sources.lines import read_folder_lines, read_lines, value_folders
 from tablecook.sources.paths import ScratchFolder, SharedPath
 from tablecook.sources.raw import RawFolder
@@ -47,7 +47,9 @@ def cooked_table(spark: SparkSession, spec: CookSpec) -> StoredTable:
 
 
 def layout_in(raw: RawFolder, layout: FeedLayout) -> FeedLayout:
-    """``layout``, with quoting turned on if the raw folder says that its files use it."""
+    """``layout`` as the raw folder's own notes amend it: its files may use quoting, and hold no unlisted field."""
+    if raw.is_quoted() and raw.aligned_columns(layout.places) == tuple(map(str.lower, layout.names)):
+        layout = replace(layout, columns=without_gaps(layout.columns))
     return replace(layout, quoted=raw.is_quoted() or layout.quoted)
 
 
@@ -180,7 +182,8 @@ def entry_spec(
     if catalog is None:
         catalog = read_catalog(spark, str(lake.resolve(entry.catalog_path)), entry.separator)
     listed = catalog_columns(catalog, *entry.catalog_names)
-    if rules == Rules.RICH and (undeclared := [each.name for each in listed if each != each.with_digits(digits)]):
+    undeclared = [each.name for each in listed if each != each.with_digits(digits)]
+    if undeclared and Rules(rules).keeps_source_types:
         log.warning("the catalog of %s gives no digits for %s; using DECIMAL%s", entry.target, undeclared, digits)
     return entry.cook_spec(lake, tuple(each.with_digits(digits) for each in listed), current_snapshot, rules)
 

@@ -29,7 +29,10 @@ def cooked_type(data_type: Column) -> Column:
 
 def cooked_value(entry: CatalogColumn, rules: Rules, date_format: str | None = None) -> Column:
     """The typed value of the text column that ``entry`` describes, under the same name."""
-    if rules == Rules.RICH:
+    if rules == Rules.LOSSLESS and entry.data_type in _FLOATING_TYPES:
+        number = F.expr(conversions.read_double(quote_name(entry.name)))
+        return number.cast(_FLOATING_TYPES[entry.data_type]).alias(entry.name)
+    if Rules(rules).keeps_source_types:
         return F.expr(_exact_value(entry, date_format)).alias(entry.name)
     text, legacy = quote_name(entry.name), rules == Rules.LEGACY
     match COOKED_TYPES.get(entry.data_type):

@@ -18,14 +18,20 @@ class Rules(StrEnum):
 
     ``standard`` makes int, double and date columns, with 0 for bad numbers, and leaves the rest as text.
     ``rich`` also makes exact decimals, 64-bit integers, booleans and timestamps, with null for bad text.
+    ``lossless`` is ``rich`` in which NaN and the infinities are numbers too, so extracted values come back.
     ``legacy`` reproduces an older loader, flaws included, so that a migration can match its tables: keys
     are joined by commas, versions compare as text, signed integers become 0 and afternoons become null.
     """
 
     STANDARD = "standard"
     RICH = "rich"
+    LOSSLESS = "lossless"
     LEGACY = "legacy"
 
+    @property
+    def keeps_source_types(self) -> bool:
+        return self in (Rules.RICH, Rules.LOSSLESS)
+
 
 @dataclass(frozen=True)
 class FeedLayout:

@@ -82,6 +82,11 @@ def describe_schema(schema: StructType) -> tuple[CatalogColumn, ...]:
     return tuple(columns)
 
 
+def without_gaps(columns: Iterable[CatalogColumn]) -> tuple[CatalogColumn, ...]:
+    """The columns in the given order, with their ordinals counted from 1."""
+    return tuple(entry._replace(ordinal=ordinal) for ordinal, entry in enumerate(columns, start=1))
+
+
 def _of_tables(catalog: DataFrame, table_names: Iterable[str]) -> DataFrame:
     return catalog.where(F.lower("table_name").isin([name.lower() for name in table_names]))
 
