@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from calendar import monthrange
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from enum import StrEnum
@@ -91,6 +92,14 @@ def slice_of_day(day: date, frequency: str) -> Period:
     return Period(first_month + offset, months_before(first_month, -_MONTHS[frequency]) + offset)
 
 
+def slices_spanning(days: Collection[date], frequency: str) -> list[Period]:
+    """Every slice from that of the first of ``days`` to that of the last, in order."""
+    slices, last = [slice_of_day(min(days), frequency)] if days else [], max(days, default=None)
+    while slices and slices[-1].end <= last:
+        slices.append(slice_of_day(slices[-1].end, frequency))
+    return slices
+
+
 def time_slice(
     when: Column, frequency: str, anchor: date = SLICE_ANCHOR, offset_days: int = SLICE_OFFSET_DAYS
 ) -> Column:

@@ -40,6 +40,11 @@ def slice_states(attempts: DataFrame) -> DataFrame:
     return attempts.groupBy(*SLICE).agg(*last, F.count_distinct("attempt_id").alias("attempt_count"))
 
 
+def ready_slices(attempts: DataFrame) -> DataFrame:
+    """The slices that their last attempt left ready."""
+    return attempts.groupBy(*SLICE).agg(_of_last_attempt("slice_state")).where(_in_state("ready")).select(*SLICE)
+
+
 def failed_runs(attempts: DataFrame, as_of: datetime, days: int = 1) -> DataFrame:
     """The attempts that failed in execution, for slices that ended in the last ``days`` and are still failed."""
     recent = known_at(attempts, as_of).where(F.col("slice_end") > moment(as_of - timedelta(days=days)))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, datetime, time
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tablecook.errors import TablecookError
+from tablecook.frames import report_frame
+from tablecook.functions.calendar import Frequency, moment, slices_spanning, time_slice
 from tablecook.functions.names import find_name
+from tablecook.jobs.activity_log import RUN_LOG_SCHEMA
 from tablecook.jobs.replicate import Replicator, copies_by_day, replicate_tables
+from tablecook.jobs.runner import RunReport
 from tablecook.operators.compare import changes_between_copies, merge_effects
 from tablecook.operators.dictionary import views
 from tablecook.operators.graphs import tree_depths
@@ -26,6 +33,14 @@ REPLICATED_TABLES = {
     "securities": (),
     "restrictions": (),
 }
+# The tables that are copied less often than daily.
+CALENDARS = {
+    "portfolio_performance": Frequency.QUARTERLY,
+    "securities": Frequency.MONTHLY,
+    "restrictions": Frequency.MONTHLY,
+}
+
+Copies = Mapping[date, DataFrame]
 
 
 def _serving_table(space: Workspace, plan: Replication) -> StoredTable:
@@ -117,6 +132,75 @@ def replicate_table_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.outcomes.drop("error")
 
 
+def replicate_missed_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly and quarterly slice, after one pass missed every second newest copy and another caught up.
+
+    The run log tells by which pass a slice was ready and how many rows were copied for it; the serving tables
+    tell how many of those are served in the end. A slice without a copy is never ready.
+    """
+    space = Workspace(spark)
+    histories = {table: read_table(spark, data_dir, table) for table in CALENDARS}
+    copies = {table: copies_by_day(history, "copied_on") for table, history in histories.items()}
+    plans = [
+        Replication(table, table, tuple(history.columns), REPLICATED_TABLES[table], frequency=CALENDARS[table])
+        for table, history in histories.items()
+    ]
+    run_log = StoredTable(spark, space.folder("jobs/run_log"))
+    run_log.create(StructType.fromDDL(RUN_LOG_SCHEMA))
+    for plan in plans:
+        _serving_table(space, plan).create(histories[plan.source].schema)
+
+    first_pass = _run_pass(space, plans, {table: _without_second_newest(copies[table]) for table in copies})
+    _run_pass(space, plans, copies)
+
+    is_ready = F.col("dataset") == F.col("job_name")
+    succeeded = run_log.read().where(F.col("slice_state") == "Ready")
+    logged = succeeded.select(
+        F.col("job_name").alias("source_table"),
+        "slice_start",
+        "slice_end",
+        (is_ready & (F.col("ended_at") <= moment(first_pass.ended_at))).alias("ready_pass1"),
+        is_ready.alias("ready_pass2"),
+        F.when(F.col("activity") == "copy", F.col("row_count")).alias("rows_copied"),
+    )
+    parts = [_calendar(spark, copies), logged, *(_served_slices(space, plan) for plan in plans)]
+    facts = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return facts.groupBy("source_table", "slice_start", "slice_end").agg(
+        *(F.coalesce(F.bool_or(name), F.lit(False)).alias(name) for name in ("ready_pass1", "ready_pass2")),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("rows_copied", "rows_serving")),
+    )
+
+
+def _without_second_newest(copies: Copies) -> Copies:
+    missed = sorted(copies)[-2:-1]
+    return {day: copy for day, copy in copies.items() if day not in missed}
+
+
+def _run_pass(space: Workspace, plans: Sequence[Replication], copies: Mapping[str, Copies]) -> RunReport:
+    open_target = partial(_serving_table, space)
+    report = replicate_tables(space.spark, plans, lambda plan: copies[plan.source], open_target, space.folder("jobs"))
+    if report.failed:
+        raise TablecookError("; ".join(row.error for row in report.outcomes.collect() if row.error))
+    return report
+
+
+def _calendar(spark: SparkSession, copies: Mapping[str, Copies]) -> DataFrame:
+    """Each table's slices from its first copy to its last."""
+    slices = [
+        (table, *(datetime.combine(day, time()) for day in (period.start, period.end)))
+        for table, days in copies.items()
+        for period in slices_spanning(days, CALENDARS[table])
+    ]
+    return report_frame(spark, slices, "source_table STRING, slice_start TIMESTAMP_NTZ, slice_end TIMESTAMP_NTZ")
+
+
+def _served_slices(space: Workspace, plan: Replication) -> DataFrame:
+    """For each copy of which rows are served, its slice and their number."""
+    per_copy = _serving_table(space, plan).read().groupBy("copied_on").agg(F.count("*").alias("rows_serving"))
+    sliced = per_copy.withColumn("slice", time_slice(F.col("copied_on"), plan.frequency))
+    return sliced.select(F.lit(plan.source).alias("source_table"), "slice.*", "rows_serving")
+
+
 def merge_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many account keys each daily merge inserts, changes, leaves alone, rejects or no longer sees."""
     return merge_effects(read_table(spark, data_dir, "account_summary"), ACCOUNT_KEY, "copied_on")

@@ -57,6 +57,32 @@ REPLICATION_TOTALS = f"""
     ) ON lower(target_table) = input
 """
 
+
+def _slices_after_catching_up(table: str, months: int, served: str | None = None) -> str:
+    served = served or f"(FROM {table} WHERE copied_on = (SELECT max(copied_on) FROM {table}))"
+    unit = "quarter" if months == 3 else "month"
+    start = f"CAST(date_trunc('{unit}', copied_on - 12) + INTERVAL 12 DAY AS TIMESTAMP)"
+    missed = f"(SELECT DISTINCT copied_on FROM {table} ORDER BY copied_on DESC LIMIT 1 OFFSET 1)"
+    in_slice = f"{start} = slice_start"
+    return f"""
+        SELECT '{table}' AS source_table, slice_start, slice_start + INTERVAL {months} MONTH AS slice_end,
+               EXISTS (FROM {table} WHERE {in_slice} AND copied_on IS DISTINCT FROM {missed}) AS ready_pass1,
+               EXISTS (FROM {table} WHERE {in_slice}) AS ready_pass2,
+               (SELECT count(*) FROM {table} WHERE {in_slice}) AS rows_copied,
+               (SELECT count(*) FROM {served} WHERE {in_slice}) AS rows_serving
+        FROM (
+            SELECT unnest(generate_series(min({start}), max({start}), INTERVAL {months} MONTH)) AS slice_start
+            FROM {table}
+        )
+    """
+
+
+SLICES_AFTER_CATCHING_UP = f"""
+    {_slices_after_catching_up("securities", 1)}
+    UNION ALL {_slices_after_catching_up("restrictions", 1)}
+    UNION ALL {_slices_after_catching_up("portfolio_performance", 3, f"({MERGED_PERFORMANCE})")}
+"""
+
 MERGE_EFFECTS = f"""
     WITH delivered AS (
         SELECT copied_on, row({ACCOUNT}) AS account, count(*) AS copies,

@@ -72,6 +72,7 @@ STATED_IN_SQL = {
     replication.merge_delete_missing: replication_sql.MIRRORED_SECURITIES,
     replication.merge_overlapping_runs: replication_sql.ACCOUNTS_FROM_TWO_COPIES,
     replication.replicate_table_set: replication_sql.REPLICATION_TOTALS,
+    replication.replicate_missed_slices: replication_sql.SLICES_AFTER_CATCHING_UP,
     replication.merge_change_report: replication_sql.MERGE_EFFECTS,
     replication.snapshot_changes: replication_sql.CHANGES_BETWEEN_COPIES,
     replication.reload_row_order: replication_sql.RESTRICTION_DEPTHS,

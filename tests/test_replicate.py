@@ -1,8 +1,11 @@
 import random
 from collections import Counter
 from datetime import date, datetime
+from functools import reduce
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablecook.errors import DatabaseError, StaleCopyError
 from tablecook.jobs.activity_log import ActivityLog
@@ -10,8 +13,11 @@ from tablecook.jobs.replicate import CopyResult, Replicator, replicate_tables
 from tablecook.operators import runlog
 from tablecook.operators.compare import merge_effects
 from tablecook.plans.replication import Replication
+from tablecook.queries.replication import replicate_missed_slices
+from tablecook.queries.replication_sql import SLICES_AFTER_CATCHING_UP
 from tablecook.sources.stored import StoredTable
-from tests.support import assert_rows, failing, fails_on_purpose
+from tablecook.sources.tables import read_table, table_path
+from tests.support import assert_matches_sql, assert_rows, data_folder, failing, fails_on_purpose
 
 SCHEMA = "name STRING, `order` STRING, part INT"
 COLUMNS, KEYS = ("name", "order", "part"), ("PART", "name")
@@ -101,11 +107,64 @@ def test_a_late_copy_never_has_the_last_word(spark, frame, job, tmp_path):
     with pytest.raises(StaleCopyError):
         reloading.run(late, DAYS[0])
     with fails_on_purpose():
-        reloading.catch_up({DAYS[0]: late, DAYS[1]: failing(newest)})
-    reloading.catch_up({DAYS[0]: late, DAYS[1]: newest})
+        reloading.catch_up({DAYS[0]: failing(late), DAYS[1]: newest})
+    changes = reloading.target.settle()
+    assert reloading.catch_up({DAYS[0]: late, DAYS[1]: failing(newest)}) == [CopyResult(1)] * 2
+    assert reloading.target.settle() == changes
     assert_rows(reloading.target.read(), newest)
 
 
+@pytest.mark.parametrize("delete_missing", [False, True])
+def test_a_late_copy_is_merged_behind_the_newer_ones_in_one_step(frame, job, target, delete_missing):
+    # Each key is absent from, single in or repeated in each of four copies, in every combination.
+    patterns = ["".join(counts) for counts in product("012", repeat=len(DAYS))]
+    copies = {
+        day: [(name, str(day), None) for name in patterns for _ in range(int(name[place]))]
+        for place, day in enumerate(DAYS)
+    }
+    sources = {day: frame(SCHEMA, copy) for day, copy in copies.items()}
+    merging = job(target, keys=KEYS, delete_missing=delete_missing)
+    merging.catch_up({day: sources[day] for day in DAYS if day != DAYS[1]})
+    merging.log.attempts.clear()
+    merging.catch_up(sources)
+    assert [each.slice_start.date() for each in merging.log.attempts if each.activity == "merge"] == [DAYS[1]]
+    in_order = reduce(lambda serving, copy: merge_by_hand(serving, copy, delete_missing), copies.values(), {})
+    assert_rows(target.read().select(*COLUMNS), in_order.values())
+    assert merging.rejects.read().count() == 2 * "".join(patterns).count("2")
+
+
+def test_catching_up_runs_what_the_stored_log_shows_as_missed(spark, frame, tmp_path):
+    plan = Replication("s", "t", COLUMNS, frequency="monthly")
+    target, stored_log = (StoredTable(spark, str(tmp_path / name)) for name in ("serving", "log"))
+    days = [date(2024, 1, 13), date(2024, 2, 13), date(2024, 3, 13), date(2024, 4, 13), date(2024, 5, 12)]
+    copies = {day: frame(SCHEMA, [("a", str(day), 1)]) for day in days}
+
+    def months_run(copies, again=False):
+        log = ActivityLog(spark, str(stored_log.path))
+        Replicator(spark, plan, target, str(tmp_path / "job"), log).catch_up(copies, again)
+        return [attempt.slice_start.month for attempt in log.attempts]
+
+    assert months_run({day: copies[day] for day in days[:2]}) == [1, 2]
+    with fails_on_purpose():
+        months_run({days[1]: failing(copies[days[1]])}, again=True)
+    assert months_run({days[4]: copies[days[4]]}) == [4]
+    assert (months_run(copies), months_run(copies)) == ([2, 3, 4], [])
+    assert_rows(target.read(), copies[days[4]])
+    assert_rows(runlog.coverage_gaps(stored_log.read()), [])
+
+
+def test_slices_may_have_several_copies_or_none(spark, tmp_path):
+    days = {
+        "securities": "array(DATE '2024-01-12', DATE '2024-03-13', DATE '2024-04-12')[month(copied_on) % 3]",
+        "portfolio_performance": "if(month(copied_on) < 5, DATE '2023-01-01', DATE '2023-12-31')",
+        "restrictions": "CAST(NULL AS DATE)",
+    }
+    for table, day in days.items():
+        moved = read_table(spark, str(data_folder("sf0.001")), table).withColumn("copied_on", F.expr(day))
+        moved.dropna(subset="copied_on").write.parquet(table_path(tmp_path, table))
+    assert_matches_sql(replicate_missed_slices(spark, str(tmp_path)), SLICES_AFTER_CATCHING_UP, tmp_path)
+
+
 def test_monthly_runs_are_logged_as_they_end_and_leave_no_gap(spark, frame, tmp_path):
     plan, stored_log = Replication("s", "t", COLUMNS, frequency="monthly"), StoredTable(spark, str(tmp_path / "log"))
     target, log = StoredTable(spark, str(tmp_path / "serving")), ActivityLog(spark, str(tmp_path / "log"))
