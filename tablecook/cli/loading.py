@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablecook.cli.context import AddCommand, Context, show_report
@@ -14,6 +16,7 @@ from tablecook.functions.names import find_name, quote_name
 from tablecook.jobs.compact import compact_log
 from tablecook.jobs.cook import cook_entries, entry_spec
 from tablecook.jobs.extract import extract_entries, extract_table, repair_change_log
+from tablecook.jobs.load import load_entries
 from tablecook.jobs.runner import DEFAULT_WORKERS, run_each
 from tablecook.operators.dictionary import column_catalog
 from tablecook.operators.selection import equals, satisfies
@@ -54,6 +57,13 @@ def add_commands(add: AddCommand) -> None:
     _add_manifest_options(command)
     command.add_argument("--dictionary", help="take the catalogs from this table, or from each '{server}:' itself")
 
+    command = add("load", help="land and then cook every table that the newest manifest lists for a server")
+    command.set_defaults(run=load)
+    _add_manifest_options(command)
+    command.add_argument("server")
+    command.add_argument("--dictionary", default="{server}:", help="a table that holds it; by default the server's own")
+    command.add_argument("--rules", type=Rules, choices=list(Rules), default=Rules.STANDARD)
+
     command = add("cook", help="cook every table that the newest manifest lists")
     command.set_defaults(run=cook)
     add_cook_options(command)
@@ -92,8 +102,8 @@ def add_cook_options(command: ArgumentParser) -> None:
     )
 
 
-def _entries(context: Context, options: Namespace) -> list[ManifestEntry]:
-    selector = satisfies(options.where) if options.where else F.lit(True)
+def _entries(context: Context, options: Namespace, among: Column | bool = True) -> list[ManifestEntry]:
+    selector = satisfies(options.where or "true") & among
     if options.filter:
         field, value = options.filter
         selector &= equals(field_name(field) or field, value)
@@ -143,23 +153,32 @@ def harvest(context: Context, options: Namespace) -> None:
     write_catalog(column_catalog(context.dictionary(options.dictionary)), options.catalog_folder)
 
 
-def extract_manifest(context: Context, options: Namespace) -> int:
+def _open_source(context: Context, entry: ManifestEntry) -> Source:
     """An entry whose server is not in the connections file names a table of Spark's catalog."""
-    spark = context.spark
+    if find_name(entry.source_server or "", context.servers):
+        return DatabaseTable(context.spark, context.database(entry.source_server, entry.source_database), entry.table)
+    return context.spark.table(quote_name(entry.source_database or "default", entry.table))
 
-    def open_source(entry: ManifestEntry) -> Source:
-        if find_name(entry.source_server or "", context.servers):
-            return DatabaseTable(spark, context.database(entry.source_server, entry.source_database), entry.table)
-        return spark.table(quote_name(entry.source_database or "default", entry.table))
 
-    def open_dictionary(entry: ManifestEntry) -> DataFrame | None:
-        if not options.dictionary:
-            return None
-        return context.dictionary(options.dictionary.format(server=entry.source_server), entry.source_database)
+def _open_dictionary(context: Context, place: str | None, entry: ManifestEntry) -> DataFrame | None:
+    return context.dictionary(place.format(server=entry.source_server), entry.source_database) if place else None
 
-    entries, root = _entries(context, options), options.root
-    report = extract_entries(spark, entries, open_source, root, options.snapshot, options.workers, open_dictionary)
-    return show_report(report)
+
+def extract_manifest(context: Context, options: Namespace) -> int:
+    sources, dictionaries = partial(_open_source, context), partial(_open_dictionary, context, options.dictionary)
+    spark, entries, root = context.spark, _entries(context, options), options.root
+    return show_report(extract_entries(spark, entries, sources, root, options.snapshot, options.workers, dictionaries))
+
+
+def load(context: Context, options: Namespace) -> int:
+    """The server's exports are another job's work. Any other operation but an import is reported as a mistake."""
+    sources, dictionaries = partial(_open_source, context), partial(_open_dictionary, context, options.dictionary)
+    is_export = F.lower("operation").eqNullSafe("export")
+    entries = _entries(context, options, equals("source_server", options.server) & ~is_export)
+    report = load_entries(
+        context.spark, entries, sources, dictionaries, options.root, options.snapshot, options.rules, options.workers
+    )
+    return show_report(replace(report, outcomes=report.outcomes.drop("cooked_columns")))
 
 
 def cook(context: Context, options: Namespace) -> int:

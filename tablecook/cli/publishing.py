@@ -6,13 +6,13 @@ from argparse import ArgumentParser, Namespace
 from datetime import date
 
 from tablecook.cli.context import AddCommand, Context, show_report
-from tablecook.errors import SettingError
+from tablecook.errors import NoDataError, SettingError
 from tablecook.functions.calendar import Frequency
 from tablecook.functions.names import split_list
 from tablecook.jobs.activity_log import ActivityLog
-from tablecook.jobs.export import export_rows, export_slice
+from tablecook.jobs.export import export_folders, export_rows, export_slice
 from tablecook.jobs.materialize import materialize_view
-from tablecook.jobs.replicate import Replicator, replicate_tables
+from tablecook.jobs.replicate import Replicator, copies_by_day, replicate_tables
 from tablecook.jobs.reprocess import reprocess_period
 from tablecook.operators.dictionary import views
 from tablecook.operators.selection import is_listed, matches_any
@@ -47,6 +47,12 @@ def add_commands(add: AddCommand) -> None:
     command.add_argument("--from", dest="source", metavar="TABLE", help="first write the files from this table")
     command.add_argument("--quoted", action="store_true", help="another tool's files wrap fields in double quotes")
 
+    command = add("export-all", help="export every period and version that a folder of slices holds")
+    command.set_defaults(run=export_all)
+    command.add_argument("table")
+    command.add_argument("slices_folder")
+    command.add_argument("--quoted", action="store_true", help="another tool's files wrap fields in double quotes")
+
     command = add("delete-slice", help="withdraw one period and version from a table")
     command.set_defaults(run=delete_slice)
     _add_slice_arguments(command)
@@ -71,6 +77,8 @@ def add_commands(add: AddCommand) -> None:
     command.add_argument("--include", type=split_list, default=(), help="the views' names; by default all")
     command.add_argument("--pattern", action="append", default=[], help="also the views that match this")
     command.add_argument("--keys", action="append", default=[], metavar="TABLE=A,B", help="merge this table")
+    command.add_argument("--frequency-of", action="append", default=[], metavar="TABLE=FREQUENCY")
+    command.add_argument("--copies-by", metavar="COLUMN", help="catch up on all copies, told apart by this date")
     command.add_argument("--again", action="store_true", help="also copy the tables that are done for this day")
 
 
@@ -121,6 +129,13 @@ def export(context: Context, options: Namespace) -> None:
     print(f"exported {count} rows to {target}")
 
 
+def export_all(context: Context, options: Namespace) -> int:
+    folders = SliceFolders(context.spark, options.slices_folder, options.quoted)
+    if not folders.folders():
+        raise NoDataError(f"there are no slices in {options.slices_folder}")
+    return show_report(export_folders(folders, context.target(options.table)))
+
+
 def delete_slice(context: Context, options: Namespace) -> None:
     context.target(options.table).delete_slice(Slice(options.period, options.version).key)
 
@@ -148,11 +163,16 @@ def replicate(context: Context, options: Namespace) -> int:
     keys = {table: split_list(columns) for table, _, columns in (text.partition("=") for text in options.keys)}
 
     def open_copies(plan: Replication) -> dict[date, Source]:
-        return {options.day: context.source(options.source.format(schema=plan.source_schema, table=plan.source))}
+        source = options.source.format(schema=plan.source_schema, table=plan.source)
+        if options.copies_by:
+            return copies_by_day(context.rows(source), options.copies_by)
+        return {options.day: context.source(source)}
 
     def open_target(plan: Replication) -> Target:
         return context.target(options.target.format(table=plan.target))
 
-    plans = replications(chosen, keys, options.readers, options.frequency)
+    stated = (text.partition("=") for text in options.frequency_of)
+    frequencies = {table: Frequency.parse(frequency) for table, _, frequency in stated}
+    plans = replications(chosen, keys, options.readers, options.frequency, frequencies)
     report = replicate_tables(context.spark, plans, open_copies, open_target, options.work_folder, options.again)
     return show_report(report)

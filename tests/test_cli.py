@@ -109,6 +109,39 @@ def test_a_manifest_extract_takes_its_type_names_from_the_dictionary(spark, fram
     assert_rows(catalog.select("data_type"), [("smalldatetime",)])
 
 
+def test_a_servers_imports_are_landed_and_cooked_in_one_go(spark, frame, tablecook, stored, database_name, tmp_path):
+    column = ("books", "app", "lots", "BASE TABLE", "id", 3, "NO", "int", None, 10, 0, None)
+    stored("dictionary").rebuild(frame(DICTIONARY, [column]))
+    lines = ["import|Books|books|lots", "export|books|books|gone", "import|other|books|gone"]
+    entries = "".join(f"{line}|{database_name}\n" for line in lines)
+    (tmp_path / "manifest").write_text(f"Operation|Server|Database|Table|HiveDatabase\n{entries}")
+    load = "load --root ~/lake --dictionary ~/dictionary ~/manifest"
+    assert (tablecook(f"{load} BOOKS"), tablecook(f"{load} other")) == (0, 1)
+    assert_rows(spark.table(f"{database_name}.lots"), [(1,), (1,), (2,)])
+
+
+def test_all_slices_are_exported_and_a_failed_one_shows_in_the_exit_status(tablecook, database_table, tmp_path):
+    serving = database_table("totals", "total INT, reportingperiodname VARCHAR(9), version INT")
+    assert tablecook("export-all books:totals ~/slices") == 1
+    write_lines(tmp_path / "slices/reportingperiodname=Q1/version=2/part", ["7"])
+    assert tablecook("export-all books:totals ~/slices") == 0
+    write_lines(tmp_path / "slices/reportingperiodname=Q1/version=1/part", ["seven"])
+    assert tablecook("export-all books:totals ~/slices") == 1
+    assert_rows(serving.read(), [(7, "Q1", 2)])
+
+
+def test_each_table_catches_up_on_its_own_calendar(frame, tablecook, stored):
+    columns = [("books", "app", table, "VIEW", "id", 1, "NO", "int", None, 10, 0, None) for table in "ab"]
+    stored("dictionary").rebuild(frame(DICTIONARY, columns))
+    for table in "ab":
+        stored(table).rebuild(frame("id INT, day DATE", [(1, date(2024, 1, 20)), (2, date(2024, 2, 20))]))
+    calendars = "--frequency monthly --frequency-of B=Quarterly --copies-by day"
+    assert tablecook(f"replicate ~/dictionary ~/{{table}} ~/serving/{{table}} ~/job {calendars}") == 0
+    logged = stored("job/run_log").read().selectExpr("dataset", "month(slice_end)")
+    assert_rows(logged, [("a", 2), ("a", 3), ("b", 4), ("b", 4)])
+    assert_rows(stored("serving/b").read(), [(2,)])
+
+
 def test_a_report_prints_all_its_rows_in_order(tablecook, stored, run_log, capsys):
     stored("log").rebuild(run_log(*({"run_id": -number} for number in range(300))))
     assert tablecook("report summary ~/log") == 0
