@@ -11,7 +11,7 @@ from tablecook.functions.calendar import quarter_start
 from tablecook.functions.names import quote_name
 from tablecook.jobs.materialize import OPEN_PERIODS_TABLE, materialize_view, open_periods
 from tablecook.jobs.reprocess import reprocess_period
-from tablecook.operators.keys import join_on_keys
+from tablecook.operators.keys import KEY_ROWS, MAX_BROADCAST_KEYS, is_heavy, join_on_keys, key_sizes
 from tablecook.queries.inputs import IS_CURRENT, METRIC_COLUMNS, WAS_PUBLISHED, committed_before
 from tablecook.sources.metastore import TableName, registered_partitions
 from tablecook.sources.stored import StoredTable
@@ -34,6 +34,7 @@ OPEN_HOLDINGS_VIEW = """
 
 # Changes are totalled per holding and period before the join, so that heavy holdings reach it as one row.
 # A security that every account holds is spread over lanes, and cash, which matches nothing, over all tasks.
+# The hint keeps the securities off the driver: Spark sizes them by their compressed files and ignores the lanes.
 _LANES = 64
 COUNTRY_ACTIVITY_VIEW = f"""
     WITH countries AS (
@@ -41,15 +42,16 @@ COUNTRY_ACTIVITY_VIEW = f"""
         WHERE copied_on = (SELECT max(copied_on) FROM {{database}}.securities)
         GROUP BY security_id
     ),
-    countries_by_lane AS (SELECT *, explode(sequence(0, {_LANES - 1})) AS lane FROM countries),
+    countries_by_lane AS (SELECT *, explode(sequence(0, {{lanes}} - 1)) AS lane FROM countries),
     activity AS (
         SELECT account_tkn_id, security_id, {PERIOD_OF_CHANGE} AS reportingperiodname,
-               nvl2(security_id, pmod(hash(account_tkn_id), {_LANES}), hash(account_tkn_id)) AS lane,
+               nvl2(security_id, pmod(hash(account_tkn_id), {{lanes}}), hash(account_tkn_id)) AS lane,
                count(*) AS change_count, sum(market_value) AS market_value
         FROM {{database}}.holding_changes WHERE as_of_date IS NOT NULL
         GROUP BY ALL
     )
-    SELECT account_tkn_id, country, reportingperiodname, sum(change_count) AS change_count,
+    SELECT /*+ MERGE(countries_by_lane) */
+           account_tkn_id, country, reportingperiodname, sum(change_count) AS change_count,
            CAST(sum(market_value) AS DECIMAL(29, 4)) AS market_value
     FROM activity LEFT JOIN countries_by_lane USING (security_id, lane)
     GROUP BY ALL
@@ -102,6 +104,17 @@ def materialize_backfill_periods(spark: SparkSession, data_dir: str) -> DataFram
     return spark.table(str(table.name))
 
 
+def _lanes_of_security(changes: DataFrame) -> str:
+    """SQL for a security's number of lanes. Each costs a copy of the security, so only the heaviest get several.
+
+    The number only balances the join, whose rows are the same for any.
+    """
+    sizes = key_sizes(changes.where(F.col("security_id").isNotNull()), ["security_id"])
+    heavy = sizes.where(is_heavy(F.col(KEY_ROWS))).orderBy(F.desc(KEY_ROWS)).take(MAX_BROADCAST_KEYS)
+    listed = ", ".join(str(row.security_id) for row in heavy)
+    return f"if(security_id IN ({listed}), {_LANES}, 1)" if heavy else "1"
+
+
 def define_country_activity(space: Workspace, data_dir: str) -> None:
     """Define the view ``country_activity`` over the days of the open periods.
 
@@ -112,7 +125,8 @@ def define_country_activity(space: Workspace, data_dir: str) -> None:
     expose_table(space, data_dir, "holding_changes", " OR ".join(ranges) or "false")
     for name in ("securities", OPEN_PERIODS_TABLE):
         expose_table(space, data_dir, name)
-    define_view(space, "country_activity", COUNTRY_ACTIVITY_VIEW.format(database=space.database))
+    lanes = _lanes_of_security(space.spark.table(quote_name(space.database, "holding_changes")))
+    define_view(space, "country_activity", COUNTRY_ACTIVITY_VIEW.format(database=space.database, lanes=lanes))
 
 
 def materialize_joined_view(spark: SparkSession, data_dir: str) -> DataFrame:

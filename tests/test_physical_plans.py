@@ -15,8 +15,9 @@ from tablecook.session import defaults
 from tablecook.sources.lines import read_lines
 from tablecook.sources.metastore import TableName
 from tablecook.sources.paths import SharedPath
+from tablecook.sources.tables import table_path
 from tablecook.workspace import Workspace
-from tests.support import data_folder, layout_of, plan_of, write_lines
+from tests.support import assert_rows, data_folder, layout_of, plan_of, write_lines
 
 # Left to these, Spark would rescue a skewed plan on data this small.
 WITHOUT_HELP = {
@@ -31,6 +32,41 @@ def largest_share(rows):
     return max(loads) / sum(loads), sum(loads)
 
 
+def rows_from_explodes(rows):
+    def below(node):
+        own = node.metrics().apply("numOutputRows").value() if node.nodeName() == "Generate" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    with defaults(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture
+def country_activity(spark, tmp_path):
+    """Builds the joined view over 100 securities and one change per account, of the security that ``held`` gives."""
+
+    def build(accounts, held):
+        inputs = {
+            "current_reporting_period": "SELECT '2024Q3' AS reportingperiod",
+            "securities": """
+                SELECT id AS security_id, if(id = 7, 'CH', 'US') AS country, DATE '2024-10-01' AS copied_on
+                FROM range(100)
+            """,
+            "holding_changes": f"""
+                SELECT id AS account_tkn_id, {held} AS security_id, DATE '2024-08-01' AS as_of_date, 2.0 AS market_value
+                FROM range({accounts})
+            """,
+        }
+        for name, query in inputs.items():
+            spark.sql(query).write.parquet(table_path(tmp_path, name))
+        space = Workspace(spark)
+        tables.define_country_activity(space, str(tmp_path))
+        return spark.table(f"{space.database}.country_activity")
+
+    return build
+
+
 @pytest.fixture
 def skewed(spark):
     """Distinct keys, except that a third of the rows are copies of one row."""
@@ -76,6 +112,20 @@ def test_the_joined_view_scans_only_the_days_of_open_periods_and_only_once(spark
     assert "GreaterThanOrEqual(as_of_date" in scan and "LessThan(as_of_date" in scan
 
 
+def test_the_joined_view_neither_broadcasts_nor_repeats_ordinary_securities(country_activity):
+    view = country_activity(300, "id % 100")
+    assert "Broadcast" not in plan_of(view)
+    assert rows_from_explodes(view.select("*")) == 100
+
+
+def test_the_joined_view_gives_lanes_to_a_heavy_security_alone_and_counts_each_change_once(country_activity):
+    third = HEAVY_KEY_ROWS + 1
+    view = country_activity(3 * third, "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN 10 + id % 90 END")
+    totals = view.groupBy("country").sum("change_count", "market_value")
+    assert rows_from_explodes(totals) == 99 + 64
+    assert_rows(totals, [(country, third, 2 * third) for country in ("CH", "US", None)])
+
+
 @pytest.mark.parametrize(("versioned", "scans"), [({}, 1), ({"keys": ("id",), "version": "at"}, 2)])
 def test_a_cook_stays_in_the_jvm_and_splits_each_line_once_per_scan(spark, tmp_path, versioned, scans):
     write_lines(tmp_path / "log", ["1|2024-01-01 00:00:00|1.5"] * (HEAVY_KEY_ROWS + 1))
